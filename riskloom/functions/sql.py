@@ -34,6 +34,13 @@ def number(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"double('{float(value)!r}')"
 
 
+def literal(value: str | float | int | bool) -> str:
+    """A literal of the type of ``value``."""
+    if isinstance(value, str):
+        return text(value)
+    return number(value) if isinstance(value, float) else f"({value})"
+
+
 def array(items: Iterable[str]) -> str:
     """An array of SQL expressions."""
     return f"array({', '.join(items)})"

@@ -30,7 +30,7 @@ def fill_amounts(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int
     Rows before the first known amount take that amount, the only look ahead; without any, 0.
     ``frame`` is read several times, so it should be a scan or materialized.
     """
-    n_rows, n_known, first_amount = _amount_overview(frame, order)
+    n_rows, n_known = frame.selectExpr("count(*)", "count(amount)").first()
     if n_known in (0, n_rows):
         return derive(frame, filled_amount="coalesce(amount, 0D)"), n_rows
 
@@ -41,7 +41,8 @@ def fill_amounts(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int
         rows = union_all([rows, _earlier_amounts(rows, bins, last_slice=len(cuts.points))])
     fills = materialize(_medians_at_gaps(rows, SLICE, order).drop(SLICE))
     fills = broadcast_if_small(fills, (n_rows - n_known) * 8 * (len(order) + 2))
-    return _with_fills(frame, fills, order, first_amount), n_rows
+    # A slice finds the first known amount by itself, unless it ends before that amount.
+    return _with_fills(frame, fills, order, _first_amount(frame, order) if cuts.points else 0.0), n_rows
 
 
 def fill_amounts_within(frame: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -57,17 +58,14 @@ def approximate_fills(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     Each epoch is reduced to a quantile sketch. Epochs grow geometrically, so even 2**63 amounts make
     only some 2,200 of them.
     """
-    n_rows, _, first_amount = _amount_overview(frame, order)
-    counted = running_totals(
-        frame.select(*order, "amount"), [], order, {"known": "int(amount IS NOT NULL)"}, n_rows=n_rows
-    )
+    counted = running_totals(frame.select(*order, "amount"), [], order, {"known": "int(amount IS NOT NULL)"})
     epoch = f"int(ln(known_before + 1) / ln({number(EPOCH_GROWTH)}))"
     rows = materialize(counted.selectExpr(*order, "amount", "known_before AS n_earlier", f"{epoch} AS epoch"))
     levels = array(number((i + 0.5) / EPOCH_POINTS) for i in range(EPOCH_POINTS))
     epochs = summarise(rows, ["epoch"], n="count(amount)", points=f"percentile_approx(amount, {levels}, 5000)")
     estimates = small_table(frame.sparkSession, _medians_before(sorted(epochs.collect())), "epoch int, median double")
     gaps = rows.where("amount IS NULL").join(F.broadcast(estimates), "epoch", "left")
-    return gaps.selectExpr(*order, "n_earlier", f"coalesce(median, {number(first_amount)}) AS filled_amount")
+    return gaps.selectExpr(*order, "n_earlier", f"coalesce(median, {number(_first_amount(frame, order))}) AS filled_amount")
 
 
 def _medians_before(epochs: list) -> list[tuple[int, float]]:
@@ -81,9 +79,9 @@ def _medians_before(epochs: list) -> list[tuple[int, float]]:
     return [(later.epoch, median) for later, median in zip(epochs[1:], found.tolist(), strict=True)]
 
 
-def _amount_overview(frame: DataFrame, order: Sequence[str]) -> tuple[int, int, float]:
-    first = f"min_by(amount, struct({listed(order)})) FILTER (WHERE amount IS NOT NULL)"
-    return tuple(frame.selectExpr("count(*)", "count(amount)", f"coalesce({first}, 0D)").first())
+def _first_amount(frame: DataFrame, order: Sequence[str]) -> float:
+    first = frame.where("amount IS NOT NULL").orderBy(*order).select("amount").first()
+    return first.amount if first else 0.0
 
 
 def _with_fills(frame: DataFrame, fills: DataFrame, key: Sequence[str], fallback: float) -> DataFrame:

@@ -17,7 +17,7 @@ REVIEW_SHARE = Fraction(1, 100)
 TOLERATED_FALSE_ALARMS = Fraction(1, 1000)
 
 # A curve point that lies midway on a straight stretch of the ROC curve adds nothing to it.
-IS_ROC_CORNER = "alerts = n OR below IS NULL OR below.n != n OR below.frauds != frauds"
+IS_ROC_CORNER = "alerts = n OR lower_n IS NULL OR lower_n != n OR lower_frauds != frauds"
 HAS_BOTH_CLASSES = "n_frauds > 0 AND n_frauds < n_cases"
 COST_COLUMNS = ("missed_loss", "baseline_loss", "total_cost", "saving", "saving_share")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from riskloom.functions.sql import derive, listed, summarise
+from riskloom.functions.sql import array, derive, listed, literal, quoted, summarise, text
 from riskloom.runtime import small_table
 
 GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
@@ -29,6 +29,7 @@ MAX_SLICES = 32_768
 # Slices aim well below the group limit, which absorbs sampling error and evens out shuffle partitions.
 SLICES_PER_GROUP = 4
 SAMPLES_PER_SLICE = 24
+MAX_INLINE_CUTS = 10
 SLICE = "_slice"
 
 
@@ -85,15 +86,31 @@ class Cuts:
         return cls(even.schema, [{name: row[name] for name in order} for row in rows])
 
     def index(self) -> Column:
-        """How many cuts lie at or before a row, by binary search: the number of its slice."""
-        points = F.from_json(F.lit(json.dumps(self.points)), ArrayType(self.schema))
-        key = F.struct(*self.schema.names)
-        steps = [1 << bit for bit in reversed(range(max(1, len(self.points).bit_length())))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(points, passed + step) <= key, passed + step).otherwise(passed)
+        """How many cuts lie at or before a row: the number of its slice."""
+        names = self.schema.names
+        if not self.points:
+            # Zero, but not as a literal, which Spark would take for a window without partitions and warn about.
+            return F.expr(f"pmod(hash({quoted(names[0])}), 1)")
+        if len(self.points) <= MAX_INLINE_CUTS:
+            reached = (self._reaches([literal(point[name]) for name in names]) for point in self.points)
+            return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in reached))
+
+        # A binary search, over one constant array per column. Spark parses each array once, when planning.
+        arrays = (
+            f"from_json({text(json.dumps([point[field.name] for point in self.points]))}, 'array<{field.dataType.simpleString()}>')"
+            for field in self.schema
+        )
+        reached = self._reaches([f"get({values}, passed + step - 1)" for values in arrays])
+        steps = array(str(1 << bit) for bit in reversed(range(len(self.points).bit_length())))
+        return F.expr(f"reduce({steps}, 0, (passed, step) -> if({reached}, passed + step, passed))")
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def _reaches(self, cut: Sequence[str]) -> str:
+        """Whether a row lies at or after the cut whose values are these expressions."""
+        *leading, (last_name, last_value) = zip(map(quoted, self.schema.names), cut, strict=True)
+        condition = f"{last_name} >= {last_value}"
+        for name, value in reversed(leading):
+            condition = f"if({name} = {value}, {condition}, {name} > {value})"
+        return condition
 
 
 def running_totals(
@@ -108,7 +125,8 @@ def running_totals(
 
     Each entry of ``sums`` names a never-null expression and adds ``<name>_before``, its sum over the
     earlier rows of the group, and ``<name>_total``, its sum over the whole group. Each entry of
-    ``previous`` adds ``<name>_previous``, the expression's last earlier value that is not null.
+    ``previous`` adds ``<name>_previous``, the expression's last earlier value that is not null; rows
+    that tie in the first order column must not differ in it.
 
     ``frame`` is read several times, so it should be a scan or materialized. Pass ``n_rows`` if known.
     """
@@ -133,7 +151,7 @@ def running_totals(
         **{f"{name}_total": f"coalesce(_total_{name}, {name}_total)" for name in sums},
         **{f"{name}_previous": f"coalesce({name}_previous, _previous_{name})" for name in previous},
     )
-    return combined.selectExpr(*(listed([name]) for name in local.columns if name != SLICE))
+    return combined.selectExpr(*(quoted(name) for name in local.columns if name != SLICE))
 
 
 def numbered(frame: DataFrame, order: Sequence[str], name: str, n_rows: int | None = None) -> DataFrame:
@@ -162,7 +180,7 @@ def _inheritance(
         **{f"_before_{name}": f"sum({value})" for name, value in sums.items()},
         **{f"_total_{name}": f"sum({value})" for name, value in sums.items()},
         **{
-            f"_previous_{name}": f"max_by({value}, struct({listed(order)})) FILTER (WHERE {value} IS NOT NULL)"
+            f"_previous_{name}": f"max_by({value}, {quoted(order[0])}) FILTER (WHERE {value} IS NOT NULL)"
             for name, value in previous.items()
         },
     )

@@ -10,7 +10,7 @@ slices, so that no task sees all scores of a model. A point of the curve has the
 ``missed_micros``               the amount of the frauds that do not
 ``n_cases``, ``n_frauds``       all rows and frauds of the group
 ``baseline_micros``             the amount of all its frauds
-``below``                       score, n and frauds of the next lower point; null at the lowest
+``lower_score``, ...            score, n and frauds of the next lower point; null at the lowest
 """
 
 from collections.abc import Iterator, Sequence
@@ -76,7 +76,7 @@ def curve_of_tallies(tallies: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT)
         keys,
         ["score"],
         sums={name: name for name in ("n", "frauds", "fraud_micros")},
-        previous={"point": "struct(score, n, frauds)"},
+        previous={name: name for name in ("score", "n", "frauds")},
     )
     return running.selectExpr(
         *keys,
@@ -90,7 +90,7 @@ def curve_of_tallies(tallies: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT)
         "n_total AS n_cases",
         "frauds_total AS n_frauds",
         "fraud_micros_total AS baseline_micros",
-        "point_previous AS below",
+        *(f"{name}_previous AS lower_{name}" for name in ("score", "n", "frauds")),
     )
 
 
@@ -117,7 +117,7 @@ def score_quantiles(curve: DataFrame, first: Fraction, last: Fraction, n_steps:
     spans = derive(curve, _first=steps_up_to("n_cases - alerts - 1"), _end=steps_up_to("n_cases - alerts + n - 1"))
     steps = derive(spans.where("_first < _end"), step_no="explode(sequence(_first, _end - 1))")
     position = f"(({start}L + {step}L * step_no) * (n_cases - 1))"
-    between = f"below.score + (score - below.score) * ({position} % {unit} / {unit})"
+    between = f"lower_score + (score - lower_score) * ({position} % {unit} / {unit})"
     quantile = f"if({position} div {unit} >= n_cases - alerts, score, {between})"
     return derive(steps, quantile=quantile).drop("_first", "_end")
 

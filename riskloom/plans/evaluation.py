@@ -144,7 +144,7 @@ def thresholds_by_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule AS run_name", "model", "'ok' AS status", "threshold", "alerts", "total_cost", "saving_share"
     )
     # Each curve has exactly one lowest point, so a model with two of them has both splits.
-    models = curve.where("below IS NULL").groupBy("model").count().where("count = 2")
+    models = curve.where("alerts = n_cases").groupBy("model").count().where("count = 2")
     names = f"explode(CAST({array(map(text, unknown))} AS array<string>)) AS run_name"
     return union_all([priced, models.selectExpr(names, "model", "'unknown_strategy' AS status")])
 

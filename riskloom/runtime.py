@@ -34,6 +34,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan of few splits among all cores, ahead of costly work per row. A large scan is left alone."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, such as settings; fail rather than cut it short."""
     rows = frame.limit(limit + 1).collect()

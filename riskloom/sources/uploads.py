@@ -7,6 +7,7 @@ split by built-in functions, so any number of layouts costs one pass and a huge
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import array, derive, summarise, text
+from riskloom.runtime import spread
 from riskloom.schema import LABELLED_PAYMENT
 from riskloom.sources.tables import null_if_missing
 
@@ -30,7 +31,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     places = array(f"int(array_position(header, {text(name)})) - 1" for name in LABELLED_PAYMENT)
     layouts = headers.selectExpr("file_id", "header_id", "size(header) AS width", f"{places} AS places")
-    records = _split(lines.join(layouts, "file_id").where("line_id != header_id")).where("line != ''")
+    records = _split(spread(lines).join(layouts, "file_id").where("line_id != header_id")).where("line != ''")
 
     raw = {name: f"raw_{name}" for name in LABELLED_PAYMENT}
     fields = derive(records, **{raw[name]: _unquoted(f"get(fields, places[{i}])") for i, name in enumerate(raw)})
