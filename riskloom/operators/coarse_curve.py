@@ -21,10 +21,11 @@ MAX_BINS = 300_000
 
 
 def coarse_score_curve(scores: DataFrame, count_bins: int = COUNT_BINS, amount_bins: int = AMOUNT_BINS) -> DataFrame:
-    """The curve of each model with one point per bin, at the bin's least score. ``scores`` is read twice.
+    """The curve of each model with one point per bin, at the bin's least score.
 
     Alerts and costs at these points are exact; only the order inside a bin is lost.
     """
+    scores = materialize(scores.select("model", "score", "label", "amount"))
     frauds = materialize(tally_scores(scores.where("label = 1"), ["model"]))
     running = running_totals(frauds, ["model"], ["score"], {"frauds": "frauds", "worth": "abs(fraud_micros)"})
     starts = running.where(

@@ -94,7 +94,7 @@ def representative_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and a near-cheapest threshold on validation, from bins instead of a full ordering."""
-    curve = coarse_score_curve(materialize(read_scores(spark, data_dir, "validation"))).where(metrics.HAS_BOTH_CLASSES)
+    curve = coarse_score_curve(read_scores(spark, data_dir, "validation")).where(metrics.HAS_BOTH_CLASSES)
     chosen = choose_thresholds(curve, {"cost": DecisionRule()}).drop("n_frauds")
     both = metrics.ranking_quality(curve, _MODEL).join(chosen, "model")
     return both.select("model", "n_cases", "n_frauds", "baseline_loss", "pr_auc", "roc_auc", "threshold", "total_cost")

@@ -122,7 +122,8 @@ class Store:
     def _load(self, folders: list[str], schema: StructType | str | None, form: str = "parquet") -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.load(folders, form, schema, **FORMAT_OPTIONS[form])
+        # Unless some other word means null, Spark's CSV reader takes quoted empty text for null as well.
+        return self.spark.read.load(folders, form, schema, **FORMAT_OPTIONS[form], nullValue="\0")
 
     def _part_folders(self, name: str) -> dict[int, str]:
         found = [(int(steps[-3]), int(steps[-2][1:])) for steps in self._matches(f"{name}/*/{VERSIONS}/{MARKER}")]
