@@ -3,7 +3,8 @@
 Wide tables need hundreds of small expressions. As text, each crosses to the JVM in one call.
 """
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def long_array(values: Sequence, kind: str) -> str:
+    """A constant array of many values. As one JSON text, it costs Spark a single step when it plans the query."""
+    return f"from_json({text(json.dumps(values))}, 'array<{kind}>')"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is 0 where the denominator is 0."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"

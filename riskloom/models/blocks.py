@@ -1,24 +1,24 @@
 """Sums over all rows of a vector table, for models that are fitted by scanning it again and again.
 
-This is the one place that uses RDDs. The vectors are cached as one NumPy matrix per Arrow batch, so that
-a scan costs neither query planning nor row conversion. A lost block is recomputed from its lineage.
+This is the one use of RDDs. The vectors are cached as one NumPy matrix per Arrow batch, so that a scan
+costs neither query planning nor row conversion. A lost block is recomputed from its lineage.
 """
 
 import math
 import operator
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import array
 from riskloom.functions.vectors import to_matrix
 
 # No single process adds up more partial sums than this; more are reduced in a tree of tasks.
-FAN_IN = 64
+FAN_IN = 32
 
 
 def matrix_blocks(vectors: DataFrame, *extra: str) -> RDD[np.ndarray]:
@@ -26,9 +26,10 @@ def matrix_blocks(vectors: DataFrame, *extra: str) -> RDD[np.ndarray]:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"height": [len(batch)], "numbers": [to_matrix(batch[0]).tobytes()]})
+            matrix = np.column_stack([to_matrix(batch[0]), *batch.columns[1:]])
+            yield pa.RecordBatch.from_pydict({"height": [len(matrix)], "numbers": [matrix.tobytes()]})
 
-    rows = vectors.selectExpr(f"concat(features, {array(f'double({value})' for value in extra)}) AS numbers")
+    rows = vectors.selectExpr("features", *(f"{value} AS extra_{i}" for i, value in enumerate(extra)))
     packed = rows.mapInArrow(pack, "height bigint, numbers binary")
     return packed.rdd.map(lambda block: np.frombuffer(block.numbers).reshape(block.height, -1))
 
@@ -43,7 +44,34 @@ def cached[Block](blocks: RDD[Block]) -> Iterator[RDD[Block]]:
 
 
 def total[Block](blocks: RDD[Block], summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
-    """The sum of the fixed-size arrays that ``summarise`` makes of the blocks. There must be a block."""
+    """The sum of the equally shaped arrays that ``summarise`` makes of the blocks. There must be a block."""
     depth = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
     sums = blocks.map(summarise)
     return sums.treeReduce(operator.add, depth) if depth > 1 else sums.reduce(operator.add)
+
+
+class EvolvingBlocks[Block](AbstractContextManager):
+    """Cached blocks that a fit changes between scans, such as rows with their current margins.
+
+    Caching anew after every change would cost more than the scan. So each scan applies the latest few
+    changes on the fly, and the cache catches up only after ``refresh_every`` of them.
+    """
+
+    def __init__(self, blocks: RDD[Block], refresh_every: int) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._refresh_every = refresh_every
+        self._pending: list[Callable[[Block], Block]] = []
+
+    def change(self, step: Callable[[Block], Block]) -> None:
+        self._pending.append(step)
+
+    def total(self, summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
+        current = self._blocks.map(partial(reduce, lambda block, step: step(block), tuple(self._pending)))
+        if len(self._pending) < self._refresh_every:
+            return total(current, summarise)
+        with cached(self._blocks):
+            self._blocks, self._pending = current.persist(StorageLevel.MEMORY_AND_DISK), []
+            return total(current, summarise)
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()

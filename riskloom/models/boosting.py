@@ -9,12 +9,10 @@ leaf values always come from the current ones. Rows never leave their partitions
 
 import math
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from riskloom.functions.randomness import random_unit
@@ -22,15 +20,14 @@ from riskloom.functions.risk import probability
 from riskloom.functions.sql import derive
 from riskloom.functions.vectors import map_vectors
 from riskloom.models.base import Model
-from riskloom.models.blocks import cached, matrix_blocks, total
-from riskloom.models.tree_table import NO_CUT, reached_nodes, sum_of_leaves
+from riskloom.models.binning import bin_edges, to_bins
+from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
+from riskloom.models.tree_table import reached_nodes, sum_of_leaves
 
-# Candidate cuts are quantiles of each class, so that the rare frauds get half of them.
 CUTS_PER_CLASS = 24
 N_BINS = 2 * CUTS_PER_CLASS + 1
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
-# Cached margins are brought up to date after this many trees; in between, each scan applies the newer ones.
 REFRESH_TREES = 24
 
 
@@ -82,124 +79,95 @@ class _Tree:
     cuts: np.ndarray
     leaves: np.ndarray | None = None
 
-    @property
-    def width(self) -> int:
-        return len(self.features) + 1
+    def histogram_shape(self, depth: int) -> tuple[int, int, int, int]:
+        """(features, gradient and curvature, nodes, bins). At full depth only the leaves' totals are needed."""
+        n_nodes = len(self.features) + 1
+        return (1, 2, n_nodes, 1) if n_nodes == 2**depth else (len(self.candidates), 2, n_nodes, N_BINS)
 
 
-def fit_boosting(train: DataFrame, counts: Mapping[int, int], fraud_weight: float, booster: Booster, seed: int) -> BoostedTrees:
+def fit_boosting(
+    train: DataFrame, counts: Mapping[int, int], fraud_weight: float, booster: Booster, seed: int
+) -> BoostedTrees:
     """Fit on rows with ``label``, ``features`` and a ``place`` that identifies them; ``counts`` is per label."""
-    rows = matrix_blocks(train, "label", random_unit(seed, "boosting", "place"))
-    edges = _bin_edges(rows, counts)
+    edges = bin_edges(matrix_blocks(train, "label"), counts, CUTS_PER_CLASS)
     base = math.log(fraud_weight * counts[1] / counts[0])
-    trees = _boost(rows.map(partial(_binned, edges=edges, base=base, fraud_weight=fraud_weight, booster=booster)), len(edges), booster, seed)
+
+    def prepare(block: np.ndarray) -> dict:
+        is_fraud, draw = block[:, -2] == 1, block[:, -1]
+        weight, is_held_out = np.where(is_fraud, fraud_weight, 1.0).astype(np.float32), draw < booster.held_out_share
+        return {
+            "bins": to_bins(block[:, :-2], edges),
+            "is_fraud": is_fraud,
+            "fit_weight": weight * ~is_held_out,
+            "check_weight": weight * is_held_out,
+            "key": (draw * 2**53).astype(np.uint64),
+            "margin": np.full(len(block), base),
+        }
+
+    rows = matrix_blocks(train, "label", random_unit(seed, "boosting", "place"))
+    with EvolvingBlocks(rows.map(prepare), REFRESH_TREES) as blocks:
+        trees = _boost(blocks, len(edges), booster, np.random.default_rng(seed))
     features = np.array([tree.features for tree in trees])
     cuts = edges[features, np.array([tree.cuts for tree in trees])]
     return BoostedTrees(base, features, cuts, np.array([tree.leaves for tree in trees]))
 
 
-def _bin_edges(rows: RDD[np.ndarray], counts: Mapping[int, int]) -> np.ndarray:
-    """Per feature, the rising upper edges of its bins: each class's quantiles, averaged over the blocks."""
-    levels = (np.arange(CUTS_PER_CLASS) + 0.5) / CUTS_PER_CLASS
-
-    def share_of_quantiles(block: np.ndarray) -> np.ndarray:
-        found = np.zeros((2, CUTS_PER_CLASS, block.shape[1] - 2))
-        for label in (0, 1):
-            if len(points := block[block[:, -2] == label, :-2]):
-                found[label] = np.quantile(points, levels, axis=0) * (len(points) / counts[label])
-        return np.concatenate(found)
-
-    edges = np.sort(total(rows, share_of_quantiles), axis=0).T
-    # Averaging may leave an edge a hair under a value that many rows share, and that it should include.
-    return np.column_stack([edges + 1e-9 * np.abs(edges), np.full(len(edges), NO_CUT)])
-
-
-def _binned(block: np.ndarray, edges: np.ndarray, base: float, fraud_weight: float, booster: Booster) -> dict:
-    *columns, label, draw = block.T
-    weight, is_held_out = np.where(label == 1, fraud_weight, 1.0), draw < booster.held_out_share
-    return {
-        "bins": np.array([np.searchsorted(*pair) for pair in zip(edges, columns, strict=True)], np.uint8),
-        "is_fraud": label == 1,
-        "fit_weight": (weight * ~is_held_out).astype(np.float32),
-        "check_weight": (weight * is_held_out).astype(np.float32),
-        "key": (draw * 2**53).astype(np.uint64),
-        "margin": np.full(len(block), base),
-    }
-
-
-def _boost(blocks: RDD[dict], n_features: int, booster: Booster, seed: int) -> list[_Tree]:
-    random = np.random.default_rng(seed)
-    finished, growing, losses, n_applied = [], [], {}, 0
-    with ExitStack() as caches:
-        generations = [caches.enter_context(cached(blocks))]
-        while True:
-            if len(finished) + len(growing) < booster.max_trees:
-                candidates = random.choice(n_features, max(1, round(booster.feature_share * n_features)), replace=False)
-                salt = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-                growing.append(_Tree(salt, np.sort(candidates), np.empty(0, np.intp), np.empty(0, np.uint8)))
-
-            sums = total(generations[-1], partial(_scan, newer=finished[n_applied:], growing=growing, booster=booster))
-            if finished:
-                losses[len(finished)] = sums[0]
-                n_best = min(losses, key=losses.get) if booster.held_out_share else len(finished)
-                if not growing or len(finished) - n_best >= booster.patience:
-                    return finished[:n_best]
-            growing = _grow(growing, sums[1:].astype(float), booster)
-            if growing[0].leaves is not None:
-                finished.append(growing.pop(0))
-
-            if len(finished) - n_applied == REFRESH_TREES:
-                refreshed = generations[-1].map(partial(_advanced, trees=finished[n_applied:]))
-                generations.append(caches.enter_context(cached(refreshed)))
-                n_applied = len(finished)
-            elif len(generations) > 1:
-                generations.pop(0).unpersist()
-
-
-def _advanced(block: dict, trees: Sequence[_Tree]) -> dict:
-    steps = (tree.leaves.take(reached_nodes(block["bins"], tree.features, tree.cuts)) for tree in trees)
-    return block | {"margin": sum(steps, block["margin"])}
-
-
-def _histogram_shape(tree: _Tree, booster: Booster) -> tuple[int, int, int, int]:
-    """(features, gradient and curvature, nodes, bins). A tree of full depth needs only its leaves' totals."""
-    return (1, 2, tree.width, 1) if tree.width == 2**booster.depth else (len(tree.candidates), 2, tree.width, N_BINS)
-
-
-def _scan(block: dict, newer: Sequence[_Tree], growing: Sequence[_Tree], booster: Booster) -> np.ndarray:
+def _boost(blocks: EvolvingBlocks[dict], n_features: int, booster: Booster, random: np.random.Generator) -> list[_Tree]:
+    finished, growing, losses = [], [], {}
+    while True:
+        if len(finished) + len(growing) < booster.max_trees:
+            candidates = random.choice(n_features, max(1, round(booster.feature_share * n_features)), replace=False)
+            salt = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+            growing.append(_Tree(salt, np.sort(candidates), np.empty(0, np.intp), np.empty(0, np.uint8)))
+
+        sums = blocks.total(partial(_scan, growing=growing, booster=booster)).astype(float)
+        if finished:
+            losses[len(finished)] = sums[0]
+            n_best = min(losses, key=losses.get) if booster.held_out_share else len(finished)
+            if not growing or len(finished) - n_best >= booster.patience:
+                return finished[:n_best]
+
+        shapes = [tree.histogram_shape(booster.depth) for tree in growing]
+        histograms = map(np.reshape, np.split(sums[1:], np.cumsum([math.prod(shape) for shape in shapes])), shapes)
+        growing = [_grown(tree, histogram, booster) for tree, histogram in zip(growing, histograms, strict=True)]
+        if growing[0].leaves is not None:
+            finished.append(growing.pop(0))
+            blocks.change(partial(_after_tree, tree=finished[-1]))
+
+
+def _after_tree(block: dict, tree: _Tree) -> dict:
+    steps = tree.leaves.take(reached_nodes(block["bins"], tree.features, tree.cuts))
+    return block | {"margin": block["margin"] + steps}
+
+
+def _scan(block: dict, growing: Sequence[_Tree], booster: Booster) -> np.ndarray:
     """The block's held-out loss, followed by the flattened histogram of each growing tree."""
-    margin, is_fraud = _advanced(block, newer)["margin"], block["is_fraud"]
+    margin, is_fraud = block["margin"], block["is_fraud"]
     softplus = np.logaddexp(0, margin)
     chance = np.exp(margin - softplus)
     derivatives = block["fit_weight"] * np.array([chance - is_fraud, chance * (1 - chance)])
     sums = [[block["check_weight"] @ (softplus - margin * is_fraud)]]
     for tree in growing:
         seen = derivatives * ((block["key"] * tree.salt) / 2.0**64 <= booster.row_share)
-        n_bins = _histogram_shape(tree, booster)[-1]
+        *_, n_nodes, n_bins = tree.histogram_shape(booster.depth)
         first_cell = reached_nodes(block["bins"], tree.features, tree.cuts) * n_bins
         for bins in block["bins"][tree.candidates] if n_bins > 1 else [0]:
             cells = first_cell + bins
-            sums += [np.bincount(cells, weights, tree.width * n_bins) for weights in seen]
+            sums += [np.bincount(cells, weights, n_nodes * n_bins) for weights in seen]
     return np.concatenate(sums, dtype=np.float32)
 
 
-def _grow(trees: Sequence[_Tree], sums: np.ndarray, booster: Booster) -> list[_Tree]:
-    """Give each tree its next level, or its leaf values if it has all its levels."""
-    grown = []
-    for tree in trees:
-        shape = _histogram_shape(tree, booster)
-        own, sums = np.split(sums, [math.prod(shape)])
-        left = own.reshape(shape).cumsum(axis=-1).transpose(1, 2, 0, 3)
-        whole = left[..., -1:]
-        if shape[-1] == 1:
-            step = -whole[0] / (whole[1] + LEAF_PENALTY)
-            grown.append(replace(tree, leaves=booster.learning_rate * step.ravel()))
-            continue
-        right = whole - left
-        kept_left, kept_right, kept_whole = (side[0] ** 2 / (side[1] + LEAF_PENALTY) for side in (left, right, whole))
-        gain = (kept_left + kept_right - kept_whole) * (np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE)
-        gain = gain.reshape(tree.width, -1)
-        feature, cut = np.divmod(gain.argmax(axis=1), N_BINS)
-        cut = np.where(gain.max(axis=1) > 0, cut, N_BINS - 1).astype(np.uint8)
-        grown.append(replace(tree, features=np.append(tree.features, tree.candidates[feature]), cuts=np.append(tree.cuts, cut)))
-    return grown
+def _grown(tree: _Tree, histogram: np.ndarray, booster: Booster) -> _Tree:
+    """The tree with its next level, or with its leaf values if it has all its levels."""
+    left = histogram.cumsum(axis=-1).transpose(1, 2, 0, 3)
+    whole = left[..., -1:]
+    if histogram.shape[-1] == 1:
+        return replace(tree, leaves=-booster.learning_rate * (whole[0] / (whole[1] + LEAF_PENALTY)).ravel())
+
+    right = whole - left
+    on_left, on_right, uncut = (slope**2 / (curvature + LEAF_PENALTY) for slope, curvature in (left, right, whole))
+    gain = (on_left + on_right - uncut) * (np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE)
+    gain = gain.reshape(len(gain), -1)
+    candidate, cut = np.divmod(gain.argmax(axis=1), N_BINS)
+    cut = np.where(gain.max(axis=1) > 0, cut, N_BINS - 1).astype(np.uint8)
+    return replace(tree, features=np.append(tree.features, tree.candidates[candidate]), cuts=np.append(tree.cuts, cut))

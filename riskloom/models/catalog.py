@@ -11,7 +11,8 @@ from riskloom.functions.randomness import random_bits
 from riskloom.functions.sql import derive, number
 from riskloom.models.base import Model, NoveltyModel, TooLittleDataError
 from riskloom.models.boosting import BOOSTERS, BoostedTrees, fit_boosting
-from riskloom.models.forest import FORESTS, Forest, fit_forest
+from riskloom.models.extra_trees import ExtraTrees, fit_extra_trees
+from riskloom.models.forest import Forest, fit_forest
 from riskloom.models.isolation import IsolationForest, fit_isolation_forest
 from riskloom.models.logistic import LinearModel, fit_logistic
 from riskloom.models.mahalanobis import MahalanobisDistance, fit_mahalanobis
@@ -24,7 +25,7 @@ from riskloom.settings import CLASSIFIERS, NOVELTY_MODELS, SEED, RunSettings, re
 from riskloom.sources.store import Store
 
 # In tree fitting every task reports statistics for every open node, so tiny tasks cost more than they bring.
-MIN_TREE_TASK_ROWS, MAX_TREE_TASK_ROWS = 4_000, 250_000
+MIN_TREE_TASK_ROWS, MAX_TREE_TASK_ROWS = 4_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,12 @@ class Ensemble(Model):
 
     @classmethod
     def load(cls, record: dict, store: Store) -> Self:
-        return cls({name: load_model(saved, store.child(name)) for name, saved in record["members"].items()}, record["weights"])
+        members = {name: load_model(saved, store.child(name)) for name, saved in record["members"].items()}
+        return cls(members, record["weights"])
 
 
-_KINDS = {
-    kind.__name__: kind
-    for kind in (LinearModel, Forest, BoostedTrees, Ensemble, IsolationForest, KernelBoundary, MahalanobisDistance)
-}
+_CLASSIFIER_KINDS = (LinearModel, Forest, ExtraTrees, BoostedTrees, Ensemble)
+_KINDS = {kind.__name__: kind for kind in (*_CLASSIFIER_KINDS, IsolationForest, KernelBoundary, MahalanobisDistance)}
 
 
 def save_model(model: Model, store: Store) -> dict:
@@ -66,29 +66,41 @@ def load_model(record: dict, store: Store) -> Model:
     return _KINDS[record["kind"]].load(record["parameters"], store)
 
 
+def fit_model(name: str, train: DataFrame, settings: RunSettings = RunSettings()) -> Model:
+    """Fit a classifier or a novelty model, whichever ``name`` is, on vectors with ``row_id`` and ``label``."""
+    return fit_novelty(name, train, settings.seed) if name in NOVELTY_MODELS else fit_classifier(name, train, settings)
+
+
 def fit_classifier(name: str, train: DataFrame, settings: RunSettings = RunSettings()) -> Model:
-    """Fit a named classifier on vectors with ``row_id`` and ``label``, under the settings' balancing strategy.
+    """Fit a named classifier under the settings' balancing strategy."""
+    return fit_on_balanced(name, balanced_rows(train, settings), settings)
 
-    Classes are weighted only under 'class_weight', since resampling has already made up for the imbalance.
-    """
-    require_choice("model", name, CLASSIFIERS)
+
+def balanced_rows(train: DataFrame, settings: RunSettings) -> DataFrame:
+    """The rows that a classifier is fitted on. For synthetic frauds, near neighbours are good enough."""
     rows = train.select("row_id", "label", "features")
-    is_weighted = settings.balance_strategy == "class_weight"
-    if settings.balance_strategy not in ("none", "class_weight"):
-        rows = materialize(rebalance(rows, settings.balance_strategy, settings.balance_ratio, settings.seed, NEAR_ENOUGH))
-    n_legit, n_frauds, n_features = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)", "max(size(features))").first()
-    if not (n_legit and n_frauds):
+    balanced = rebalance(rows, settings.balance_strategy, settings.balance_ratio, settings.seed, NEAR_ENOUGH)
+    return rows if balanced is rows else materialize(balanced)
+
+
+def fit_on_balanced(name: str, rows: DataFrame, settings: RunSettings) -> Model:
+    """Classes are weighted only under 'class_weight', since resampling has already made up for the imbalance."""
+    require_choice("model", name, CLASSIFIERS)
+    counts = class_counts(rows)
+    if not all(counts.values()):
         raise TooLittleDataError("a classifier needs both legitimate and fraudulent training rows")
-    counts, n_rows = {0: n_legit, 1: n_frauds}, n_legit + n_frauds
-    class_weights = {label: n_rows / (2 * count) if is_weighted else 1.0 for label, count in counts.items()}
+    n_rows, is_weighted = sum(counts.values()), settings.balance_strategy == "class_weight"
+    weights = {label: n_rows / (2 * count) if is_weighted else 1.0 for label, count in counts.items()}
 
     if name == "logistic":
-        return fit_logistic(rows, n_features, class_weights)
-    rows = _laid_out(rows, n_rows, settings.seed)
-    if name in FORESTS:
-        return fit_forest(rows, n_features, class_weights, FORESTS[name], settings.seed)
-    fraud_weight = min(class_weights[1] / class_weights[0], MAX_FRAUD_WEIGHT if name == "boosting" else math.inf)
-    return fit_boosting(rows, counts, fraud_weight, BOOSTERS[name], settings.seed)
+        return fit_logistic(rows, len(rows.first().features), weights)
+    rows, fraud_weight = _laid_out(rows, n_rows, settings.seed), weights[1] / weights[0]
+    if name == "forest":
+        return fit_forest(rows, len(rows.first().features), weights, settings.seed)
+    if name == "extra_trees":
+        return fit_extra_trees(rows, counts, fraud_weight, settings.seed)
+    cap = MAX_FRAUD_WEIGHT if name == "boosting" else math.inf
+    return fit_boosting(rows, counts, min(fraud_weight, cap), BOOSTERS[name], settings.seed)
 
 
 def fit_novelty(name: str, train: DataFrame, seed: int = SEED) -> NoveltyModel:
@@ -97,18 +109,14 @@ def fit_novelty(name: str, train: DataFrame, seed: int = SEED) -> NoveltyModel:
     counts = class_counts(train)
     if not counts[0]:
         raise TooLittleDataError("a novelty model needs legitimate training rows")
-    legitimate, fraud_share = train.where("label = 0").select("row_id", "features"), Fraction(counts[1], sum(counts.values()))
+    legitimate = train.where("label = 0").select("row_id", "features")
+    fraud_share = Fraction(counts[1], sum(counts.values()))
     if name == "novelty_distance":
         return fit_mahalanobis(legitimate, counts[0], fraud_share)
     fit = fit_isolation_forest if name == "novelty_forest" else fit_kernel_boundary
     return fit(legitimate, counts[0], fraud_share, seed)
 
 
-def fit_model(name: str, train: DataFrame, settings: RunSettings = RunSettings()) -> Model:
-    """Fit a classifier or a novelty model, whichever ``name`` is."""
-    return fit_novelty(name, train, settings.seed) if name in NOVELTY_MODELS else fit_classifier(name, train, settings)
-
-
 def _laid_out(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """The rows in a random order that follows from their contents, which makes tree fits repeatable."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism

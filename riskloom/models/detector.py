@@ -52,7 +52,8 @@ class Detector:
 
     def add_margin(self, featured: DataFrame) -> DataFrame:
         """Add ``margin``, the log-odds, which still tells rows apart whose probabilities round to 1."""
-        return self.model.log_odds(self.preprocessor.vectorize(featured)).withColumnRenamed("score", "margin").drop("features")
+        with_odds = self.model.log_odds(self.preprocessor.vectorize(featured))
+        return with_odds.withColumnRenamed("score", "margin").drop("features")
 
     def save(self, store: Store, name: str = "detector") -> None:
         """Write the package. It holds JSON and Parquet only, and replaces an earlier one in a single step."""
@@ -72,4 +73,5 @@ class Detector:
     def load(cls, store: Store, name: str = "detector") -> Self:
         package = store.bundle(name)
         record = package.read_record("detector")
-        return cls(**record | {"model": load_model(record["model"], package), "preprocessor": Preprocessor.load(package)})
+        parts = {"model": load_model(record["model"], package), "preprocessor": Preprocessor.load(package)}
+        return cls(**record | parts)

@@ -1,4 +1,4 @@
-"""Random forests, fitted and scored by Spark ML."""
+"""The random forest, fitted and scored by Spark ML."""
 
 import math
 from collections.abc import Mapping
@@ -13,11 +13,8 @@ from riskloom.functions.sql import derive, number
 from riskloom.models.base import Model
 from riskloom.sources.store import Store
 
-FORESTS = {
-    "forest": {"numTrees": 200, "maxDepth": 14, "bootstrap": True},
-    # Spark ML has no random cut points; a coarse grid of cuts restrains the deep trees in their place.
-    "extra_trees": {"numTrees": 250, "maxDepth": 30, "bootstrap": False, "maxBins": 16},
-}
+N_TREES = 200
+MAX_DEPTH = 14
 MIN_LEAF_ROWS = 3
 
 
@@ -41,8 +38,8 @@ class Forest(Model):
         return cls(RandomForestClassificationModel.load(store.bundle("forest").path("trees")))
 
 
-def fit_forest(train: DataFrame, n_features: int, class_weights: Mapping[int, float], shape: Mapping, seed: int) -> Forest:
-    """Fit a forest whose ``shape`` is given by Spark ML parameters, as in ``FORESTS``."""
+def fit_forest(train: DataFrame, n_features: int, class_weights: Mapping[int, float], seed: int) -> Forest:
+    """Grow every tree on a bootstrap draw of ``train``, trying the square root of the features at each node."""
     weighted = derive(train, weight=f"if(label = 1, {number(class_weights[1])}, {number(class_weights[0])})")
     learner = RandomForestClassifier(
         featuresCol="_vector",
@@ -50,12 +47,13 @@ def fit_forest(train: DataFrame, n_features: int, class_weights: Mapping[int, fl
         probabilityCol="_shares",
         rawPredictionCol="",
         predictionCol="",
+        numTrees=N_TREES,
+        maxDepth=MAX_DEPTH,
         featureSubsetStrategy=str(math.isqrt(n_features)),
         minInstancesPerNode=MIN_LEAF_ROWS,
         # Rows remember their nodes, or every task would receive and walk the whole forest at every level.
         cacheNodeIds=True,
         maxMemoryInMB=512,
         seed=seed,
-        **shape,
     )
     return Forest(learner.fit(weighted.select("label", "weight", array_to_vector("features").alias("_vector"))))

@@ -6,7 +6,7 @@ scale and takes about a dozen: each scan sums the loss, gradient and Hessian at
 once, so that the line search costs no scans of its own.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import RDD
@@ -50,7 +50,8 @@ def minimise_softplus(
     step = best.direction()
     for _ in range(MAX_SCANS - 1):
         if -best.gradient @ step <= tolerance * abs(best.value):
-            break
+            # So close to the optimum a step is safe without a scan to check it, and it squares the error.
+            return replace(best, point=best.point + step)
         tried = best_of(best.point + STEP_LENGTHS[:, None] * step)
         best, step = (tried, tried.direction()) if tried.value < best.value else (best, step / 100)
     return best

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.selection import prefix_medians
-from riskloom.functions.sql import array, derive, listed, number, summarise
+from riskloom.functions.sql import array, derive, number, summarise
 from riskloom.operators.ordering import SLICE, Cuts, running_totals
-from riskloom.runtime import broadcast_if_small, materialize, small_table, union_all
+from riskloom.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, materialize, small_table, union_all
 
 # The approximate fill summarises epochs that each lengthen the history by 2%, by 200 quantiles each.
 # The unsummarised end moves the median by up to 1% of the ranks and the summaries by about 0.3%.
@@ -39,10 +39,14 @@ def fill_amounts(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int
     if cuts.points:
         bins = Cuts.even(frame.where("amount IS NOT NULL"), ["amount"], n_known)
         rows = union_all([rows, _earlier_amounts(rows, bins, last_slice=len(cuts.points))])
-    fills = materialize(_medians_at_gaps(rows, SLICE, order).drop(SLICE))
-    fills = broadcast_if_small(fills, (n_rows - n_known) * 8 * (len(order) + 2))
+    fills = materialize(_medians_at_gaps(cuts.distribute(rows), SLICE, order).drop(SLICE))
     # A slice finds the first known amount by itself, unless it ends before that amount.
-    return _with_fills(frame, fills, order, _first_amount(frame, order) if cuts.points else 0.0), n_rows
+    fallback = _first_amount(frame, order) if cuts.points else 0.0
+    if (n_rows - n_known) * 8 * (len(order) + 2) <= MAX_BROADCAST_BYTES:
+        return _with_fills(frame, F.broadcast(fills), order, fallback), n_rows
+    # Too many fills to broadcast: then only the rows that need one are shuffled.
+    gaps = _with_fills(frame.where("amount IS NULL"), fills, order, fallback)
+    return derive(frame.where("amount IS NOT NULL"), filled_amount="amount").unionByName(gaps), n_rows
 
 
 def fill_amounts_within(frame: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -65,7 +69,8 @@ def approximate_fills(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     epochs = summarise(rows, ["epoch"], n="count(amount)", points=f"percentile_approx(amount, {levels}, 5000)")
     estimates = small_table(frame.sparkSession, _medians_before(sorted(epochs.collect())), "epoch int, median double")
     gaps = rows.where("amount IS NULL").join(F.broadcast(estimates), "epoch", "left")
-    return gaps.selectExpr(*order, "n_earlier", f"coalesce(median, {number(_first_amount(frame, order))}) AS filled_amount")
+    first_amount = number(_first_amount(frame, order))
+    return gaps.selectExpr(*order, "n_earlier", f"coalesce(median, {first_amount}) AS filled_amount")
 
 
 def _medians_before(epochs: list) -> list[tuple[int, float]]:
@@ -85,10 +90,8 @@ def _first_amount(frame: DataFrame, order: Sequence[str]) -> float:
 
 
 def _with_fills(frame: DataFrame, fills: DataFrame, key: Sequence[str], fallback: float) -> DataFrame:
-    """Only the rows without amount take part in the join."""
-    known = derive(frame.where("amount IS NOT NULL"), filled_amount="amount")
-    gaps = frame.where("amount IS NULL").join(fills, list(key), "left")
-    return known.unionByName(derive(gaps, filled_amount=f"coalesce(filled_amount, {number(fallback)})"))
+    filled = f"coalesce(amount, filled_amount, {number(fallback)})"
+    return derive(frame.join(fills, list(key), "left"), filled_amount=filled)
 
 
 def _medians_at_gaps(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -122,7 +125,8 @@ def _earlier_amounts(rows: DataFrame, bins: Cuts, last_slice: int) -> DataFrame:
 
     reach = bands.selectExpr("target", "explode(sequence(first_bin, last_bin)) AS bin")
     reach = broadcast_if_small(reach, 24 * sum(band.last_bin - band.first_bin + 1 for band in band_rows))
-    inside = summarise(tallies.join(reach, "bin").where(f"{SLICE} < target"), ["target", "amount"], weight="sum(weight)")
+    in_reach = tallies.join(reach, "bin").where(f"{SLICE} < target")
+    inside = summarise(in_reach, ["target", "amount"], weight="sum(weight)")
     outside = bands.selectExpr(
         "target", "stack(2, double('-inf'), n_below, double('inf'), n_above) AS (amount, weight)"
     )

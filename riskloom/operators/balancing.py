@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.randomness import random_below, random_unit
 from riskloom.functions.sql import array, derive, summarise
 from riskloom.operators.neighbours import EXACT, N_NEIGHBOURS, nearest_neighbours
-from riskloom.operators.ordering import numbered
+from riskloom.operators.ordering import numbered, slice_count
 from riskloom.operators.splits import class_counts, deal
 from riskloom.runtime import concurrently, materialize, union_all
 from riskloom.settings import BALANCE_STRATEGIES, SEED, require_choice
@@ -23,7 +23,9 @@ MAX_DISCRETE_VALUES = 30
 COPIES_PER_BLOCK = 1024
 
 
-def rebalance(points: DataFrame, strategy: str, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT) -> DataFrame:
+def rebalance(
+    points: DataFrame, strategy: str, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT
+) -> DataFrame:
     """The training set under a named strategy, aiming at ``ratio`` frauds per legitimate row.
 
     'none' and 'class_weight' keep the rows as they are. ``reach`` is that of the neighbour search.
@@ -87,21 +89,22 @@ def adasyn(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float
     found = concurrently(points.sparkSession, {"segments": lambda: _segments(frauds, reach), "exposure": exposure})
     (total,) = found["exposure"].selectExpr("coalesce(sum(legit_neighbours), 1)").first()
     quotas = array(f"{round(Fraction(n_new * r, total))}L" for r in range(N_NEIGHBOURS + 1))
-    bases = found["exposure"].selectExpr("row_id AS base_row_id", "legit_neighbours", f"{quotas}[legit_neighbours] AS quota")
+    bases = derive(found["exposure"].withColumnRenamed("row_id", "base_row_id"), quota=f"{quotas}[legit_neighbours]")
+    ends = "sort_array(collect_list(struct(rank_no, neighbour_row_id, base, neighbour)))"
+    bases = bases.where("quota > 0").join(summarise(found["segments"], ["base_row_id"], segments=ends), "base_row_id")
 
     # One fraud's quota can be most of the table, so its copies are made in blocks spread over the cluster.
-    blocks = derive(bases.where("quota > 0"), first=f"explode(sequence(1L, quota, {COPIES_PER_BLOCK}L))")
+    blocks = derive(bases, first=f"explode(sequence(1L, quota, {COPIES_PER_BLOCK}L))")
     copies = derive(
-        blocks.repartition("base_row_id", "first"),
+        blocks.repartition(slice_count(points.sparkSession, int(n_new)), "base_row_id", "first"),
         copy_no=f"explode(sequence(first, least(quota, first + {COPIES_PER_BLOCK - 1})))",
     )
-    n_choices = max(1, min(N_NEIGHBOURS, counts[1] - 1))
     draws = derive(
         copies,
-        rank_no=f"int({random_below(n_choices, seed, 'segment', 'base_row_id', 'copy_no')}) + 1",
+        segment=f"segments[int({random_below('size(segments)', seed, 'segment', 'base_row_id', 'copy_no')})]",
         gap=random_unit(seed, "gap", "base_row_id", "copy_no"),
     )
-    return draws.join(found["segments"].hint("merge"), ["base_row_id", "rank_no"]).selectExpr(
+    return draws.select("*", "segment.*").selectExpr(
         "base_row_id", "copy_no", "legit_neighbours", "neighbour_row_id", "gap", f"{_between(())} AS features"
     )
 

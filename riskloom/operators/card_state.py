@@ -21,10 +21,8 @@ STATE_FEATURES = [*VELOCITY_FEATURES, *SPENDING_FEATURES]
 
 
 def absorb(state: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The state after some more transactions. Cards without any keep their rows as they are."""
-    arrivals = _as_state(transactions)
-    touched = arrivals.select("card_id").distinct()
-    rows = _with_recency(state.join(touched, "card_id", "left_semi").unionByName(arrivals))
+    """The state after some more transactions. New cards are added, known ones updated and the rest kept."""
+    rows = _with_recency(state.unionByName(_as_state(transactions)))
     folded = summarise(
         derive(rows, own_batch="if(is_recent, batch_no, NULL)", own_row="if(is_recent, row_id, NULL)"),
         ["card_id", "category", "own_batch", "own_row"],
@@ -59,11 +57,9 @@ def card_summary(state: DataFrame) -> DataFrame:
 
 def features_from_state(state: DataFrame, transactions: DataFrame) -> DataFrame:
     """``row_id`` and the history features of transactions that have an amount and are not older than the state."""
-    known = state.join(transactions.select("card_id").distinct(), "card_id", "left_semi")
-    rows = derive(known, is_new="false").unionByName(derive(_as_state(transactions), is_new="true"))
+    rows = derive(state, is_new="false").unionByName(derive(_as_state(transactions), is_new="true"))
     rows = derive(rows, filled_amount="amount_sum", _arrival=f"coalesce(batch_no, {BEFORE_DELIVERIES})")
-    n_rows = state.select("card_id").union(transactions.select("card_id")).count()
-    featured = with_history(rows, ("time_s", "_arrival", "row_id"), n_rows, weight="n_rows")
+    featured = with_history(rows, ("time_s", "_arrival", "row_id"), rows.count(), weight="n_rows")
     return featured.where("is_new").select("row_id", *STATE_FEATURES)
 
 
@@ -78,7 +74,8 @@ def _as_state(transactions: DataFrame) -> DataFrame:
 
 
 def _with_recency(rows: DataFrame) -> DataFrame:
-    return derive(rows.join(last_times(rows), "card_id"), is_recent=f"time_s >= last_time_s - {RECENT_SECONDS}")
+    with_last_time = join_lookup(rows, last_times(rows), "card_id")
+    return derive(with_last_time, is_recent=f"time_s >= last_time_s - {RECENT_SECONDS}")
 
 
 def _total(amount: str) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import array, derive, quoted, summarise, text
 from riskloom.operators.ordering import running_totals
-from riskloom.runtime import broadcast_if_small, materialize
+from riskloom.operators.skew import join_lookup
+from riskloom.runtime import materialize
 from riskloom.sources.store import Store
 
 UNKNOWN_CODE = -1
@@ -43,23 +44,23 @@ class ListedCodes:
 
 @dataclass(frozen=True)
 class JoinedCodes:
-    """The same as a ``table`` of (feature, level, code) whose size is ``n_bytes``."""
+    """The same as a ``table`` of (feature, level, code)."""
 
     features: list[str]
     table: DataFrame
-    n_bytes: int
 
     def encode(self, frame: DataFrame, suffix: str) -> DataFrame:
+        n_rows = frame.count()
         for feature in self.features:
             lookup = self.table.where(f"feature = {text(feature)}").selectExpr("level AS _level", "code AS _code")
             keyed = derive(frame, _level=f"string({quoted(feature)})")
-            joined = keyed.join(broadcast_if_small(lookup, self.n_bytes), "_level", "left")
+            joined = join_lookup(keyed, lookup, "_level", "left", n_rows)
             frame = derive(joined, **{feature + suffix: f"coalesce(_code, {UNKNOWN_CODE})"}).drop("_level", "_code")
         return frame
 
     def save(self, store: Store) -> dict:
         store.write("code_table", self.table)
-        return {"features": self.features, "n_bytes": self.n_bytes}
+        return {"features": self.features}
 
 
 type CategoryCodes = ListedCodes | JoinedCodes
@@ -69,14 +70,13 @@ def fit_codes(train: DataFrame, features: Sequence[str]) -> CategoryCodes:
     """Number the distinct non-null values of each feature in code point order."""
     if not features:
         return ListedCodes({})
-    levels = materialize(_text_values(train, features).distinct())
+    levels = _text_values(train, features).distinct()
     few = levels.limit(MAX_LISTED_LEVELS + 1).collect()
     if len(few) <= MAX_LISTED_LEVELS:
         return ListedCodes({name: sorted(row.level for row in few if row.feature == name) for name in features})
-    n_levels, n_bytes = levels.selectExpr("count(*)", "sum(octet_length(level) + 64)").first()
-    ranked = running_totals(levels, ["feature"], ["level"], {"levels": "1"}, n_rows=n_levels)
+    ranked = running_totals(materialize(levels), ["feature"], ["level"], {"levels": "1"})
     table = materialize(ranked.selectExpr("feature", "level", "int(levels_before) AS code"))
-    return JoinedCodes(list(features), table, n_bytes)
+    return JoinedCodes(list(features), table)
 
 
 def load_codes(record: dict, store: Store) -> CategoryCodes:
@@ -84,7 +84,7 @@ def load_codes(record: dict, store: Store) -> CategoryCodes:
     if "levels" in record:
         return ListedCodes(record["levels"])
     table = store.read("code_table", "feature string, level string, code int")
-    return JoinedCodes(record["features"], table, record["n_bytes"])
+    return JoinedCodes(record["features"], table)
 
 
 def most_frequent(frame: DataFrame, features: Sequence[str]) -> dict[str, str | None]:

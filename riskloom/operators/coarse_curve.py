@@ -50,5 +50,5 @@ def coarse_score_curve(scores: DataFrame, count_bins: int = COUNT_BINS, amount_b
 
 def _passes_mark(name: str, own: str, n_marks: int) -> str:
     """Whether this score takes a running total past one of ``n_marks`` evenly spaced marks."""
-    before, after = f"{name}_before", f"({name}_before + {own})"
-    return f"floor(try_divide({before} * {n_marks}, {name}_total)) < floor(try_divide({after} * {n_marks}, {name}_total))"
+    marks = (f"floor(try_divide(({name}_before + {added}) * {n_marks}, {name}_total))" for added in ("0", own))
+    return " < ".join(marks)

@@ -9,6 +9,7 @@ from riskloom.functions.sql import array, derive, quoted, text
 from riskloom.operators.amount_fill import fill_amounts, fill_amounts_within
 from riskloom.operators.history import SPENDING_FEATURES, VELOCITY_FEATURES, with_history, with_history_within
 from riskloom.operators.ordering import Cuts
+from riskloom.operators.skew import join_lookup
 from riskloom.runtime import union_all
 from riskloom.schema import AFTER_DELIVERIES, BEFORE_DELIVERIES, TIME_ORDER
 
@@ -51,13 +52,15 @@ def add_features_after(history: DataFrame, new: DataFrame) -> DataFrame:
     require_time_and_amount(history, "history")
     shared = [name for name in HISTORY_COLUMNS if name in history.columns and name in new.columns]
     arrival = f"coalesce(batch_no, {BEFORE_DELIVERIES})" if "batch_no" in history.columns else f"{BEFORE_DELIVERIES}"
-    rows = union_all([derive(new, _arrival=f"{AFTER_DELIVERIES}"), history.selectExpr(*shared, f"{arrival} AS _arrival")])
+    earlier = history.selectExpr(*shared, f"{arrival} AS _arrival")
+    rows = union_all([derive(new, _arrival=str(AFTER_DELIVERIES)), earlier])
 
     order = ("time_s", "_arrival", "row_id")
     filled, n_rows = fill_amounts(timed(rows), order)
     is_new = f"_arrival = {AFTER_DELIVERIES}"
     if "card_id" in new.columns:
-        relevant = filled.where(f"NOT {is_new}").join(new.select("card_id").distinct(), "card_id", "left_semi")
+        cards = new.select("card_id").distinct()
+        relevant = join_lookup(filled.where(f"NOT {is_new}"), cards, "card_id", "left_semi", n_rows)
         filled = filled.where(is_new).unionByName(relevant)
     return _finish(with_history(filled, order, n_rows).where(is_new), new.columns)
 

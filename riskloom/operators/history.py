@@ -10,19 +10,18 @@ the running totals there, and one aggregation brings them home.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, HOUR
 from riskloom.functions.money import from_micros, to_micros
 from riskloom.functions.sql import array, derive, listed, number, quoted, summarise
-from riskloom.operators.ordering import group_limit, running_totals
-from riskloom.runtime import materialize, small_table, union_all
+from riskloom.operators.ordering import running_totals
+from riskloom.operators.skew import hot_keys
+from riskloom.runtime import materialize, union_all
 
 WINDOWS = {"1h": HOUR, "24h": DAY}
 # The gap reported for a card's first transaction, and the floor under the mean that amounts are divided by.
 NO_PREVIOUS_SECONDS = 30 * DAY
 LEAST_MEAN_AMOUNT = 1e-6
-HOT_CARD_SAMPLES = 100
 
 VELOCITY_FEATURES = [f"prior_{measure}_{window}" for measure in ("cnt", "sum") for window in WINDOWS]
 SPENDING_FEATURES = ["secs_since_prev", "hist_mean_amount", "amount_vs_hist_mean", "is_new_category"]
@@ -49,7 +48,7 @@ def with_history(frame: DataFrame, order: Sequence[str], n_rows: int, weight: st
     rows = _measured(frame, weight)
     if "card_id" not in frame.columns:
         return _features(_totals_by_slice(rows, [], order), frame.columns)
-    hot_cards = _hot_cards(frame, n_rows)
+    hot_cards = hot_keys(frame.where("card_id IS NOT NULL"), "card_id", n_rows)
     if hot_cards is None:
         return _features(_totals_by_window(rows, ["card_id"], order), frame.columns)
     ordinary = _totals_by_window(rows.join(hot_cards, "card_id", "left_anti"), ["card_id"], order)
@@ -77,21 +76,6 @@ def _features(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.selectExpr(*map(quoted, columns), *(f"{sql} AS {name}" for name, sql in features.items()))
 
 
-def _hot_cards(frame: DataFrame, n_rows: int) -> DataFrame | None:
-    """The cards that a sample shows to exceed the group limit, ready to broadcast; None if there are none.
-
-    The limit grows with the table, so that only some thousand cards can exceed it.
-    """
-    limit = group_limit(frame.sparkSession, n_rows)
-    if n_rows <= limit:
-        return None
-    share = min(1.0, HOT_CARD_SAMPLES / limit)
-    cards = frame.select("card_id").dropna()
-    hot = cards.sample(share, seed=0).groupBy("card_id").count().where(F.col("count") > share * limit)
-    found = hot.select("card_id").collect()
-    return F.broadcast(small_table(frame.sparkSession, found, cards.schema)) if found else None
-
-
 def _totals_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Rows without a card would form one large group; they need no neighbours, so they are scattered.
     rows = derive(rows, _scatter=f"if(card_id IS NULL, xxhash64({listed(order)}), 0)")
@@ -106,14 +90,15 @@ def _totals_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     )
     # Going back in time, "all rows from the window's start on" is a frame that only grows. Spark updates
     # such a frame row by row, whereas it would add up a sliding frame anew for every row.
-    starts = {}
+    backwards, starts = f"PARTITION BY {card} ORDER BY time_s DESC", {}
     for window, seconds in WINDOWS.items():
-        since = f"OVER (PARTITION BY {card} ORDER BY time_s DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds} FOLLOWING)"
+        since = f"OVER ({backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds} FOLLOWING)"
         starts[f"_n_until_{window}"] = f"min(_n_before) {since}"
         starts[f"_micros_until_{window}"] = f"min_by(_micros_before, _n_before) {since}"
     rows = derive(rows, **starts)
     if _tracks_categories(rows.columns):
-        rows = derive(rows, _opens_category=f"row_number() OVER (PARTITION BY {card}, category ORDER BY {listed(order)}) = 1")
+        in_category = f"PARTITION BY {card}, category ORDER BY {listed(order)}"
+        rows = derive(rows, _opens_category=f"row_number() OVER ({in_category}) = 1")
     return rows.drop("_scatter")
 
 
@@ -130,7 +115,8 @@ def _totals_by_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         previous={"_time": "if(_shift = 0, time_s, NULL)"},
         n_rows=rows.count() * len(shifts),
     )
-    readings = {name: f"max(if(_shift = 0, {name}, NULL))" for name in ("_n_before", "_micros_before", "_time_previous")}
+    own = ("_n_before", "_micros_before", "_time_previous")
+    readings = {name: f"max(if(_shift = 0, {name}, NULL))" for name in own}
     for window, seconds in WINDOWS.items():
         for name in ("_n", "_micros"):
             readings[f"{name}_until_{window}"] = f"max(if(_shift = {-seconds}, {name}_before, NULL))"

@@ -10,7 +10,7 @@ from riskloom.functions.risk import IS_NOVELTY
 from riskloom.functions.sql import derive, number, ratio, summarise
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.score_curve import MODEL_AND_SPLIT
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, settled
 from riskloom.settings import DecisionRule
 
 REVIEW_SHARE = Fraction(1, 100)
@@ -52,11 +52,14 @@ def top_share_quality(
     """
     sized = derive(curve, n_reviewed=f"greatest(1, bigint(rint(n_cases * {share.numerator} / {share.denominator})))")
     last_score = sized.where("alerts - n < n_reviewed AND n_reviewed <= alerts").selectExpr(
-        *keys, "score", "n_reviewed", "n_frauds", "n_reviewed - (alerts - n) AS places_left", "tp - frauds AS found_above"
+        *(*keys, "score", "n_reviewed", "n_frauds"),
+        "n_reviewed - (alerts - n) AS places_left",
+        "tp - frauds AS found_above",
     )
-    tied = materialize(scores.select(*keys, "score", "case_id", "label").join(last_score, [*keys, "score"]))
+    tied = materialize(scores.select(*keys, "score", "case_id", "label").join(settled(last_score), [*keys, "score"]))
     reviewed = running_totals(tied, keys, ["case_id"], {"places": "1"}).where("places_before < places_left")
-    found = summarise(reviewed, [*keys, "n_reviewed", "n_frauds"], frauds_found="max(found_above) + count_if(label = 1)")
+    caught = "max(found_above) + count_if(label = 1)"
+    found = summarise(reviewed, [*keys, "n_reviewed", "n_frauds"], frauds_found=caught)
     return derive(
         found, precision_top="frauds_found / n_reviewed", recall_top="frauds_found / greatest(1, n_frauds)"
     ).drop("n_frauds")
@@ -88,6 +91,11 @@ def decisions_at(
     return decision_quality(rows, keys)
 
 
+def prediction_quality(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``decision_quality`` of rows that already hold a ``predicted`` 0 or 1, whatever made that decision."""
+    return decisions_at(derive(predictions, score="predicted"), 1, keys).drop("threshold")
+
+
 def decision_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Confusion counts, classification metrics and business cost of each group.
 
@@ -126,4 +134,5 @@ def decision_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def confusion_cells(decisions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The four cells of each group's confusion matrix as rows, empty ones included."""
-    return decisions.selectExpr(*keys, "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (label, predicted, n_cases)")
+    cells = "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp)"
+    return decisions.selectExpr(*keys, f"{cells} AS (label, predicted, n_cases)")

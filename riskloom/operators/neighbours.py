@@ -21,6 +21,7 @@ from riskloom.functions.geometry import RANK_DECIMALS, Boxes, enclosing_radius,
 from riskloom.functions.randomness import random_unit
 from riskloom.functions.sql import derive, number, rounded, summarise
 from riskloom.functions.vectors import to_matrix
+from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize
 from riskloom.settings import SEED
 
@@ -45,16 +46,17 @@ def nearest_neighbours(
     copies = derive(rows, copy_no="row_number() OVER (PARTITION BY features, is_query ORDER BY row_id)")
     # The search includes the query itself, so that its answer also serves the query's copies.
     n_wanted = k + 1
-    sites = materialize(copies.where(f"copy_no <= {n_wanted}").selectExpr("row_id", "features", "is_query AND copy_no = 1 AS asks"))
+    few_copies = copies.where(f"copy_no <= {n_wanted}")
+    sites = materialize(few_copies.selectExpr("row_id", "features", "is_query AND copy_no = 1 AS asks"))
 
     answers = derive(_search(sites, n_wanted, reach, box_points), closeness=rounded("squared", RANK_DECIMALS))
     ranked = derive(answers, place="row_number() OVER (PARTITION BY asker ORDER BY closeness, neighbour_row_id)")
-    best = summarise(
-        ranked.where(f"place <= {n_wanted}"), ["asker"], nearest="sort_array(collect_list(struct(place, neighbour_row_id, squared)))"
-    )
+    nearest = "sort_array(collect_list(struct(place, neighbour_row_id, squared)))"
+    best = summarise(ranked.where(f"place <= {n_wanted}"), ["asker"], nearest=nearest)
     by_point = sites.where("asks").selectExpr("row_id AS asker", "features").join(best, "asker")
     others = f"slice(filter(nearest, n -> n.neighbour_row_id != row_id), 1, {k})"
-    listed = rows.where("is_query").join(by_point, "features").selectExpr("row_id", f"posexplode({others}) AS (place, n)")
+    answered = join_lookup(rows.where("is_query"), by_point, "features")
+    listed = answered.selectExpr("row_id", f"posexplode({others}) AS (place, n)")
     return listed.selectExpr("row_id", "place + 1 AS rank_no", "n.neighbour_row_id", "sqrt(n.squared) AS distance")
 
 
@@ -65,7 +67,8 @@ def _lay_out_boxes(sites: DataFrame, box_points: int) -> Boxes:
         return Boxes.around(np.empty((0, 0)), np.empty(0), 0)
     share = SAMPLES_PER_BOX * max(2**depth, 256) / n_sites
     sample = sites.where(f"{random_unit(SEED, 'boxes', 'row_id')} < {number(share)}").toArrow()
-    return Boxes.around(to_matrix(sample["features"]), sample["row_id"].to_numpy(), min(depth, int(math.log2(len(sample)))))
+    depth = min(depth, int(math.log2(len(sample))))
+    return Boxes.around(to_matrix(sample["features"]), sample["row_id"].to_numpy(), depth)
 
 
 def _search(sites: DataFrame, n_wanted: int, reach: float, box_points: int) -> DataFrame:
@@ -86,9 +89,9 @@ def _search(sites: DataFrame, n_wanted: int, reach: float, box_points: int) -> D
         return askers.append_column("radius", pa.array(radius)).append_column("tour", tours)
 
     def answer(visitors: pa.Table, box: pa.Table) -> pa.Table:
-        asker, neighbour, squared = nearest_within(
-            to_matrix(visitors["features"]), visitors["radius"].to_numpy(), to_matrix(box["features"]), box["row_id"].to_numpy(), n_wanted
-        )
+        queries, radius = to_matrix(visitors["features"]), visitors["radius"].to_numpy()
+        members, ids = to_matrix(box["features"]), box["row_id"].to_numpy()
+        asker, neighbour, squared = nearest_within(queries, radius, members, ids, n_wanted)
         return pa.table({"asker": visitors["row_id"].take(asker), "neighbour_row_id": neighbour, "squared": squared})
 
     placed = sites.withColumn("box", home_box("features", "row_id"))

@@ -7,7 +7,6 @@ slice. Cuts include the tie-breaking columns, so a heavily repeated time or scor
 Once drawn they are constants of the plan: a task that runs again puts every row in the same slice.
 """
 
-import json
 import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
@@ -17,17 +16,17 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from riskloom.functions.sql import array, derive, listed, literal, quoted, summarise, text
+from riskloom.functions.sql import array, derive, listed, literal, long_array, quoted, summarise
 from riskloom.runtime import small_table
 
 GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
 # Bounds every per-slice table that is fetched or broadcast, whatever the size of the data.
 MAX_SLICES = 32_768
-# Slices aim well below the group limit, which absorbs sampling error and evens out shuffle partitions.
-SLICES_PER_GROUP = 4
+# Slices aim well below the group limit, which absorbs sampling error.
+SLICES_PER_GROUP = 2
 SAMPLES_PER_SLICE = 24
 MAX_INLINE_CUTS = 10
 SLICE = "_slice"
@@ -95,15 +94,16 @@ class Cuts:
             reached = (self._reaches([literal(point[name]) for name in names]) for point in self.points)
             return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in reached))
 
-        # A binary search, over one constant array per column. Spark parses each array once, when planning.
-        arrays = (
-            f"from_json({text(json.dumps([point[field.name] for point in self.points]))}, 'array<{field.dataType.simpleString()}>')"
-            for field in self.schema
-        )
+        # A binary search, over one constant array per column.
+        arrays = (long_array([point[f.name] for point in self.points], f.dataType.simpleString()) for f in self.schema)
         reached = self._reaches([f"get({values}, passed + step - 1)" for values in arrays])
         steps = array(str(1 << bit) for bit in reversed(range(len(self.points).bit_length())))
         return F.expr(f"reduce({steps}, 0, (passed, step) -> if({reached}, passed + step, passed))")
 
+    def distribute(self, sliced: DataFrame) -> DataFrame:
+        """Give each slice a partition of its own, in order, however few shuffle partitions the session has."""
+        return sliced.repartitionById(len(self.points) + 1, SLICE) if self.points else sliced
+
     def _reaches(self, cut: Sequence[str]) -> str:
         """Whether a row lies at or after the cut whose values are these expressions."""
         *leading, (last_name, last_value) = zip(map(quoted, self.schema.names), cut, strict=True)
@@ -136,7 +136,7 @@ def running_totals(
     window = f"PARTITION BY {listed([*keys, SLICE])} ORDER BY {listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
     earlier, whole = f"OVER ({window} AND 1 PRECEDING)", f"OVER ({window} AND UNBOUNDED FOLLOWING)"
     local = derive(
-        sliced,
+        cuts.distribute(sliced),
         **{f"{name}_before": f"coalesce(sum({value}) {earlier}, 0)" for name, value in sums.items()},
         **{f"{name}_total": f"sum({value}) {whole}" for name, value in sums.items()},
         **{f"{name}_previous": f"last({value}, true) {earlier}" for name, value in previous.items()},
@@ -155,7 +155,7 @@ def running_totals(
 
 
 def numbered(frame: DataFrame, order: Sequence[str], name: str, n_rows: int | None = None) -> DataFrame:
-    """Add the column ``name``, which counts all rows from 1 along the unique ``order``."""
+    """Add ``name``, which counts all rows from 1 along the unique ``order``. Rows come in that order."""
     counted = running_totals(frame, [], order, {"_rows": "1"}, n_rows=n_rows)
     return derive(counted, **{name: "_rows_before + 1"}).drop("_rows_before", "_rows_total")
 

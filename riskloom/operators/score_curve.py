@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.money import to_micros
 from riskloom.functions.sql import derive, summarise
 from riskloom.operators.ordering import running_totals
-from riskloom.runtime import MAX_BROADCAST_BYTES, materialize
+from riskloom.runtime import MAX_BROADCAST_BYTES, materialize, settled
 
 MODEL_AND_SPLIT = ("model", "split")
 
@@ -37,9 +37,8 @@ def usable_scores(logged: DataFrame) -> DataFrame:
 def tally_scores(scores: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
     """Rows, frauds and fraud amount per group and distinct score. Without amounts, frauds are worth 0."""
     worth = to_micros("amount") if "amount" in scores.columns else "0D"
-    return summarise(
-        scores, [*keys, "score"], n="count(*)", frauds="count_if(label = 1)", fraud_micros=f"sum(if(label = 1, {worth}, 0))"
-    )
+    sums = {"n": "count(*)", "frauds": "count_if(label = 1)", "fraud_micros": f"sum(if(label = 1, {worth}, 0))"}
+    return summarise(scores, [*keys, "score"], **sums)
 
 
 def tally_at_fraud_scores(scores: DataFrame, key: str, n_fraud_rows: int) -> DataFrame:
@@ -125,4 +124,4 @@ def score_quantiles(curve: DataFrame, first: Fraction, last: Fraction, n_steps:
 def decile_edges(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``edges`` per group: the distinct values among its least score, its deciles and its greatest score."""
     deciles = score_quantiles(curve, Fraction(0), Fraction(1), 11)
-    return summarise(deciles, keys, edges="sort_array(collect_set(quantile))")
+    return settled(summarise(deciles, keys, edges="sort_array(collect_set(quantile))"))

@@ -33,6 +33,7 @@ def sketched_percentiles(sketches: DataFrame, percentiles: Sequence[int] = PERCE
         sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})",
     )
     estimates = f"kll_sketch_get_quantile_double(sketch, {array(f'{pct / 100}D' for pct in percentiles)})"
-    return merged.selectExpr("period", "feature", "n_values", f"posexplode({estimates}) AS (place, estimate)").selectExpr(
+    listed = merged.selectExpr("period", "feature", "n_values", f"posexplode({estimates}) AS (place, estimate)")
+    return listed.selectExpr(
         "period", "feature", f"{array(map(str, percentiles))}[place] AS pct", "n_values", "estimate"
     )

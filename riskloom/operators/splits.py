@@ -102,7 +102,8 @@ def assign_expanding_folds(frame: DataFrame, n_folds: int = RunSettings.cv_folds
 
 def expanding_fold_layout(folded: DataFrame, n_folds: int = RunSettings.cv_folds) -> DataFrame:
     """Sizes, frauds and time span of each fold of ``assign_expanding_folds``."""
-    blocks = summarise(folded, ["fold"], n="count(*)", frauds="count_if(label = 1)", start="min(time_s)", end="max(time_s)")
+    counts = {"n": "count(*)", "frauds": "count_if(label = 1)"}
+    blocks = summarise(folded, ["fold"], **counts, start="min(time_s)", end="max(time_s)")
     uses = derive(blocks.withColumnRenamed("fold", "block"), fold=f"explode(sequence(greatest(block, 1), {n_folds}))")
     layout = summarise(
         uses,

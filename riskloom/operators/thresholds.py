@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.money import from_micros
 from riskloom.functions.sql import array, number, rounded, summarise, text
 from riskloom.operators.metrics import decision_quality
-from riskloom.runtime import union_all
+from riskloom.runtime import settled, union_all
 from riskloom.settings import THRESHOLD_STRATEGIES, DecisionRule
 
 DEFAULT_THRESHOLD = 0.5
@@ -30,7 +30,9 @@ def f_score(beta: int | str) -> str:
     return f"((1 + {beta} * {beta}) * tp) / ({beta} * {beta} * n_frauds + alerts)"
 
 
-def choose_thresholds(curve: DataFrame, rules: Mapping[str, DecisionRule], keys: Sequence[str] = ("model",)) -> DataFrame:
+def choose_thresholds(
+    curve: DataFrame, rules: Mapping[str, DecisionRule], keys: Sequence[str] = ("model",)
+) -> DataFrame:
     """One row per group and named ``rule``, with its ``threshold`` and what that does on this curve.
 
     Each rule is one aggregate over the curve, so many rules cost one pass and no copies of it.
@@ -59,7 +61,7 @@ def choose_thresholds(curve: DataFrame, rules: Mapping[str, DecisionRule], keys:
 def decide_and_test(curve: DataFrame, rules: Mapping[str, DecisionRule], keys: Sequence[str] = ("model",)) -> DataFrame:
     """Per group and rule: the threshold chosen on the ``validation`` curve, measured on the ``test`` curve."""
     chosen = choose_thresholds(curve.where("split = 'validation'"), rules, keys)
-    chosen = chosen.select(*keys, "rule", "threshold", "review_cost", "fn_factor")
+    chosen = settled(chosen.select(*keys, "rule", "threshold", "review_cost", "fn_factor"))
     return decision_quality(curve.where("split = 'test'").join(chosen, list(keys)), [*keys, "rule"])
 
 
@@ -81,7 +83,8 @@ def _choice(rule: DecisionRule) -> str:
         return _best(f"if({reaches_target}, -(tp / alerts), 1)", "score")
     if rule.strategy == "cost":
         factor = number(rule.fn_factor)
-        cost = rounded(f"{number(rule.review_cost)} * alerts + {factor} * {from_micros('missed_micros')}", COST_DECIMALS)
+        missed_loss = f"{factor} * {from_micros('missed_micros')}"
+        cost = rounded(f"{number(rule.review_cost)} * alerts + {missed_loss}", COST_DECIMALS)
         baseline = rounded(f"{factor} * {from_micros('max(baseline_micros)')}", COST_DECIMALS)
         no_alerts = _outcome(f"max(score) + {number(NO_ALERT_MARGIN)}", "0L", "0L", "max(baseline_micros)")
         return f"if(min({cost}) < {baseline}, {_best(cost, '-score')}, {no_alerts})"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import derive, summarise
 from riskloom.operators.features import timed
 from riskloom.operators.history import WINDOWS, with_history
+from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize, union_all
 from riskloom.sources.store import Store
 
@@ -42,7 +43,8 @@ class VelocityTable:
         rows = self.store.read_parts(self.name, _SCHEMA)
         age = "row_number() OVER (PARTITION BY source, row_id ORDER BY revision DESC)"
         revised = derive(rows.where("revision > 0"), age=age).where("age = 1").drop("age")
-        return rows.where("revision = 0").join(revised, _KEY, "left_anti").unionByName(revised).select(*_INPUTS, *VALUES)
+        untouched = rows.where("revision = 0").join(revised, _KEY, "left_anti")
+        return untouched.unionByName(revised).select(*_INPUTS, *VALUES)
 
     def merge(self, transactions: DataFrame, source: int = DELIVERED) -> DataFrame:
         """Insert the transactions not yet stored, correct the rows they affect, and return both kinds of change."""
@@ -69,8 +71,9 @@ def _velocity(rows: DataFrame) -> DataFrame:
 
 def _context(stored: DataFrame, cards: DataFrame) -> DataFrame:
     """Stored rows of these cards from the last one before the longest window of the ``earliest`` new row."""
-    rows = stored.join(cards, "card_id")
+    n_rows = stored.count()
+    rows = join_lookup(stored, cards, "card_id", n_rows=n_rows)
     last_before = f"max(time_s) FILTER (WHERE time_s < earliest - {max(WINDOWS.values())})"
     starts = summarise(rows, ["card_id", "earliest"], start=f"coalesce({last_before}, min(time_s))")
-    needed = stored.join(starts, "card_id").where("time_s >= start")
+    needed = join_lookup(stored, starts, "card_id", n_rows=n_rows).where("time_s >= start")
     return needed.selectExpr(*_INPUTS, "earliest", f"struct({', '.join(VALUES)}) AS was")

@@ -10,18 +10,27 @@ from riskloom.operators import charts, comparison, metrics
 from riskloom.operators.bootstrap import average_precision_intervals
 from riskloom.operators.coarse_curve import coarse_score_curve
 from riskloom.operators.score_curve import MODEL_AND_SPLIT, score_curve, usable_scores
-from riskloom.operators.thresholds import DEFAULT_THRESHOLD, F_BETAS, choose_thresholds, decide_and_test, every_strategy, f_score
-from riskloom.runtime import collect_bounded, materialize, union_all
+from riskloom.operators.thresholds import (
+    DEFAULT_THRESHOLD,
+    F_BETAS,
+    choose_thresholds,
+    decide_and_test,
+    every_strategy,
+    f_score,
+)
+from riskloom.runtime import collect_bounded, materialize, settled, union_all
 from riskloom.settings import THRESHOLD_STRATEGIES, DecisionRule
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 
 MAX_RUNS = 10_000
 COMPARISON_COLUMNS = [
-    *("model", "rank_no", "is_best", "val_pr_auc", "threshold", "pr_auc", "roc_auc", "brier", "precision_top", "recall_top"),
+    *("model", "rank_no", "is_best", "val_pr_auc", "threshold"),
+    *("pr_auc", "roc_auc", "brier", "precision_top", "recall_top"),
     *("tp", "fp", "fn", "tn", "precision", "recall", "f1", "mcc", "missed_loss", "saving_share"),
 ]
 STRATEGY_COLUMNS = ["model", "threshold", "alerts", "precision", "recall", "f1", "mcc", "missed_loss", "saving_share"]
+CHARTED_METRICS = ["pr_auc", "roc_auc", "precision", "recall", "f1"]
 _MODEL = ["model"]
 
 
@@ -61,35 +70,43 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three best models blended into one score, weighted by their validation average precision."""
-    scores = materialize(read_scores(spark, data_dir).where(f"NOT {IS_NOVELTY}"))
-    ranking = materialize(comparison.rank_models(metrics.ranking_quality(score_curve(scores.where("split = 'validation'")))))
-    weights = comparison.ensemble_weights(ranking)
-    weighted = derive(ranking, weight=f"if(rank_no <= {len(weights)}, val_pr_auc, NULL)")
-    Store.at(spark, output_dir).write("model_ranking", weighted)
-    return comparison.blend(scores, weights)
+    ranking, blended = _ensemble(spark, data_dir)
+    Store.at(spark, output_dir).write("model_ranking", ranking)
+    return blended.select("case_id", "split", "members", "score", "predicted")
+
+
+def ensemble_decision_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the ensemble's own yes-or-no predictions are on each split."""
+    _, blended = _ensemble(spark, data_dir)
+    return metrics.prediction_quality(blended, ["split"])
 
 
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The final model table: ranking and thresholds from validation, figures from test, and the winner."""
-    scores = materialize(read_scores(spark, data_dir, "validation", "test"))
-    table = materialize(comparison.compare_models(scores, materialize(score_curve(scores))).select(*COMPARISON_COLUMNS))
+    table = _comparison(spark, data_dir)
     Store.at(spark, output_dir).write_all(
         "csv", model_comparison=table.orderBy("rank_no"), confusion=metrics.confusion_cells(table, _MODEL)
     )
     return table
 
 
+def metric_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main test metrics as one row per model and metric, ready for a grouped bar chart."""
+    return _comparison(spark, data_dir).unpivot(["model", "rank_no"], CHARTED_METRICS, "metric", "metric_value")
+
+
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval for every model's test average precision, from class-stratified resampling."""
     curve = materialize(_curve(spark, data_dir, "test"))
-    return metrics.ranking_quality(curve, _MODEL).select("model", "pr_auc").join(average_precision_intervals(curve), "model")
+    exact = metrics.ranking_quality(curve, _MODEL).select("model", "pr_auc")
+    return exact.join(average_precision_intervals(curve), "model")
 
 
 def representative_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each classifier, the detected test fraud of median score: the one worth explaining in a report."""
     scores = materialize(read_scores(spark, data_dir, "validation", "test").where(f"NOT {IS_NOVELTY}"))
     chosen = choose_thresholds(score_curve(scores.where("split = 'validation'"), _MODEL), {"cost": DecisionRule()})
-    return comparison.typical_detections(scores.where("split = 'test'"), materialize(chosen))
+    return comparison.typical_detections(scores.where("split = 'test'"), chosen)
 
 
 def approx_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +150,7 @@ def thresholds_by_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each named run and model, the threshold that its settings choose on validation and its price on test."""
     rules, unknown = {}, []
     for run_name, *values in collect_bounded(read_table(spark, data_dir, "run_settings"), MAX_RUNS, "runs"):
-        given = {field.name: value for field, value in zip(fields(DecisionRule), values, strict=True) if value is not None}
+        given = {f.name: value for f, value in zip(fields(DecisionRule), values, strict=True) if value is not None}
         if given.get("strategy", DecisionRule.strategy) in THRESHOLD_STRATEGIES:
             rules[run_name] = DecisionRule(**given)
         else:
@@ -175,5 +192,18 @@ def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.cost_points(_curve(spark, data_dir, "test"), _MODEL)
 
 
+def _ensemble(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ranking of the classifiers with their weights, and the blend of the best."""
+    scores = materialize(read_scores(spark, data_dir).where(f"NOT {IS_NOVELTY}"))
+    ranking = settled(comparison.rank_by_validation(scores))
+    weights = comparison.ensemble_weights(ranking)
+    return derive(ranking, weight=f"if(rank_no <= {len(weights)}, val_pr_auc, NULL)"), comparison.blend(scores, weights)
+
+
+def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = materialize(read_scores(spark, data_dir, "validation", "test"))
+    return comparison.compare_models(scores, materialize(score_curve(scores))).select(*COMPARISON_COLUMNS)
+
+
 def _curve(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return score_curve(read_scores(spark, data_dir, split), _MODEL)

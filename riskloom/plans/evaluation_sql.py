@@ -117,6 +117,18 @@ SELECT *, (score >= 0.5)::INT AS predicted FROM (
         if(sum(weight) = 0, avg(score), sum(weight * score) / sum(weight)) AS score
     FROM scores JOIN members USING (model) GROUP BY case_id, split)"""
 
+ENSEMBLE_DECISION_METRICS = f"""
+WITH predictions AS (
+    SELECT split, predicted AS score, label = 1 AS fraud, amount, 1 AS threshold, 5 AS review_cost, 1 AS fn_factor
+    FROM ({ENSEMBLE_SCORES})
+    JOIN (SELECT DISTINCT case_id, split, label, amount FROM model_scores) USING (case_id, split))
+SELECT * EXCLUDE (threshold) FROM ({_decisions("predictions", "split")})"""
+
+METRIC_BARS = f"""{EVALUATION_TABLES}
+SELECT model, rank_no, unnest(['pr_auc', 'roc_auc', 'precision', 'recall', 'f1']) AS metric,
+    unnest([pr_auc, roc_auc, precision, recall, f1]) AS metric_value
+FROM comparison"""
+
 MODEL_COMPARISON = f"{EVALUATION_TABLES} SELECT * FROM comparison"
 
 REPRESENTATIVE_ALERT = f"""{EVALUATION_TABLES}

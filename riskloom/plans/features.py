@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from riskloom.operators import velocity_table
 from riskloom.operators.amount_fill import approximate_fills, fill_amounts
 from riskloom.operators.card_state import STATE_SCHEMA, absorb, card_summary
-from riskloom.operators.features import CARD_FEATURES, GLOBAL_FEATURES, HISTORY_COLUMNS, add_features, audit_leakage, timed
+from riskloom.operators.features import (
+    CARD_FEATURES,
+    GLOBAL_FEATURES,
+    HISTORY_COLUMNS,
+    add_features,
+    audit_leakage,
+    timed,
+)
 from riskloom.operators.history import SPENDING_FEATURES, VELOCITY_FEATURES
 from riskloom.schema import BEFORE_DELIVERIES, TIME_ORDER
 from riskloom.sources.store import Store

@@ -29,7 +29,8 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
 
 def validate_transaction_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each uploaded file: whether it can be trained on, any warnings, and the modes its columns allow."""
-    return Store.at(spark, output_dir).write("validation_report", _file_report(read_table(spark, data_dir, "upload_lines")))
+    report = _file_report(read_table(spark, data_dir, "upload_lines"))
+    return Store.at(spark, output_dir).write("validation_report", report)
 
 
 def check_file(lines: DataFrame, file_id: int) -> Acceptance:

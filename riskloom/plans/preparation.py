@@ -35,7 +35,9 @@ def training_rows(raw: DataFrame, settings: RunSettings = RunSettings()) -> Data
     return found["rows"].withColumn("split", found["split"])
 
 
-def write_training_table(raw: DataFrame, accepted: Acceptance, store: Store, settings: RunSettings = RunSettings()) -> DataFrame:
+def write_training_table(
+    raw: DataFrame, accepted: Acceptance, store: Store, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Store ``training_rows`` of validated data by split, with their feature list and the rows set aside."""
     lacks_time = "false" if accepted.feature_mode == "none" else "time_s IS NULL"
     unusable = derive(raw, reason=f"CASE WHEN label IS NULL THEN 'no_label' WHEN {lacks_time} THEN 'no_time' END")
@@ -90,7 +92,8 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     """Codes for the category and channel of new transactions, learned from the card history and stored."""
     codes = fit_codes(read_table(spark, data_dir, "card_transactions"), SEGMENTS)
     Preprocessor([], codes).save(Store.at(spark, output_dir))
-    return codes.encode(read_table(spark, data_dir, "new_transactions"), "_code").select("row_id", "category_code", "channel_code")
+    coded = codes.encode(read_table(spark, data_dir, "new_transactions"), "_code")
+    return coded.select("row_id", "category_code", "channel_code")
 
 
 def scale_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +105,9 @@ def scale_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number all timed card transactions in time order, cut them into three splits and store these in that order."""
     rows = splits.number_and_split_by_time(timed(read_table(spark, data_dir, "card_transactions")))
-    in_order = rows.repartitionByRange("seq_no").sortWithinPartitions("split", "seq_no")
-    return Store.at(spark, output_dir).write("splits", in_order, partition_by=["split"]).select("row_id", "seq_no", "split")
+    in_order = rows.sortWithinPartitions("split", "seq_no")
+    stored = Store.at(spark, output_dir).write("splits", in_order, partition_by=["split"])
+    return stored.select("row_id", "seq_no", "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +123,8 @@ def expanding_window_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random folds of the untimed source with equal sizes and fraud counts."""
-    return splits.assign_stratified_folds(labelled(read_table(spark, data_dir, "untimed_transactions")).select("row_id", "label"))
+    rows = labelled(read_table(spark, data_dir, "untimed_transactions"))
+    return splits.assign_stratified_folds(rows.select("row_id", "label"))
 
 
 def split_summary_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def write_profile(frame: DataFrame, store: Store) -> DataFrame:
         "descriptive_stats": profiling.describe(frame, quartiles),
         "class_balance": profiling.label_shares(frame),
         "missing_values": profiling.count_missing(frame),
-        "outliers": profiling.count_outliers(frame, {name: found for name, found in quartiles.items() if name != "label"}),
+        "outliers": profiling.count_outliers(frame, {name: quartiles[name] for name in numeric if name != "label"}),
         "correlations": pairwise_correlations(frame, numeric),
     }
     if "time_s" in frame.columns:
@@ -50,8 +50,12 @@ def write_profile(frame: DataFrame, store: Store) -> DataFrame:
 def profile_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each labelled source into a folder of its own and return its headline findings."""
     store = Store.at(spark, output_dir)
-    jobs = {name: partial(write_profile, read_source(spark, data_dir, name), store.child(name)) for name in LABELLED_SOURCES}
-    return union_all(found.selectExpr(f"{text(name)} AS source_table", "*") for name, found in concurrently(spark, jobs).items())
+
+    def profile(name: str) -> DataFrame:
+        headlines = write_profile(read_source(spark, data_dir, name), store.child(name))
+        return headlines.selectExpr(f"{text(name)} AS source_table", "*")
+
+    return union_all(concurrently(spark, {name: partial(profile, name) for name in LABELLED_SOURCES}).values())
 
 
 def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ _BAND_COUNTS = {"n_alerts": "high", "n_medium": "medium", "n_low": "low"}
 log = logging.getLogger(__name__)
 
 
-def score_batch(detector: Detector, new: DataFrame, history: DataFrame | None = None, output_dir: str | None = None) -> DataFrame:
+def score_batch(
+    detector: Detector, new: DataFrame, history: DataFrame | None = None, output_dir: str | None = None
+) -> DataFrame:
     """The batch scoring run. Returns the new rows with their features, log-odds, scores, alerts and bands.
 
     They are also stored as CSV in ``scored``, beside a ``scoring_report`` and a ``quarantine`` of the rows
@@ -36,9 +38,10 @@ def score_batch(detector: Detector, new: DataFrame, history: DataFrame | None =
 
     def report() -> None:
         n_scored, n_alerts = scored.selectExpr("count(*)", "count_if(is_alert = 1)").first()
-        found = {**detector.describe(), "n_scored": n_scored, "n_alerts": n_alerts, "alert_pct": 100 * n_alerts / max(1, n_scored)}
-        store.write_record("scoring_report", found)
-        log.info("%(model)s %(version)s at %(threshold).4f: %(n_alerts)d alerts in %(n_scored)d rows (%(alert_pct).2f%%)", found)
+        load = {"n_scored": n_scored, "n_alerts": n_alerts, "alert_pct": 100 * n_alerts / max(1, n_scored)}
+        store.write_record("scoring_report", detector.describe() | load)
+        log.info("model %(model)s, version %(version)s, threshold %(threshold).4f", detector.describe())
+        log.info("scored %(n_scored)d rows with %(n_alerts)d alerts (%(alert_pct).2f%%)", load)
 
     steps = {
         "scored": lambda: store.write("scored", scored, "csv"),
@@ -57,8 +60,9 @@ def riskiest(scored: DataFrame, n: int = TOP_RISKS) -> DataFrame:
 
 
 def answer_requests(detector: Detector, requests: DataFrame) -> DataFrame:
-    """One row per transaction of each valid request, scored with only that request's history; one per invalid request."""
-    parsed = materialize(parse_requests(requests.select("request_id", "payload").distinct(), with_history=True).drop("payload"))
+    """One row per invalid request, and one per transaction of a valid one, scored with only that request's history."""
+    once_each = requests.select("request_id", "payload").distinct()
+    parsed = materialize(parse_requests(once_each, with_history=True).drop("payload"))
     payments = materialize(request_payments(parsed))
     featured = add_features_within(payments, "request_id", ("time_s", "is_new", "item_no"))
     shown = ["request_id", "item_no", "'ok' AS status", "time_s", "card_id"]
@@ -75,7 +79,9 @@ def responses(answers: DataFrame) -> DataFrame:
     """One row per request: its results in time order, or its error. No response is larger than its request."""
     results = f"struct(time_s IS NULL AS is_untimed, struct(time_s, item_no, card_id, {', '.join(DECISION)}) AS result)"
     gathered = summarise(answers, ["request_id", "status"], results=f"sort_array(collect_list({results}))")
-    return gathered.selectExpr("request_id", "if(status = 'ok', results.result, NULL) AS results", "nullif(status, 'ok') AS error")
+    return gathered.selectExpr(
+        "request_id", "if(status = 'ok', results.result, NULL) AS results", "nullif(status, 'ok') AS error"
+    )
 
 
 def score_new_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +115,8 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, detector in enumerate(detectors):
         rows = detector.decide(rows).withColumnRenamed("risk_band", f"band_{i}").drop("risk_score", "is_alert")
         counts = ", ".join(f"count_if(band_{i} = '{band}') AS {name}" for name, band in _BAND_COUNTS.items())
-        loads.append(f"struct({text(detector.name)} AS detector, {number(detector.threshold)} AS threshold, count(*) AS n_scored, {counts})")
+        about = f"{text(detector.name)} AS detector, {number(detector.threshold)} AS threshold"
+        loads.append(f"struct({about}, count(*) AS n_scored, {counts})")
     summary = rows.selectExpr(f"{array(loads)} AS loads").selectExpr("inline(loads)")
     return derive(summary, alert_pct="100 * n_alerts / greatest(1, n_scored)")
 
@@ -124,4 +131,5 @@ def answer_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 def featured_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed new transactions with features that see the card history."""
-    return add_features_after(*(read_table(spark, data_dir, name) for name in ("card_transactions", "new_transactions")))
+    history = read_table(spark, data_dir, "card_transactions")
+    return add_features_after(history, read_table(spark, data_dir, "new_transactions"))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_SUMMARY_ROWS = 100_000
 MAX_CONCURRENT_STEPS = 8
 
 
@@ -53,6 +54,18 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES else frame.hint("merge")
 
 
+def settled(summary: DataFrame) -> DataFrame:
+    """Compute a summary, such as one row per model, once.
+
+    If it proves small it becomes a constant of known size, which joins broadcast without shuffling their
+    other side. Otherwise it is materialized.
+    """
+    rows = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
+    if len(rows) > MAX_SUMMARY_ROWS:
+        return materialize(summary)
+    return summary.sparkSession.createDataFrame(rows)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -53,4 +53,5 @@ def _linear_detector(row: Row, terms: list[Row]) -> Detector:
     code_weights = [term.weight / (term.spread or 1.0) for term in coded]
     intercept = row.intercept - sum(weight * term.center for weight, term in zip(code_weights, coded, strict=True))
     mode = "card" if any(term.feature in CARD_FEATURES for term in terms) else "none"
-    return Detector(row.detector, preprocessor, LinearModel(np.array(weights + code_weights), intercept), row.threshold, mode)
+    model = LinearModel(np.array(weights + code_weights), intercept)
+    return Detector(row.detector, preprocessor, model, row.threshold, mode)

@@ -36,7 +36,8 @@ def parse_requests(requests: DataFrame, with_history: bool) -> DataFrame:
         parsed = derive(parsed, history=history)
         well_formed += f" AND {_well_typed('history')}"
         has_columns = " AND ".join(
-            f"exists(concat(transactions, history), item -> map_contains_key(item, '{key}'))" for key in ("time_s", "amount")
+            f"exists(concat(transactions, history), item -> map_contains_key(item, '{key}'))"
+            for key in ("time_s", "amount")
         )
     status = f"""CASE WHEN ({well_formed}) IS NOT TRUE THEN 'malformed' WHEN size(transactions) = 0 THEN 'empty'
         WHEN NOT ({has_columns}) THEN 'missing_column' ELSE 'ok' END"""
@@ -61,6 +62,7 @@ def request_payments(parsed: DataFrame) -> DataFrame:
 
 def _well_typed(objects: str) -> str:
     checks = (
-        f"coalesce(left(schema_of_variant(item['{name}']), 3), 'VOI') IN {_ALLOWED[kind]}" for name, kind in PAYMENT.items()
+        f"coalesce(left(schema_of_variant(item['{name}']), 3), 'VOI') IN {_ALLOWED[kind]}"
+        for name, kind in PAYMENT.items()
     )
     return f"forall({objects}, item -> item IS NOT NULL AND {' AND '.join(checks)})"

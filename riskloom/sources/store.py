@@ -73,15 +73,18 @@ class Store:
 
     def write_all(self, form: str = "parquet", /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
-        return concurrently(self.spark, {name: partial(self.write, name, frame, form) for name, frame in tables.items()})
+        writes = {name: partial(self.write, name, frame, form) for name, frame in tables.items()}
+        return concurrently(self.spark, writes)
 
     def read(self, name: str, schema: StructType | str | None = None, form: str = "parquet") -> DataFrame:
         return self._load([self.location(name)], schema, form)
 
+    def write_text(self, name: str, content: str) -> None:
+        self.write(name, small_table(self.spark, [(content,)], "value string"), "text")
+
     def write_record(self, name: str, record: dict) -> None:
         """Store one JSON document. NaN is refused, since JSON has no such number."""
-        line = json.dumps(record, allow_nan=False)
-        self.write(name, small_table(self.spark, [(line,)], "value string"), "text")
+        self.write_text(name, json.dumps(record, allow_nan=False))
 
     def read_record(self, name: str) -> dict:
         return json.loads(self.read(name, form="text").first().value)

@@ -50,7 +50,8 @@ def read_transactions(spark: SparkSession, path: str, renames: Mapping[str, str]
 
 def delivery_numbers(deliveries: DataFrame) -> list[int]:
     """The distinct values of ``batch_no``, rising."""
-    return sorted(row.batch_no for row in collect_bounded(deliveries.select("batch_no").distinct(), MAX_DELIVERIES, "deliveries"))
+    found = collect_bounded(deliveries.select("batch_no").distinct(), MAX_DELIVERIES, "deliveries")
+    return sorted(row.batch_no for row in found)
 
 
 def null_if_missing(field: str) -> str:

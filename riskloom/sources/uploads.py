@@ -7,6 +7,7 @@ split by built-in functions, so any number of layouts costs one pass and a huge
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import array, derive, summarise, text
+from riskloom.operators.skew import join_lookup
 from riskloom.runtime import spread
 from riskloom.schema import LABELLED_PAYMENT
 from riskloom.sources.tables import null_if_missing
@@ -31,7 +32,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     places = array(f"int(array_position(header, {text(name)})) - 1" for name in LABELLED_PAYMENT)
     layouts = headers.selectExpr("file_id", "header_id", "size(header) AS width", f"{places} AS places")
-    records = _split(spread(lines).join(layouts, "file_id").where("line_id != header_id")).where("line != ''")
+    with_layout = join_lookup(spread(lines), layouts, "file_id", n_rows=lines.count())
+    records = _split(with_layout.where("line_id != header_id")).where("line != ''")
 
     raw = {name: f"raw_{name}" for name in LABELLED_PAYMENT}
     fields = derive(records, **{raw[name]: _unquoted(f"get(fields, places[{i}])") for i, name in enumerate(raw)})
@@ -39,7 +41,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     typed = derive(fields, **{name: _typed(raw[name], kind) for name, kind in LABELLED_PAYMENT.items()})
 
     unreadable = " ".join(f"WHEN {raw[name]} IS NOT NULL AND {name} IS NULL THEN 'bad_number: {name}'" for name in raw)
-    reason = f"CASE WHEN NOT is_whole THEN 'unclosed_quote' WHEN size(fields) > width THEN 'too_many_fields' {unreadable} END"
+    misshapen = "WHEN NOT is_whole THEN 'unclosed_quote' WHEN size(fields) > width THEN 'too_many_fields'"
+    reason = f"CASE {misshapen} {unreadable} END"
     return derive(typed, reason=reason).selectExpr(
         "line_id",
         "file_id",

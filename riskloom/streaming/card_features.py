@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import derive, summarise
 from riskloom.operators.card_state import STATE_SCHEMA, absorb, features_from_state, last_times
 from riskloom.operators.features import HISTORY_COLUMNS
+from riskloom.operators.skew import join_lookup
 from riskloom.runtime import concurrently, materialize, union_all
 from riskloom.sources.store import Store
 from riskloom.streaming.runner import for_each_delivery
 
-_FEATURES_SCHEMA = """row_id bigint, status string, prior_cnt_1h bigint, prior_cnt_24h bigint, prior_sum_1h double,
-    prior_sum_24h double, secs_since_prev double, hist_mean_amount double, amount_vs_hist_mean double, is_new_category int"""
+_FEATURES_SCHEMA = """row_id bigint, status string,
+    prior_cnt_1h bigint, prior_cnt_24h bigint, prior_sum_1h double, prior_sum_24h double,
+    secs_since_prev double, hist_mean_amount double, amount_vs_hist_mean double, is_new_category int"""
 _STATUS = """CASE WHEN card_id IS NULL OR time_s IS NULL OR amount IS NULL THEN 'incomplete'
     WHEN time_s < last_time_s THEN 'late' ELSE 'ok' END"""
 
@@ -27,18 +29,20 @@ def compute_features_on_arrival(deliveries: DataFrame, store: Store) -> None:
 
     def handle(delivery: DataFrame, number: int) -> None:
         state = store.read_last_part("card_state", STATE_SCHEMA, before=number)
-        rows = delivery.select("batch_no", *HISTORY_COLUMNS).join(last_times(state), "card_id", "left")
+        rows = join_lookup(delivery.select("batch_no", *HISTORY_COLUMNS), last_times(state), "card_id", "left")
         rows = materialize(derive(rows, status=_STATUS))
         accepted = rows.where("status = 'ok'")
+        counts = summarise(rows, ["batch_no", "status"], n_rows="count(*)")
 
         def features() -> DataFrame:
             computed = derive(features_from_state(state, accepted), status="'ok'")
-            return store.append_once("features", number, union_all([computed, rows.where("status != 'ok'").select("row_id", "status")]))
+            set_aside = rows.where("status != 'ok'").select("row_id", "status")
+            return store.append_once("features", number, union_all([computed, set_aside]))
 
         steps = {
             "features": features,
             "state": lambda: store.append_once("card_state", number, absorb(state, accepted)),
-            "counts": lambda: store.append_once("status_counts", number, summarise(rows, ["batch_no", "status"], n_rows="count(*)")),
+            "counts": lambda: store.append_once("status_counts", number, counts),
         }
         concurrently(store.spark, steps)
 

@@ -20,9 +20,10 @@ def ingest_requests(requests: DataFrame, store: Store) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_requests(batch, with_history=False))
         refused = parsed.where("status != 'ok'").selectExpr("request_id", "received_at", "payload", "status AS reason")
+        payments = request_payments(parsed).drop("is_new")
         steps = {
             "quarantine": lambda: store.append_once("quarantine", batch_id, refused),
-            "transactions": lambda: store.append_once("transactions", batch_id, request_payments(parsed).drop("is_new")),
+            "transactions": lambda: store.append_once("transactions", batch_id, payments),
         }
         concurrently(store.spark, steps)
 
@@ -39,13 +40,15 @@ def drop_repeats_on_arrival(deliveries: DataFrame, store: Store) -> None:
     ``dropDuplicates`` would keep an arbitrary copy. An aggregation keeps the earliest, and combines the
     copies of a much repeated row before they are shuffled.
     """
-    seen = summarise(deliveries, content_columns(deliveries), earliest="min(struct(batch_no, row_id))", n_copies="count(*)")
+    earliest = "min(struct(batch_no, row_id))"
+    seen = summarise(deliveries, content_columns(deliveries), earliest=earliest, n_copies="count(*)")
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         rows = materialize(changed.select("earliest.*", "*").drop("earliest"))
         passed_on = first_arrivals(store, before=batch_id).select("row_id")
         repeated = rows.where("n_copies > 1").join(passed_on, "row_id", "left_anti")
-        store.append_once("first_arrivals", batch_id, rows.where("n_copies = 1").unionByName(repeated).select(*deliveries.columns))
+        fresh = rows.where("n_copies = 1").unionByName(repeated)
+        store.append_once("first_arrivals", batch_id, fresh.select(*deliveries.columns))
 
     catch_up(seen, store, sink, mode="update")
 

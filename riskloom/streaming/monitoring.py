@@ -26,15 +26,17 @@ def track_alert_rate(deliveries: DataFrame, store: Store, detector: Detector) ->
     """
     hours = derive(detector.decide(timed(deliveries)), hour_s=f"floor(time_s / {HOUR}) * {HOUR}")
     containing = array(
-        f"struct({width} AS width_s, hour_s - {back} AS window_start_s)" for width in WINDOW_WIDTHS for back in range(0, width, HOUR)
+        f"struct({width} AS width_s, hour_s - {back} AS window_start_s)"
+        for width in WINDOW_WIDTHS
+        for back in range(0, width, HOUR)
     )
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         stored = alert_rates(store, before=batch_id).drop("alert_pct")
-        was = stored.where(f"width_s = {HOUR}").selectExpr("window_start_s AS hour_s", "struct(n_scored, n_alerts) AS was")
-        growth = materialize(changed).join(was, "hour_s", "left").selectExpr(
-            f"inline({containing})", *(f"{name} - coalesce(was.{name}, 0) AS {name}" for name in ("n_scored", "n_alerts"))
-        )
+        hourly = stored.where(f"width_s = {HOUR}")
+        was = hourly.selectExpr("window_start_s AS hour_s", "struct(n_scored, n_alerts) AS was")
+        changes = (f"{name} - coalesce(was.{name}, 0) AS {name}" for name in ("n_scored", "n_alerts"))
+        growth = materialize(changed).join(was, "hour_s", "left").selectExpr(f"inline({containing})", *changes)
         merged = summarise(stored.unionByName(growth), _WINDOW, n_scored="sum(n_scored)", n_alerts="sum(n_alerts)")
         store.append_once("alert_rates", batch_id, derive(merged, alert_pct="100 * n_alerts / n_scored"))
 

@@ -22,9 +22,13 @@ def read_stream(spark: SparkSession, path: str, table: str = "new_transactions")
 
 
 def catch_up(stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Hand everything that has arrived since the last call to ``sink``, with the number of its micro-batch."""
-    writer = stream.writeStream.foreachBatch(sink).outputMode(mode).option("checkpointLocation", store.path("checkpoint"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    """Hand everything that has arrived since the last call to ``sink``, with the number of its micro-batch.
+
+    The sink of a stateful stream must compute its whole batch even if it has stored it before, since that
+    is what saves the stream's state.
+    """
+    writer = stream.writeStream.foreachBatch(sink).outputMode(mode).trigger(availableNow=True)
+    writer.start(checkpointLocation=store.path("checkpoint")).awaitTermination()
 
 
 def for_each_delivery(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]) -> None:

@@ -22,7 +22,8 @@ def score_on_arrival(deliveries: DataFrame, store: Store, detector: Detector, hi
             added = store.append_once("history", number, timed(delivery))
             store.append_once("scored", number, detector.score(added, earlier))
 
-        steps = {"score": score, "quarantine": lambda: store.append_once("quarantine", number, delivery.where("time_s IS NULL"))}
+        untimed = delivery.where("time_s IS NULL")
+        steps = {"score": score, "quarantine": lambda: store.append_once("quarantine", number, untimed)}
         concurrently(store.spark, steps)
 
     for_each_delivery(deliveries, store, handle)
