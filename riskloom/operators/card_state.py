@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.money import from_micros, to_micros
 from riskloom.functions.sql import derive, summarise
 from riskloom.operators.history import SPENDING_FEATURES, VELOCITY_FEATURES, WINDOWS, with_history
+from riskloom.operators.skew import join_lookup
 from riskloom.schema import BEFORE_DELIVERIES
 
 RECENT_SECONDS = max(WINDOWS.values())
@@ -31,7 +32,7 @@ def absorb(state: DataFrame, transactions: DataFrame) -> DataFrame:
         n_amounts="sum(n_amounts)",
         amount_sum=_total("amount_sum"),
     )
-    return folded.drop("own_batch", "own_row").unionByName(state.join(touched, "card_id", "left_anti"))
+    return folded.drop("own_batch", "own_row")
 
 
 def last_times(state: DataFrame) -> DataFrame:

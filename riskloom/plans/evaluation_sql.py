@@ -11,7 +11,8 @@ def quantile(ordered: str, numerator: str, denominator: int) -> str:
 def edges(values: str) -> str:
     """An aggregate: the distinct deciles of ``values``, with the least and the greatest, as a rising list."""
     deciles = f"[{quantile('ordered', 'i', 10)} FOR i IN range(11)]"
-    return f"[list_sort(list_distinct({deciles})) FOR ordered IN [list_sort(list({values}) FILTER ({values} IS NOT NULL))]][1]"
+    ordered = f"list_sort(list({values}) FILTER ({values} IS NOT NULL))"
+    return f"[list_sort(list_distinct({deciles})) FOR ordered IN [{ordered}]][1]"
 
 
 def bin_of(value: str) -> str:
@@ -40,12 +41,14 @@ def _chosen(rules: str) -> str:
     SELECT *, strategy = 'cost' AND round(cost, 6) >= round(fn_factor * all_fraud, 6) AS stays_silent,
         CASE WHEN strategy = 'default' THEN 0.5 WHEN stays_silent THEN top_score + 1e-9 ELSE score END AS threshold
     FROM (
-        SELECT *, review_cost * alerts + fn_factor * missed AS cost, tp / alerts AS precision, tp / greatest(1, p) AS recall,
+        SELECT *, review_cost * alerts + fn_factor * missed AS cost,
+            tp / alerts AS precision, tp / greatest(1, p) AS recall,
             if(strategy = 'f2', 5 * tp / (4 * p + alerts), 2 * tp / (p + alerts)) AS f_score
         FROM points JOIN {rules} ON split = 'validation')
     QUALIFY 1 = row_number() OVER (
         PARTITION BY rule, model
-        ORDER BY CASE strategy WHEN 'cost' THEN round(cost, 6) WHEN 'recall' THEN if(recall >= recall_target, -precision, 1)
+        ORDER BY CASE strategy WHEN 'cost' THEN round(cost, 6)
+            WHEN 'recall' THEN if(recall >= recall_target, -precision, 1)
             ELSE -f_score END, if(strategy = 'cost', -score, score))"""
 
 
@@ -55,7 +58,8 @@ points AS (
     SELECT model, split, score, count(*) AS step_n, count(*) FILTER (fraud) AS step_tp,
         (sum(step_n) OVER falling)::BIGINT AS alerts, (sum(step_tp) OVER falling)::BIGINT AS tp, alerts - tp AS fp,
         (sum(step_n) OVER whole)::BIGINT AS n, (sum(step_tp) OVER whole)::BIGINT AS p,
-        fsum(if(fraud, amount, 0)) AS step_amount, fsum(step_amount) OVER whole AS all_fraud, max(score) OVER whole AS top_score,
+        fsum(if(fraud, amount, 0)) AS step_amount, fsum(step_amount) OVER whole AS all_fraud,
+        max(score) OVER whole AS top_score,
         coalesce(fsum(step_amount) OVER (falling ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS missed,
         alerts = step_n OR lead([step_n, step_tp]) OVER falling IS DISTINCT FROM [step_n, step_tp] AS is_corner
     FROM scores GROUP BY model, split, score
@@ -65,7 +69,8 @@ queue AS (
         count(*) OVER whole AS n, count(*) FILTER (fraud) OVER whole AS p,
         rank() OVER (whole ORDER BY score) + (count(*) OVER (PARTITION BY model, split, score) - 1) / 2 AS mid_rank,
         avg(fraud::INT) OVER (whole ORDER BY score DESC) AS precision_here
-    FROM scores WINDOW whole AS (PARTITION BY model, split), riskiest AS (PARTITION BY model, split ORDER BY score DESC, case_id)),
+    FROM scores
+    WINDOW whole AS (PARTITION BY model, split), riskiest AS (PARTITION BY model, split ORDER BY score DESC, case_id)),
 ranking AS (
     SELECT model, split, n AS n_cases, p AS n_frauds, coalesce(avg(precision_here) FILTER (fraud), 0) AS pr_auc,
         (sum(mid_rank) FILTER (fraud) - p * (p + 1) / 2) / nullif(p * (n - p), 0) AS roc_auc,
@@ -76,19 +81,20 @@ reviewed AS (
         caught / greatest(1, p) AS recall_top
     FROM queue WHERE rank_no = greatest(1, round_even(n / 100, 0))),
 standard_rules AS (
-    SELECT strategy AS rule, strategy, 5.0::DOUBLE AS review_cost, 1.0::DOUBLE AS fn_factor, 0.8::DOUBLE AS recall_target
+    SELECT strategy AS rule, strategy, 5::DOUBLE AS review_cost, 1::DOUBLE AS fn_factor, 0.8::DOUBLE AS recall_target
     FROM (SELECT unnest(['default', 'f1', 'f2', 'recall', 'cost']) AS strategy)),
 chosen AS ({_chosen("standard_rules")}),
 tested AS ({_decisions(
-    "scores JOIN (SELECT model, strategy, threshold, review_cost, fn_factor FROM chosen) USING (model) WHERE split = 'test'",
+    "scores JOIN (SELECT model, strategy, threshold, review_cost, fn_factor FROM chosen) USING (model)"
+    " WHERE split = 'test'",
     "model, strategy",
 )}),
 comparison AS (
     SELECT model, (row_number() OVER (ORDER BY round(val_pr_auc, 9) DESC, model))::INT AS rank_no,
         NOT starts_with(model, 'novelty_') AND 1 = row_number() OVER (
             PARTITION BY starts_with(model, 'novelty_') ORDER BY round(val_pr_auc, 9) DESC, model) AS is_best,
-        val_pr_auc, threshold, pr_auc, roc_auc, brier, precision_top, recall_top, tp, fp, fn, tn, precision, recall, f1, mcc,
-        missed_loss, saving_share
+        val_pr_auc, threshold, pr_auc, roc_auc, brier, precision_top, recall_top,
+        tp, fp, fn, tn, precision, recall, f1, mcc, missed_loss, saving_share
     FROM ranking JOIN reviewed USING (model, split) JOIN tested USING (model)
     JOIN (SELECT model, pr_auc AS val_pr_auc FROM ranking WHERE split = 'validation') USING (model)
     WHERE split = 'test' AND strategy = 'cost')
@@ -98,20 +104,23 @@ RANKING_METRICS = f"{EVALUATION_TABLES} SELECT * FROM ranking"
 
 REVIEW_CAPACITY_METRICS = f"""{EVALUATION_TABLES}
 SELECT * FROM reviewed JOIN (
-    SELECT model, split, max(CASE WHEN p > 0 AND p < n THEN if(is_corner AND fp * 1000 <= n - p, tp / p, 0) END) AS recall_at_fpr
+    SELECT model, split,
+        max(CASE WHEN p > 0 AND p < n THEN if(is_corner AND fp * 1000 <= n - p, tp / p, 0) END) AS recall_at_fpr
     FROM points GROUP BY ALL) USING (model, split)"""
 
-DECISION_METRICS = f"""{EVALUATION_TABLES}
-SELECT * EXCLUDE (threshold) FROM (
-    {_decisions("(SELECT *, 0.5::DOUBLE AS threshold, 5 AS review_cost, 1 AS fn_factor FROM scores)", "model, split")})"""
+DECISION_METRICS = f"""{EVALUATION_TABLES},
+at_one_half AS (SELECT *, 0.5::DOUBLE AS threshold, 5 AS review_cost, 1 AS fn_factor FROM scores)
+SELECT * EXCLUDE (threshold) FROM ({_decisions("at_one_half", "model, split")})"""
 
 CONFUSION_MATRICES = f"""{EVALUATION_TABLES}
-SELECT model, unnest([0, 0, 1, 1]) AS label, unnest([0, 1, 0, 1]) AS predicted, unnest([tn, fp, fn, tp]) AS n_cases FROM comparison"""
+SELECT model, unnest([0, 0, 1, 1]) AS label, unnest([0, 1, 0, 1]) AS predicted, unnest([tn, fp, fn, tp]) AS n_cases
+FROM comparison"""
 
 ENSEMBLE_SCORES = f"""{EVALUATION_TABLES},
 members AS (
     SELECT model, pr_auc AS weight, row_number() OVER (ORDER BY round(pr_auc, 9) DESC, model) AS place
-    FROM ranking WHERE split = 'validation' AND NOT starts_with(model, 'novelty_') QUALIFY place <= 3 AND count(*) OVER () > 1)
+    FROM ranking WHERE split = 'validation' AND NOT starts_with(model, 'novelty_')
+    QUALIFY place <= 3 AND count(*) OVER () > 1)
 SELECT *, (score >= 0.5)::INT AS predicted FROM (
     SELECT case_id, split, list(model ORDER BY place) AS members,
         if(sum(weight) = 0, avg(score), sum(weight * score) / sum(weight)) AS score
@@ -138,14 +147,17 @@ WHERE split = 'test' AND NOT starts_with(model, 'novelty_') AND (tp = 0 OR (frau
 QUALIFY row_number() OVER (PARTITION BY model ORDER BY if(tp = 0, -score, score), case_id) = tp // 2 + 1"""
 
 THRESHOLD_FBETA = f"""{EVALUATION_TABLES}
-SELECT model, strategy[2]::INT AS beta, threshold, f_score, alerts, precision, recall FROM chosen WHERE strategy IN ('f1', 'f2')"""
+SELECT model, strategy[2]::INT AS beta, threshold, f_score, alerts, precision, recall
+FROM chosen WHERE strategy IN ('f1', 'f2')"""
 
 THRESHOLD_MIN_COST = f"""{EVALUATION_TABLES}
-SELECT model, threshold, if(stays_silent, 0, alerts) AS alerts, if(stays_silent, all_fraud, cost) AS total_cost, all_fraud AS baseline_loss
+SELECT model, threshold, if(stays_silent, 0, alerts) AS alerts, if(stays_silent, all_fraud, cost) AS total_cost,
+    all_fraud AS baseline_loss
 FROM chosen WHERE strategy = 'cost'"""
 
 THRESHOLD_RECALL_TARGET = f"""{EVALUATION_TABLES}
-SELECT model, threshold, recall >= recall_target AS target_met, alerts, precision, recall FROM chosen WHERE strategy = 'recall'"""
+SELECT model, threshold, recall >= recall_target AS target_met, alerts, precision, recall
+FROM chosen WHERE strategy = 'recall'"""
 
 THRESHOLD_STRATEGY_TABLE = f"""{EVALUATION_TABLES}
 SELECT strategy, model, threshold, alerts, precision, recall, f1, mcc, missed_loss, saving_share
@@ -154,14 +166,17 @@ FROM tested WHERE model IN (SELECT model FROM comparison WHERE is_best)"""
 THRESHOLDS_BY_RUN_SETTINGS = f"""{EVALUATION_TABLES},
 runs AS (
     SELECT run_name AS rule, coalesce(threshold_strategy, 'cost') AS strategy,
-        coalesce(nullif(review_cost, 'NaN'::DOUBLE), 5) AS review_cost, coalesce(nullif(fn_factor, 'NaN'::DOUBLE), 1) AS fn_factor,
+        coalesce(nullif(review_cost, 'NaN'::DOUBLE), 5) AS review_cost,
+        coalesce(nullif(fn_factor, 'NaN'::DOUBLE), 1) AS fn_factor,
         coalesce(nullif(recall_target, 'NaN'::DOUBLE), 0.8) AS recall_target
     FROM run_settings),
 choices AS (SELECT rule, model, strategy, threshold, review_cost, fn_factor FROM ({_chosen("runs")})),
 priced AS ({_decisions(
-    "scores JOIN choices USING (model) WHERE split = 'test' AND strategy IN (SELECT strategy FROM standard_rules)", "rule, model"
+    "scores JOIN choices USING (model) WHERE split = 'test' AND strategy IN (SELECT strategy FROM standard_rules)",
+    "rule, model",
 )})
-SELECT rule AS run_name, model, if(alerts IS NULL, 'unknown_strategy', 'ok') AS status, priced.threshold, alerts, total_cost, saving_share
+SELECT rule AS run_name, model, if(alerts IS NULL, 'unknown_strategy', 'ok') AS status,
+    priced.threshold, alerts, total_cost, saving_share
 FROM choices LEFT JOIN priced USING (rule, model) WHERE model IN (SELECT model FROM comparison)"""
 
 PRECISION_RECALL_CURVE = f"""{EVALUATION_TABLES}
@@ -176,7 +191,8 @@ UNION ALL SELECT DISTINCT model, 0, 0, NULL::DOUBLE, 0, 0 FROM corners"""
 
 CALIBRATION_CURVE = f"""{EVALUATION_TABLES},
 chances AS (SELECT * FROM scores WHERE split = 'test' AND NOT starts_with(model, 'novelty_'))
-SELECT model, {bin_of("score")}::INT AS bin_no, count(*) AS n_cases, avg(score) AS mean_score, avg(fraud::INT) AS fraud_rate
+SELECT model, {bin_of("score")}::INT AS bin_no, count(*) AS n_cases,
+    avg(score) AS mean_score, avg(fraud::INT) AS fraud_rate
 FROM chances JOIN (SELECT model, {edges("score")} AS edges FROM chances GROUP BY model) USING (model)
 WHERE len(edges) > 1 GROUP BY model, bin_no"""
 
@@ -193,5 +209,6 @@ steps AS (
     SELECT model, min(step)::INT AS step_no, threshold
     FROM (SELECT model, unnest(range(250)) AS step, unnest(grid) AS threshold FROM grids) GROUP BY ALL)
 SELECT model, step_no, threshold, count(*) FILTER (score >= threshold) AS alerts,
-    5 * alerts + sum(if(fraud AND score < threshold, amount, 0)) AS total_cost, sum(if(fraud, amount, 0)) AS baseline_loss
+    5 * alerts + sum(if(fraud AND score < threshold, amount, 0)) AS total_cost,
+    sum(if(fraud, amount, 0)) AS baseline_loss
 FROM steps JOIN scores USING (model) WHERE split = 'test' GROUP BY model, step_no, threshold"""

@@ -6,11 +6,13 @@ from riskloom.sources.tables_sql import CARDS, NEW
 
 
 def _terms(detector: str) -> str:
-    return f"SELECT * EXCLUDE (detector), weight / if(spread = 0, 1, spread) AS slope FROM detector_terms WHERE detector = '{detector}'"
+    slope = "weight / if(spread = 0, 1, spread)"
+    return f"SELECT * EXCLUDE (detector), {slope} AS slope FROM detector_terms WHERE detector = '{detector}'"
 
 
 def _commonest(column: str) -> str:
-    return f"(SELECT {column} FROM history WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS {column}"
+    by_frequency = f"SELECT {column} FROM history WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1"
+    return f"({by_frequency} LIMIT 1) AS {column}"
 
 
 OCCLUSION_EXPLANATIONS = f"""
@@ -23,14 +25,21 @@ usual AS (SELECT terms.*, {term_value(ALL_NUMBERS)} AS usual_value FROM typical
 effects AS (
     SELECT row_id, feature, slope * ({term_value(ALL_NUMBERS)} - usual_value) AS logit_effect, risk_score
     FROM {scored(FEATURED_NEW)} JOIN usual ON is_alert = 1)
-SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY round(abs(logit_effect), 6) DESC, feature))::INT AS rank_no,
+SELECT row_id,
+    (row_number() OVER (PARTITION BY row_id ORDER BY round(abs(logit_effect), 6) DESC, feature))::INT AS rank_no,
     feature, logit_effect, risk_score
 FROM effects QUALIFY rank_no <= 6"""
 
 LINEAR_ATTRIBUTIONS = f"""
 WITH terms AS ({_terms("raw_only")}),
-background AS (SELECT feature, levels, center, slope, favg({term_value(INPUT_NUMBERS)}) AS mean FROM {CARDS} JOIN terms ON true GROUP BY ALL),
-shares AS (SELECT row_id, feature, slope * ({term_value(INPUT_NUMBERS)} - mean) AS contribution FROM {NEW} JOIN background ON true)
-SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY abs(contribution) DESC, feature))::INT AS rank_no, feature, contribution,
-    (SELECT intercept FROM detectors WHERE detector = 'raw_only') + (SELECT sum(slope * (mean - center)) FROM background) AS base_value
+background AS (
+    SELECT feature, levels, center, slope, favg({term_value(INPUT_NUMBERS)}) AS mean
+    FROM {CARDS} JOIN terms ON true GROUP BY ALL),
+shares AS (
+    SELECT row_id, feature, slope * ({term_value(INPUT_NUMBERS)} - mean) AS contribution
+    FROM {NEW} JOIN background ON true)
+SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY abs(contribution) DESC, feature))::INT AS rank_no,
+    feature, contribution,
+    (SELECT intercept FROM detectors WHERE detector = 'raw_only')
+        + (SELECT sum(slope * (mean - center)) FROM background) AS base_value
 FROM shares QUALIFY rank_no <= 5"""

@@ -20,7 +20,8 @@ WITH bare AS (
     FROM upload_lines),
 split AS (
     SELECT *, regexp_full_match(line || ',', '(?:{_FIELD})*') AS is_closed,
-        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line || ',', '{_FIELD}', 1)] AS fields
+        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line || ',', '{_FIELD}', 1)] AS fields
     FROM bare),
 headers AS (SELECT file_id, fields AS header FROM split WHERE is_header),
 texts AS (
@@ -29,7 +30,9 @@ texts AS (
         {", ".join(f"given[list_position(header, '{name}')] AS {name}" for name in LABELLED_PAYMENT)}
     FROM split JOIN headers USING (file_id) WHERE NOT is_header AND line != ''),
 judged AS (
-    SELECT *, is_shaped AND {" AND ".join(f"({n} IS NULL OR {_value(n, k)} IS NOT NULL)" for n, k in LABELLED_PAYMENT.items())} AS is_ok
+    SELECT *, is_shaped AND {" AND ".join(
+        f"({name} IS NULL OR {_value(name, kind)} IS NOT NULL)" for name, kind in LABELLED_PAYMENT.items()
+    )} AS is_ok
     FROM texts),
 lines AS (
     SELECT line_id, file_id, if(is_ok, 'ok', 'rejected') AS status,
@@ -63,7 +66,8 @@ VALIDATE_TRANSACTION_FILES = _LINES + _verdicts(f"""
 
 VALIDATE_SOURCES = _verdicts(
     " UNION ALL ".join(
-        f"SELECT '{name}' AS source_table, {list(TABLES[name])} AS header, count(*) AS n_rows, {_LABEL_COUNTS} FROM {name}"
+        f"SELECT '{name}' AS source_table, {list(TABLES[name])} AS header, count(*) AS n_rows, {_LABEL_COUNTS}"
+        f" FROM {name}"
         for name in LABELLED_SOURCES
     )
 )

@@ -18,14 +18,17 @@ def stability(values: str, keys: str) -> str:
             greatest(count(expected) / n_expected, 1e-4) AS e, greatest(count(actual) / n_actual, 1e-4) AS a
         FROM sides JOIN sized USING ({keys}) GROUP BY {keys}, n_expected, n_actual, n_edges, bin)
     SELECT {keys}, n_expected, n_actual,
-        CASE WHEN n_expected = 0 OR n_actual = 0 THEN NULL WHEN max(n_edges) < 3 THEN 0 ELSE sum((a - e) * ln(a / e)) END AS psi,
-        CASE WHEN psi IS NULL THEN 'unknown' WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'attention' ELSE 'shifted' END AS status
+        CASE WHEN n_expected = 0 OR n_actual = 0 THEN NULL WHEN max(n_edges) < 3 THEN 0
+            ELSE sum((a - e) * ln(a / e)) END AS psi,
+        CASE WHEN psi IS NULL THEN 'unknown' WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'attention'
+            ELSE 'shifted' END AS status
     FROM bins GROUP BY {keys}, n_expected, n_actual"""
 
 
 FEATURE_DRIFT = stability(
     f"""
-    SELECT feature, if(split = 'train', round(value, 6), NULL) AS expected, if(split = 'test', round(value, 6), NULL) AS actual
+    SELECT feature, if(split = 'train', round(value, 6), NULL) AS expected,
+        if(split = 'test', round(value, 6), NULL) AS actual
     FROM {long_form(f"({PREPARE_TRAINING_TABLE})", NUMERIC_FEATURES, "split")}""",
     "feature",
 )

@@ -16,13 +16,15 @@ def _split_in_time(source: str) -> str:
 
 def code(column: str, learned_from: str) -> str:
     """A text's position, from 0, among the sorted values of that column in another table; else -1."""
-    return f"coalesce(list_position((SELECT list_sort(list_distinct(list({column}))) FROM {learned_from}), {column}) - 1, -1)"
+    levels = f"(SELECT list_sort(list_distinct(list({column}))) FROM {learned_from})"
+    return f"coalesce(list_position({levels}, {column}) - 1, -1)"
 
 
 def _scaled(column: str, prefix: str) -> str:
     spread = f"quantile_cont({column}, 0.75) OVER () - quantile_cont({column}, 0.25) OVER ()"
+    deviation = f"stddev_pop({column}) OVER ()"
     return f"""({column} - median({column}) OVER ()) / coalesce(nullif({spread}, 0), 1) AS {prefix}_robust,
-        ({column} - avg({column}) OVER ()) / coalesce(nullif(stddev_pop({column}) OVER (), 0), 1) AS {prefix}_standard"""
+        ({column} - avg({column}) OVER ()) / coalesce(nullif({deviation}, 0), 1) AS {prefix}_standard"""
 
 
 _CLEANED = f"({cleaned(CARDS, 'label IN (0, 1)')})"
@@ -35,13 +37,15 @@ FEATURE_MATRIX = f"""
 WITH prepared AS MATERIALIZED ({PREPARE_TRAINING_TABLE}),
 train AS (SELECT * FROM prepared WHERE split = 'train'),
 filled AS (
-    SELECT row_id, split, feature, coalesce(value, median(value) FILTER (split = 'train') OVER (PARTITION BY feature), 0) AS x
+    SELECT row_id, split, feature,
+        coalesce(value, median(value) FILTER (split = 'train') OVER (PARTITION BY feature), 0) AS x
     FROM {long_form("prepared", NUMERIC_FEATURES, "row_id, split")}),
 scaling AS (
     SELECT feature, median(x) AS center, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS spread
     FROM filled WHERE split = 'train' GROUP BY feature),
 numbers AS (
-    SELECT row_id, list((x - center) / if(spread < 1e-9, 1, spread) ORDER BY list_position({NUMERIC_FEATURES}, feature)) AS scaled
+    SELECT row_id,
+        list((x - center) / if(spread < 1e-9, 1, spread) ORDER BY list_position({NUMERIC_FEATURES}, feature)) AS scaled
     FROM filled JOIN scaling USING (feature) GROUP BY row_id)
 SELECT row_id, split, label, scaled || [{code("category", "train")}, {code("channel", "train")}]::DOUBLE[] AS features
 FROM prepared JOIN numbers USING (row_id)"""
@@ -55,7 +59,8 @@ FROM (
 GROUP BY feature"""
 
 ENCODE_CATEGORIES = f"""
-SELECT row_id, {code("category", "card_transactions")} AS category_code, {code("channel", "card_transactions")} AS channel_code
+SELECT row_id, {code("category", "card_transactions")} AS category_code,
+    {code("channel", "card_transactions")} AS channel_code
 FROM new_transactions"""
 
 SCALE_WHOLE_TABLE = f"SELECT row_id, {_scaled('amount', 'amount')}, {_scaled('distance_km', 'distance')} FROM {CARDS}"
@@ -69,7 +74,8 @@ SELECT fold::INT AS fold, count(*) FILTER (trains) AS n_train, count(*) FILTER (
     frauds_train >= 5 AND frauds_valid >= 2 AS usable
 FROM (
     SELECT *, seq_no <= m - (5 - fold) * (m // 5) AS trains
-    FROM (SELECT *, unnest([1, 2, 3, 4]) AS fold FROM {_split_in_time(f"(SELECT * FROM {CARDS} WHERE label IN (0, 1))")})
+    FROM (
+        SELECT *, unnest([1, 2, 3, 4]) AS fold FROM {_split_in_time(f"(SELECT * FROM {CARDS} WHERE label IN (0, 1))")})
     WHERE m >= 5 AND seq_no <= m - (4 - fold) * (m // 5))
 GROUP BY fold"""
 

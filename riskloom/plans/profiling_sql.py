@@ -11,7 +11,8 @@ def _numeric(name: str, *without: str) -> list[str]:
 def _outliers(name: str) -> str:
     return f"""
     WITH cells AS {long_form(table(name), _numeric(name, "label"))},
-    quartiles AS (SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM cells GROUP BY ALL),
+    quartiles AS (
+        SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM cells GROUP BY ALL),
     fences AS (
         SELECT feature, round(q1 - 1.5 * (q3 - q1), 6) AS lower_fence, round(q3 + 1.5 * (q3 - q1), 6) AS upper_fence
         FROM quartiles)
@@ -54,7 +55,8 @@ MISSING_VALUES = f"""
 SELECT column_name, n_missing, 100 * n_missing / (SELECT count(*) FROM card_transactions) AS missing_pct,
     (row_number() OVER (ORDER BY n_missing, column_name))::INT AS rank_no
 FROM ({" UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, count(*) - count({name}) AS n_missing FROM {CARDS}" for name in TABLES["card_transactions"]
+    f"SELECT '{name}' AS column_name, count(*) - count({name}) AS n_missing FROM {CARDS}"
+    for name in TABLES["card_transactions"]
 )})
 WHERE n_missing > 0"""
 
@@ -75,11 +77,13 @@ FROM {_LABELLED} WHERE time_s IS NOT NULL GROUP BY hour_of_day"""
 
 FRAUD_RATE_BY_SEGMENT = f"""
 SELECT dimension, segment, {_RATES}
-FROM (SELECT unnest(['channel', 'category']) AS dimension, unnest([channel, category]) AS segment, label FROM {_LABELLED})
+FROM (
+    SELECT unnest(['channel', 'category']) AS dimension, unnest([channel, category]) AS segment, label FROM {_LABELLED})
 WHERE segment IS NOT NULL GROUP BY dimension, segment"""
 
 CLEAN_TRANSACTIONS = cleaned(CARDS)
 
 CLEAN_AND_FILL_MEDIANS = f"""
-SELECT row_id, {", ".join(f"coalesce({c}, median({c}) OVER ()) AS {c}" for c in _numeric("anon_transactions", "label"))}, label
+SELECT row_id,
+    {", ".join(f"coalesce({c}, median({c}) OVER ()) AS {c}" for c in _numeric("anon_transactions", "label"))}, label
 FROM ({cleaned(ANON)})"""

@@ -14,7 +14,8 @@ def term_value(numbers: list[str]) -> str:
     """The number that a detector term takes from a transaction with these numeric columns."""
     return f"""if(levels IS NULL,
         coalesce(CASE feature {" ".join(f"WHEN '{name}' THEN {name}" for name in numbers)} END, center),
-        coalesce(list_position(levels, CASE feature WHEN 'category' THEN category WHEN 'channel' THEN channel END) - 1, -1))"""
+        coalesce(list_position(levels, CASE feature WHEN 'category' THEN category WHEN 'channel' THEN channel END), 0)
+            - 1)"""
 
 
 def scored(rows: str, detectors: str = "detector = 'card_main'", numbers: list[str] = ALL_NUMBERS) -> str:
@@ -22,7 +23,8 @@ def scored(rows: str, detectors: str = "detector = 'card_main'", numbers: list[s
     return f"""(
     WITH cases AS MATERIALIZED (SELECT *, row_number() OVER () AS case_no FROM {rows} JOIN detectors ON {detectors}),
     sums AS (
-        SELECT case_no, sum(weight * ({term_value(numbers)} - center) / if(spread = 0, 1, spread) ORDER BY feature) AS total
+        SELECT case_no,
+            sum(weight * ({term_value(numbers)} - center) / if(spread = 0, 1, spread) ORDER BY feature) AS total
         FROM cases JOIN detector_terms USING (detector) GROUP BY case_no)
     SELECT *, intercept + coalesce(total, 0) AS margin, 1 / (1 + exp(-margin)) AS risk_score,
         (risk_score >= threshold)::INT AS is_alert,
@@ -32,26 +34,32 @@ def scored(rows: str, detectors: str = "detector = 'card_main'", numbers: list[s
 
 def request_items(member: str) -> str:
     """One row per object in one list of each parsed request, with its typed values and whether they are well typed."""
-    checks = (f"coalesce(json_type(item, '$.{key}'), 'NULL') IN ('NULL', {_JSON_TYPES[kind]})" for key, kind in PAYMENT.items())
+    checks = (
+        f"coalesce(json_type(item, '$.{key}'), 'NULL') IN ('NULL', {_JSON_TYPES[kind]})"
+        for key, kind in PAYMENT.items()
+    )
     return f"""
     SELECT request_id, item_no::INT AS item_no, json_keys(item) AS keys,
         coalesce(json_type(item) = 'OBJECT', false) AND {" AND ".join(checks)} AS is_typed,
-        {", ".join(f"try_cast(json_extract_string(item, '$.{key}') AS {kind}) AS {key}" for key, kind in PAYMENT.items())}
+        {", ".join(f"try_cast(item ->> '$.{key}' AS {kind}) AS {key}" for key, kind in PAYMENT.items())}
     FROM (
         SELECT request_id, unnest(objects) AS item, generate_subscripts(objects, 1) AS item_no
         FROM (SELECT request_id, json_extract(body, '$.{member}[*]') AS objects FROM requests))"""
 
 
-PARSED_REQUESTS = "WITH requests AS (SELECT DISTINCT request_id, if(json_valid(payload), payload, NULL) AS body FROM score_requests)"
+PARSED_REQUESTS = """
+WITH requests AS (SELECT DISTINCT request_id, if(json_valid(payload), payload, NULL) AS body FROM score_requests)"""
 FEATURED_NEW = f"(SELECT * FROM {FEATURED_HISTORY_AND_NEW} WHERE is_new)"
 
-SCORE_NEW_TRANSACTIONS = f"SELECT row_id, time_s, card_id, margin, risk_score, is_alert, risk_band FROM {scored(FEATURED_NEW)}"
+SCORE_NEW_TRANSACTIONS = f"""
+SELECT row_id, time_s, card_id, margin, risk_score, is_alert, risk_band FROM {scored(FEATURED_NEW)}"""
 
 SCORE_WITHOUT_HISTORY = f"""
 SELECT row_id, margin, risk_score, is_alert, risk_band FROM {scored(featured(NEW), "detector = 'card_legacy'")}"""
 
 TOP_RISK_TRANSACTIONS = f"""
-SELECT (row_number() OVER (ORDER BY margin DESC, row_id))::INT AS rank_no, row_id, time_s, card_id, amount, category, risk_score, risk_band
+SELECT (row_number() OVER (ORDER BY margin DESC, row_id))::INT AS rank_no,
+    row_id, time_s, card_id, amount, category, risk_score, risk_band
 FROM {scored(FEATURED_NEW)} QUALIFY rank_no <= 10"""
 
 ALERT_SUMMARY = f"""
@@ -62,7 +70,8 @@ FROM detectors LEFT JOIN {scored(FEATURED_NEW, "true")} USING (detector, thresho
 
 ANSWER_SCORE_REQUESTS = f"""{PARSED_REQUESTS},
 items AS MATERIALIZED (
-    SELECT *, true AS is_new FROM ({request_items("transactions")}) UNION ALL SELECT *, false FROM ({request_items("history")})),
+    SELECT *, true AS is_new FROM ({request_items("transactions")})
+    UNION ALL SELECT *, false FROM ({request_items("history")})),
 verdicts AS (
     SELECT request_id, CASE
         WHEN json_type(body, '$.transactions') IS DISTINCT FROM 'ARRAY' OR NOT bool_and(is_typed)
@@ -72,6 +81,7 @@ verdicts AS (
     FROM requests LEFT JOIN items USING (request_id) GROUP BY request_id, body),
 valid AS (SELECT * FROM items JOIN verdicts USING (request_id) WHERE status = 'ok')
 SELECT request_id, item_no, valid.status, valid.time_s, valid.card_id, risk_score, is_alert, risk_band
-FROM valid LEFT JOIN {scored(featured("valid", "time_s, is_new, item_no", "request_id"))} USING (request_id, is_new, item_no)
+FROM valid LEFT JOIN {scored(featured("valid", "time_s, is_new, item_no", "request_id"))}
+    USING (request_id, is_new, item_no)
 WHERE is_new
 UNION ALL BY NAME SELECT request_id, 0 AS item_no, status FROM verdicts WHERE status != 'ok'"""

@@ -12,7 +12,8 @@ _KNOWN_AT_DELIVERY = f"(SELECT * FROM {HISTORY_AND_NEW} JOIN {_DELIVERIES} ON co
 _FEATURED_AT_DELIVERY = featured(_KNOWN_AT_DELIVERY, "time_s, is_new, batch_no, row_id", "delivery")
 
 STREAM_INGEST_REQUESTS = f"""{PARSED_REQUESTS}
-SELECT * EXCLUDE (keys, is_typed) FROM ({request_items("transactions")}) QUALIFY bool_and(is_typed) OVER (PARTITION BY request_id)"""
+SELECT * EXCLUDE (keys, is_typed) FROM ({request_items("transactions")})
+QUALIFY bool_and(is_typed) OVER (PARTITION BY request_id)"""
 
 STREAM_DEDUP = f"""
 SELECT * FROM {NEW} QUALIFY row_number() OVER (PARTITION BY {", ".join(PAYMENT)} ORDER BY batch_no, row_id) = 1"""
@@ -21,7 +22,8 @@ STREAM_CARD_FEATURES = f"""
 WITH complete AS (
     SELECT *, if(time_s < max(time_s) OVER earlier_deliveries, 'late', 'ok') AS status
     FROM {NEW} WHERE card_id IS NOT NULL AND time_s IS NOT NULL AND amount IS NOT NULL
-    WINDOW earlier_deliveries AS (PARTITION BY card_id ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    WINDOW earlier_deliveries AS (
+        PARTITION BY card_id ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT row_id, coalesce(complete.status, 'incomplete') AS status, {", ".join(STATE_FEATURES)}
 FROM new_transactions LEFT JOIN complete USING (row_id)
 LEFT JOIN {featured("(SELECT * FROM complete WHERE status = 'ok')", "time_s, batch_no, row_id")} USING (row_id)"""
@@ -31,7 +33,8 @@ SELECT row_id, batch_no, risk_score, is_alert, risk_band
 FROM {scored(f"(SELECT * FROM {_FEATURED_AT_DELIVERY} WHERE batch_no = delivery)")}"""
 
 STREAM_ALERT_RATE = f"""
-SELECT width_s, window_start_s, count(*) AS n_scored, sum(is_alert)::BIGINT AS n_alerts, 100 * avg(is_alert) AS alert_pct
+SELECT width_s, window_start_s, count(*) AS n_scored, sum(is_alert)::BIGINT AS n_alerts,
+    100 * avg(is_alert) AS alert_pct
 FROM (
     SELECT width_s, is_alert, floor(time_s / 3600)::BIGINT * 3600 - unnest(range(0, width_s, 3600)) AS window_start_s
     FROM (SELECT *, unnest([3600, 86400]) AS width_s FROM {scored(NEW, "detector = 'raw_only'", INPUT_NUMBERS)})
@@ -40,7 +43,8 @@ GROUP BY ALL"""
 
 STREAM_DRIFT = f"""
 SELECT * EXCLUDE (n_expected) FROM ({stability(
-    f'''SELECT delivery AS batch_no, feature, value AS expected FROM {long_form(CARDS, MEASURES)} JOIN {_DELIVERIES} ON true
+    f'''SELECT delivery AS batch_no, feature, value AS expected
+    FROM {long_form(CARDS, MEASURES)} JOIN {_DELIVERIES} ON true
     UNION ALL BY NAME SELECT batch_no, feature, value AS actual FROM {long_form(NEW, MEASURES, "batch_no")}''',
     "batch_no, feature",
 )})"""

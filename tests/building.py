@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.ordering import GROUP_ROWS_SETTING
 from riskloom.runtime import small_table
-from riskloom.schema import TABLES
+from riskloom.schema import TABLES, ddl
 
 
 @contextmanager
@@ -34,7 +34,7 @@ def scores_frame(spark: SparkSession, scores, labels, amounts=None, model: str =
     amounts = np.ones(len(scores)) if amounts is None else amounts
     cases = enumerate(zip(labels, amounts, scores, strict=True))
     rows = [(i, model, split, int(label), float(amount), float(score)) for i, (label, amount, score) in cases]
-    return small_table(spark, rows, "case_id bigint, model string, split string, label int, amount double, score double")
+    return small_table(spark, rows, ddl(TABLES["model_scores"]))
 
 
 def write_rough_tables(source: Path, target: Path) -> None:

@@ -8,7 +8,12 @@ import pytest
 from riskloom.operators.balancing import adasyn, rebalance, smote, undersample
 from riskloom.operators.neighbours import NEAR_ENOUGH, nearest_neighbours
 from riskloom.operators.splits import class_counts
-from riskloom.plans.balancing import adasyn_oversample, approx_fraud_neighbours, smote_oversample, undersample_legitimate
+from riskloom.plans.balancing import (
+    adasyn_oversample,
+    approx_fraud_neighbours,
+    smote_oversample,
+    undersample_legitimate,
+)
 from tests import brute_force
 from tests.building import points_frame
 from tests.comparing import assert_same_rows
@@ -48,7 +53,8 @@ def test_few_points_have_fewer_neighbours(spark, n_points, expected):
 
 def test_approximate_neighbours_are_mostly_the_true_ones(spark):
     points = np.random.default_rng(4).normal(size=(4000, 14))
-    found = neighbour_lists(nearest_neighbours(points_frame(spark, points), queries="row_id < 300", reach=NEAR_ENOUGH, box_points=64))
+    frame = points_frame(spark, points)
+    found = neighbour_lists(nearest_neighbours(frame, queries="row_id < 300", reach=NEAR_ENOUGH, box_points=64))
     assert all(len(set(found[i]) - {i}) == 5 for i in range(300))
     assert sum(len(set(found[i]) & set(brute_force.nearest(points, i, 5))) for i in range(300)) >= 0.93 * 1500
 
@@ -83,7 +89,8 @@ def test_adasyn_favours_frauds_among_legitimate_rows(cloud):
     exposure = [sum(j >= N_FRAUDS for j in brute_force.nearest(points, i, 5)) for i in range(N_FRAUDS)]
     rows = adasyn(frame).collect()
     quotas = {i: round(550 * r / sum(exposure)) for i, r in enumerate(exposure) if r}
-    assert sorted((row.base_row_id, row.copy_no) for row in rows) == [(i, n + 1) for i in quotas for n in range(quotas[i])]
+    copies = [(base, n + 1) for base, quota in quotas.items() for n in range(quota)]
+    assert sorted((row.base_row_id, row.copy_no) for row in rows) == copies
     for row in rows:
         assert row.legit_neighbours == exposure[row.base_row_id]
         assert row.neighbour_row_id in brute_force.nearest(points[:N_FRAUDS], row.base_row_id, 5)

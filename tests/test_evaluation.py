@@ -54,7 +54,7 @@ def test_threshold_ties_and_fallbacks(spark):
         "fixed": (DecisionRule("default"), 0.5),
     }
     chosen = choose_thresholds(curve, {name: rule for name, (rule, _) in rules.items()})
-    assert {row.rule: row.threshold for row in chosen.collect()} == {name: wanted for name, (_, wanted) in rules.items()}
+    assert dict(chosen.select("rule", "threshold").collect()) == {name: wanted for name, (_, wanted) in rules.items()}
 
 
 def test_members_that_weigh_nothing_are_averaged(spark):
@@ -68,8 +68,10 @@ def test_members_that_weigh_nothing_are_averaged(spark):
 def test_bootstrap_agrees_with_resampling_the_rows(spark, min_chunk_frauds):
     scores, labels, _ = noisy_scores(600, 1)
     random = np.random.default_rng(0)
-    draws = (np.concatenate([random.choice(np.flatnonzero(labels == c), (labels == c).sum()) for c in (0, 1)]) for _ in range(1500))
-    low, high = np.quantile([brute_force.average_precision(labels[rows], scores[rows]) for rows in draws], [0.025, 0.975])
+    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    draws = (np.concatenate([random.choice(rows, len(rows)) for rows in classes]) for _ in range(1500))
+    replicates = [brute_force.average_precision(labels[rows], scores[rows]) for rows in draws]
+    low, high = np.quantile(replicates, [0.025, 0.975])
 
     frame = scores_frame(spark, scores, labels)
     found, reordered = (
@@ -92,7 +94,8 @@ def test_only_models_with_both_classes_get_an_interval(spark, rough_dir):
 def test_a_coarse_curve_keeps_its_error_bounds(spark, decimals):
     scores, labels, amounts = noisy_scores(12_000, decimals)
     curve = coarse_score_curve(scores_frame(spark, scores, labels, amounts), count_bins=100, amount_bins=100)
-    quality, chosen = ranking_quality(curve, ["model"]).first(), choose_thresholds(curve, {"cost": DecisionRule()}).first()
+    quality = ranking_quality(curve, ["model"]).first()
+    chosen = choose_thresholds(curve, {"cost": DecisionRule()}).first()
 
     def cost(threshold: float) -> float:
         return 5 * (scores >= threshold).sum() + amounts[(labels == 1) & (scores < threshold)].sum()
@@ -105,7 +108,8 @@ def test_a_coarse_curve_keeps_its_error_bounds(spark, decimals):
 
 
 def test_approximate_evaluation_is_exact_while_frauds_are_few(spark, rough_dir):
-    exact = {row.model: row for row in ranking_metrics(spark, rough_dir).where("split = 'validation' AND roc_auc >= 0").collect()}
+    with_both_classes = ranking_metrics(spark, rough_dir).where("split = 'validation' AND roc_auc IS NOT NULL")
+    exact = {row.model: row for row in with_both_classes.collect()}
     found = {row.model: row for row in approx_model_evaluation(spark, rough_dir).collect()}
     assert found.keys() == exact.keys()
     for name in ("n_cases", "n_frauds", "pr_auc", "roc_auc"):
@@ -134,8 +138,8 @@ def test_the_comparison_is_stored_in_rank_order(spark, small_dir, store):
 
 def test_publishing_again_replaces_only_that_run(spark, store):
     for run_id, model in (("first", "a"), ("second", "a"), ("first", "novelty_b")):
-        validation, test = (scores_frame(spark, [0.9, 0.1], [1, 0], model=model, split=s) for s in ("validation", "test"))
-        publish_run(validation.union(test), store, run_id)
+        test = scores_frame(spark, [0.9, 0.1], [1, 0], model=model)
+        publish_run(test.union(test.replace("test", "validation")), store, run_id)
     assert {(row.model, row.best_model) for row in read_run(store, "second").collect()} == {("a", "a")}
-    replaced = {row.metric: row for row in read_run(store, "first").collect()}
-    assert (replaced["brier"].model, replaced["brier"].metric_value, replaced["brier"].best_model) == ("novelty_b", None, None)
+    (replaced,) = read_run(store, "first").where("metric = 'brier'").collect()
+    assert (replaced.model, replaced.metric_value, replaced.best_model) == ("novelty_b", None, None)

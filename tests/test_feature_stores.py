@@ -32,7 +32,8 @@ def test_card_state_keeps_the_last_day_and_folds_the_rest(spark):
     rows = [(i, float(time), 1, "a", 2.0) for i, time in enumerate([0, 1, 2, 13_600, 100_000])]
     frame = small_table(spark, rows, "row_id bigint, time_s double, card_id bigint, category string, amount double")
     state = absorb(small_table(spark, [], STATE_SCHEMA), frame).collect()
-    assert sorted((row.time_s, row.n_rows, row.amount_sum) for row in state) == [(2, 3, 6), (13_600, 1, 2), (100_000, 1, 2)]
+    kept = sorted((row.time_s, row.n_rows, row.amount_sum) for row in state)
+    assert kept == [(2, 3, 6), (13_600, 1, 2), (100_000, 1, 2)]
 
 
 def test_merged_velocity_equals_a_full_computation(tables, store, rough_dir):
@@ -43,5 +44,6 @@ def test_merged_velocity_equals_a_full_computation(tables, store, rough_dir):
     Path(store.path("velocity/2/v00001")).mkdir(parents=True)
     table.merge(deliveries)
     assert table.merge(deliveries).isEmpty()
-    whole = f"SELECT is_new::INT AS source, row_id, time_s, card_id, {', '.join(VALUES)} FROM {FEATURED_HISTORY_AND_NEW}"
+    columns = ", ".join(["is_new::INT AS source", "row_id", "time_s", "card_id", *VALUES])
+    whole = f"SELECT {columns} FROM {FEATURED_HISTORY_AND_NEW}"
     assert_same_rows(table.read(), run_sql(whole, rough_dir))

@@ -17,7 +17,7 @@ def payments(spark, *rows):
 
 
 def amounts_frame(spark, amounts):
-    return payments(spark, *((i // 50, 1, "x", None if np.isnan(amount) else amount) for i, amount in enumerate(amounts)))
+    return payments(spark, *((i // 50, 1, "x", None if np.isnan(x) else x) for i, x in enumerate(amounts)))
 
 
 def in_order(frame) -> dict[str, list]:
@@ -25,7 +25,8 @@ def in_order(frame) -> dict[str, list]:
 
 
 def test_windows_include_their_start_and_earlier_ties(spark):
-    rows = [(0, 1, "a", 10), (0, 1, "a", 20), (3600, 1, "A", 30), (3601, 1, None, 40), (3601, 2, "a", 0), (9, None, "a", 7)]
+    one_card = [(0, 1, "a", 10), (0, 1, "a", 20), (3600, 1, "A", 30), (3601, 1, None, 40)]
+    rows = [*one_card, (3601, 2, "a", 0), (9, None, "a", 7)]
     found = in_order(add_features(payments(spark, *rows, (None, 1, "a", 1))))
     assert found["prior_cnt_1h"] == [0, 1, 2, 1, 0, 0]
     assert found["prior_sum_1h"] == [0, 10, 30, 30, 0, 0]

@@ -64,7 +64,8 @@ def test_novelty_models_flag_the_fraud_share_of_legitimate_rows(spark, data, fit
 def test_an_ensemble_is_the_weighted_mean_of_its_members(spark, data, fitted, store):
     frame = points_frame(spark, data[0][:20]).coalesce(1)
     weights = {"logistic": 0.6, "forest": 0.3, "boosting": 0.1}
-    ensemble = Ensemble({name: fitted[name] for name in weights}, {name: 2 * weight for name, weight in weights.items()})
+    doubled = {name: 2 * weight for name, weight in weights.items()}
+    ensemble = Ensemble({name: fitted[name] for name in weights}, doubled)
     expected = sum(weight * scores_of(fitted[name], frame) for name, weight in weights.items())
     assert scores_of(load_model(save_model(ensemble, store), store), frame) == pytest.approx(expected)
 
@@ -113,7 +114,8 @@ def test_mahalanobis_uses_the_pseudo_inverse_of_a_singular_covariance(spark, dat
 
 def test_mahalanobis_ignores_units(spark, data):
     points, units = data[0][:, :3], np.array([1e9, 1, 1e-9])
-    plain, scaled = (fit_novelty("novelty_distance", points_frame(spark, p, np.zeros(1000))) for p in (points, points * units))
+    plain = fit_novelty("novelty_distance", points_frame(spark, points, np.zeros(1000)))
+    scaled = fit_novelty("novelty_distance", points_frame(spark, points * units, np.zeros(1000)))
     assert scaled.oddness(points * units) == pytest.approx(plain.oddness(points))
 
 

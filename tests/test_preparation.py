@@ -23,7 +23,8 @@ def labelled_rows(spark, n_legit: int, n_frauds: int):
 
 @pytest.mark.parametrize(("n_legit", "n_frauds"), [(17, 3), (963, 38), (5, 0), (0, 1)])
 def test_stratified_split_has_exact_sizes_and_shares(spark, n_legit, n_frauds):
-    found = Counter((row.split, row.label) for row in splits.split_stratified(labelled_rows(spark, n_legit, n_frauds)).collect())
+    drawn = splits.split_stratified(labelled_rows(spark, n_legit, n_frauds))
+    found = Counter((row.split, row.label) for row in drawn.collect())
     n_rows = n_legit + n_frauds
     assert found.total() == n_rows
     for split, divisor in (("test", 4), ("validation", 5)):
@@ -75,7 +76,8 @@ def test_stored_preprocessing_applies_train_statistics(spark, store, sliced, n_l
     fitted = Preprocessor.fit(train, ["size"], ["shop"])
     assert isinstance(fitted.codes, JoinedCodes) == (n_levels > 3)
     fitted.save(store)
-    later = small_table(spark, [(0, n_levels - 1.0, "002"), (1, None, "new"), (2, 0.0, None)], "id int, size double, shop string")
+    rows = [(0, n_levels - 1.0, "002"), (1, None, "new"), (2, 0.0, None)]
+    later = small_table(spark, rows, "id int, size double, shop string")
     loaded = Preprocessor.load(store)
     assert [row.features for row in sorted(loaded.vectorize(later).collect())] == [[1, 2], [0, -1], [-1, -1]]
     assert loaded.vectorize(later.select("id")).first().features == [0, -1]
@@ -83,14 +85,17 @@ def test_stored_preprocessing_applies_train_statistics(spark, store, sliced, n_l
 
 def test_training_table_is_stored_with_features_and_quarantine(spark, rough_dir, store):
     table = prepare_training_table(spark, rough_dir, store.root)
-    assert {path.name for path in Path(store.location("training_table")).glob("split=*")} == {f"split={s}" for s in splits.SPLITS}
+    folders = {path.name for path in Path(store.location("training_table")).glob("split=*")}
+    assert folders == {f"split={split}" for split in splits.SPLITS}
     features = store.read_record("feature_list")["features"]
     assert len(features) == 31 and features[-2:] == ["category", "channel"] and set(features) < set(table.columns)
     unusable = read_table(spark, rough_dir, "card_transactions").where("label IS NULL OR time_s IS NULL")
     assert_same_rows(store.read("quarantine").drop("reason"), unusable)
 
 
-def test_temporal_splits_are_stored_in_time_order(spark, rough_dir, store):
+def test_temporal_splits_are_stored_in_time_order(spark, rough_dir, store, either_plan):
     n_rows = temporal_split(spark, rough_dir, store.root).count()
-    files = [path for split in splits.SPLITS for path in sorted(Path(store.location("splits")).glob(f"split={split}/*.parquet"))]
-    assert [place for path in files for place in pq.read_table(path)["seq_no"].to_pylist()] == list(range(1, n_rows + 1))
+    folder = Path(store.location("splits"))
+    files = [path for split in splits.SPLITS for path in sorted(folder.glob(f"split={split}/*.parquet"))]
+    places = [place for path in files for place in pq.read_table(path)["seq_no"].to_pylist()]
+    assert places == list(range(1, n_rows + 1))

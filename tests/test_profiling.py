@@ -27,7 +27,8 @@ def test_density_is_close_to_the_kernel_estimate(spark, rough_dir):
 
 
 def test_a_class_with_one_amount_has_no_density(spark):
-    frame = small_table(spark, [(0, 1.0), (0, 2.0), (1, 0.1), (1, 0.1), (1, 0.1), (None, 3.0)], "label int, amount double")
+    rows = [(0, 1.0), (0, 2.0), (1, 0.1), (1, 0.1), (1, 0.1), (None, 3.0)]
+    frame = small_table(spark, rows, "label int, amount double")
     assert {row.label for row in amount_densities(frame).collect()} == {0}
 
 
@@ -51,9 +52,11 @@ def test_one_sketch_is_stored_per_day_and_feature_with_values(spark, rough_dir,
 
 def test_correlation_merges_partitions_and_survives_large_offsets(spark):
     frame = spark.range(0, 25_000, numPartitions=2).selectExpr(
-        "1e12 + id AS far", "if(id % 3 = 0, NULL, id + randn(1) * 9000) AS noisy", "if(id % 3 = 0, id, 0.1) AS flat_there"
+        "1e12 + id AS far",
+        "if(id % 3 = 0, NULL, id + randn(1) * 9000) AS noisy",
+        "if(id % 3 = 0, id, 0.1) AS flat_there",
     )
-    found = {(row.column_a, row.column_b): row.correlation for row in pairwise_correlations(frame, frame.columns).collect()}
+    found = {(a, b): value for a, b, _, value in pairwise_correlations(frame, frame.columns).collect()}
     values = frame.toArrow().to_pandas()
     assert found["far", "noisy"] == pytest.approx((values.far - 1e12).corr(values.noisy), abs=1e-10)
     assert (found["flat_there", "noisy"], found["flat_there", "flat_there"]) == (None, 1)

@@ -1,5 +1,7 @@
 """Uploaded files, JSON requests and transaction files. The broken lines and payloads are made up for these tests."""
 
+import json
+
 import pytest
 
 from riskloom.operators.validation import UnusableDataError, validate
@@ -33,7 +35,7 @@ def test_lines_are_read_by_their_own_header(spark):
         "0,a,1,1d": ("bad_number: amount", None, None, None, None),
         "0,a,1,Infinity": ("bad_number: amount", None, None, None, None),
     }
-    lines = uploaded(spark, ['﻿label,"category",card_id,amount,amount\r', "", "\r", *expected], ["amount"])
+    lines = uploaded(spark, ['\N{BOM}label,"category",card_id,amount,amount\r', "", "\r", *expected], ["amount"])
     parsed = parse_lines(lines, file_headers(lines)).collect()
     assert {row.line_text: (row.reason, row.label, row.category, row.card_id, row.amount) for row in parsed} == expected
 
@@ -55,7 +57,11 @@ def test_checking_one_file_names_its_verdict(spark):
 
 @pytest.mark.parametrize(
     ("column", "values", "verdict"),
-    [("x", [1] * 40, "no_label"), ("label", [1] * 40 + [2], "bad_label"), ("label", [1] * 29 + [0, None], "too_few_frauds")],
+    [
+        ("x", [1] * 40, "no_label"),
+        ("label", [1] * 40 + [2], "bad_label"),
+        ("label", [1] * 29 + [0, None], "too_few_frauds"),
+    ],
 )
 def test_unusable_tables_are_refused(spark, column, values, verdict):
     with pytest.raises(UnusableDataError, match=verdict):
@@ -92,7 +98,8 @@ def test_request_statuses(spark):
 
 
 def test_request_values_are_typed_and_unescaped(spark):
-    payload = r'{"transactions": [{}, {"card_id": 9007199254740993, "category": "café", "channel": "", "v1": 0.1}]}'
+    item = {"card_id": 9007199254740993, "category": "café", "channel": "", "v1": 0.1}
+    payload = json.dumps({"transactions": [{}, item]}, ensure_ascii=True)
     requests = small_table(spark, [(1, payload)], "request_id bigint, payload string")
     found = request_payments(parse_requests(requests, False)).select("item_no", "card_id", "category", "channel", "v1")
     assert list(map(tuple, found.collect())) == [(1, None, None, None, None), (2, 9007199254740993, "café", "", 0.1)]

@@ -52,7 +52,8 @@ def mixed_pieces(deliveries):
 
 def test_requests_count_once_however_late_their_repeat(spark, medium_dir, store):
     requests = read_table(spark, medium_dir, "score_requests")
-    run_with_a_crash(ingestion.ingest_requests, (requests.where("hash(request_id) > 0"), requests), store, "score_requests")
+    arrivals = (requests.where("hash(request_id) > 0"), requests)
+    run_with_a_crash(ingestion.ingest_requests, arrivals, store, "score_requests")
     ingested = ingestion.ingested_transactions(store)
     assert_same_rows(ingested, run_sql(streams_sql.STREAM_INGEST_REQUESTS, medium_dir))
     refused = requests.select("request_id").subtract(ingested.select("request_id"))
@@ -83,7 +84,8 @@ def test_each_delivery_is_scored_and_remembered_once(spark, whole_deliveries, ro
 
 
 def test_alert_rates_take_rows_in_any_order(spark, mixed_pieces, rough_dir, store):
-    run_with_a_crash(partial(monitoring.track_alert_rate, detector=read_detector(spark, rough_dir, "raw_only")), mixed_pieces, store)
+    detector = read_detector(spark, rough_dir, "raw_only")
+    run_with_a_crash(partial(monitoring.track_alert_rate, detector=detector), mixed_pieces, store)
     assert_same_rows(monitoring.alert_rates(store), run_sql(streams_sql.STREAM_ALERT_RATE, rough_dir))
 
 

@@ -25,7 +25,8 @@ QUICK = {"models": ("logistic",), "novelty_models": ("novelty_distance",), "n_bo
 @pytest.fixture(scope="module")
 def card_run(spark, small_dir, tmp_path_factory):
     store = Store.at(spark, str(tmp_path_factory.mktemp("run")))
-    detector, compared = train(read_table(spark, small_dir, "card_transactions"), RunSettings(**QUICK, reports=REPORTS), store.root)
+    cards = read_table(spark, small_dir, "card_transactions")
+    detector, compared = train(cards, RunSettings(**QUICK, reports=REPORTS), store.root)
     return store, detector, {row.model: row for row in compared.collect()}
 
 
@@ -41,14 +42,16 @@ def test_a_run_writes_its_reports_and_summary(card_run):
     store, detector, compared = card_run
     assert_consistent(compared.values())
     tables = [
-        *("profile/correlations", "training_table", "model_comparison", "threshold_strategies", "curves/roc", "curves/cost"),
-        *("cross_validation", "feature_drift", "score_drift", "permutation_importance", "explained_alert", "balancing_benchmark"),
+        *("profile/correlations", "training_table", "model_comparison", "threshold_strategies", "report"),
+        *("curves/roc", "curves/cost", "cross_validation", "feature_drift", "score_drift"),
+        *("permutation_importance", "explained_alert", "balancing_benchmark"),
     ]
     assert [name for name in tables if not store.has(name)] == []
     summary = store.read_record("run_summary")
     assert summary["detector"] == detector.describe() == Detector.load(store).describe()
     assert summary["settings"]["n_bootstrap"] == 50
-    sizes = {"threshold_strategies": 5, "permutation_importance": 31, "explained_alert": 6, "feature_drift": 29, "balancing": 4}
+    sizes = {"threshold_strategies": 5, "permutation_importance": 31, "explained_alert": 6, "balancing": 4}
+    assert len(summary["feature_drift"]) == 29
     assert {name: len(summary[name]) for name in sizes} == sizes
 
 
@@ -59,7 +62,8 @@ def test_test_labels_influence_no_model_threshold_or_choice(spark, small_dir, ca
     other, recompared = train(flipped, RunSettings(**QUICK, reports=()))
     assert other.model.coefficients == pytest.approx(detector.model.coefficients)
     for row in recompared.collect():
-        assert (row.val_pr_auc, row.threshold) == pytest.approx((compared[row.model].val_pr_auc, compared[row.model].threshold))
+        before = compared[row.model]
+        assert (row.val_pr_auc, row.threshold) == pytest.approx((before.val_pr_auc, before.threshold))
         assert row.test_frauds != compared[row.model].test_frauds
 
 
@@ -106,7 +110,7 @@ def test_batch_scoring_writes_rows_report_and_quarantine(spark, rough_dir, store
 
 def test_each_request_gets_one_response(spark, medium_dir, store):
     n_requests = answer_score_requests(spark, medium_dir, store.root).select("request_id").distinct().count()
-    lines = [line for path in Path(store.location("responses")).glob("*.json") for line in path.read_text().splitlines()]
+    lines = [row.value for row in store.read("responses", form="text").collect()]
     assert len(lines) == n_requests
     for response in map(json.loads, lines):
         assert (response["error"] is None) != (response["results"] is None)
@@ -121,14 +125,16 @@ def test_the_logistic_model_finds_later_frauds(spark, medium_dir):
 
 def test_stratified_folds_validate_every_real_row_once(spark, medium_dir):
     folds = experiments.stratified_cross_validation(spark, medium_dir).collect()
-    n_rows, n_frauds = read_table(spark, medium_dir, "untimed_transactions").selectExpr("count(label)", "sum(label)").first()
+    source = read_table(spark, medium_dir, "untimed_transactions")
+    n_rows, n_frauds = source.selectExpr("count(label)", "sum(label)").first()
     assert (sum(row.n_valid for row in folds), sum(row.frauds_valid for row in folds)) == (n_rows, n_frauds)
     assert folds[0].mean_pr_auc == pytest.approx(sum(row.pr_auc for row in folds) / 5) and folds[0].mean_pr_auc > 0.4
 
 
 def test_the_command_line_trains_on_csv_and_scores_with_the_package(spark, small_dir, tmp_path, capsys):
     source = tmp_path / "payments.csv"
-    rows = read_table(spark, small_dir, "card_transactions").select("time_s", "distance_km", "channel", "amount", "label")
+    cards = read_table(spark, small_dir, "card_transactions")
+    rows = cards.select("time_s", "distance_km", "channel", "amount", "label")
     with source.open("w", newline="") as file:
         csv.writer(file).writerows([("Seconds", "km.from home", "Sales Channel", "Sum", "Fraud"), *rows.collect()])
     shared = ["--input", str(source), "--rename", "Seconds=time_s", "Sum=amount", "Fraud=label"]
