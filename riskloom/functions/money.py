@@ -16,3 +16,8 @@ def to_micros(amount: str) -> str:
 def from_micros(micros: str) -> str:
     """Millionths back in currency units."""
     return f"(({micros}) / 1e6)"
+
+
+def total_of(amount: str) -> str:
+    """An aggregate: the sum of amounts, added as millionths."""
+    return from_micros(f"sum({to_micros(amount)})")

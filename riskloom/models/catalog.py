@@ -96,7 +96,7 @@ def fit_on_balanced(name: str, rows: DataFrame, settings: RunSettings) -> Model:
         return fit_logistic(rows, len(rows.first().features), weights)
     rows, fraud_weight = _laid_out(rows, n_rows, settings.seed), weights[1] / weights[0]
     if name == "forest":
-        return fit_forest(rows, len(rows.first().features), weights, settings.seed)
+        return fit_forest(rows, len(rows.first().features), fraud_weight, settings.seed)
     if name == "extra_trees":
         return fit_extra_trees(rows, counts, fraud_weight, settings.seed)
     cap = MAX_FRAUD_WEIGHT if name == "boosting" else math.inf

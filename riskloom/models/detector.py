@@ -10,8 +10,9 @@ from riskloom.functions.risk import decision_columns
 from riskloom.functions.sql import derive
 from riskloom.models.base import Model
 from riskloom.models.catalog import load_model, save_model
-from riskloom.operators.features import add_features, add_features_after
+from riskloom.operators.features import add_features
 from riskloom.operators.preprocessing import Preprocessor
+from riskloom.operators.scoring_features import add_features_after
 from riskloom.sources.store import Store
 
 

@@ -1,7 +1,6 @@
 """The random forest, fitted and scored by Spark ML."""
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -38,9 +37,10 @@ class Forest(Model):
         return cls(RandomForestClassificationModel.load(store.bundle("forest").path("trees")))
 
 
-def fit_forest(train: DataFrame, n_features: int, class_weights: Mapping[int, float], seed: int) -> Forest:
+def fit_forest(train: DataFrame, n_features: int, fraud_weight: float, seed: int) -> Forest:
     """Grow every tree on a bootstrap draw of ``train``, trying the square root of the features at each node."""
-    weighted = derive(train, weight=f"if(label = 1, {number(class_weights[1])}, {number(class_weights[0])})")
+    # Sums of a weight with few binary digits are exact, so the order of addition cannot decide between equal cuts.
+    weighted = derive(train, weight=f"if(label = 1, double(float({number(fraud_weight)})), 1)")
     learner = RandomForestClassifier(
         featuresCol="_vector",
         weightCol="weight",

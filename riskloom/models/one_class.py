@@ -32,8 +32,7 @@ class KernelBoundary(NoveltyModel):
     gamma: float
 
     def oddness(self, points: np.ndarray) -> np.ndarray:
-        # The last bits of a matrix product depend on a row's position, yet equal points must score equally.
-        return -(_kernel(points, self.landmarks, self.gamma) @ self.weights).round(9)
+        return -(_kernel(points, self.landmarks, self.gamma) * self.weights).sum(axis=1)
 
 
 def fit_kernel_boundary(legitimate: DataFrame, n_rows: int, fraud_share: Fraction, seed: int) -> KernelBoundary:
@@ -62,5 +61,7 @@ def fit_kernel_boundary(legitimate: DataFrame, n_rows: int, fraud_share: Fractio
 
 
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    squared = (points**2).sum(axis=1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(axis=1)
+    # Equal points must score equally, and the last bits of a BLAS product depend on a row's position.
+    products = np.einsum("ik,jk->ij", points, landmarks)
+    squared = (points**2).sum(axis=1)[:, None] - 2 * products + (landmarks**2).sum(axis=1)
     return np.exp(-gamma * np.maximum(squared, 0))

@@ -24,18 +24,18 @@ EPOCH_GROWTH = 1.02
 EPOCH_POINTS = 200
 
 
-def fill_amounts(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def fill_amounts(frame: DataFrame, order: Sequence[str], weight: str = "1L") -> tuple[DataFrame, int]:
     """Add ``filled_amount``, and also return the number of rows, which is measured on the way.
 
-    Rows before the first known amount take that amount, the only look ahead; without any, 0.
-    ``frame`` is read several times, so it should be a scan or materialized.
+    Rows before the first known amount take that amount, the only look ahead; without any, 0. A known
+    amount counts ``weight`` times. ``frame`` is read several times, so it should be a scan or materialized.
     """
     n_rows, n_known = frame.selectExpr("count(*)", "count(amount)").first()
     if n_known in (0, n_rows):
         return derive(frame, filled_amount="coalesce(amount, 0D)"), n_rows
 
     cuts = Cuts.even(frame, order, n_rows)
-    rows = frame.select(cuts.index().alias(SLICE), *order, "amount", F.lit(1).cast("bigint").alias("weight"))
+    rows = frame.select(cuts.index().alias(SLICE), *order, "amount", F.expr(weight).alias("weight"))
     if cuts.points:
         bins = Cuts.even(frame.where("amount IS NOT NULL"), ["amount"], n_known)
         rows = union_all([rows, _earlier_amounts(rows, bins, last_slice=len(cuts.points))])
@@ -117,7 +117,7 @@ def _earlier_amounts(rows: DataFrame, bins: Cuts, last_slice: int) -> DataFrame:
 
     Amounts in its band are given exactly; those below and above count as minus and plus infinity.
     """
-    tallies = summarise(rows.where("amount IS NOT NULL"), [SLICE, "amount"], weight="count(*)")
+    tallies = summarise(rows.where("amount IS NOT NULL"), [SLICE, "amount"], weight="sum(weight)")
     tallies = materialize(tallies.withColumn("bin", bins.index()))
     bands = _bands(tallies, last_slice)
     band_rows = bands.collect()

@@ -7,13 +7,12 @@ a card with a third of all traffic is as safe as any other.
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.money import from_micros, to_micros
+from riskloom.functions.money import total_of
 from riskloom.functions.sql import derive, summarise
-from riskloom.operators.history import SPENDING_FEATURES, VELOCITY_FEATURES, WINDOWS, with_history
+from riskloom.operators.history import LONGEST_WINDOW, SPENDING_FEATURES, VELOCITY_FEATURES, with_history
 from riskloom.operators.skew import join_lookup
 from riskloom.schema import BEFORE_DELIVERIES
 
-RECENT_SECONDS = max(WINDOWS.values())
 STATE_SCHEMA = (
     "card_id bigint, category string, time_s double, batch_no int, row_id bigint,"
     " n_rows bigint, n_amounts bigint, amount_sum double"
@@ -30,7 +29,7 @@ def absorb(state: DataFrame, transactions: DataFrame) -> DataFrame:
         **{name: f"max({name})" for name in ("time_s", "batch_no", "row_id")},
         n_rows="sum(n_rows)",
         n_amounts="sum(n_amounts)",
-        amount_sum=_total("amount_sum"),
+        amount_sum=total_of("amount_sum"),
     )
     return folded.drop("own_batch", "own_row")
 
@@ -47,11 +46,11 @@ def card_summary(state: DataFrame) -> DataFrame:
         ["card_id"],
         n_rows="sum(n_rows)",
         n_amounts="sum(n_amounts)",
-        amount_sum=_total("amount_sum"),
+        amount_sum=total_of("amount_sum"),
         last_time_s="max(time_s)",
         categories="sort_array(collect_set(category))",
         recent_cnt="sum(if(is_recent, n_rows, 0))",
-        recent_sum=_total("if(is_recent, amount_sum, 0)"),
+        recent_sum=total_of("if(is_recent, amount_sum, 0)"),
         last_batch_no="max(batch_no)",
     )
 
@@ -76,8 +75,4 @@ def _as_state(transactions: DataFrame) -> DataFrame:
 
 def _with_recency(rows: DataFrame) -> DataFrame:
     with_last_time = join_lookup(rows, last_times(rows), "card_id")
-    return derive(with_last_time, is_recent=f"time_s >= last_time_s - {RECENT_SECONDS}")
-
-
-def _total(amount: str) -> str:
-    return from_micros(f"sum({to_micros(amount)})")
+    return derive(with_last_time, is_recent=f"time_s >= last_time_s - {LONGEST_WINDOW}")

@@ -9,9 +9,7 @@ from riskloom.functions.sql import array, derive, quoted, text
 from riskloom.operators.amount_fill import fill_amounts, fill_amounts_within
 from riskloom.operators.history import SPENDING_FEATURES, VELOCITY_FEATURES, with_history, with_history_within
 from riskloom.operators.ordering import Cuts
-from riskloom.operators.skew import join_lookup
-from riskloom.runtime import union_all
-from riskloom.schema import AFTER_DELIVERIES, BEFORE_DELIVERIES, TIME_ORDER
+from riskloom.schema import TIME_ORDER
 
 OWN_FEATURES = {**CLOCK_FEATURES, "log_amount": "log1p(filled_amount)"}
 CARD_FEATURES = [*OWN_FEATURES, *VELOCITY_FEATURES, *SPENDING_FEATURES]
@@ -39,36 +37,13 @@ def add_features(frame: DataFrame) -> DataFrame:
     """
     require_time_and_amount(frame, "input")
     filled, n_rows = fill_amounts(timed(frame), TIME_ORDER)
-    return _finish(with_history(filled, TIME_ORDER, n_rows), frame.columns)
-
-
-def add_features_after(history: DataFrame, new: DataFrame) -> DataFrame:
-    """The timed rows of ``new`` with features that also see ``history``.
-
-    At equal times history comes first, in the order of its ``batch_no`` if it has one. All history counts
-    for filling amounts, but only the five columns needed, of the cards being scored, are shuffled by card.
-    """
-    require_time_and_amount(new, "input")
-    require_time_and_amount(history, "history")
-    shared = [name for name in HISTORY_COLUMNS if name in history.columns and name in new.columns]
-    arrival = f"coalesce(batch_no, {BEFORE_DELIVERIES})" if "batch_no" in history.columns else f"{BEFORE_DELIVERIES}"
-    earlier = history.selectExpr(*shared, f"{arrival} AS _arrival")
-    rows = union_all([derive(new, _arrival=str(AFTER_DELIVERIES)), earlier])
-
-    order = ("time_s", "_arrival", "row_id")
-    filled, n_rows = fill_amounts(timed(rows), order)
-    is_new = f"_arrival = {AFTER_DELIVERIES}"
-    if "card_id" in new.columns:
-        cards = new.select("card_id").distinct()
-        relevant = join_lookup(filled.where(f"NOT {is_new}"), cards, "card_id", "left_semi", n_rows)
-        filled = filled.where(is_new).unionByName(relevant)
-    return _finish(with_history(filled, order, n_rows).where(is_new), new.columns)
+    return finish_features(with_history(filled, TIME_ORDER, n_rows), frame.columns)
 
 
 def add_features_within(frame: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """The timed rows with card features that see only their own small ``group``, such as one request."""
     filled = fill_amounts_within(timed(frame), group, order)
-    return _finish(with_history_within(filled, group, order), frame.columns)
+    return finish_features(with_history_within(filled, group, order), frame.columns)
 
 
 def audit_leakage(frame: DataFrame) -> DataFrame:
@@ -98,7 +73,7 @@ def require_time_and_amount(frame: DataFrame, what: str) -> None:
         raise ValueError(f"the {what} lacks the column {' and '.join(absent)}")
 
 
-def _finish(with_past: DataFrame, columns: Sequence[str]) -> DataFrame:
+def finish_features(with_past: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The input columns, then the features in their standard order. Row-local ones skip the shuffle."""
     featured = derive(with_past, **OWN_FEATURES)
     return featured.selectExpr(*map(quoted, columns), *(name for name in CARD_FEATURES if name in featured.columns))

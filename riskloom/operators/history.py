@@ -19,6 +19,7 @@ from riskloom.operators.skew import hot_keys
 from riskloom.runtime import materialize, union_all
 
 WINDOWS = {"1h": HOUR, "24h": DAY}
+LONGEST_WINDOW = max(WINDOWS.values())
 # The gap reported for a card's first transaction, and the floor under the mean that amounts are divided by.
 NO_PREVIOUS_SECONDS = 30 * DAY
 LEAST_MEAN_AMOUNT = 1e-6

@@ -56,7 +56,8 @@ def top_share_quality(
         "n_reviewed - (alerts - n) AS places_left",
         "tp - frauds AS found_above",
     )
-    tied = materialize(scores.select(*keys, "score", "case_id", "label").join(settled(last_score), [*keys, "score"]))
+    cases = scores.select(*keys, "score", "case_id", "label")
+    tied = materialize(cases.join(settled(last_score, broadcast=True), [*keys, "score"]))
     reviewed = running_totals(tied, keys, ["case_id"], {"places": "1"}).where("places_before < places_left")
     caught = "max(found_above) + count_if(label = 1)"
     found = summarise(reviewed, [*keys, "n_reviewed", "n_frauds"], frauds_found=caught)

@@ -26,7 +26,7 @@ from riskloom.runtime import materialize
 from riskloom.settings import SEED
 
 N_NEIGHBOURS = 5
-EXACT, NEAR_ENOUGH = 1.0, 0.4
+EXACT, NEAR_ENOUGH = 1.0, 0.5
 BOX_POINTS = 2048
 # These two bound the sample that is fetched to lay out the boxes.
 MAX_BOX_DEPTH, SAMPLES_PER_BOX = 15, 16

@@ -124,4 +124,4 @@ def score_quantiles(curve: DataFrame, first: Fraction, last: Fraction, n_steps:
 def decile_edges(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``edges`` per group: the distinct values among its least score, its deciles and its greatest score."""
     deciles = score_quantiles(curve, Fraction(0), Fraction(1), 11)
-    return settled(summarise(deciles, keys, edges="sort_array(collect_set(quantile))"))
+    return settled(summarise(deciles, keys, edges="sort_array(collect_set(quantile))"), broadcast=True)

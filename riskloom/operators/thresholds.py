@@ -61,7 +61,7 @@ def choose_thresholds(
 def decide_and_test(curve: DataFrame, rules: Mapping[str, DecisionRule], keys: Sequence[str] = ("model",)) -> DataFrame:
     """Per group and rule: the threshold chosen on the ``validation`` curve, measured on the ``test`` curve."""
     chosen = choose_thresholds(curve.where("split = 'validation'"), rules, keys)
-    chosen = settled(chosen.select(*keys, "rule", "threshold", "review_cost", "fn_factor"))
+    chosen = settled(chosen.select(*keys, "rule", "threshold", "review_cost", "fn_factor"), broadcast=True)
     return decision_quality(curve.where("split = 'test'").join(chosen, list(keys)), [*keys, "rule"])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import derive, summarise
 from riskloom.operators.features import timed
-from riskloom.operators.history import WINDOWS, with_history
+from riskloom.operators.history import LONGEST_WINDOW, with_history
 from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize, union_all
 from riskloom.sources.store import Store
@@ -73,7 +73,7 @@ def _context(stored: DataFrame, cards: DataFrame) -> DataFrame:
     """Stored rows of these cards from the last one before the longest window of the ``earliest`` new row."""
     n_rows = stored.count()
     rows = join_lookup(stored, cards, "card_id", n_rows=n_rows)
-    last_before = f"max(time_s) FILTER (WHERE time_s < earliest - {max(WINDOWS.values())})"
+    last_before = f"max(time_s) FILTER (WHERE time_s < earliest - {LONGEST_WINDOW})"
     starts = summarise(rows, ["card_id", "earliest"], start=f"coalesce({last_before}, min(time_s))")
     needed = join_lookup(stored, starts, "card_id", n_rows=n_rows).where("time_s >= start")
     return needed.selectExpr(*_INPUTS, "earliest", f"struct({', '.join(VALUES)}) AS was")

@@ -12,7 +12,7 @@ from riskloom.operators.cleaning import drop_repeats, labelled
 from riskloom.operators.features import add_features, feature_mode, timed
 from riskloom.operators.preprocessing import Preprocessor, fit_scalings, scale_by_whole_table, scaling_table
 from riskloom.operators.validation import Acceptance, validate
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import concurrently, materialize, materialize_columns
 from riskloom.schema import SEGMENTS, feature_columns
 from riskloom.settings import RunSettings
 from riskloom.sources.store import Store
@@ -27,7 +27,7 @@ def training_rows(raw: DataFrame, settings: RunSettings = RunSettings()) -> Data
     sizes = (settings.test_size, settings.val_size)
     if feature_mode(raw.columns) == "none":
         return splits.split_stratified(materialize(drop_repeats(labelled(raw))), *sizes, settings.seed)
-    cleaned = materialize(drop_repeats(timed(labelled(raw))))
+    cleaned = materialize_columns(drop_repeats(timed(labelled(raw))))
     if settings.split_mode == "stratified":
         return splits.split_stratified(materialize(add_features(cleaned)), *sizes, settings.seed)
     steps = {"rows": partial(add_features, cleaned), "split": partial(splits.split_by_time, cleaned, *sizes)}

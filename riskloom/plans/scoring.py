@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, derive, number, summarise, text
 from riskloom.models.detector import Detector
-from riskloom.operators.features import add_features_after, add_features_within, require_time_and_amount, timed
+from riskloom.operators.features import add_features_within, timed
+from riskloom.operators.scoring_features import add_features_after
 from riskloom.runtime import concurrently, materialize, small_table, union_all
 from riskloom.sources.detectors import read_detector, read_detectors
 from riskloom.sources.requests import parse_requests, request_payments
@@ -28,12 +29,11 @@ def score_batch(
     """The batch scoring run. Returns the new rows with their features, log-odds, scores, alerts and bands.
 
     They are also stored as CSV in ``scored``, beside a ``scoring_report`` and a ``quarantine`` of the rows
-    that cannot be scored for want of a time. A rerun replaces all three.
+    that cannot be scored for want of a time. A rerun replaces all three. If the detector uses history
+    features, an input without the time or amount column is refused.
     """
     store = Store.at(new.sparkSession, output_dir)
     needs_time = detector.feature_mode != "none"
-    if needs_time:
-        require_time_and_amount(new, "input")
     scored = materialize(detector.add_margin(detector.score(new, history)))
 
     def report() -> None:

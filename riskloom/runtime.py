@@ -1,6 +1,7 @@
 """How jobs use the cluster: durable intermediate results, checked transfers and concurrent steps."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -35,6 +36,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """The same as Parquet, for a wide table of which many steps each read only a few columns."""
+    folder = f"{shared_folder(frame.sparkSession)}/riskloom-stage-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan of few splits among all cores, ahead of costly work per row. A large scan is left alone."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -54,16 +62,16 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES else frame.hint("merge")
 
 
-def settled(summary: DataFrame) -> DataFrame:
+def settled(summary: DataFrame, broadcast: bool = False) -> DataFrame:
     """Compute a summary, such as one row per model, once.
 
-    If it proves small it becomes a constant of known size, which joins broadcast without shuffling their
-    other side. Otherwise it is materialized.
+    If it proves small it becomes a constant, marked for ``broadcast`` on request. Otherwise it is materialized.
     """
     rows = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
     if len(rows) > MAX_SUMMARY_ROWS:
         return materialize(summary)
-    return summary.sparkSession.createDataFrame(rows)
+    constant = summary.sparkSession.createDataFrame(rows)
+    return broadcast_if_small(constant, rows.nbytes) if broadcast else constant
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -2,32 +2,57 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.clock import DAY
+from riskloom.functions.sql import number
 from riskloom.models.detector import Detector
 from riskloom.operators.features import timed
+from riskloom.operators.history import LONGEST_WINDOW
+from riskloom.operators.scoring_features import digest
 from riskloom.runtime import concurrently, union_all
 from riskloom.sources.store import Store
 from riskloom.streaming.runner import for_each_delivery
 
+# A new digest leaves this much room for still later rows, and is renewed once it lags this far behind.
+DIGEST_SLACK, DIGEST_MAX_LAG = DAY // 2, 7 * DAY
+
 
 def score_on_arrival(deliveries: DataFrame, store: Store, detector: Detector, history: DataFrame) -> None:
     """Append each delivery to ``scored`` and to the stored ``history``; rows without time go to ``quarantine``.
 
-    A delivery sees the given history and the stored deliveries with lower numbers, so scoring it a second
-    time gives the same result.
+    A delivery sees the given history and the stored deliveries with lower numbers. It is done once it is
+    in ``scored``, and is skipped if it comes again.
     """
 
-    def handle(delivery: DataFrame, number: int) -> None:
-        def score() -> None:
-            earlier = union_all([history, store.read_parts("history", delivery.schema, before=number)])
-            added = store.append_once("history", number, timed(delivery))
-            store.append_once("scored", number, detector.score(added, earlier))
-
-        untimed = delivery.where("time_s IS NULL")
-        steps = {"score": score, "quarantine": lambda: store.append_once("quarantine", number, untimed)}
-        concurrently(store.spark, steps)
+    def handle(delivery: DataFrame, batch_no: int) -> None:
+        if batch_no in store.parts("scored"):
+            return
+        steps = {
+            "history": lambda: store.append_once("history", batch_no, timed(delivery)),
+            "quarantine": lambda: store.append_once("quarantine", batch_no, delivery.where("time_s IS NULL")),
+            "earliest": lambda: delivery.selectExpr("min(time_s)").first()[0],
+        }
+        found = concurrently(store.spark, steps)
+        earlier = union_all([history, store.read_parts("history", delivery.schema, before=batch_no)])
+        if detector.feature_mode != "none" and found["earliest"] is not None:
+            earlier = _shortened(earlier, found["earliest"] - LONGEST_WINDOW, store)
+        store.append_once("scored", batch_no, detector.score(found["history"], earlier))
 
     for_each_delivery(deliveries, store, handle)
 
 
 def streamed_scores(store: Store) -> DataFrame:
     return store.read_parts("scored", "row_id bigint, batch_no int, risk_score double, is_alert int, risk_band string")
+
+
+def _shortened(history: DataFrame, needed_from: float, store: Store) -> DataFrame:
+    """The history with its old part replaced by a stored digest, so that a delivery reads only recent rows.
+
+    A row so late that it reaches into the digest has it rebuilt with an earlier end.
+    """
+    until = store.bundle("digest").read_record("span")["until"] if store.has("digest") else None
+    if until is None or not needed_from - DIGEST_MAX_LAG <= until <= needed_from:
+        until = needed_from - DIGEST_SLACK
+        with store.new_bundle("digest") as bundle:
+            bundle.write("rows", digest(history, until))
+            bundle.write_record("span", {"until": until})
+    return union_all([store.bundle("digest").read("rows"), history.where(f"time_s >= {number(until)}")])

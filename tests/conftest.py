@@ -12,6 +12,7 @@ from tests.building import group_rows, write_rough_tables
 TEST_SESSION = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
+    "spark.python.unix.domain.socket.enabled": "true",
     # The tests run thousands of tiny stages, on which the optimising compiler never pays off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }

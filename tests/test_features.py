@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 
 from riskloom.operators.amount_fill import approximate_fills, fill_amounts
-from riskloom.operators.features import add_features, add_features_after
-from riskloom.runtime import small_table
+from riskloom.operators.features import add_features
+from riskloom.operators.scoring_features import add_features_after, digest
+from riskloom.runtime import materialize, small_table, union_all
 from riskloom.schema import TIME_ORDER
+from riskloom.sources.tables import read_table
+from tests.building import group_rows
+from tests.comparing import assert_same_rows
 
 COLUMNS = "row_id bigint, time_s double, card_id bigint, category string, amount double"
 
@@ -49,6 +53,22 @@ def test_history_precedes_new_rows_of_the_same_time_and_id(spark):
     assert (found["prior_cnt_1h"], found["amount"], found["amount_vs_hist_mean"]) == ([1], [None], [5.5])
 
 
+@pytest.mark.parametrize("dropped", [[], ["card_id"]], ids=["cards", "no cards"])
+def test_a_digest_of_old_history_gives_the_features_of_the_whole_table(spark, rough_dir, dropped):
+    cards = read_table(spark, rough_dir, "card_transactions").drop(*dropped)
+    until, start = 2_000_000, 2_000_000 + 86_400
+    expected = add_features(cards).where(f"time_s >= {start}")
+    with group_rows(spark, 150):
+        history = union_all([materialize(digest(cards, until)), cards.where(f"{until} <= time_s AND time_s < {start}")])
+        assert_same_rows(add_features_after(history, cards.where(f"time_s >= {start}")), expected)
+
+
+def test_a_history_without_amounts_is_not_digested(spark):
+    history = digest(payments(spark, (0, 1, "a", None), (1, 1, "a", None)), until=10)
+    found = in_order(add_features_after(history, payments(spark, (10**6, 2, "a", 8), (10**6, 1, "a", 4))))
+    assert found["hist_mean_amount"] == [8, 8]
+
+
 def test_features_need_time_and_amount(spark):
     with pytest.raises(ValueError, match="amount"):
         add_features(payments(spark).drop("amount"))
