@@ -14,6 +14,7 @@ from riskloom.functions.randomness import random_below, random_unit
 from riskloom.functions.sql import array, derive, summarise
 from riskloom.operators.neighbours import EXACT, N_NEIGHBOURS, nearest_neighbours
 from riskloom.operators.ordering import numbered, slice_count
+from riskloom.operators.skew import join_lookup
 from riskloom.operators.splits import class_counts, deal
 from riskloom.runtime import concurrently, materialize, union_all
 from riskloom.settings import BALANCE_STRATEGIES, SEED, require_choice
@@ -82,8 +83,9 @@ def adasyn(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float
     frauds = materialize(points.where("label = 1").select("row_id", "features"))
 
     def exposure() -> DataFrame:
-        around = nearest_neighbours(points, queries="label = 1", reach=reach)
-        legitimate = around.join(frauds.selectExpr("row_id AS neighbour_row_id"), "neighbour_row_id", "left_anti")
+        around = materialize(nearest_neighbours(points, queries="label = 1", reach=reach))
+        fraud_ids = frauds.selectExpr("row_id AS neighbour_row_id")
+        legitimate = join_lookup(around, fraud_ids, "neighbour_row_id", "left_anti")
         return materialize(summarise(legitimate, ["row_id"], legit_neighbours="int(count(*))"))
 
     found = concurrently(points.sparkSession, {"segments": lambda: _segments(frauds, reach), "exposure": exposure})
@@ -117,10 +119,11 @@ def compare_class_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _segments(frauds: DataFrame, reach: float) -> DataFrame:
     """The lines from each fraud to each of its fraud neighbours, with the points at both ends."""
-    pairs = nearest_neighbours(frauds, reach=reach).selectExpr("row_id AS base_row_id", "rank_no", "neighbour_row_id")
-    for end in ("base", "neighbour"):
-        pairs = pairs.join(frauds.selectExpr(f"row_id AS {end}_row_id", f"features AS {end}"), f"{end}_row_id")
-    return materialize(pairs)
+    pairs = materialize(nearest_neighbours(frauds, reach=reach).drop("distance"))
+    # All copies of a point have the same few neighbours, which makes those hot keys.
+    ends = frauds.selectExpr("row_id AS neighbour_row_id", "features AS neighbour")
+    lines = join_lookup(pairs, ends, "neighbour_row_id").join(frauds, "row_id")
+    return materialize(lines.withColumnsRenamed({"row_id": "base_row_id", "features": "base"}))
 
 
 def _discrete_coordinates(frauds: DataFrame) -> list[int]:

@@ -38,10 +38,14 @@ def group_limit(spark: SparkSession, n_rows: int) -> int:
     return max(configured, math.ceil(n_rows * SLICES_PER_GROUP / MAX_SLICES))
 
 
+def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a table is so small that the extra steps for large ones would only cost time."""
+    return n_rows <= group_limit(spark, n_rows)
+
+
 def slice_count(spark: SparkSession, n_rows: int) -> int:
     """Into how many slices ``n_rows`` are cut: one if they fit a task, never more than ``MAX_SLICES``."""
-    limit = group_limit(spark, n_rows)
-    return 1 if n_rows <= limit else math.ceil(n_rows * SLICES_PER_GROUP / limit)
+    return 1 if fits_one_task(spark, n_rows) else math.ceil(n_rows * SLICES_PER_GROUP / group_limit(spark, n_rows))
 
 
 @dataclass(frozen=True)

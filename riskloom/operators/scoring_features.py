@@ -1,7 +1,7 @@
 """Features of new transactions that also see a history, exactly as if both were one table.
 
-Of an old transaction, features need only that it happened and its amount. So history is folded into one
-weighted row per card and category before it is sorted, except for the day before the card's new rows. A
+Of an old transaction, features need only that it happened and its amount. So a large history is folded into
+one weighted row per card and category before it is sorted, except for the day before the card's new rows. A
 ``digest`` does that ahead of time, for jobs that score against the same long history again and again.
 """
 
@@ -12,6 +12,7 @@ from riskloom.functions.sql import derive, number, summarise
 from riskloom.operators.amount_fill import fill_amounts
 from riskloom.operators.features import HISTORY_COLUMNS, finish_features, require_time_and_amount, timed
 from riskloom.operators.history import LONGEST_WINDOW, with_history
+from riskloom.operators.ordering import fits_one_task
 from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize, union_all
 from riskloom.schema import AFTER_DELIVERIES, BEFORE_DELIVERIES
@@ -20,7 +21,7 @@ _ORDER = ("time_s", "_arrival", "row_id")
 _IS_NEW = f"_arrival = {AFTER_DELIVERIES}"
 # In a digest, a row is either an amount with its number of ``_copies``, for the running median, or
 # ``_folded`` transactions with their ``_total``. In other rows these columns are null.
-_DIGEST_COLUMNS = {"_copies": "bigint(NULL)", "_folded": "bigint(NULL)", "_total": "double(NULL)"}
+_DIGEST_COLUMNS = ("_copies", "_folded", "_total")
 
 
 def add_features_after(history: DataFrame, new: DataFrame) -> DataFrame:
@@ -30,18 +31,12 @@ def add_features_after(history: DataFrame, new: DataFrame) -> DataFrame:
     """
     require_time_and_amount(new, "input")
     past = _as_history(history).drop(*(name for name in HISTORY_COLUMNS if name not in new.columns))
-    filled, n_rows = _filled(union_all([derive(timed(new), _arrival=str(AFTER_DELIVERIES)), past]))
-
-    past, span = filled.where(f"NOT {_IS_NEW}"), {"_earliest": "min(time_s)", "_latest": "max(time_s)"}
-    if "card_id" in new.columns:
-        past = join_lookup(past, summarise(new, ["card_id"], **span), "card_id", n_rows=n_rows)
-    else:
-        earliest, latest = summarise(new, [], **span).first()
-        past = derive(past, _earliest=number(earliest), _latest=number(latest))
-    past = _fold(past.where("time_s <= _latest"), is_kept=f"time_s >= _earliest - {LONGEST_WINDOW}")
-
-    rows = materialize(union_all([filled.where(_IS_NEW), past]))
-    return finish_features(with_history(rows, _ORDER, rows.count(), weight="_folded").where(_IS_NEW), new.columns)
+    rows, n_rows = _filled(union_all([derive(timed(new), _arrival=str(AFTER_DELIVERIES)), past]))
+    if not fits_one_task(new.sparkSession, n_rows):
+        past = _relevant_past(rows.where(f"NOT {_IS_NEW}"), new, n_rows)
+        rows = materialize(union_all([rows.where(_IS_NEW), past]))
+        n_rows = rows.count()
+    return finish_features(with_history(rows, _ORDER, n_rows, weight="_folded").where(_IS_NEW), new.columns)
 
 
 def digest(history: DataFrame, until: float) -> DataFrame:
@@ -57,17 +52,29 @@ def digest(history: DataFrame, until: float) -> DataFrame:
 
 def _as_history(history: DataFrame) -> DataFrame:
     require_time_and_amount(history, "history")
-    optional = {"batch_no": "int(NULL)", **_DIGEST_COLUMNS}
-    rows = derive(timed(history), **{name: null for name, null in optional.items() if name not in history.columns})
-    kept = (name for name in (*HISTORY_COLUMNS, *_DIGEST_COLUMNS) if name in rows.columns)
-    return rows.selectExpr(*kept, f"coalesce(batch_no, {BEFORE_DELIVERIES}) AS _arrival")
+    kept = (name for name in (*HISTORY_COLUMNS, *_DIGEST_COLUMNS) if name in history.columns)
+    batch_no = "batch_no" if "batch_no" in history.columns else "NULL"
+    return timed(history.selectExpr(*kept, f"coalesce({batch_no}, {BEFORE_DELIVERIES}) AS _arrival"))
 
 
 def _filled(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Transactions with the number that each stands for in ``_folded`` and their sum in ``filled_amount``."""
-    filled, n_rows = fill_amounts(rows.where("_folded IS NULL"), _ORDER, weight="coalesce(_copies, 1)")
+    """Rows that stand for ``_folded`` transactions worth ``filled_amount``, and a bound on how many there are."""
+    if "_folded" not in rows.columns:
+        return fill_amounts(derive(rows, _folded="1L"), _ORDER)
+    filled, _ = fill_amounts(rows.where("_folded IS NULL"), _ORDER, weight="coalesce(_copies, 1)")
     single = derive(filled.where("_copies IS NULL"), _folded="1L")
-    return single.unionByName(derive(rows.where("_folded IS NOT NULL"), filled_amount="_total")), n_rows
+    return single.unionByName(derive(rows.where("_folded IS NOT NULL"), filled_amount="_total")), rows.count()
+
+
+def _relevant_past(past: DataFrame, new: DataFrame, n_rows: int) -> DataFrame:
+    """The rows that precede a new row of their card, folded unless they can lie in one of its windows."""
+    span = {"_earliest": "min(time_s)", "_latest": "max(time_s)"}
+    if "card_id" in new.columns:
+        past = join_lookup(past, summarise(new, ["card_id"], **span), "card_id", n_rows=n_rows)
+    else:
+        earliest, latest = summarise(new, [], **span).first()
+        past = derive(past, _earliest=number(earliest), _latest=number(latest))
+    return _fold(past.where("time_s <= _latest"), is_kept=f"time_s >= _earliest - {LONGEST_WINDOW}")
 
 
 def _fold(rows: DataFrame, is_kept: str) -> DataFrame:

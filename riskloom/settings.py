@@ -10,6 +10,8 @@ BALANCE_STRATEGIES = ("none", "class_weight", "undersample", "smote", "adasyn")
 THRESHOLD_STRATEGIES = ("default", "f1", "f2", "recall", "cost")
 CLASSIFIERS = ("logistic", "forest", "extra_trees", "boosting", "subsampled_boosting")
 NOVELTY_MODELS = ("novelty_forest", "novelty_distance", "novelty_kernel")
+STANDARD_REPORTS = ("profile", "curves", "cross_validation", "drift", "explanations")
+REPORTS = (*STANDARD_REPORTS, "balancing")
 
 
 def require_choice(what: str, value: str, choices: Collection[str]) -> None:
@@ -56,7 +58,7 @@ class RunSettings:
     recall_target: float = DecisionRule.recall_target
     n_bootstrap: int = 300
     cv_folds: int = 4
-    reports: tuple[str, ...] = ("profile", "curves", "cross_validation", "drift", "explanations")
+    reports: tuple[str, ...] = STANDARD_REPORTS
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -73,15 +75,14 @@ class RunSettings:
             raise ValueError("choose at least one model")
         if not (0 < self.test_size < 1 and 0 < self.val_size < 1):
             raise ValueError("test_size and val_size must lie between 0 and 1")
+        if min(self.ensemble_size, self.balance_ratio, self.n_bootstrap, self.cv_folds) <= 0:
+            raise ValueError("ensemble_size, balance_ratio, n_bootstrap and cv_folds must be positive")
 
     @property
     def decision_rule(self) -> DecisionRule:
         return DecisionRule(self.threshold_strategy, self.review_cost, self.fn_factor, self.recall_target)
 
 
-REPORTS = (*RunSettings.reports, "balancing")
-
-
 def load_settings(path: str | None = None, **overrides) -> RunSettings:
     """Defaults, overridden by a YAML file, overridden by the keyword arguments that are not None."""
     chosen = _read_yaml(path) if path else {}

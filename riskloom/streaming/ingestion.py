@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import summarise
+from riskloom.functions.sql import derive, summarise
 from riskloom.operators.cleaning import content_columns
 from riskloom.runtime import concurrently, materialize
 from riskloom.schema import PAYMENT, TABLES, ddl
@@ -27,7 +27,9 @@ def ingest_requests(requests: DataFrame, store: Store) -> None:
         }
         concurrently(store.spark, steps)
 
-    catch_up(requests.dropDuplicates(["request_id"]), store, sink)
+    # Thinning the copies of each input split first keeps a much repeated request from flooding one task.
+    thinned = derive(requests, salt="spark_partition_id()").dropDuplicates(["request_id", "salt"])
+    catch_up(thinned.drop("salt").dropDuplicates(["request_id"]), store, sink)
 
 
 def ingested_transactions(store: Store) -> DataFrame:

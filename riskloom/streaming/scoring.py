@@ -7,6 +7,7 @@ from riskloom.functions.sql import number
 from riskloom.models.detector import Detector
 from riskloom.operators.features import timed
 from riskloom.operators.history import LONGEST_WINDOW
+from riskloom.operators.ordering import fits_one_task
 from riskloom.operators.scoring_features import digest
 from riskloom.runtime import concurrently, union_all
 from riskloom.sources.store import Store
@@ -50,6 +51,8 @@ def _shortened(history: DataFrame, needed_from: float, store: Store) -> DataFram
     A row so late that it reaches into the digest has it rebuilt with an earlier end.
     """
     until = store.bundle("digest").read_record("span")["until"] if store.has("digest") else None
+    if until is None and fits_one_task(store.spark, history.count()):
+        return history
     if until is None or not needed_from - DIGEST_MAX_LAG <= until <= needed_from:
         until = needed_from - DIGEST_SLACK
         with store.new_bundle("digest") as bundle:

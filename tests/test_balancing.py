@@ -15,7 +15,7 @@ from riskloom.plans.balancing import (
     undersample_legitimate,
 )
 from tests import brute_force
-from tests.building import points_frame
+from tests.building import group_rows, points_frame
 from tests.comparing import assert_same_rows
 
 N_FRAUDS = 25
@@ -37,7 +37,7 @@ def cloud(spark):
     return points, points_frame(spark, points, np.arange(600) < N_FRAUDS)
 
 
-def test_exact_neighbours_with_ties_and_a_much_repeated_point(spark):
+def test_exact_neighbours_with_ties_and_a_much_repeated_point(spark, either_plan):
     random = np.random.default_rng(2)
     points = random.integers(0, 9, (1500, 4)) / 10
     points[random.random(1500) < 1 / 3] = points[0]
@@ -79,6 +79,14 @@ def test_smote_fills_the_gap_between_the_classes(cloud, either_plan):
     assert len({row.base_row_id for row in rows}) == N_FRAUDS
 
 
+def test_oversampling_a_much_repeated_fraud_does_not_depend_on_the_plan(spark, cloud):
+    points = np.vstack([cloud[0], np.tile(cloud[0][0], (150, 1))])
+    frame = points_frame(spark, points, [i < N_FRAUDS or i >= 600 for i in range(750)])
+    expected = adasyn(frame)
+    with group_rows(spark, 100):
+        assert_same_rows(adasyn(frame), expected)
+
+
 def test_synthetic_frauds_do_not_depend_on_storage(cloud):
     _, frame = cloud
     assert_same_rows(smote(frame.repartition(3, "features"), ratio=0.2), smote(frame, ratio=0.2))
