@@ -9,6 +9,7 @@ import operator
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from riskloom.functions.vectors import to_matrix
 # No single process adds up more partial sums than this; more are reduced in a tree of tasks.
 FAN_IN = 32
 
+Block = TypeVar("Block")
+
 
 def matrix_blocks(vectors: DataFrame, *extra: str) -> RDD[np.ndarray]:
     """Matrices whose rows hold ``features`` followed by the values of the ``extra`` SQL expressions."""
@@ -35,7 +38,7 @@ def matrix_blocks(vectors: DataFrame, *extra: str) -> RDD[np.ndarray]:
 
 
 @contextmanager
-def cached[Block](blocks: RDD[Block]) -> Iterator[RDD[Block]]:
+def cached(blocks: RDD[Block]) -> Iterator[RDD[Block]]:
     """Keep the blocks in memory, spilling to disk, until the ``with`` statement ends."""
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -43,14 +46,14 @@ def cached[Block](blocks: RDD[Block]) -> Iterator[RDD[Block]]:
         blocks.unpersist()
 
 
-def total[Block](blocks: RDD[Block], summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
+def total(blocks: RDD[Block], summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
     """The sum of the equally shaped arrays that ``summarise`` makes of the blocks. There must be a block."""
     depth = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
     sums = blocks.map(summarise)
     return sums.treeReduce(operator.add, depth) if depth > 1 else sums.reduce(operator.add)
 
 
-class EvolvingBlocks[Block](AbstractContextManager):
+class EvolvingBlocks(AbstractContextManager, Generic[Block]):
     """Cached blocks that a fit changes between scans, such as rows with their current margins.
 
     Caching anew after every change would cost more than the scan. So each scan applies the latest few

@@ -16,7 +16,7 @@ from riskloom.operators.neighbours import EXACT, N_NEIGHBOURS, nearest_neighbour
 from riskloom.operators.ordering import numbered, slice_count
 from riskloom.operators.skew import join_lookup
 from riskloom.operators.splits import class_counts, deal
-from riskloom.runtime import concurrently, materialize, union_all
+from riskloom.runtime import broadcast_if_small, concurrently, materialize, union_all
 from riskloom.settings import BALANCE_STRATEGIES, SEED, require_choice
 
 # A coordinate with at most this many values among the frauds, all whole, is a code or count and stays whole.
@@ -71,7 +71,8 @@ def smote(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float
         f"{random_unit(seed, 'gap', 'id')} AS gap",
     )
     segments = numbered(found["segments"], ["base_row_id", "rank_no"], "segment_no", n_segments)
-    return draws.join(segments, "segment_no").selectExpr(
+    (n_bytes,) = found["segments"].selectExpr("coalesce(sum(8 * (size(base) + size(neighbour)) + 100), 0)").first()
+    return draws.join(broadcast_if_small(segments, n_bytes), "segment_no").selectExpr(
         "synth_no", "base_row_id", "neighbour_row_id", "gap", f"{_between(found['discrete'])} AS features"
     )
 

@@ -63,7 +63,7 @@ class JoinedCodes:
         return {"features": self.features}
 
 
-type CategoryCodes = ListedCodes | JoinedCodes
+CategoryCodes = ListedCodes | JoinedCodes
 
 
 def fit_codes(train: DataFrame, features: Sequence[str]) -> CategoryCodes:

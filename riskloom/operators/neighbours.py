@@ -43,7 +43,9 @@ def nearest_neighbours(
     ``neighbour_row_id`` and ``distance``.
     """
     rows = points.selectExpr("row_id", "features", f"{queries} AS is_query")
-    copies = derive(rows, copy_no="row_number() OVER (PARTITION BY features, is_query ORDER BY row_id)")
+    # The hash only spares the sort most comparisons of whole vectors.
+    same_point = "PARTITION BY xxhash64(features), features, is_query"
+    copies = derive(rows, copy_no=f"row_number() OVER ({same_point} ORDER BY row_id)")
     # The search includes the query itself, so that its answer also serves the query's copies.
     n_wanted = k + 1
     few_copies = copies.where(f"copy_no <= {n_wanted}")

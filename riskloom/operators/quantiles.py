@@ -25,8 +25,9 @@ DECILES = tuple(Fraction(i, 10) for i in range(11))
 
 # A cell is divided into this many parts; one with no more values than that lists them instead.
 PARTS = 8192
-# 64 cells for each factor e; the offset keeps the smallest positive double above zero.
-_LOG_CELL = "signum(value) * coalesce(rint(ln(abs(value)) * 64) + 50000, 0)"
+# 64 cells for each factor e. The offset keeps the tiniest double out of cell 0, which is that of zero,
+# and the cap stands in where there is no finite logarithm.
+_LOG_CELL = "int(signum(value) * (least(ln(abs(value)), 720) * 64 + 50000))"
 
 
 @dataclass
@@ -43,15 +44,14 @@ class OrderStatistics:
 
 @dataclass(frozen=True)
 class _Cell:
-    """A range of one column's values that holds wanted ranks but more than one distinct value."""
-
-    column: int
-    log_cell: float
-    low: float
-    high: float
-    n_values: int
-    n_below: int
+    """A range of one column's values that holds wanted ranks; at first, the whole column."""
+
+    column: str
     ranks: list[int]
+    n_below: int = 0
+    n_values: float = math.inf
+    low: float = -math.inf
+    high: float = math.inf
 
 
 def bracketing_ranks(n_values: int, levels: Iterable[Fraction]) -> set[int]:
@@ -84,66 +84,58 @@ def order_statistics(
     frame: DataFrame, columns: Sequence[str], choose_ranks: Callable[[OrderStatistics], Iterable[int]]
 ) -> dict[str, OrderStatistics]:
     """For each column, the values at the ranks that ``choose_ranks`` picks once it knows the counts."""
-    found = [OrderStatistics() for _ in columns]
+    found = {name: OrderStatistics() for name in columns}
     if not columns:
-        return {}
+        return found
     open_cells = []
-    for column, cells in _histogram(_values(frame, columns, range(len(columns))), []).groupby("column"):
-        known = cells.dropna()
-        statistics = found[column]
-        statistics.n_values = int(known["n"].sum())
-        statistics.n_missing = int(cells["n"].sum()) - statistics.n_values
-        open_cells += _narrow(statistics, known, 0, list(choose_ranks(statistics)))
+    for column, cells in _histogram(column_values(frame, columns), "column", _LOG_CELL):
+        name, known = columns[column], cells.dropna()
+        found[name].n_values = int(known["n"].sum())
+        found[name].n_missing = int(cells["n"].sum()) - found[name].n_values
+        open_cells += _narrow(found[name], known, _Cell(name, list(choose_ranks(found[name]))))
 
     while open_cells:
         dividing, open_cells = open_cells, []
-        for cell_no, parts in _divide(frame, columns, dividing).groupby("cell_no"):
+        for cell_no, parts in _divide(frame, dividing):
             cell = dividing[cell_no]
-            open_cells += _narrow(found[cell.column], parts, cell.n_below, cell.ranks)
-    return dict(zip(columns, found, strict=True))
+            open_cells += _narrow(found[cell.column], parts, cell)
+    return found
 
 
-def _values(frame: DataFrame, columns: Sequence[str], chosen: Sequence[int]) -> DataFrame:
-    """One row per value of the chosen columns, with the column's number and the value's first cell."""
-    values = array(f"double({quoted(columns[i])})" for i in chosen)
-    return frame.selectExpr(f"posexplode({values}) AS (place, value)").selectExpr(
-        f"{array(map(str, chosen))}[place] AS column", "value", f"{_LOG_CELL} AS log_cell"
-    )
+def column_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``value`` of the given numeric columns, with its ``column`` as a position in that list."""
+    return frame.selectExpr(f"posexplode({array(f'double({quoted(name)})' for name in columns)}) AS (column, value)")
 
 
-def _histogram(values: DataFrame, finer: Sequence[str]) -> pd.DataFrame:
-    counted = summarise(values, ["column", "log_cell", *finer], n="count(*)", low="min(value)", high="max(value)")
-    return counted.toArrow().to_pandas()
+def _histogram(values: DataFrame, key: str, part: str) -> Iterable[tuple[int, pd.DataFrame]]:
+    """For each ``key``, the count and the extremes of the values in each ``part``."""
+    counted = summarise(derive(values, part=part), [key, "part"], n="count(*)", low="min(value)", high="max(value)")
+    return counted.toArrow().to_pandas().groupby(key)
 
 
-def _divide(frame: DataFrame, columns: Sequence[str], cells: list[_Cell]) -> pd.DataFrame:
+def _divide(frame: DataFrame, cells: list[_Cell]) -> Iterable[tuple[int, pd.DataFrame]]:
     """A histogram of at most ``PARTS`` + 1 parts for each cell. There is at most one cell per wanted rank."""
+    columns = sorted({cell.column for cell in cells})
     ranges = small_table(
         frame.sparkSession,
-        [(i, c.column, c.log_cell, c.low, c.high, c.n_values <= PARTS) for i, c in enumerate(cells)],
-        "cell_no int, column int, log_cell double, start double, stop double, is_small boolean",
-    )
-    inside = (
-        _values(frame, columns, sorted({cell.column for cell in cells}))
-        .join(F.broadcast(ranges), ["column", "log_cell"])
-        .where("value BETWEEN start AND stop")
+        [(i, columns.index(cell.column), cell.low, cell.high, cell.n_values <= PARTS) for i, cell in enumerate(cells)],
+        "cell_no int, column int, start double, stop double, is_small boolean",
     )
-    parted = derive(inside, part=f"if(is_small, value, rint((value - start) / (stop - start) * {PARTS}))")
-    return _histogram(parted, ["cell_no", "part"])
+    inside = column_values(frame, columns).join(F.broadcast(ranges), "column").where("value BETWEEN start AND stop")
+    return _histogram(inside, "cell_no", f"if(is_small, value, rint((value - start) / (stop - start) * {PARTS}))")
 
 
-def _narrow(statistics: OrderStatistics, histogram: pd.DataFrame, n_below: int, ranks: list[int]) -> list[_Cell]:
-    """Record the ranks that ``histogram`` settles and return the cells that hold the others."""
+def _narrow(statistics: OrderStatistics, histogram: pd.DataFrame, cell: _Cell) -> list[_Cell]:
+    """Record the ranks that the ``histogram`` of a cell settles, and return its parts that hold the others."""
     histogram = histogram.sort_values("low")
-    ends = n_below + histogram["n"].to_numpy().cumsum()
-    homes = np.searchsorted(ends, ranks, side="right")
+    ends = cell.n_below + histogram["n"].to_numpy().cumsum()
+    homes = np.searchsorted(ends, cell.ranks, side="right")
     places = np.unique(homes)
     unsettled = []
-    for place, cell in zip(places, histogram.iloc[places].itertuples(), strict=True):
-        inside = [rank for rank, home in zip(ranks, homes, strict=True) if home == place]
-        if cell.low == cell.high:
-            statistics.at_rank.update(dict.fromkeys(inside, cell.low))
+    for place, part in zip(places, histogram.iloc[places].itertuples(), strict=True):
+        ranks = [rank for rank, home in zip(cell.ranks, homes, strict=True) if home == place]
+        if part.low == part.high:
+            statistics.at_rank.update(dict.fromkeys(ranks, part.low))
         else:
-            start = int(ends[place]) - cell.n
-            unsettled.append(_Cell(cell.column, cell.log_cell, cell.low, cell.high, cell.n, start, inside))
+            unsettled.append(_Cell(cell.column, ranks, int(ends[place]) - part.n, part.n, part.low, part.high))
     return unsettled

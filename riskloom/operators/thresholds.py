@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -39,12 +38,12 @@ def choose_thresholds(
     """
     if not rules:
         return choose_thresholds(curve, {"any": DecisionRule()}, keys).limit(0)
-    passes = []
-    for some in batched(rules.items(), RULES_PER_PASS):
+    named_rules, passes = list(rules.items()), []
+    for first in range(0, len(rules), RULES_PER_PASS):
         choices = array(
             f"""struct({text(name)} AS rule, {number(rule.review_cost)} AS review_cost,
                 {number(rule.fn_factor)} AS fn_factor, {_choice(rule)} AS chosen)"""
-            for name, rule in some
+            for name, rule in named_rules[first : first + RULES_PER_PASS]
         )
         totals = {"n_frauds": "max(n_frauds)", "baseline_micros": "max(baseline_micros)"}
         passes.append(summarise(curve, keys, choices=choices, **totals).selectExpr(*keys, *totals, "inline(choices)"))

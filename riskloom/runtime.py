@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -86,8 +86,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def concurrently[K, V](spark: SparkSession, steps: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Run independent steps side by side, so that their Spark jobs share the cluster."""
+def concurrently(spark: SparkSession, steps: Mapping[Hashable, Callable[[], object]]) -> dict:
+    """Run independent steps side by side, so that their Spark jobs share the cluster; return results by name."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
         return {name: future.result() for name, future in running.items()}

@@ -17,7 +17,7 @@ def test_arguments_override_the_file_which_overrides_defaults(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"colour": 1}, {"models": ["oracle"]}, {"models": []}, {"threshold_strategy": "COST"}, {"test_size": 1}]
+    "wrong", [{"colour": 1}, {"models": ["guess"]}, {"models": []}, {"threshold_strategy": "COST"}, {"test_size": 1}]
 )
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):
