@@ -22,7 +22,7 @@ from riskloom.functions.vectors import map_vectors
 from riskloom.models.base import Model
 from riskloom.models.binning import bin_edges, to_bins
 from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
-from riskloom.models.tree_table import reached_nodes, sum_of_leaves
+from riskloom.models.tree_table import pick, reached_nodes, sum_of_leaves
 
 CUTS_PER_CLASS = 24
 N_BINS = 2 * CUTS_PER_CLASS + 1
@@ -136,7 +136,7 @@ def _boost(blocks: EvolvingBlocks[dict], n_features: int, booster: Booster, rand
 
 
 def _after_tree(block: dict, tree: _Tree) -> dict:
-    steps = tree.leaves.take(reached_nodes(block["bins"], tree.features, tree.cuts))
+    steps = pick(tree.leaves, reached_nodes(block["bins"], tree.features, tree.cuts))
     return block | {"margin": block["margin"] + steps}
 
 

@@ -10,7 +10,6 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 from typing import Self
 
 import numpy as np
@@ -21,6 +20,7 @@ from riskloom.functions.vectors import from_matrix, map_vectors, to_matrix
 from riskloom.models.base import Model
 from riskloom.models.binning import bin_edges, to_bins
 from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
+from riskloom.models.tree_table import pick
 from riskloom.sources.store import Store
 
 N_TREES = 250
@@ -31,8 +31,10 @@ CUTS_PER_CLASS = 127
 MAX_NODES = 25_000_000
 # A level with more nodes than this takes several scans, which bounds the counts that one scan returns.
 NODES_PER_SCAN = 250_000
+NODES_PER_FILE = 500_000
 REFRESH_LEVELS = 2
 LEAF = -1
+# Pairs of a row and its node are handled this many at a time, which keeps them in the processor's cache.
 PAIRS_PER_STEP = 1 << 16
 
 log = logging.getLogger(__name__)
@@ -52,8 +54,9 @@ class _Level:
 
     def sides(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """For pairs of a row and its node, the flat position of the side taken in ``child`` and ``share``."""
-        values = bins.take(self.feature.take(node) * np.intp(bins.shape[1]) + row)
-        return 2 * node + (values > self.cut.take(node))
+        node = node.astype(np.intp)
+        values = pick(bins, row * np.intp(bins.shape[1]) + pick(self.feature, node))
+        return 2 * node + (values > pick(self.cut, node))
 
 
 @dataclass(frozen=True)
@@ -64,14 +67,14 @@ class ExtraTrees(Model):
     levels: list[_Level]
 
     def fraud_shares(self, points: np.ndarray) -> np.ndarray:
-        n_trees, bins, sums = len(self.levels[0].cut), to_bins(points, self.edges), np.zeros(len(points))
+        n_trees, bins, sums = len(self.levels[0].cut), to_bins(points, self.edges).T.copy(), np.zeros(len(points))
         for start in range(0, n_trees * len(points), PAIRS_PER_STEP):
             node, row = np.divmod(np.arange(start, min(start + PAIRS_PER_STEP, n_trees * len(points))), len(points))
             for level in self.levels:
                 side = level.sides(bins, row, node)
-                node = level.child.take(side)
+                node = pick(level.child, side)
                 ends = node == LEAF
-                sums += np.bincount(row[ends], level.share.take(side[ends]), len(points))
+                sums += np.bincount(row[ends], pick(level.share, side[ends]), len(points))
                 row, node = row[~ends], node[~ends]
         return sums / n_trees
 
@@ -92,7 +95,8 @@ class ExtraTrees(Model):
             )
             for depth, level in enumerate(self.levels)
         ]
-        store.write("nodes", store.spark.createDataFrame(pa.concat_tables(tables)))
+        nodes = pa.concat_tables(tables)
+        store.write("nodes", store.spark.createDataFrame(nodes).coalesce(math.ceil(len(nodes) / NODES_PER_FILE)))
         return {"edges": self.edges.tolist(), "widths": list(map(len, tables))}
 
     @classmethod
@@ -112,7 +116,8 @@ def fit_extra_trees(train: DataFrame, counts: Mapping[int, int], fraud_weight: f
 
     def at_the_roots(block: np.ndarray) -> dict:
         node, row = np.indices((N_TREES, len(block)), np.int32).reshape(2, -1)
-        return {"bins": to_bins(block[:, :-1], edges), "label": block[:, -1].astype(np.uint8), "row": row, "node": node}
+        bins, label = to_bins(block[:, :-1], edges).T.copy(), block[:, -1].astype(np.uint8)
+        return {"bins": bins, "label": label, "row": row, "node": node}
 
     # Each open node has its rows per class, and per feature the range of bins that its ancestors leave it.
     sizes = np.tile([counts[0], counts[1]], (N_TREES, 1))
@@ -142,27 +147,24 @@ def _try_cuts(
     features = np.argsort(random.random(is_spent.shape, np.float32) + is_spent)[:, : math.isqrt(ranges.shape[1])]
     low, high = np.take_along_axis(ranges, features[..., None], axis=1).transpose(2, 0, 1)
     features, cuts = features.astype(np.int16), (low + random.random(low.shape) * (high - low)).astype(np.uint8)
-    return features, cuts, blocks.total(partial(_count_beyond, first_node=first_node, features=features, cuts=cuts))
+    count = partial(_count_beyond, first_node=first_node, features=features.T.copy(), cuts=cuts.T.copy())
+    return features, cuts, blocks.total(count).transpose(1, 2, 0)
 
 
 def _count_beyond(block: dict, first_node: int, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """[node, class, proposal]: the block's rows beyond that cut. A row's answers are counted as one bit pattern."""
-    n_nodes, n_tried = features.shape
-    starts, cuts = np.ascontiguousarray(features.T * np.intp(len(block["label"]))), np.ascontiguousarray(cuts.T)
-    bits = np.array(list(product((0.0, 1.0), repeat=n_tried)))
-    counts = np.zeros((n_nodes, 2, n_tried), np.int64)
+    """[proposal, node, class]: the block's rows beyond that cut. ``features`` and ``cuts`` are [proposal, node]."""
+    bins, counts = block["bins"], np.zeros((*features.shape, 2), np.int64)
     for start in range(0, len(block["row"]), PAIRS_PER_STEP):
-        row, node = (block[name][start : start + PAIRS_PER_STEP].astype(np.intp) for name in ("row", "node"))
-        is_scanned = (first_node <= node) & (node < first_node + n_nodes)
+        row, node = (block[name][start : start + PAIRS_PER_STEP] for name in ("row", "node"))
+        is_scanned = (first_node <= node) & (node < first_node + features.shape[1])
         if not is_scanned.any():
             continue
-        row, node = row[is_scanned], node[is_scanned] - first_node
+        row, node = row[is_scanned].astype(np.intp), node[is_scanned] - np.intp(first_node)
         low, high = node.min(), node.max() + 1
-        pattern = 2 * (node - low) + block["label"].take(row)
-        for start_of, cut_of in zip(starts, cuts, strict=True):
-            pattern = 2 * pattern + (block["bins"].take(start_of.take(node) + row) > cut_of.take(node))
-        patterns = np.bincount(pattern, minlength=(high - low) * 2 * len(bits)).reshape(-1, len(bits))
-        counts[low:high] += (patterns @ bits).reshape(-1, 2, n_tried).astype(np.int64)
+        cell, row_start = 4 * (node - low) + 2 * pick(block["label"], row), row * bins.shape[1]
+        for counted, feature, cut in zip(counts, features, cuts, strict=True):
+            is_beyond = pick(bins, row_start + pick(feature, node)) > pick(cut, node)
+            counted[low:high] += np.bincount(cell + is_beyond, minlength=4 * (high - low))[1::2].reshape(-1, 2)
     return counts
 
 
@@ -194,6 +196,6 @@ def _narrowed(ranges: np.ndarray, level: _Level) -> np.ndarray:
 
 
 def _descended(block: dict, level: _Level) -> dict:
-    node = level.child.take(level.sides(block["bins"], block["row"], block["node"]))
+    node = pick(level.child, level.sides(block["bins"], block["row"], block["node"]))
     goes_on = node != LEAF
     return block | {"row": block["row"][goes_on], "node": node[goes_on]}

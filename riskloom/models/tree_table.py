@@ -6,6 +6,11 @@ import numpy as np
 NO_CUT = np.finfo(float).max
 
 
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values.flat[positions]`` for positions known to be in range, at about twice the speed of a checked lookup."""
+    return values.take(positions, mode="wrap")
+
+
 def reached_nodes(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Each row's place, from 0, in the level below the given nodes of a complete binary tree.
 
@@ -15,7 +20,7 @@ def reached_nodes(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray) -
     n_rows = columns.shape[1]
     rows, starts, node = np.arange(n_rows), features * n_rows, np.zeros(n_rows, np.intp)
     for _ in range(len(features).bit_length()):
-        node = 2 * node + 1 + (columns.take(starts.take(node) + rows) > cuts.take(node))
+        node = 2 * node + 1 + (pick(columns, pick(starts, node) + rows) > pick(cuts, node))
     return node - len(features)
 
 
@@ -23,5 +28,5 @@ def sum_of_leaves(points: np.ndarray, features: np.ndarray, cuts: np.ndarray, le
     """For each point, the sum of the leaf values that it reaches. The other arrays have one row per tree."""
     columns, sums = np.ascontiguousarray(points.T), np.zeros(len(points))
     for tree_features, tree_cuts, values in zip(features, cuts, leaves, strict=True):
-        sums += values.take(reached_nodes(columns, tree_features, tree_cuts))
+        sums += pick(values, reached_nodes(columns, tree_features, tree_cuts))
     return sums

@@ -1,10 +1,12 @@
 """One Spark session for all tests, and the tables they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from riskloom.operators.ordering import GROUP_ROWS_SETTING
 from riskloom.session import build_session
 from riskloom.sources.store import Store
 from tests.building import group_rows, write_rough_tables
@@ -43,6 +45,29 @@ def rough_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def background_queries(request):
+    """Starts the queries of all tests that use ``query_result``, so that they run while other tests wait for Spark."""
+
+    def run(query, session, folder):
+        return query(session, folder).toArrow()
+
+    running, pool = {}, ThreadPoolExecutor(4)
+    for test in request.session.items:
+        if "query_result" in test.fixturenames:
+            given, session = test.callspec.params, request.getfixturevalue("spark").newSession()
+            session.conf.set(GROUP_ROWS_SETTING, str(given["max_group_rows"]))
+            running[test] = pool.submit(run, given["query"], session, request.getfixturevalue(given["tables"]))
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(request, background_queries):
+    """The result of the test's ``query`` on its ``tables``, in a session of its own with its ``max_group_rows``."""
+    return background_queries[request.node].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store.at(spark, str(tmp_path / "store"))
