@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="folder for the results")
     shared.add_argument("--rename", nargs="+", default=[], metavar="OLD=NEW", help="give columns their standard names")
     shared.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    shared.add_argument("--conf", nargs="+", default=[], metavar="KEY=VALUE", help="further Spark settings")
 
     parser = argparse.ArgumentParser(prog="riskloom", description="Card-fraud analytics on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -53,8 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _read(options: argparse.Namespace, path: str) -> DataFrame:
-    renames = dict(pair.rsplit("=", 1) for pair in options.rename)
-    return read_transactions(build_session(options.master), path, renames)
+    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
+    return read_transactions(spark, path, dict(pair.rsplit("=", 1) for pair in options.rename))
 
 
 def _profile(options: argparse.Namespace) -> DataFrame:

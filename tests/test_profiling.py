@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.density import amount_densities
+from riskloom.operators.profiling import describe
 from riskloom.operators.sketches import daily_sketches, sketched_percentiles
 from riskloom.plans.profiling import amount_density, approx_profile, clean_transactions, write_profile
 from riskloom.runtime import small_table
@@ -62,6 +63,12 @@ def test_correlation_merges_partitions_and_survives_large_offsets(spark):
     assert (found["flat_there", "noisy"], found["flat_there", "flat_there"]) == (None, 1)
 
 
+def test_an_empty_table_still_has_its_columns_described(spark):
+    empty = small_table(spark, [], "amount double")
+    assert tuple(describe(empty, {"amount": [None] * 3}).first()) == ("amount", 0, *[None] * 7)
+    assert tuple(pairwise_correlations(empty, ["amount"]).first()) == ("amount", "amount", 0, None)
+
+
 def test_profile_skips_tables_whose_columns_are_absent(spark, small_dir, store):
     write_profile(read_table(spark, small_dir, "untimed_transactions"), store)
     written = {path.name for path in Path(store.root).iterdir()}
