@@ -34,6 +34,7 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,7 +66,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements, parents before children, and the blocks of text in page order. Any string parses."""
     builder = _TreeBuilder()
-    builder.feed(html.replace("<![", "<!-["))
+    # The parser raises on odd marked sections and endless numbers, and rescans a tag or comment that is never closed.
+    builder.feed(ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!-[") + "<!-- -->")
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import batch_bounds, expanded, listed, offsets_of
 from riskloom.llm.rows import KEY, keyed, whole_text
-from riskloom.llm.staging import stored
+from riskloom.llm.staging import shared, stored
 from riskloom.llm.words import ALPHANUMERIC, CHUNK_BYTES, ROW_BYTES, chunks, split_words
 from riskloom.runtime import union_all
 
@@ -88,13 +88,12 @@ class PhraseIndex:
         n_windows = np.where(n_words > 0, np.maximum(n_words - window + 1, 1), 0)
         owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
         starts, lengths = expanded(words.offsets[:-1], n_windows), np.minimum(n_words, window)[owners]
-        phrases = Phrases(words.codes, starts, lengths, owners, items["item_id"].combine_chunks())
-        shared = spark.sparkContext.broadcast(phrases)
+        phrases = shared(spark, Phrases(words.codes, starts, lengths, owners, items["item_id"].combine_chunks()))
         terms = spark.createDataFrame(pa.table({"term": words.vocabulary, "code": np.arange(len(words.vocabulary))}))
         postings = self.entries.join(F.broadcast(terms), "term").select("segment", "code", "positions")
 
         def matches(lists: pa.Table, documents: pa.Table) -> pa.Table:
-            return _segment_matches(lists, documents, shared.value, slop)
+            return _segment_matches(lists, documents, phrases(), slop)
 
         return postings.groupBy("segment").cogroup(self.documents().groupBy("segment")).applyInArrow(matches, MATCHES)
 

@@ -6,18 +6,38 @@ from pyspark.sql import functions as F
 from riskloom.llm.chats import format_chats
 from riskloom.llm.contamination import measure_contamination
 from riskloom.llm.exact_copies import copy_groups, normalised
+from riskloom.llm.katz import KatzModel
+from riskloom.llm.language import fit_language_model, identify_languages
 from riskloom.llm.main_text import extract_main_text
+from riskloom.llm.mixing import fit_domain_model, plan_mixture
+from riskloom.llm.near_copies import near_copy_groups
 from riskloom.llm.repeated_spans import remove_repeated_spans
-from riskloom.llm.rows import keyed
+from riskloom.llm.rows import keyed, sized
 from riskloom.llm.secret_scan import BASE_RULES, find_secrets
+from riskloom.llm.staging import stored
 from riskloom.sources.tables import table_path
 
+# The shares of the training tokens that each kind of text should have.
+DOMAIN_TARGETS = {"prose": 0.90, "noisy": 0.07, "toxic": 0.03}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``text`` of each labelled document with its ``domain``: toxic, else noisy or prose by its quality."""
+    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'noisy' WHEN quality = 1 THEN 'prose' END"
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", f"{domain} AS domain").distinct()
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").join(sized(stored(labels)), "doc_id")
+
+
+def in_fold(doc_id: str, fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves the remainder ``fold``. A null id is in no fold."""
+    return (F.crc32(F.col(doc_id).cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation that begins no longer one, once, as ChatML with the spans that the assistant speaks."""
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
@@ -36,12 +56,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where sets of 4-word shingles that overlap by 85% are linked."""
+    groups = near_copy_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
+    return groups.select("key.doc_id", "n_shingles", "component_id", "n_links")
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and the rate and copies that give the corpus the target token shares."""
+    model = fit_domain_model(labelled_domains(spark, data_dir))
+    plan = plan_mixture(read_corpus_table(spark, data_dir, "documents"), model, DOMAIN_TARGETS).plan
+    shares = [F.coalesce(F.col("posteriors")[domain], F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_TARGETS]
+    return plan.select("key.doc_id", "n_tokens", *shares, "rate", "copies")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, and its length in code points."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz bigram model of six sevenths of the corpus, and a baseline."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = KatzModel.fit(docs.where(~in_fold("doc_id", 2, 7)))
+    return model.score(docs).select(
+        "key.doc_id",
+        in_fold("key.doc_id", 2, 7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("add_one_score").alias("base_score"),
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -75,3 +124,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     digests = keyed(docs).select("key", F.sha2(normalised("text"), 256).alias("text_sha256")).distinct()
     return copy_groups(docs).join(digests, "key").select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, from a model of four fifths of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = identify_languages(docs, fit_language_model(docs.where(~in_fold("doc_id", 0, 5))))
+    return found.select("key.doc_id", in_fold("key.doc_id", 0, 5).alias("held_out"), "lang_pred", "score")

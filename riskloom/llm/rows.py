@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.staging import stored
 from riskloom.runtime import broadcast_if_small
 
-KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY = f"key {KEY_TYPE}"
 # What a key and a few numbers take in a broadcast hash table, generously.
 BYTES_PER_KEY = 200
 

@@ -1,14 +1,18 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import shared_folder
 
 Stage = Callable[[DataFrame], DataFrame]
+Value = TypeVar("Value")
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so row groups are small and their size is watched from the first row on.
@@ -50,3 +54,9 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast a value of bounded size together with its classes, so executors need no copy of the package."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
