@@ -53,8 +53,11 @@ def words_and_punctuation(texts: pa.Array) -> SparseRows:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Logarithmic term frequency times inverse document frequency, with each row scaled to unit length."""
-    weights = (1 + np.log(counts.values)) * idf[counts.features]
+    """The root of the term frequency times the inverse document frequency, with each row scaled to unit length.
+
+    Unlike a logarithm, the root keeps proportions, so a very long text looks like a short one of its kind.
+    """
+    weights = np.sqrt(counts.values) * idf[counts.features]
     norms = np.sqrt(np.bincount(counts.rows, weights * weights)).astype(np.float32)
     return counts._replace(values=weights / norms[counts.rows])
 

@@ -61,7 +61,8 @@ def test_scores_follow_the_definition_also_after_reloading(spark, tmp_path, orde
         score = sum(map(math.log10, map(probability, contexts, tokens[1:])))
         expected.append((doc_id, len(contexts), sum(token in seen for token in tokens[1:]), add_one, score))
     found = in_any_order(scored.select("key.doc_id", "n_tokens", "n_known", "add_one_score", "score"))
-    assert found == [pytest.approx(row, rel=1e-9) for row in in_any_order(expected)]
+    for row, wanted in zip(found, in_any_order(expected), strict=True):
+        assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
 def test_probabilities_of_all_texts_add_up_to_one(spark):
