@@ -110,7 +110,7 @@ def _cut(text: str, covered: list[int], min_words: int) -> tuple[str, int, int,
         if n_words >= min_words:
             _blank_out(sentences, stretch[0], stretch[-1])
             n_removed, n_removed_words = n_removed + len(stretch), n_removed_words + n_words
-    return "".join(sentences), len(sentences), n_removed, n_removed_words
+    return "".join(sentences) if n_removed else text, len(sentences), n_removed, n_removed_words
 
 
 def _blank_out(sentences: list[str], first: int, last: int) -> None:
