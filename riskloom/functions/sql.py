@@ -75,3 +75,14 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
 def summarise(frame: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
     """Group by the columns ``keys`` and compute aggregates given as SQL expressions."""
     return frame.groupBy(*map(quoted, keys)).agg(*named(aggregates))
+
+
+def with_place_in(frame: DataFrame, name: str, rising: str, value: str, longest: int) -> DataFrame:
+    """Add ``name``: how many entries of the sorted array ``rising``, at most ``longest``, do not exceed ``value``.
+
+    The binary search is unrolled, so it stays in generated code and the array is not copied for each row.
+    """
+    frame = derive(frame, **{name: "0"})
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        frame = derive(frame, **{name: f"if(get({rising}, {name} + {step - 1}) <= {value}, {name} + {step}, {name})"})
+    return frame

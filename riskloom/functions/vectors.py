@@ -1,5 +1,6 @@
 """Moving ``array<double>`` columns of equal length in and out of NumPy, one Arrow batch at a time."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -21,6 +22,18 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary cell for each run of rows between ``bounds``, so that many rows cross a shuffle as one."""
+    ends = np.asarray(bounds, np.int64) * values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
+
+
+def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in all cells, one after the other."""
+    return np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), dtype)
+
+
 def map_vectors(compute: Callable[[np.ndarray], np.ndarray], returns: str = "double") -> Column:
     """Apply ``compute`` to the ``features`` column. It gives one number or one vector per matrix row."""
 

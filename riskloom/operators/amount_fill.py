@@ -3,7 +3,8 @@
 A median cannot be added up slice by slice, but it moves slowly: ``s`` further values shift it by at most
 ``s / 2`` ranks. A time slice therefore needs only its own rows, the band of about ``s`` earlier amounts
 around the earlier median, and how many earlier amounts lie below and above that band. That makes the
-exact running median one shuffle of bounded groups.
+exact running median one shuffle of bounded groups. A slice with its band is the same problem again, so in a
+huge table each is cut once more.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.selection import prefix_medians
-from riskloom.functions.sql import array, derive, number, summarise
-from riskloom.operators.ordering import SLICE, Cuts, running_totals
-from riskloom.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, materialize, small_table, union_all
+from riskloom.functions.sql import array, derive, listed, number, summarise
+from riskloom.operators.ordering import SLICE, Cuts, parts_per_slice, running_totals, subdivided
+from riskloom.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, materialize, settled, small_table, union_all
 
 # The approximate fill summarises epochs that each lengthen the history by 2%, by 200 quantiles each.
 # The unsummarised end moves the median by up to 1% of the ranks and the summaries by about 0.3%.
@@ -38,8 +39,11 @@ def fill_amounts(frame: DataFrame, order: Sequence[str], weight: str = "1L") ->
     rows = frame.select(cuts.index().alias(SLICE), *order, "amount", F.expr(weight).alias("weight"))
     if cuts.points:
         bins = Cuts.even(frame.where("amount IS NOT NULL"), ["amount"], n_known)
-        rows = union_all([rows, _earlier_amounts(rows, bins, last_slice=len(cuts.points))])
-    fills = materialize(_medians_at_gaps(cuts.distribute(rows), SLICE, order).drop(SLICE))
+        tallies = materialize(_tallies(rows, []).withColumn("bin", bins.index()))
+        rows = union_all([rows, _earlier_amounts(tallies, [], last_slice=len(cuts.points))])
+    n_parts = parts_per_slice(frame.sparkSession, n_rows)
+    rows = _cut_again(materialize(rows), order, n_parts) if n_parts > 1 else cuts.distribute(rows)
+    fills = materialize(_medians_at_gaps(rows, SLICE, order).drop(SLICE))
     # A slice finds the first known amount by itself, unless it ends before that amount.
     fallback = _first_amount(frame, order) if cuts.points else 0.0
     if (n_rows - n_known) * 8 * (len(order) + 2) <= MAX_BROADCAST_BYTES:
@@ -112,48 +116,58 @@ def _medians_at_gaps(rows: DataFrame, group: str, order: Sequence[str]) -> DataF
     return rows.groupBy(group).applyInArrow(medians, schema)
 
 
-def _earlier_amounts(rows: DataFrame, bins: Cuts, last_slice: int) -> DataFrame:
-    """For each slice, weighted amounts that stand for all earlier slices.
+def _cut_again(rows: DataFrame, order: Sequence[str], n_parts: int) -> DataFrame:
+    """Divide slices that already have their earlier amounts, which then count as a part before all others."""
+    rows, is_earlier = rows.withColumnRenamed(SLICE, "_outer"), F.isnull(order[0])
+    own = subdivided(rows.where(~is_earlier), "_outer", order, SLICE, n_parts)
+    tallies = materialize(_tallies(union_all([own, rows.where(is_earlier).withColumn(SLICE, F.lit(-1))]), ["_outer"]))
+    (last_part,) = own.selectExpr(f"max({SLICE})").first()
+    earlier = _earlier_amounts(subdivided(tallies, "_outer", ["amount"], "bin", n_parts), ["_outer"], last_part)
+    return derive(union_all([own, earlier]), **{SLICE: f"shiftleft(bigint(_outer), 32) + {SLICE}"}).drop("_outer")
+
+
+def _tallies(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return summarise(rows.where("amount IS NOT NULL"), [*scope, SLICE, "amount"], weight="sum(weight)")
+
+
+def _earlier_amounts(tallies: DataFrame, scope: Sequence[str], last_slice: int) -> DataFrame:
+    """For each slice, weighted amounts that stand for all earlier slices of its ``scope``.
 
     Amounts in its band are given exactly; those below and above count as minus and plus infinity.
     """
-    tallies = summarise(rows.where("amount IS NOT NULL"), [SLICE, "amount"], weight="sum(weight)")
-    tallies = materialize(tallies.withColumn("bin", bins.index()))
-    bands = _bands(tallies, last_slice)
-    band_rows = bands.collect()
-    bands = small_table(rows.sparkSession, band_rows, bands.schema)
-
-    reach = bands.selectExpr("target", "explode(sequence(first_bin, last_bin)) AS bin")
-    reach = broadcast_if_small(reach, 24 * sum(band.last_bin - band.first_bin + 1 for band in band_rows))
-    in_reach = tallies.join(reach, "bin").where(f"{SLICE} < target")
-    inside = summarise(in_reach, ["target", "amount"], weight="sum(weight)")
+    bands = settled(_bands(tallies, scope, last_slice))
+    (n_reached,) = bands.selectExpr("coalesce(sum(last_bin - first_bin + 1), 0)").first()
+    reach = bands.selectExpr(*scope, "target", "explode(sequence(first_bin, last_bin)) AS bin")
+    in_reach = tallies.join(broadcast_if_small(reach, 32 * n_reached), [*scope, "bin"]).where(f"{SLICE} < target")
+    inside = summarise(in_reach, [*scope, "target", "amount"], weight="sum(weight)")
     outside = bands.selectExpr(
-        "target", "stack(2, double('-inf'), n_below, double('inf'), n_above) AS (amount, weight)"
+        *scope, "target", "stack(2, double('-inf'), n_below, double('inf'), n_above) AS (amount, weight)"
     )
     return inside.unionByName(outside).withColumnRenamed("target", SLICE)
 
 
-def _bands(tallies: DataFrame, last_slice: int) -> DataFrame:
+def _bands(tallies: DataFrame, scope: Sequence[str], last_slice: int) -> DataFrame:
     """One row per slice with earlier amounts: the bins its medians can reach, and the counts outside them."""
-    by_bin = f"OVER (PARTITION BY bin ORDER BY {SLICE})"
+    by_bin = f"OVER (PARTITION BY {listed([*scope, 'bin'])} ORDER BY {SLICE})"
     cells = derive(
-        summarise(tallies, [SLICE, "bin"], n="sum(weight)"),
+        summarise(tallies, [*scope, SLICE, "bin"], n="sum(weight)"),
         so_far=f"sum(n) {by_bin}",
         unchanged_until=f"lead({SLICE}, 1, {last_slice + 1}) {by_bin} - 1",
     )
     seen = derive(cells, target=f"explode(sequence({SLICE}, unchanged_until))").selectExpr(
-        "target", "bin", f"if(target = {SLICE}, n, 0) AS own", "so_far - own AS earlier"
+        *scope, "target", "bin", f"if(target = {SLICE}, n, 0) AS own", "so_far - own AS earlier"
     )
+    by_target = f"PARTITION BY {listed([*scope, 'target'])}"
     ranked = derive(
         seen,
-        up_to="sum(earlier) OVER (PARTITION BY target ORDER BY bin)",
-        lowest_rank="sum(earlier - own) OVER (PARTITION BY target) div 2 - 1",
-        highest_rank="sum(earlier + own) OVER (PARTITION BY target) div 2",
+        up_to=f"sum(earlier) OVER ({by_target} ORDER BY bin)",
+        lowest_rank=f"sum(earlier - own) OVER ({by_target}) div 2 - 1",
+        highest_rank=f"sum(earlier + own) OVER ({by_target}) div 2",
     )
     sided = derive(ranked.where("earlier > 0"), below="up_to <= lowest_rank", above="up_to - earlier > highest_rank")
     return summarise(
         sided,
-        ["target"],
+        [*scope, "target"],
         n_below="sum(if(below, earlier, 0))",
         n_above="sum(if(above, earlier, 0))",
         first_bin="min(if(below OR above, NULL, bin))",

@@ -9,15 +9,14 @@ ROC area is off by at most 0.00025 and the cheapest threshold by at most 0.1% of
 from pyspark.sql import DataFrame
 
 from riskloom.functions.money import to_micros
-from riskloom.functions.sql import derive, summarise
-from riskloom.operators.ordering import Cuts, running_totals
-from riskloom.operators.score_curve import curve_of_tallies, score_curve, tally_scores
-from riskloom.runtime import materialize
+from riskloom.functions.sql import derive, summarise, with_place_in
+from riskloom.operators.ordering import running_totals
+from riskloom.operators.score_curve import curve_of_tallies, tally_scores
+from riskloom.operators.skew import join_lookup
+from riskloom.runtime import materialize, materialize_columns
 
 COUNT_BINS = 2048
 AMOUNT_BINS = 1024
-# With more bins than this, which takes some hundred models, the exact curve is computed instead.
-MAX_BINS = 300_000
 
 
 def coarse_score_curve(scores: DataFrame, count_bins: int = COUNT_BINS, amount_bins: int = AMOUNT_BINS) -> DataFrame:
@@ -25,20 +24,18 @@ def coarse_score_curve(scores: DataFrame, count_bins: int = COUNT_BINS, amount_b
 
     Alerts and costs at these points are exact; only the order inside a bin is lost.
     """
-    scores = materialize(scores.select("model", "score", "label", "amount"))
+    scores = materialize_columns(scores.select("model", "score", "label", "amount"))
     frauds = materialize(tally_scores(scores.where("label = 1"), ["model"]))
     running = running_totals(frauds, ["model"], ["score"], {"frauds": "frauds", "worth": "abs(fraud_micros)"})
     starts = running.where(
         f"""frauds_before = 0 OR {_passes_mark("frauds", "frauds", count_bins)}
             OR {_passes_mark("worth", "abs(fraud_micros)", amount_bins)}"""
-    ).selectExpr("model", "score", "explode(array(false, true)) AS is_above")
-    points = starts.limit(2 * MAX_BINS + 1).toArrow()
-    if len(points) > 2 * MAX_BINS:
-        return score_curve(scores, ["model"])
-
-    cuts = Cuts(starts.schema, points.sort_by([(name, "ascending") for name in starts.columns]).to_pylist())
+    )
+    starts = materialize(summarise(starts, ["model"], starts="sort_array(collect_list(score))"))
+    placed = join_lookup(scores, starts, "model", "left")
+    placed = with_place_in(placed, "passed", "starts", "score", longest=count_bins + amount_bins + 1)
     bins = summarise(
-        derive(scores, is_above="false").withColumn("bin", cuts.index()),
+        derive(placed, bin="2 * passed - int(get(starts, passed - 1) <=> score)"),
         ["model", "bin"],
         score="min(score)",
         n="count(*)",

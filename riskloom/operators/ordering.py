@@ -4,26 +4,27 @@ A window function sends each group to one task, which fails for "all transaction
 the scores of one model. Here the order is cut into slices of bounded size at sampled rows. Windows run
 inside the slices, and what a slice inherits from earlier ones comes from a table with one row per
 slice. Cuts include the tie-breaking columns, so a heavily repeated time or score is split as well.
-Once drawn they are constants of the plan: a task that runs again puts every row in the same slice.
+Once drawn they are fixed: a task that runs again puts every row in the same slice. The first level of cuts
+is a constant of the plan; where that leaves slices too large, a stored second level divides each of them.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.sql import array, derive, listed, literal, long_array, quoted, summarise
-from riskloom.runtime import small_table
+from riskloom.functions.sql import array, derive, listed, literal, long_array, quoted, summarise, with_place_in
+from riskloom.runtime import materialize, settled
 
 GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
-# Bounds every per-slice table that is fetched or broadcast, whatever the size of the data.
+# Bounds the first level of cuts, whatever the size of the data.
 MAX_SLICES = 32_768
 # Slices aim well below the group limit, which absorbs sampling error.
 SLICES_PER_GROUP = 2
@@ -32,20 +33,40 @@ MAX_INLINE_CUTS = 10
 SLICE = "_slice"
 
 
-def group_limit(spark: SparkSession, n_rows: int) -> int:
-    """The most rows of one group that a task should handle, in a table of ``n_rows``."""
-    configured = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    return max(configured, math.ceil(n_rows * SLICES_PER_GROUP / MAX_SLICES))
+def group_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a task should handle."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
 def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     """Whether a table is so small that the extra steps for large ones would only cost time."""
-    return n_rows <= group_limit(spark, n_rows)
+    return n_rows <= group_limit(spark)
 
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
-    """Into how many slices ``n_rows`` are cut: one if they fit a task, never more than ``MAX_SLICES``."""
-    return 1 if fits_one_task(spark, n_rows) else math.ceil(n_rows * SLICES_PER_GROUP / group_limit(spark, n_rows))
+    """Into how many slices the first level cuts ``n_rows``: one if they fit a task, at most ``MAX_SLICES``."""
+    return 1 if fits_one_task(spark, n_rows) else min(MAX_SLICES, math.ceil(n_rows * SLICES_PER_GROUP / group_limit(spark)))
+
+
+def parts_per_slice(spark: SparkSession, n_rows: int) -> int:
+    """Into how many parts the second level must cut each of those slices; 1 means that none is needed."""
+    return max(1, math.ceil(n_rows * SLICES_PER_GROUP / group_limit(spark) / MAX_SLICES))
+
+
+def subdivided(frame: DataFrame, within: str, order: Sequence[str], name: str, n_parts: int) -> DataFrame:
+    """Add ``name``: a row's part, from 0, when each group of ``within`` is cut along ``order`` into bounded parts.
+
+    Each group's cuts are a row of a stored table. A group of about ``n_parts`` parts meets as many copies of it.
+    """
+    key = f"struct({listed(order)})"
+    sample = frame.sample(min(1.0, SAMPLES_PER_SLICE * SLICES_PER_GROUP / group_limit(frame.sparkSession)), seed=1)
+    picks = f"filter(sort_array(collect_list({key})), (point, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0)"
+    cuts = materialize(summarise(sample, [within], _cuts=picks))
+    (longest,) = cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()
+    copies = derive(cuts, _copy=f"explode(sequence(0, {n_parts - 1}))")
+    salted = derive(frame, _copy=f"pmod(hash({listed(frame.columns)}), {n_parts})")
+    placed = with_place_in(salted.join(copies, [within, "_copy"], "left"), name, "_cuts", key, longest)
+    return materialize(placed.select(*map(quoted, frame.columns), name))
 
 
 @dataclass(frozen=True)
@@ -134,13 +155,17 @@ def running_totals(
 
     ``frame`` is read several times, so it should be a scan or materialized. Pass ``n_rows`` if known.
     """
-    previous = previous or {}
-    cuts = Cuts.even(frame, [*keys, *order], frame.count() if n_rows is None else n_rows)
+    previous, n_rows = previous or {}, frame.count() if n_rows is None else n_rows
+    cuts = Cuts.even(frame, [*keys, *order], n_rows)
     sliced = frame.withColumn(SLICE, cuts.index())
+    placed = cuts.distribute(sliced)
+    if (n_parts := parts_per_slice(frame.sparkSession, n_rows)) > 1:
+        parts = subdivided(sliced, SLICE, [*keys, *order], "_part", n_parts)
+        sliced = placed = derive(parts, **{SLICE: f"shiftleft(bigint({SLICE}), 32) + _part"}).drop("_part")
     window = f"PARTITION BY {listed([*keys, SLICE])} ORDER BY {listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
     earlier, whole = f"OVER ({window} AND 1 PRECEDING)", f"OVER ({window} AND UNBOUNDED FOLLOWING)"
     local = derive(
-        cuts.distribute(sliced),
+        placed,
         **{f"{name}_before": f"coalesce(sum({value}) {earlier}, 0)" for name, value in sums.items()},
         **{f"{name}_total": f"sum({value}) {whole}" for name, value in sums.items()},
         **{f"{name}_previous": f"last({value}, true) {earlier}" for name, value in previous.items()},
@@ -148,12 +173,12 @@ def running_totals(
     if not cuts.points:
         return local.drop(SLICE)
 
-    inherited = _inheritance(sliced, cuts, keys, order, sums, previous)
+    inherited = _inheritance(sliced, keys, order, sums, previous)
     combined = derive(
-        local.join(F.broadcast(inherited), [*keys, SLICE], "left"),
-        **{f"{name}_before": f"{name}_before + coalesce(_before_{name}, 0)" for name in sums},
-        **{f"{name}_total": f"coalesce(_total_{name}, {name}_total)" for name in sums},
-        **{f"{name}_previous": f"coalesce({name}_previous, _previous_{name})" for name in previous},
+        local.join(inherited, [*keys, SLICE], "left"),
+        **{f"{name}_before": f"{name}_before + coalesce(_sum_{name}_before, 0)" for name in sums},
+        **{f"{name}_total": f"coalesce(_sum_{name}_total, {name}_total)" for name in sums},
+        **{f"{name}_previous": f"coalesce({name}_previous, _last_{name}_previous)" for name in previous},
     )
     return combined.selectExpr(*(quoted(name) for name in local.columns if name != SLICE))
 
@@ -165,38 +190,22 @@ def numbered(frame: DataFrame, order: Sequence[str], name: str, n_rows: int | No
 
 
 def _inheritance(
-    sliced: DataFrame,
-    cuts: Cuts,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    previous: Mapping[str, str],
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], previous: Mapping[str, str]
 ) -> DataFrame:
-    """What each piece of a cut group takes over from its other pieces: at most two rows per cut."""
-    spark = sliced.sparkSession
+    """What each piece of a cut group takes over from its other pieces: the running totals of the pieces' own totals.
+
+    Only the first and the last group of a slice can go on beyond it, so there are at most two rows per slice.
+    """
+    totals = {f"_sum_{name}": f"sum({value})" for name, value in sums.items()}
+    lasts = {
+        f"_last_{name}": f"max_by({value}, {quoted(order[0])}) FILTER (WHERE {value} IS NOT NULL)"
+        for name, value in previous.items()
+    }
+    pieces = summarise(sliced, [*keys, SLICE], **totals, **lasts)
     if keys:
-        cut_groups = {tuple(point[key] for key in keys) for point in cuts.points}
-        cut_groups = small_table(spark, cut_groups, cuts.schema[: len(keys)])
-        sliced = sliced.join(F.broadcast(cut_groups), list(keys), "left_semi")
-    pieces = summarise(
-        sliced,
-        [*keys, SLICE],
-        **{f"_before_{name}": f"sum({value})" for name, value in sums.items()},
-        **{f"_total_{name}": f"sum({value})" for name, value in sums.items()},
-        **{
-            f"_previous_{name}": f"max_by({value}, {quoted(order[0])}) FILTER (WHERE {value} IS NOT NULL)"
-            for name, value in previous.items()
-        },
-    )
-    in_order = pieces.toArrow().sort_by([(name, "ascending") for name in (*keys, SLICE)]).to_pylist()
-
-    inherited = []
-    for group, members in groupby(in_order, lambda piece: [piece[key] for key in keys]):
-        members = list(members)
-        totals = [sum(piece[f"_total_{name}"] for piece in members) for name in sums]
-        before, last = dict.fromkeys(sums, 0), dict.fromkeys(previous)
-        for piece in members:
-            inherited.append((*group, piece[SLICE], *before.values(), *totals, *last.values()))
-            before = {name: total + piece[f"_before_{name}"] for name, total in before.items()}
-            last |= {name: value for name in previous if (value := piece[f"_previous_{name}"]) is not None}
-    return small_table(spark, inherited, pieces.schema)
+        group, in_slice = f"struct({listed(keys)})", f"OVER (PARTITION BY {SLICE})"
+        pieces = derive(pieces, _is_outer=f"{group} = min({group}) {in_slice} OR {group} = max({group}) {in_slice}")
+        pieces = pieces.where("_is_outer").drop("_is_outer")
+    pieces = settled(pieces).withColumnRenamed(SLICE, "_piece")
+    carried = running_totals(pieces, keys, ["_piece"], {name: name for name in totals}, {name: name for name in lasts})
+    return settled(carried.drop(*totals, *lasts).withColumnRenamed("_piece", SLICE), broadcast=True)

@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import group_limit
-from riskloom.runtime import small_table, union_all
+from riskloom.runtime import settled, union_all
 
 # A key right at the group limit is expected this often in the sample.
 SAMPLES_AT_LIMIT = 100
+# A join streams its rows, so it sets apart only keys with at least this share of them. That bounds its broadcast.
+HOT_JOIN_SHARE = 1 / 16_384
 
 
-def hot_keys(frame: DataFrame, key: str, n_rows: int) -> DataFrame | None:
+def hot_keys(frame: DataFrame, key: str, n_rows: int, least_share: float = 0.0) -> DataFrame | None:
     """The values of ``key``, null included, that a sample shows to exceed the group limit; None without any.
 
-    ``frame`` has at most ``n_rows`` rows. The limit grows with that number, so that no more than some
-    thousand keys can exceed it; they come marked for broadcast.
+    ``frame`` has at most ``n_rows`` rows, of which a key must also hold the ``least_share``. If the keys prove few,
+    they come marked for broadcast.
     """
-    limit = group_limit(frame.sparkSession, n_rows)
+    limit = max(group_limit(frame.sparkSession), least_share * n_rows)
     if n_rows <= limit:
         return None
-    share, keys = min(1.0, SAMPLES_AT_LIMIT / limit), frame.select(key)
-    found = keys.sample(share, seed=0).groupBy(key).count().where(F.col("count") > share * limit).select(key).collect()
-    return F.broadcast(small_table(frame.sparkSession, found, keys.schema)) if found else None
+    share = min(1.0, SAMPLES_AT_LIMIT / limit)
+    counts = frame.select(key).sample(share, seed=0).groupBy(key).count()
+    found = settled(counts.where(F.col("count") > share * limit).select(key), broadcast=True)
+    return None if found.isEmpty() else found
 
 
 def join_lookup(
@@ -31,7 +34,7 @@ def join_lookup(
 
     The rows of hot keys stay where they are, and only those keys' entries are broadcast to them.
     """
-    hot = hot_keys(rows, key, rows.count() if n_rows is None else n_rows)
+    hot = hot_keys(rows, key, rows.count() if n_rows is None else n_rows, HOT_JOIN_SHARE)
     if hot is None:
         return rows.join(lookup, key, how)
     ordinary = rows.dropna(subset=key).join(hot, key, "left_anti")

@@ -1,10 +1,12 @@
 """How jobs use the cluster: durable intermediate results, checked transfers and concurrent steps."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_SUMMARY_ROWS = 100_000
 MAX_CONCURRENT_STEPS = 8
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -91,3 +95,9 @@ def concurrently(spark: SparkSession, steps: Mapping[Hashable, Callable[[], obje
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
         return {name: future.result() for name, future in running.items()}
+
+
+def clocked(step: Callable[[], Result]) -> tuple[Result, float]:
+    """A step's result and its wall-clock seconds, which include any waiting for steps that run beside it."""
+    start = time.perf_counter()
+    return step(), round(time.perf_counter() - start, 3)
