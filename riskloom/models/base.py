@@ -8,7 +8,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.functions.risk import log_odds
+from riskloom.functions.risk import log_odds, probability
 from riskloom.functions.sql import derive
 from riskloom.functions.vectors import map_vectors
 from riskloom.operators.quantiles import quantiles
@@ -27,6 +27,10 @@ class Model(ABC):
         """Add ``score`` as the log-odds of fraud."""
         return derive(self.score(vectors), score=log_odds("score"))
 
+    def score_with_margin(self, vectors: DataFrame) -> DataFrame:
+        """Add ``score`` and, from the same run of the model, its log-odds as ``margin``."""
+        return derive(self.score(vectors), margin=log_odds("score"))
+
     def save(self, store: Store) -> dict:
         """Write anything large to ``store`` and return the record from which ``load`` restores the model."""
         return {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)}
@@ -36,6 +40,20 @@ class Model(ABC):
         return cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in record.items()})
 
 
+class LogOddsModel(Model):
+    """A model whose own output is the log-odds, which still tells rows apart whose probabilities round to 1."""
+
+    @abstractmethod
+    def log_odds(self, vectors: DataFrame) -> DataFrame:
+        """Add ``score`` as the log-odds of fraud."""
+
+    def score(self, vectors: DataFrame) -> DataFrame:
+        return derive(self.log_odds(vectors), score=probability("score"))
+
+    def score_with_margin(self, vectors: DataFrame) -> DataFrame:
+        return derive(self.log_odds(vectors), margin="score", score=probability("score"))
+
+
 @dataclass(frozen=True, kw_only=True)
 class NoveltyModel(Model):
     """Learns from legitimate rows alone. Its score is how far a row's oddness exceeds the ``cutoff``."""

@@ -1,32 +1,31 @@
 """Features reduced to one byte each, the form in which tree learners keep their rows."""
 
-from collections.abc import Mapping
+from fractions import Fraction
 
 import numpy as np
-from pyspark import RDD
+from pyspark.sql import DataFrame
 
-from riskloom.models.blocks import total
 from riskloom.models.tree_table import NO_CUT
+from riskloom.operators.quantiles import order_statistics
 
 
-def bin_edges(rows: RDD[np.ndarray], counts: Mapping[int, int], cuts_per_class: int) -> np.ndarray:
-    """Per feature, the rising upper edges of its bins. ``rows`` end in the label; ``counts`` is per label.
+def bin_edges(train: DataFrame, cuts_per_class: int) -> np.ndarray:
+    """Per feature, the rising upper edges of its bins, from all rows with ``label`` and ``features``.
 
-    The edges are quantiles of each class, so that the rare frauds get half of them. They are averaged
-    over the blocks, which hold random shares of the rows.
+    The edges are values at evenly spaced ranks of each class, give or take half their spacing, so that the rare
+    frauds get half of them. They follow from exact counts and so do not depend on how the rows are stored.
     """
-    levels = (np.arange(cuts_per_class) + 0.5) / cuts_per_class
-
-    def share_of_quantiles(block: np.ndarray) -> np.ndarray:
-        found = np.zeros((2, cuts_per_class, block.shape[1] - 1))
-        for label in (0, 1):
-            if len(points := block[block[:, -1] == label, :-1]):
-                found[label] = np.quantile(points, levels, axis=0) * (len(points) / counts[label])
-        return np.concatenate(found)
-
-    edges = np.sort(total(rows, share_of_quantiles), axis=0).T
-    # Averaging may leave an edge a hair under a value that many rows share, and that it should include.
-    return np.column_stack([edges + 1e-9 * np.abs(edges), np.full(len(edges), NO_CUT)])
+    n_features = len(train.first().features)
+    columns = {f"x{i}_{label}": f"if(label = {label}, features[{i}], NULL)" for i in range(n_features) for label in (0, 1)}
+
+    def ranks(n_values: int) -> list[int]:
+        return [(2 * cut + 1) * n_values // (2 * cuts_per_class) for cut in range(cuts_per_class)]
+
+    values = train.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    slack = Fraction(1, 2 * cuts_per_class)
+    found = order_statistics(values, list(columns), lambda column: set(ranks(column.n_values)), slack).values()
+    edges = np.reshape([[column.at_rank[rank] for rank in ranks(column.n_values)] for column in found], (n_features, -1))
+    return np.column_stack([np.sort(edges), np.full(n_features, NO_CUT)])
 
 
 def to_bins(points: np.ndarray, edges: np.ndarray) -> np.ndarray:

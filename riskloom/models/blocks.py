@@ -14,12 +14,15 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.vectors import to_matrix
+from riskloom.runtime import shared_folder
 
 # No single process adds up more partial sums than this; more are reduced in a tree of tasks.
 FAN_IN = 32
+# Every task carries its blocks' lineage, so that is cut after this many refreshes of the cache.
+REFRESHES_PER_CHECKPOINT = 12
 
 Block = TypeVar("Block")
 
@@ -63,6 +66,7 @@ class EvolvingBlocks(AbstractContextManager, Generic[Block]):
     def __init__(self, blocks: RDD[Block], refresh_every: int) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._refresh_every = refresh_every
+        self._n_refreshes = 0
         self._pending: list[Callable[[Block], Block]] = []
 
     def change(self, step: Callable[[Block], Block]) -> None:
@@ -74,7 +78,24 @@ class EvolvingBlocks(AbstractContextManager, Generic[Block]):
             return total(current, summarise)
         with cached(self._blocks):
             self._blocks, self._pending = current.persist(StorageLevel.MEMORY_AND_DISK), []
+            self._n_refreshes += 1
+            if self._n_refreshes % REFRESHES_PER_CHECKPOINT == 0:
+                shared_folder(SparkSession.active())
+                current.checkpoint()
             return total(current, summarise)
 
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
+
+
+class HeldBlock(Generic[Block]):
+    """The same for a single block in a task's own memory."""
+
+    def __init__(self, block: Block) -> None:
+        self._block = block
+
+    def change(self, step: Callable[[Block], Block]) -> None:
+        self._block = step(self._block)
+
+    def total(self, summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
+        return summarise(self._block)

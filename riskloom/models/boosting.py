@@ -1,34 +1,35 @@
-"""Gradient-boosted trees for log loss, at one scan of the training rows per tree.
+"""Gradient-boosted trees for log loss, from histograms of the current gradients.
 
-Spark ML's booster scans once per level of every tree, stops at the first tree that fails to improve, and
-leaves out the Newton step; on rare frauds it is slow and stops too early. Here tasks sum gradient
-histograms over their binned rows, and the trees are grown staggered: each scan serves one level of each
-of the next few trees. A cut is thus chosen from gradients that are a few small steps old, while a tree's
-leaf values always come from the current ones. Rows never leave their partitions.
+Spark ML's booster stops at the first tree that fails to improve and leaves out the Newton step; on rare frauds it
+stops too early. Here tasks sum gradient histograms over their binned rows, in one scan per level of a tree. Only
+the lighter child of each node is counted; its sibling follows by subtraction. Rows never leave their partitions.
+If they all fit one task, the same steps run inside it, which spares Spark's latency and gives the same trees.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from riskloom.functions.randomness import random_unit
-from riskloom.functions.risk import probability
-from riskloom.functions.sql import derive
 from riskloom.functions.vectors import map_vectors
-from riskloom.models.base import Model
+from riskloom.models.base import LogOddsModel
 from riskloom.models.binning import bin_edges, to_bins
-from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
+from riskloom.models.blocks import EvolvingBlocks, HeldBlock, matrix_blocks
 from riskloom.models.tree_table import pick, reached_nodes, sum_of_leaves
+from riskloom.operators.ordering import fits_one_task
 
 CUTS_PER_CLASS = 24
 N_BINS = 2 * CUTS_PER_CLASS + 1
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
-REFRESH_TREES = 24
+REFRESH_TREES = 2
+# Multiples of this add up exactly, so the order of addition cannot decide between equal cuts.
+DERIVATIVE_UNIT = 2.0**-26
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ BOOSTERS = {
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Model):
+class BoostedTrees(LogOddsModel):
     """Log-odds ``base`` plus the leaf that each tree reaches, with the arrays of ``tree_table``."""
 
     base: float
@@ -65,109 +66,125 @@ class BoostedTrees(Model):
     def log_odds(self, vectors: DataFrame) -> DataFrame:
         return vectors.withColumn("score", map_vectors(self.margins))
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        return derive(self.log_odds(vectors), score=probability("score"))
 
+class _Rows(NamedTuple):
+    """A block of training rows. ``bins`` has a row per feature, ``derivatives`` one of slopes and one of curvatures."""
 
-@dataclass(frozen=True)
-class _Tree:
+    bins: np.ndarray
+    is_fraud: np.ndarray
+    weight: np.ndarray
+    draw: np.ndarray
+    margin: np.ndarray | float = 0.0
+    derivatives: np.ndarray | None = None
+
+
+class _Tree(NamedTuple):
     """A tree over bin numbers. ``salt`` selects its rows; it may cut the ``candidates`` among the features."""
 
     salt: np.uint64
     candidates: np.ndarray
-    features: np.ndarray
-    cuts: np.ndarray
+    features: np.ndarray = np.empty(0, np.intp)
+    cuts: np.ndarray = np.empty(0, np.uint8)
     leaves: np.ndarray | None = None
 
-    def histogram_shape(self, depth: int) -> tuple[int, int, int, int]:
-        """(features, gradient and curvature, nodes, bins). At full depth only the leaves' totals are needed."""
-        n_nodes = len(self.features) + 1
-        return (1, 2, n_nodes, 1) if n_nodes == 2**depth else (len(self.candidates), 2, n_nodes, N_BINS)
-
 
 def fit_boosting(
     train: DataFrame, counts: Mapping[int, int], fraud_weight: float, booster: Booster, seed: int
 ) -> BoostedTrees:
     """Fit on rows with ``label``, ``features`` and a ``place`` that identifies them; ``counts`` is per label."""
-    edges = bin_edges(matrix_blocks(train, "label"), counts, CUTS_PER_CLASS)
+    edges = bin_edges(train, CUTS_PER_CLASS)
     base = math.log(fraud_weight * counts[1] / counts[0])
 
-    def prepare(block: np.ndarray) -> dict:
-        is_fraud, draw = block[:, -2] == 1, block[:, -1]
-        weight, is_held_out = np.where(is_fraud, fraud_weight, 1.0).astype(np.float32), draw < booster.held_out_share
-        return {
-            "bins": to_bins(block[:, :-2], edges),
-            "is_fraud": is_fraud,
-            "fit_weight": weight * ~is_held_out,
-            "check_weight": weight * is_held_out,
-            "key": (draw * 2**53).astype(np.uint64),
-            "margin": np.full(len(block), base),
-        }
-
-    rows = matrix_blocks(train, "label", random_unit(seed, "boosting", "place"))
-    with EvolvingBlocks(rows.map(prepare), REFRESH_TREES) as blocks:
-        trees = _boost(blocks, len(edges), booster, np.random.default_rng(seed))
+    def prepared(block: np.ndarray) -> _Rows:
+        is_fraud, draw = block[:, -2] == 1, block[:, -1].copy()
+        return _moved(_Rows(to_bins(block[:, :-2], edges), is_fraud, np.where(is_fraud, fraud_weight, 1.0), draw), base)
+
+    def boost_in_task(matrices: Iterable[np.ndarray]) -> list[_Tree]:
+        return _boost(HeldBlock(prepared(np.vstack(list(matrices)))), len(edges), booster, seed)
+
+    extra = ("label", random_unit(seed, "boosting", "place"))
+    if fits_one_task(train.sparkSession, sum(counts.values())):
+        parts = matrix_blocks(train.coalesce(1), *extra).mapPartitions(boost_in_task).map(tuple).collect()
+        trees = list(map(_Tree._make, parts))
+    else:
+        with EvolvingBlocks(matrix_blocks(train, *extra).map(prepared), REFRESH_TREES) as blocks:
+            trees = _boost(blocks, len(edges), booster, seed)
     features = np.array([tree.features for tree in trees])
     cuts = edges[features, np.array([tree.cuts for tree in trees])]
     return BoostedTrees(base, features, cuts, np.array([tree.leaves for tree in trees]))
 
 
-def _boost(blocks: EvolvingBlocks[dict], n_features: int, booster: Booster, random: np.random.Generator) -> list[_Tree]:
-    finished, growing, losses = [], [], {}
-    while True:
-        if len(finished) + len(growing) < booster.max_trees:
-            candidates = random.choice(n_features, max(1, round(booster.feature_share * n_features)), replace=False)
-            salt = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            growing.append(_Tree(salt, np.sort(candidates), np.empty(0, np.intp), np.empty(0, np.uint8)))
-
-        sums = blocks.total(partial(_scan, growing=growing, booster=booster)).astype(float)
-        if finished:
-            losses[len(finished)] = sums[0]
-            n_best = min(losses, key=losses.get) if booster.held_out_share else len(finished)
-            if not growing or len(finished) - n_best >= booster.patience:
-                return finished[:n_best]
-
-        shapes = [tree.histogram_shape(booster.depth) for tree in growing]
-        histograms = map(np.reshape, np.split(sums[1:], np.cumsum([math.prod(shape) for shape in shapes])), shapes)
-        growing = [_grown(tree, histogram, booster) for tree, histogram in zip(growing, histograms, strict=True)]
-        if growing[0].leaves is not None:
-            finished.append(growing.pop(0))
-            blocks.change(partial(_after_tree, tree=finished[-1]))
-
-
-def _after_tree(block: dict, tree: _Tree) -> dict:
-    steps = pick(tree.leaves, reached_nodes(block["bins"], tree.features, tree.cuts))
-    return block | {"margin": block["margin"] + steps}
-
-
-def _scan(block: dict, growing: Sequence[_Tree], booster: Booster) -> np.ndarray:
-    """The block's held-out loss, followed by the flattened histogram of each growing tree."""
-    margin, is_fraud = block["margin"], block["is_fraud"]
-    softplus = np.logaddexp(0, margin)
-    chance = np.exp(margin - softplus)
-    derivatives = block["fit_weight"] * np.array([chance - is_fraud, chance * (1 - chance)])
-    sums = [[block["check_weight"] @ (softplus - margin * is_fraud)]]
-    for tree in growing:
-        seen = derivatives * ((block["key"] * tree.salt) / 2.0**64 <= booster.row_share)
-        *_, n_nodes, n_bins = tree.histogram_shape(booster.depth)
-        first_cell = reached_nodes(block["bins"], tree.features, tree.cuts) * n_bins
-        for bins in block["bins"][tree.candidates] if n_bins > 1 else [0]:
-            cells = first_cell + bins
-            sums += [np.bincount(cells, weights, n_nodes * n_bins) for weights in seen]
-    return np.concatenate(sums, dtype=np.float32)
-
-
-def _grown(tree: _Tree, histogram: np.ndarray, booster: Booster) -> _Tree:
-    """The tree with its next level, or with its leaf values if it has all its levels."""
-    left = histogram.cumsum(axis=-1).transpose(1, 2, 0, 3)
+def _boost(blocks: EvolvingBlocks | HeldBlock, n_features: int, booster: Booster, seed: int) -> list[_Tree]:
+    random, trees, losses = np.random.default_rng(seed), [], []
+    while len(trees) < booster.max_trees:
+        candidates = random.choice(n_features, max(1, round(booster.feature_share * n_features)), replace=False)
+        salt = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        trees.append(_grown(blocks, _Tree(salt, np.sort(candidates)), booster))
+        blocks.change(partial(_after_tree, tree=trees[-1]))
+        if booster.held_out_share:
+            losses.append(blocks.total(partial(_held_out_loss, share=booster.held_out_share)))
+            if len(losses) - 1 - np.argmin(losses) >= booster.patience:
+                break
+    return trees[: np.argmin(losses) + 1] if losses else trees
+
+
+def _grown(blocks: EvolvingBlocks | HeldBlock, tree: _Tree, booster: Booster) -> _Tree:
+    """The tree with all its levels and its leaves, each a Newton step."""
+    histograms = blocks.total(partial(_histograms, tree=tree, counted=np.zeros(1, int), booster=booster))
+    for depth in range(1, booster.depth + 1):
+        candidate, cut, children = _best_cuts(histograms)
+        features = np.append(tree.features, tree.candidates[candidate])
+        tree = tree._replace(features=features, cuts=np.append(tree.cuts, cut))
+        if depth < booster.depth:
+            lighter = 2 * np.arange(len(cut)) + children[..., 1].argmin(axis=1)
+            counted = blocks.total(partial(_histograms, tree=tree, counted=lighter, booster=booster))
+            histograms = np.repeat(histograms - counted, 2, axis=0)
+            histograms[lighter] = counted
+    return tree._replace(leaves=-booster.learning_rate * (children[..., 0] / (children[..., 1] + LEAF_PENALTY)).ravel())
+
+
+def _best_cuts(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's candidate and cut of greatest gain, and the sums of derivatives as [node, side, derivative]."""
+    left = histograms.cumsum(axis=-1).swapaxes(0, 1)
     whole = left[..., -1:]
-    if histogram.shape[-1] == 1:
-        return replace(tree, leaves=-booster.learning_rate * (whole[0] / (whole[1] + LEAF_PENALTY)).ravel())
-
     right = whole - left
     on_left, on_right, uncut = (slope**2 / (curvature + LEAF_PENALTY) for slope, curvature in (left, right, whole))
     gain = (on_left + on_right - uncut) * (np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE)
     gain = gain.reshape(len(gain), -1)
     candidate, cut = np.divmod(gain.argmax(axis=1), N_BINS)
     cut = np.where(gain.max(axis=1) > 0, cut, N_BINS - 1).astype(np.uint8)
-    return replace(tree, features=np.append(tree.features, tree.candidates[candidate]), cuts=np.append(tree.cuts, cut))
+    children = [side[:, np.arange(len(cut)), candidate, cut].T for side in (left, right)]
+    return candidate, cut, np.stack(children, axis=1)
+
+
+def _histograms(rows: _Rows, tree: _Tree, counted: np.ndarray, booster: Booster) -> np.ndarray:
+    """Sums as [node, derivative, candidate, bin] for the ``counted`` nodes: one of each pair below the tree."""
+    node = reached_nodes(rows.bins, tree.features, tree.cuts)
+    is_used = (pick(counted, node >> 1) == node) & (rows.draw >= booster.held_out_share)
+    if booster.row_share < 1:
+        is_used &= (rows.draw * 2**53).astype(np.uint64) * tree.salt / 2.0**64 <= booster.row_share
+    used = np.flatnonzero(is_used)
+    first_cell, derivatives = (node[used] >> 1) * N_BINS, rows.derivatives.take(used, axis=1)
+    cells = (first_cell + pick(rows.bins[feature], used) for feature in tree.candidates)
+    sums = [[np.bincount(cell, weights, len(counted) * N_BINS) for weights in derivatives] for cell in cells]
+    return np.reshape(sums, (-1, 2, len(counted), N_BINS)).swapaxes(0, 2)
+
+
+def _after_tree(rows: _Rows, tree: _Tree) -> _Rows:
+    return _moved(rows, pick(tree.leaves, reached_nodes(rows.bins, tree.features, tree.cuts)))
+
+
+def _moved(rows: _Rows, steps: np.ndarray | float) -> _Rows:
+    margin = np.broadcast_to(rows.margin + steps, rows.weight.shape)
+    chance = (1 + np.tanh(margin / 2)) / 2
+    derivatives = rows.weight * np.array([chance - rows.is_fraud, chance * (1 - chance)])
+    return rows._replace(margin=margin, derivatives=_in_units(derivatives))
+
+
+def _held_out_loss(rows: _Rows, share: float) -> np.ndarray:
+    margin, is_fraud, weight = (part[rows.draw < share] for part in (rows.margin, rows.is_fraud, rows.weight))
+    return _in_units(weight * (np.logaddexp(0, margin) - margin * is_fraud)).sum()
+
+
+def _in_units(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / DERIVATIVE_UNIT) * DERIVATIVE_UNIT

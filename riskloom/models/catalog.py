@@ -25,8 +25,9 @@ from riskloom.settings import CLASSIFIERS, NOVELTY_MODELS, SEED, RunSettings, re
 from riskloom.sources.store import Store
 
 # In tree fitting every task reports statistics for every open node, so tiny tasks cost more than they bring.
+MIN_TREE_TASK_ROWS, MAX_TREE_TASK_ROWS = 1_500, 1_000_000
 # A boosting scan does far less per row than a forest's, so its tasks need more rows to be worth starting.
-MIN_FOREST_TASK_ROWS, MIN_BOOSTING_TASK_ROWS, MAX_TREE_TASK_ROWS = 2_000, 16_000, 2_000_000
+LIGHT_SCAN_FACTOR = 10
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def fit_on_balanced(name: str, rows: DataFrame, settings: RunSettings) -> Model:
 
     if name == "logistic":
         return fit_logistic(rows, len(rows.first().features), weights)
-    min_task_rows = MIN_BOOSTING_TASK_ROWS if name in BOOSTERS else MIN_FOREST_TASK_ROWS
+    min_task_rows = MIN_TREE_TASK_ROWS * (LIGHT_SCAN_FACTOR if name in BOOSTERS else 1)
     rows, fraud_weight = _laid_out(rows, n_rows, min_task_rows, settings.seed), weights[1] / weights[0]
     if name == "forest":
         return fit_forest(rows, len(rows.first().features), fraud_weight, settings.seed)
@@ -120,8 +121,10 @@ def fit_novelty(name: str, train: DataFrame, seed: int = SEED) -> NoveltyModel:
 
 
 def _laid_out(rows: DataFrame, n_rows: int, min_task_rows: int, seed: int) -> DataFrame:
-    """The rows in a random order that follows from their contents, which makes tree fits repeatable."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, math.ceil(n_rows / min_task_rows)), math.ceil(n_rows / MAX_TREE_TASK_ROWS))
+    """The rows in a random order and in tasks that follow from their contents alone, so fits repeat on any cluster.
+
+    The number of tasks and their size grow alike, until tasks are full.
+    """
+    n_tasks = math.ceil(max(math.sqrt(n_rows / min_task_rows), n_rows / MAX_TREE_TASK_ROWS))
     placed = derive(rows, place=random_bits(seed, "place", "row_id", "if(row_id IS NULL, features, NULL)"))
     return materialize(placed.drop("row_id").repartition(n_tasks, "place").sortWithinPartitions("place"))

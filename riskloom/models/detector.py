@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom import __version__
 from riskloom.functions.risk import decision_columns
-from riskloom.functions.sql import derive
+from riskloom.functions.sql import derive, quoted
 from riskloom.models.base import Model
 from riskloom.models.catalog import load_model, save_model
 from riskloom.operators.features import add_features
@@ -46,15 +46,17 @@ class Detector:
         featured = add_features(new) if history is None else add_features_after(history, new)
         return featured.withColumnRenamed("_unused_card", "card_id")
 
-    def decide(self, featured: DataFrame) -> DataFrame:
-        """Score rows that already have their features."""
-        scored = self.model.score(self.preprocessor.vectorize(featured)).withColumnRenamed("score", "risk_score")
-        return derive(scored.drop("features"), **decision_columns(self.threshold))
+    def decide(self, featured: DataFrame, with_margin: bool = False) -> DataFrame:
+        """Score rows that already have their features, in one run of the model. Their columns stay as they are.
 
-    def add_margin(self, featured: DataFrame) -> DataFrame:
-        """Add ``margin``, the log-odds, which still tells rows apart whose probabilities round to 1."""
-        with_odds = self.model.log_odds(self.preprocessor.vectorize(featured))
-        return with_odds.withColumnRenamed("score", "margin").drop("features")
+        ``margin`` is the log-odds, which still tells rows apart whose probabilities round to 1.
+        """
+        # Inside a struct, input columns such as "score" or "features" are out of the model's way.
+        boxed = derive(featured, _input=f"struct({', '.join(map(quoted, featured.columns))})")
+        vectors = self.preprocessor.vectorize(boxed).select("_input", "features")
+        scored = self.model.score_with_margin(vectors).selectExpr("_input.*", "struct(score, margin) AS _output")
+        decided = derive(scored, risk_score="_output.score", **decision_columns(self.threshold, "_output.score"))
+        return (derive(decided, margin="_output.margin") if with_margin else decided).drop("_output")
 
     def save(self, store: Store, name: str = "detector") -> None:
         """Write the package. It holds JSON and Parquet only, and replaces an earlier one in a single step."""

@@ -1,201 +1,191 @@
 """Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), which Spark ML does not offer.
 
-Every node tries a few random features with one random cut each, so all it needs from the data is how many
-rows of each class lie beyond those cuts. One scan counts that for the whole next level of all trees.
-Rows stay in their partitions, and each remembers its node in every tree until it reaches a leaf.
+Fully grown trees grow with the data, so the forest is a table. Trees are grown in groups. A group's trunks, the
+few nodes with more rows than a task takes, are grown by scans that only count. The rows below each exit of a trunk
+are then shuffled to one task, which grows that branch to its leaves and writes it as a row. Scoring sends rows the
+same way, unless the whole table proves small enough to broadcast. Only depth and leaf size ever end a branch.
 """
 
-import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions.vectors import from_matrix, map_vectors, to_matrix
+from riskloom.functions.sql import derive, summarise
+from riskloom.functions.vectors import from_cells, map_vectors, to_cells, to_matrix
 from riskloom.models.base import Model
 from riskloom.models.binning import bin_edges, to_bins
-from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
-from riskloom.models.tree_table import pick
+from riskloom.models.blocks import EvolvingBlocks, HeldBlock, matrix_blocks
+from riskloom.models.random_cuts import FIRST_EXIT, LEAF, Buds, Nodes, at_roots, grow, selected, share_sums, walk
+from riskloom.operators.ordering import group_limit
+from riskloom.runtime import MAX_BROADCAST_BYTES, materialize, materialize_columns, settled, union_all
 from riskloom.sources.store import Store
 
 N_TREES = 250
-MAX_DEPTH = 30
-MIN_LEAF_ROWS = 3
 CUTS_PER_CLASS = 127
-# The model is sent to every executor, at 19 bytes a node, so growth ends before it would pass this size.
-MAX_NODES = 25_000_000
-# A level with more nodes than this takes several scans, which bounds the counts that one scan returns.
-NODES_PER_SCAN = 250_000
-NODES_PER_FILE = 500_000
-REFRESH_LEVELS = 2
-LEAF = -1
-# Pairs of a row and its node are handled this many at a time, which keeps them in the processor's cache.
-PAIRS_PER_STEP = 1 << 16
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The nodes at one depth of all trees. A row goes to side 1 if its bin of ``feature`` exceeds ``cut``.
-
-    Each side leads to a node of the next level, or is a ``LEAF``; only then has it a fraud ``share``.
-    """
-
-    feature: np.ndarray
-    cut: np.ndarray
-    child: np.ndarray
-    share: np.ndarray
-
-    def sides(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """For pairs of a row and its node, the flat position of the side taken in ``child`` and ``share``."""
-        node = node.astype(np.intp)
-        values = pick(bins, row * np.intp(bins.shape[1]) + pick(self.feature, node))
-        return 2 * node + (values > pick(self.cut, node))
+# A group has fewer trees where their trunks would have more exits than this together.
+TREES_PER_GROUP, EXITS_PER_GROUP = 25, 100_000
+# When all rows fit a task there are no trunks to grow, and this many whole trees share one copy of the rows.
+TREES_PER_TASK = 8
+TRUNKS = -1
+PARTS_SCHEMA = "tree_group int, branch bigint, n_roots int, feature binary, cut binary, child binary, share binary"
+_NODE_TYPES = Nodes(np.int16, np.uint8, np.int32, np.float32)
 
 
 @dataclass(frozen=True)
 class ExtraTrees(Model):
-    """Its score is the mean of its trees' leaf fraud shares."""
+    """Its score is the mean of its trees' leaf fraud shares. ``parts`` has each group's trunks and its branches."""
 
     edges: np.ndarray
-    levels: list[_Level]
-
-    def fraud_shares(self, points: np.ndarray) -> np.ndarray:
-        n_trees, bins, sums = len(self.levels[0].cut), to_bins(points, self.edges).T.copy(), np.zeros(len(points))
-        for start in range(0, n_trees * len(points), PAIRS_PER_STEP):
-            node, row = np.divmod(np.arange(start, min(start + PAIRS_PER_STEP, n_trees * len(points))), len(points))
-            for level in self.levels:
-                side = level.sides(bins, row, node)
-                node = pick(level.child, side)
-                ends = node == LEAF
-                sums += np.bincount(row[ends], pick(level.share, side[ends]), len(points))
-                row, node = row[~ends], node[~ends]
-        return sums / n_trees
+    n_trees: int
+    n_groups: int
+    parts: DataFrame
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        return vectors.withColumn("score", map_vectors(self.fraud_shares))
+        if self._small_parts is not None:
+            sums = map_vectors(partial(_whole_forest_sums, self._small_parts, self.edges))
+            return vectors.withColumn("score", sums / self.n_trees)
+        rows = materialize_columns(vectors.withColumn("_row", F.monotonically_increasing_id()))
+        sums = union_all([materialize(self._routed_sums(rows, group)) for group in range(self.n_groups)])
+        scores = summarise(sums, ["_row"], score=f"sum(share) / {self.n_trees}")
+        return rows.drop("score").join(scores, "_row").drop("_row")
 
     def save(self, store: Store) -> dict:
-        tables = [
-            pa.table(
-                {
-                    "depth": np.full(len(level.cut), depth, np.int16),
-                    "node": np.arange(len(level.cut), dtype=np.int32),
-                    "feature": level.feature,
-                    "cut": level.cut.astype(np.int16),
-                    "child": from_matrix(level.child),
-                    "share": from_matrix(level.share),
-                }
-            )
-            for depth, level in enumerate(self.levels)
-        ]
-        nodes = pa.concat_tables(tables)
-        store.write("nodes", store.spark.createDataFrame(nodes).coalesce(math.ceil(len(nodes) / NODES_PER_FILE)))
-        return {"edges": self.edges.tolist(), "widths": list(map(len, tables))}
+        store.write("parts", self.parts)
+        return {"edges": self.edges.tolist(), "n_trees": self.n_trees, "n_groups": self.n_groups}
 
     @classmethod
     def load(cls, record: dict, store: Store) -> Self:
-        nodes, levels = store.read("nodes").toArrow().sort_by([("depth", "ascending"), ("node", "ascending")]), []
-        for width in record["widths"]:
-            own, nodes = nodes[:width], nodes[width:]
-            feature, cut = own["feature"].to_numpy(), own["cut"].to_numpy().astype(np.uint8)
-            levels.append(_Level(feature, cut, to_matrix(own["child"]), to_matrix(own["share"])))
-        return cls(np.array(record["edges"]), levels)
-
-
-def fit_extra_trees(train: DataFrame, counts: Mapping[int, int], fraud_weight: float, seed: int) -> ExtraTrees:
+        return cls(np.array(record["edges"]), record["n_trees"], record["n_groups"], store.read("parts", PARTS_SCHEMA))
+
+    @cached_property
+    def _small_parts(self) -> dict[tuple[int, int], dict] | None:
+        (n_bytes,) = self.parts.selectExpr(f"sum(200 + {' + '.join(f'length({n})' for n in Nodes._fields)})").first()
+        if n_bytes > MAX_BROADCAST_BYTES:
+            return None
+        return {(part["tree_group"], part["branch"]): part for part in self.parts.toArrow().to_pylist()}
+
+    def _routed_sums(self, rows: DataFrame, group: int) -> DataFrame:
+        """Each row's shares in one group. A branch that many rows reach is copied to as many lanes as they need."""
+        edges, parts = self.edges, self.parts.where(f"tree_group = {group}")
+        trunks = parts.where(f"branch = {TRUNKS}").first().asDict()
+
+        def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins, ids = to_bins(to_matrix(batch["features"]), edges).T.copy(), batch["_row"].to_numpy()
+                sums, branches, bounds, row = _route(trunks, bins)
+                sent = {"branch": branches, "n": np.diff(bounds), "ids": to_cells(ids[row], bounds)}
+                both = [pa.table(sent | {"bins": to_cells(bins[row], bounds)}), pa.table({"_row": ids, "share": sums})]
+                yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+        def answered(sent: pa.Table, branch: pa.Table) -> pa.Table:
+            ids = from_cells(sent["ids"], np.int64)
+            bins = from_cells(sent["bins"], np.uint8).reshape(len(ids), len(edges))
+            return pa.table({"_row": ids, "share": np.zeros(len(ids)) + share_sums(*_read(branch.to_pylist()[0]), bins)})
+
+        schema = "branch bigint, n bigint, ids binary, bins binary, _row bigint, share double"
+        routes = rows.select("_row", "features").mapInArrow(routed, schema)
+        sent = routes.where("branch IS NOT NULL")
+        lanes = summarise(sent, ["branch"], n_lanes=f"ceil(sum(n) / {group_limit(rows.sparkSession)})")
+        lanes = settled(lanes, broadcast=True)
+        queues = sent.join(lanes, "branch").selectExpr("branch", "pmod(xxhash64(ids), n_lanes) AS lane", "ids", "bins")
+        copies = derive(parts.join(lanes, "branch"), lane="explode(sequence(0, n_lanes - 1))").drop("n_lanes")
+        met = queues.groupBy("branch", "lane").cogroup(copies.groupBy("branch", "lane"))
+        in_trunks = routes.where("branch IS NULL").select("_row", "share")
+        return summarise(in_trunks.union(met.applyInArrow(answered, in_trunks.schema)), ["_row"], share="sum(share)")
+
+
+def fit_extra_trees(
+    train: DataFrame, counts: Mapping[int, int], fraud_weight: float, seed: int, n_trees: int = N_TREES
+) -> ExtraTrees:
     """Grow every tree on all rows of ``train``, whose numbers per label are ``counts``."""
-    rows, random = matrix_blocks(train, "label"), np.random.default_rng(seed)
-    edges = bin_edges(rows, counts, CUTS_PER_CLASS)
-
-    def at_the_roots(block: np.ndarray) -> dict:
-        node, row = np.indices((N_TREES, len(block)), np.int32).reshape(2, -1)
-        bins, label = to_bins(block[:, :-1], edges).T.copy(), block[:, -1].astype(np.uint8)
-        return {"bins": bins, "label": label, "row": row, "node": node}
-
-    # Each open node has its rows per class, and per feature the range of bins that its ancestors leave it.
-    sizes = np.tile([counts[0], counts[1]], (N_TREES, 1))
-    ranges = np.tile(np.array([0, edges.shape[1] - 1], np.uint8), (N_TREES, len(edges), 1))
-    levels = []
-    with EvolvingBlocks(rows.map(at_the_roots), REFRESH_LEVELS) as blocks:
-        while len(sizes):
-            is_full = sum(len(level.cut) for level in levels) + 3 * len(sizes) > MAX_NODES
-            if is_full:
-                log.warning("the extra trees reach their size limit at depth %d", len(levels) + 1)
-            trials = (_try_cuts(blocks, ranges, first, random) for first in range(0, len(sizes), NODES_PER_SCAN))
-            features, cuts, beyond = map(np.concatenate, zip(*trials, strict=True))
-            may_grow = len(levels) + 1 < MAX_DEPTH and not is_full
-            level, sizes = _choose(features, cuts, sizes, beyond, fraud_weight, may_grow)
-            ranges = _narrowed(ranges, level)
-            levels.append(level)
-            blocks.change(partial(_descended, level=level))
-    return ExtraTrees(edges, levels)
-
-
-def _try_cuts(
-    blocks: EvolvingBlocks[dict], ranges: np.ndarray, first_node: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one scan's nodes: a few features that can still be cut, a cut in the range of each, and the rows beyond."""
-    ranges = ranges[first_node : first_node + NODES_PER_SCAN]
-    is_spent = ranges[..., 0] == ranges[..., 1]
-    features = np.argsort(random.random(is_spent.shape, np.float32) + is_spent)[:, : math.isqrt(ranges.shape[1])]
-    low, high = np.take_along_axis(ranges, features[..., None], axis=1).transpose(2, 0, 1)
-    features, cuts = features.astype(np.int16), (low + random.random(low.shape) * (high - low)).astype(np.uint8)
-    count = partial(_count_beyond, first_node=first_node, features=features.T.copy(), cuts=cuts.T.copy())
-    return features, cuts, blocks.total(count).transpose(1, 2, 0)
-
-
-def _count_beyond(block: dict, first_node: int, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """[proposal, node, class]: the block's rows beyond that cut. ``features`` and ``cuts`` are [proposal, node]."""
-    bins, counts = block["bins"], np.zeros((*features.shape, 2), np.int64)
-    for start in range(0, len(block["row"]), PAIRS_PER_STEP):
-        row, node = (block[name][start : start + PAIRS_PER_STEP] for name in ("row", "node"))
-        is_scanned = (first_node <= node) & (node < first_node + features.shape[1])
-        if not is_scanned.any():
-            continue
-        row, node = row[is_scanned].astype(np.intp), node[is_scanned] - np.intp(first_node)
-        low, high = node.min(), node.max() + 1
-        cell, row_start = 4 * (node - low) + 2 * pick(block["label"], row), row * bins.shape[1]
-        for counted, feature, cut in zip(counts, features, cuts, strict=True):
-            is_beyond = pick(bins, row_start + pick(feature, node)) > pick(cut, node)
-            counted[low:high] += np.bincount(cell + is_beyond, minlength=4 * (high - low))[1::2].reshape(-1, 2)
-    return counts
-
-
-def _choose(
-    features: np.ndarray, cuts: np.ndarray, sizes: np.ndarray, beyond: np.ndarray, fraud_weight: float, may_grow: bool
-) -> tuple[_Level, np.ndarray]:
-    """The level made of each node's proposal of least Gini impurity, and the sizes of the next level's nodes."""
-    sides = np.stack([sizes[..., None] - beyond, beyond], axis=-1)
-    legitimate, frauds = sides[:, 0], sides[:, 1] * fraud_weight
-    impurity = (legitimate * frauds / np.maximum(legitimate + frauds, 1e-300)).sum(axis=-1)
-    impurity[sides.sum(axis=1).min(axis=-1) < MIN_LEAF_ROWS] = np.inf
-    node, best = np.arange(len(sizes)), impurity.argmin(axis=1)
-
-    # A node without a valid proposal is a leaf on both sides, with the share of all its rows.
-    splits = np.isfinite(impurity[node, best])[:, None]
-    sides = np.where(splits[..., None], sides[node, :, best], sizes[..., None]).transpose(0, 2, 1)
-    is_open = may_grow & splits & sides.all(axis=-1) & (sides.sum(axis=-1) >= 2 * MIN_LEAF_ROWS)
-    child = np.where(is_open, is_open.cumsum().reshape(-1, 2) - 1, LEAF).astype(np.int32)
-    share = ~is_open * sides[..., 1] * fraud_weight / (sides @ [1, fraud_weight])
-    return _Level(features[node, best], cuts[node, best], child, share.astype(np.float32)), sides[is_open]
-
-
-def _narrowed(ranges: np.ndarray, level: _Level) -> np.ndarray:
-    """The bin ranges of the next level: side 0 ends at its parent's cut, and side 1 starts after it."""
-    parent, side = np.nonzero(level.child != LEAF)
-    narrowed = ranges[parent]
-    narrowed[np.arange(len(parent)), level.feature[parent], 1 - side] = level.cut[parent] + side
-    return narrowed
-
-
-def _descended(block: dict, level: _Level) -> dict:
-    node = pick(level.child, level.sides(block["bins"], block["row"], block["node"]))
-    goes_on = node != LEAF
-    return block | {"row": block["row"][goes_on], "node": node[goes_on]}
+    edges = bin_edges(train, CUTS_PER_CLASS)
+    roots = Buds(
+        tree_seed=np.random.default_rng(seed).integers(2**64, size=n_trees, dtype=np.uint64),
+        path=np.ones(n_trees, np.uint64),
+        sizes=np.tile([counts[0], counts[1]], (n_trees, 1)),
+        ranges=np.tile(np.array([0, edges.shape[1] - 1], np.uint8), (n_trees, len(edges), 1)),
+    )
+    n_tasks = math.ceil(sum(counts.values()) / group_limit(train.sparkSession))
+    per_group = n_trees if n_tasks == 1 else max(1, min(TREES_PER_GROUP, EXITS_PER_GROUP // n_tasks))
+    groups = [
+        _grown_group(train, edges, fraud_weight, selected(roots, slice(first, first + per_group)), n_tasks)
+        for first in range(0, n_trees, per_group)
+    ]
+    numbered = (parts.selectExpr(f"{group} AS tree_group", "*") for group, parts in enumerate(groups))
+    return ExtraTrees(edges, n_trees, len(groups), union_all(numbered))
+
+
+def _grown_group(train: DataFrame, edges: np.ndarray, fraud_weight: float, roots: Buds, n_tasks: int) -> DataFrame:
+    spark = train.sparkSession
+
+    def binned(block: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(np.vstack([to_bins(block[:, :-1], edges), block[:, -1].astype(np.uint8)]).T)
+
+    if n_tasks == 1:
+        exits, per_branch = roots, TREES_PER_TASK
+        trunks = _forwarding_trunks(math.ceil(len(roots.path) / per_branch))
+    else:
+        pairs = matrix_blocks(train, "label").map(lambda block: at_roots(binned(block), len(roots.path)))
+        with EvolvingBlocks(pairs, refresh_every=2) as blocks:
+            nodes, exits = grow(roots, fraud_weight, blocks.total, blocks.change, exit_rows=group_limit(spark))
+        trunks, per_branch = _part(TRUNKS, nodes, len(roots.path)), 1
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (part,) = trunks.to_pylist()
+        for batch in batches:
+            bins = binned(np.column_stack([to_matrix(batch["features"]), batch["label"]]))
+            _, branches, bounds, row = _route(part, bins)
+            yield pa.record_batch({"branch": branches, "bins": to_cells(bins[row], bounds)})
+
+    def finished(sent: pa.Table) -> pa.Table:
+        branch = sent["branch"][0].as_py()
+        buds = selected(exits, slice(branch * per_branch, (branch + 1) * per_branch))
+        rows = HeldBlock(at_roots(from_cells(sent["bins"], np.uint8).reshape(-1, len(edges) + 1), len(buds.path)))
+        return _part(branch, grow(buds, fraud_weight, rows.total, rows.change)[0], len(buds.path))
+
+    sent = train.select("features", "label").mapInArrow(routed, "branch bigint, bins binary")
+    branches = sent.repartition(n_tasks * trunks["n_roots"][0].as_py(), "branch").groupBy("branch")
+    first = spark.createDataFrame(trunks)
+    return materialize_columns(first.union(branches.applyInArrow(finished, first.schema)))
+
+
+def _forwarding_trunks(n_branches: int) -> pa.Table:
+    """One root for each branch, with a cut that no bin exceeds."""
+    child = np.column_stack([FIRST_EXIT - np.arange(n_branches), np.full(n_branches, LEAF)])
+    return _part(TRUNKS, Nodes(np.zeros(n_branches), np.full(n_branches, 255), child, np.zeros(child.shape)), n_branches)
+
+
+def _part(branch: int, nodes: Nodes, n_roots: int) -> pa.Table:
+    cells = {name: [getattr(nodes, name).astype(kind).tobytes()] for name, kind in _NODE_TYPES._asdict().items()}
+    return pa.table({"branch": [branch], "n_roots": pa.array([n_roots], pa.int32()), **cells})
+
+
+def _read(part: dict) -> tuple[Nodes, int]:
+    return Nodes(*(np.frombuffer(part[name], kind) for name, kind in _NODE_TYPES._asdict().items())), part["n_roots"]
+
+
+def _route(trunks: dict, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's shares in leaves of the trunks; the branches reached; and the rows of each, between its bounds."""
+    nodes, n_roots = _read(trunks)
+    row, side = map(np.concatenate, zip(*walk(nodes, n_roots, bins), strict=True))
+    sums, branch = np.bincount(row, nodes.share[side], len(bins)), FIRST_EXIT - nodes.child[side].astype(np.int64)
+    branch, row = np.divmod(np.sort((branch * len(bins) + row)[branch >= 0]), len(bins))
+    branches, starts = np.unique(branch, return_index=True)
+    return sums, branches, np.append(starts, len(row)), row
+
+
+def _whole_forest_sums(parts: dict[tuple[int, int], dict], edges: np.ndarray, points: np.ndarray) -> np.ndarray:
+    bins, sums = to_bins(points, edges).T.copy(), np.zeros(len(points))
+    for group in sorted(group for group, branch in parts if branch == TRUNKS):
+        in_trunks, branches, bounds, row = _route(parts[group, TRUNKS], bins)
+        sums += in_trunks
+        for branch, rows in zip(branches, np.split(row, bounds[1:]), strict=False):
+            sums[rows] += share_sums(*_read(parts[group, branch]), bins[rows])
+    return sums

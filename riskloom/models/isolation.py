@@ -13,8 +13,7 @@ from riskloom.functions.vectors import to_matrix
 from riskloom.models.base import NoveltyModel
 from riskloom.models.tree_table import NO_CUT, sum_of_leaves
 from riskloom.operators.ordering import numbered
-from riskloom.operators.sampling import draw_rows
-from riskloom.runtime import materialize
+from riskloom.runtime import settled
 
 N_TREES = 300
 ROWS_PER_TREE = 256
@@ -34,13 +33,10 @@ class IsolationForest(NoveltyModel):
 
 def fit_isolation_forest(legitimate: DataFrame, n_rows: int, fraud_share: Fraction, seed: int) -> IsolationForest:
     """Grow each tree in a group of its own, on rows drawn from all ``n_rows`` legitimate ones."""
-    spark = legitimate.sparkSession
-    n_pooled = min(n_rows, N_TREES * ROWS_PER_TREE)
-    pool = materialize(draw_rows(legitimate.select("row_id"), n_rows, n_pooled, seed, "isolation"))
-    random = np.random.default_rng(seed)
-    places = np.array([random.choice(n_pooled, min(n_rows, ROWS_PER_TREE), replace=False) for _ in range(N_TREES)])
+    spark, random = legitimate.sparkSession, np.random.default_rng(seed)
+    places = np.array([random.choice(n_rows, min(n_rows, ROWS_PER_TREE), replace=False) for _ in range(N_TREES)])
     picks = spark.createDataFrame(pa.table({"tree": np.indices(places.shape)[0].ravel(), "place": places.ravel() + 1}))
-    members = numbered(pool, ["row_id"], "place", n_pooled).join(F.broadcast(picks), "place")
+    members = settled(numbered(legitimate.select("row_id"), ["row_id"], "place", n_rows).join(F.broadcast(picks), "place"))
 
     def grow(rows: pa.Table) -> pa.Table:
         tree = rows["tree"][0].as_py()

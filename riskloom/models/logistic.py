@@ -6,9 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.functions.risk import probability
 from riskloom.functions.sql import array, derive, number
-from riskloom.models.base import Model
+from riskloom.models.base import LogOddsModel
 from riskloom.models.blocks import cached, matrix_blocks
 from riskloom.models.newton import minimise_softplus
 
@@ -17,7 +16,7 @@ INVERSE_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
-class LinearModel(Model):
+class LinearModel(LogOddsModel):
     """Log-odds ``intercept + coefficients @ features``. ``objective`` is the value that its fit minimised."""
 
     coefficients: np.ndarray
@@ -28,9 +27,6 @@ class LinearModel(Model):
         terms = (f"{number(weight)} * features[{i}]" for i, weight in enumerate(self.coefficients))
         return " + ".join([number(self.intercept), *terms])
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        return derive(vectors, score=probability(self.margin()))
-
     def log_odds(self, vectors: DataFrame) -> DataFrame:
         return derive(vectors, score=self.margin())
 

@@ -105,13 +105,14 @@ class Preprocessor:
         return replace(self, scalings=[replace(scaling, center=0.0, spread=1.0) for scaling in self.scalings])
 
     def vectorize(self, frame: DataFrame) -> DataFrame:
-        """Add ``features``. A feature that ``frame`` lacks counts as missing in every row."""
+        """Add or replace ``features``. A feature that ``frame`` lacks counts as missing in every row."""
         columns = frame.columns
         aligned = derive(frame, **{name: "NULL" for name in self.feature_names if name not in columns})
         codes = [f"double({quoted(name + '__code')})" for name in self.codes.features]
         entries = array([*(scaling.sql() for scaling in self.scalings), *codes])
         vector = f"CAST({entries} AS array<double>) AS features"
-        return self.codes.encode(aligned, "__code").selectExpr(*map(quoted, columns), vector)
+        kept = (quoted(name) for name in columns if name.lower() != "features")
+        return self.codes.encode(aligned, "__code").selectExpr(*kept, vector)
 
     def save(self, store: Store) -> None:
         scalings = [asdict(scaling) for scaling in self.scalings]

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ DECILES = tuple(Fraction(i, 10) for i in range(11))
 
 # A cell is divided into this many parts; one with no more values than that lists them instead.
 PARTS = 8192
+# Where very many cells are open, each gets fewer parts, and more scans make up for it.
+PARTS_PER_SCAN = 1 << 21
 # 64 cells for each factor e. The offset keeps the tiniest double out of cell 0, which is that of zero,
 # and the cap stands in where there is no finite logarithm.
 _LOG_CELL = "int(signum(value) * (least(ln(abs(value)), 720) * 64 + 50000))"
@@ -81,9 +84,15 @@ def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]
 
 
 def order_statistics(
-    frame: DataFrame, columns: Sequence[str], choose_ranks: Callable[[OrderStatistics], Iterable[int]]
+    frame: DataFrame,
+    columns: Sequence[str],
+    choose_ranks: Callable[[OrderStatistics], Iterable[int]],
+    slack: Fraction = Fraction(0),
 ) -> dict[str, OrderStatistics]:
-    """For each column, the values at the ranks that ``choose_ranks`` picks once it knows the counts."""
+    """For each column, the values at the ranks that ``choose_ranks`` picks once it knows the counts.
+
+    With ``slack``, a value that lies at most this share of the ranks higher will do, which saves scans.
+    """
     found = {name: OrderStatistics() for name in columns}
     if not columns:
         return found
@@ -92,13 +101,13 @@ def order_statistics(
         name, known = columns[column], cells.dropna()
         found[name].n_values = int(known["n"].sum())
         found[name].n_missing = int(cells["n"].sum()) - found[name].n_values
-        open_cells += _narrow(found[name], known, _Cell(name, list(choose_ranks(found[name]))))
+        open_cells += _narrow(found[name], known, _Cell(name, list(choose_ranks(found[name]))), slack)
 
     while open_cells:
         dividing, open_cells = open_cells, []
         for cell_no, parts in _divide(frame, dividing):
             cell = dividing[cell_no]
-            open_cells += _narrow(found[cell.column], parts, cell)
+            open_cells += _narrow(found[cell.column], parts, cell, slack)
     return found
 
 
@@ -116,26 +125,28 @@ def _histogram(values: DataFrame, key: str, part: str) -> Iterable[tuple[int, pd
 def _divide(frame: DataFrame, cells: list[_Cell]) -> Iterable[tuple[int, pd.DataFrame]]:
     """A histogram of at most ``PARTS`` + 1 parts for each cell. There is at most one cell per wanted rank."""
     columns = sorted({cell.column for cell in cells})
+    n_parts = max(16, min(PARTS, PARTS_PER_SCAN // len(cells)))
     ranges = small_table(
         frame.sparkSession,
-        [(i, columns.index(cell.column), cell.low, cell.high, cell.n_values <= PARTS) for i, cell in enumerate(cells)],
-        "cell_no int, column int, start double, stop double, is_small boolean",
+        [(i, columns.index(cell.column), cell.low, cell.high, cell.n_values <= n_parts) for i, cell in enumerate(cells)],
+        "cell_no int, column int, value double, stop double, is_small boolean",
     )
-    inside = column_values(frame, columns).join(F.broadcast(ranges), "column").where("value BETWEEN start AND stop")
-    return _histogram(inside, "cell_no", f"if(is_small, value, rint((value - start) / (stop - start) * {PARTS}))")
+    ranges = derive(ranges, first_cell=_LOG_CELL).withColumnRenamed("value", "start")
+    values = derive(column_values(frame, columns), first_cell=_LOG_CELL)
+    inside = values.join(F.broadcast(ranges), ["column", "first_cell"]).where("value BETWEEN start AND stop")
+    return _histogram(inside, "cell_no", f"if(is_small, value, rint((value - start) / (stop - start) * {n_parts}))")
 
 
-def _narrow(statistics: OrderStatistics, histogram: pd.DataFrame, cell: _Cell) -> list[_Cell]:
+def _narrow(statistics: OrderStatistics, histogram: pd.DataFrame, cell: _Cell, slack: Fraction) -> list[_Cell]:
     """Record the ranks that the ``histogram`` of a cell settles, and return its parts that hold the others."""
-    histogram = histogram.sort_values("low")
-    ends = cell.n_below + histogram["n"].to_numpy().cumsum()
-    homes = np.searchsorted(ends, cell.ranks, side="right")
-    places = np.unique(homes)
+    in_order = np.argsort(histogram["low"].to_numpy())
+    sizes, lows, highs = (histogram[name].to_numpy()[in_order] for name in ("n", "low", "high"))
+    ends, tolerated = cell.n_below + sizes.cumsum(), math.floor(slack * statistics.n_values)
     unsettled = []
-    for place, part in zip(places, histogram.iloc[places].itertuples(), strict=True):
-        ranks = [rank for rank, home in zip(cell.ranks, homes, strict=True) if home == place]
-        if part.low == part.high:
-            statistics.at_rank.update(dict.fromkeys(ranks, part.low))
+    for place, ranks in groupby(sorted(cell.ranks), lambda rank: ends.searchsorted(rank, side="right")):
+        size, low, high = int(sizes[place]), float(lows[place]), float(highs[place])
+        if low == high or size <= tolerated:
+            statistics.at_rank.update(dict.fromkeys(ranks, high))
         else:
-            unsettled.append(_Cell(cell.column, ranks, int(ends[place]) - part.n, part.n, part.low, part.high))
+            unsettled.append(_Cell(cell.column, list(ranks), int(ends[place]) - size, size, low, high))
     return unsettled

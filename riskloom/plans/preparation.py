@@ -63,7 +63,7 @@ def vectorize_table(table: DataFrame) -> tuple[Preprocessor, DataFrame]:
 
 def card_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of the card transactions, ready to be read many times."""
-    return materialize(training_rows(read_table(spark, data_dir, "card_transactions")))
+    return materialize_columns(training_rows(read_table(spark, data_dir, "card_transactions")))
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def score_batch(
     """
     store = Store.at(new.sparkSession, output_dir)
     needs_time = detector.feature_mode != "none"
-    scored = materialize(detector.add_margin(detector.score(new, history)))
+    scored = materialize(detector.decide(detector.add_features(new, history), with_margin=True))
 
     def report() -> None:
         n_scored, n_alerts = scored.selectExpr("count(*)", "count_if(is_alert = 1)").first()
@@ -101,7 +101,7 @@ def score_without_history(spark: SparkSession, data_dir: str, output_dir: str |
 def top_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten riskiest new transactions, for an analyst to look at first."""
     detector = read_detector(spark, data_dir, MAIN_DETECTOR)
-    top = riskiest(detector.add_margin(detector.decide(featured_new_transactions(spark, data_dir))))
+    top = riskiest(detector.decide(featured_new_transactions(spark, data_dir), with_margin=True))
     return top.select("rank_no", "row_id", "time_s", "card_id", "amount", "category", "risk_score", "risk_band")
 
 

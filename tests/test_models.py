@@ -7,15 +7,16 @@ from functools import partial
 import numpy as np
 import pytest
 
-from riskloom.models import blocks
+from riskloom.models import blocks, extra_trees, random_cuts
 from riskloom.models.base import TooLittleDataError
-from riskloom.models.boosting import LEAF_PENALTY, REFRESH_TREES, Booster, fit_boosting
+from riskloom.models.binning import bin_edges
+from riskloom.models.boosting import CUTS_PER_CLASS, LEAF_PENALTY, MIN_LEAF_CURVATURE, Booster, fit_boosting
 from riskloom.models.catalog import Ensemble, fit_classifier, fit_model, fit_novelty, load_model, save_model
 from riskloom.models.tree_table import reached_nodes
 from riskloom.runtime import concurrently
 from riskloom.settings import CLASSIFIERS, NOVELTY_MODELS, RunSettings
 from tests import brute_force
-from tests.building import points_frame
+from tests.building import group_rows, points_frame
 
 N_TRAIN = 500
 
@@ -84,7 +85,7 @@ def test_logistic_regression_reaches_the_optimum_despite_huge_values(spark, data
 
 def test_every_boosted_leaf_is_a_newton_step_on_all_rows(spark, data):
     _, points, labels = data
-    booster = Booster(max_trees=REFRESH_TREES + 4, learning_rate=0.1, depth=3)
+    booster = Booster(max_trees=28, learning_rate=0.1, depth=3)
     frame = points_frame(spark, points, labels).withColumnRenamed("row_id", "place").coalesce(3)
     model = fit_boosting(frame, dict(enumerate(np.bincount(labels))), 4.0, booster, seed=1)
     assert len(model.leaves) == booster.max_trees
@@ -96,6 +97,82 @@ def test_every_boosted_leaf_is_a_newton_step_on_all_rows(spark, data):
         margins += values[leaf]
 
 
+def test_every_boosted_cut_is_the_best_for_the_current_gradients(spark, data):
+    points, _, labels = data
+    frame = points_frame(spark, points, labels).withColumnRenamed("row_id", "place")
+    model = fit_boosting(frame, dict(enumerate(np.bincount(labels))), 4.0, Booster(8, 0.5, depth=3), seed=1)
+    edges, weights, margins = bin_edges(frame, CUTS_PER_CLASS), 1 + 3.0 * labels, np.full(len(labels), model.base)
+
+    def gain(inside, goes_right, chance) -> float:
+        sides = np.array([inside & goes_right, inside & ~goes_right, inside]) * weights
+        slopes, curvatures = sides @ (chance - labels), sides @ (chance * (1 - chance))
+        return slopes**2 / (curvatures + LEAF_PENALTY) @ [1, 1, -1] if curvatures.min() >= MIN_LEAF_CURVATURE else 0
+
+    for features, cuts, values in zip(model.features, model.cuts, model.leaves, strict=True):
+        chance, members = 1 / (1 + np.exp(-margins)), [np.ones(len(labels), bool)]
+        for inside, feature, cut in zip(members, features, cuts, strict=False):
+            best = max(gain(inside, points[:, i] > edge, chance) for i in range(5) for edge in edges[i])
+            assert gain(inside, points[:, feature] > cut, chance) == pytest.approx(best, abs=1e-4)
+            members += [inside & (points[:, feature] <= cut), inside & (points[:, feature] > cut)]
+        margins += values @ members[7:]
+
+
+def test_boosting_by_scans_gives_the_trees_of_one_task(spark, data, monkeypatch):
+    monkeypatch.setattr(blocks, "REFRESHES_PER_CHECKPOINT", 2)
+    points, _, labels = data
+    frame = points_frame(spark, points, labels).withColumnRenamed("row_id", "place").coalesce(3)
+    booster = Booster(6, 0.2, 3, row_share=0.8, feature_share=0.8, held_out_share=0.1)
+    fit = partial(fit_boosting, frame, dict(enumerate(np.bincount(labels))), 4.0, booster, 1)
+    whole = fit()
+    with group_rows(spark, 100):
+        assert fit().save(None) == whole.save(None)
+
+
+def test_bin_edges_are_class_quantiles_however_rows_are_stored(spark, data):
+    points, labels = data[0][:, :2] + [0, 1e6], data[2]
+    edges = bin_edges(points_frame(spark, points, labels).coalesce(1), 10)
+    assert (bin_edges(points_frame(spark, points, labels).repartition(7), 10) == edges).all()
+    for label, feature in np.ndindex(2, 2):
+        shares = (points[labels == label, feature, None] <= edges[feature]).mean(axis=0)
+        assert all(((level <= shares) & (shares <= level + 0.065)).any() for level in np.arange(0.05, 1, 0.1))
+
+
+def test_extra_trees_are_the_same_when_tasks_are_tiny_and_nothing_is_broadcast(spark, data, store, monkeypatch):
+    points, labels = data[0][:, 2:], data[2]
+    frame = points_frame(spark, points, labels).coalesce(2)
+    fit = partial(extra_trees.fit_extra_trees, frame, dict(enumerate(np.bincount(labels))), 1.0, 1, n_trees=3)
+    expected = scores_of(fit(), frame)
+    # If every leaf holds the true fraud share of its rows, the scores add up to the number of frauds.
+    assert expected.sum() == pytest.approx(labels.sum()) and len(set(expected)) > 10
+
+    monkeypatch.setattr(extra_trees, "TREES_PER_GROUP", 2)
+    monkeypatch.setattr(random_cuts, "NODES_PER_COUNT", 3)
+    with group_rows(spark, 150):
+        model = load_model(save_model(fit(), store), store)
+        assert model.n_groups == 2 and model.parts.count() > 6
+        assert scores_of(replace(model), frame) == pytest.approx(expected, abs=1e-12)
+    monkeypatch.setattr(extra_trees, "MAX_BROADCAST_BYTES", 0)
+    with group_rows(spark, 30):
+        assert scores_of(model, frame) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("max_depth", [20, 30])
+def test_branches_grow_until_the_leaf_size_or_the_depth_ends_them(monkeypatch, max_depth):
+    monkeypatch.setattr(random_cuts, "MAX_DEPTH", max_depth)
+    bins = np.random.default_rng(0).integers(255, size=(20_000, 10), dtype=np.uint8)
+    bins[:, -1] %= 2
+    sizes, ranges = np.bincount(bins[:, -1])[None], np.tile(np.uint8([0, 254]), (1, 9, 1))
+    rows = blocks.HeldBlock(random_cuts.at_roots(bins, 1))
+    nodes, _ = random_cuts.grow(random_cuts.Buds(np.uint64([7]), np.uint64([1]), sizes, ranges), 1.0, rows.total, rows.change)
+    depth = np.ones(len(nodes.cut), int)
+    for node, children in enumerate(nodes.child):
+        depth[children[children >= 0]] = depth[node] + 1
+    ((_, leaves),) = random_cuts.walk(nodes, 1, bins)
+    leaf_rows = np.unique(leaves, return_counts=True)[1]
+    assert 20 <= depth.max() <= max_depth and leaf_rows.min() == random_cuts.MIN_LEAF_ROWS
+    assert np.median(leaf_rows) < 2 * random_cuts.MIN_LEAF_ROWS
+
+
 def test_boosting_stops_early_on_noise(spark, data):
     points, _, labels = data
     frame = points_frame(spark, points[:, 2:], labels).withColumnRenamed("row_id", "place").coalesce(1)
