@@ -27,9 +27,12 @@ _DIGEST_COLUMNS = ("_copies", "_folded", "_total")
 def add_features_after(history: DataFrame, new: DataFrame) -> DataFrame:
     """The timed rows of ``new`` with their features.
 
-    At equal times history comes first, in the order of its ``batch_no`` if it has one.
+    At equal times history comes first, in the order of its ``batch_no`` if it has one. If only one side
+    has text cards, cards are compared as text.
     """
     require_time_and_amount(new, "input")
+    if {dict(side.dtypes).get("card_id") for side in (history, new)} == {"string", "bigint"}:
+        history, new = (derive(side, card_id="string(card_id)") for side in (history, new))
     past = _as_history(history).drop(*(name for name in HISTORY_COLUMNS if name not in new.columns))
     rows, n_rows = _filled(union_all([derive(timed(new), _arrival=str(AFTER_DELIVERIES)), past]))
     if not fits_one_task(new.sparkSession, n_rows):

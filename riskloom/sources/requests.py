@@ -12,18 +12,21 @@ from riskloom.schema import PAYMENT
 # The variant types that a value may have, by the first three letters of their names. VOID is JSON null.
 _ALLOWED = {
     "double": "('VOI', 'BIG', 'DEC', 'DOU')",
-    "bigint": "('VOI', 'BIG')",
+    "bigint": "('VOI', 'BIG', 'DEC')",
     "string": "('VOI', 'STR')",
 }
 _OBJECTS = "array<map<string, variant>>"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_requests(requests: DataFrame, with_history: bool) -> DataFrame:
     """Add the lists of JSON objects, and a ``status``: 'malformed', 'empty', 'missing_column' or 'ok'.
 
     A request to be scored ``with_history`` also needs a well-formed history, and the keys ``time_s`` and
-    ``amount`` somewhere in its lists. Otherwise its history is not looked at.
+    ``amount`` somewhere in its lists. Otherwise its history is not looked at. Of a repeated key the last value
+    counts, which this turns on for the session.
     """
+    requests.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     # Inside a list that must end in a marker, anything that trails the payload's object is an error too.
     wrapped = derive(requests, _json="try_parse_json('[' || payload || ',true]')")
     is_single = "to_json(try_variant_get(_json, '$[1]')) = 'true' AND try_variant_get(_json, '$[2]') IS NULL"
@@ -61,8 +64,10 @@ def request_payments(parsed: DataFrame) -> DataFrame:
 
 
 def _well_typed(objects: str) -> str:
-    checks = (
+    checks = [
         f"coalesce(left(schema_of_variant(item['{name}']), 3), 'VOI') IN {_ALLOWED[kind]}"
         for name, kind in PAYMENT.items()
-    )
+    ]
+    card = "try_cast(item['card_id'] AS {})"
+    checks.append(f"({card.format('double')} IS NULL OR {card.format('decimal(38, 18)')} = {card.format('bigint')})")
     return f"forall({objects}, item -> item IS NOT NULL AND {' AND '.join(checks)})"

@@ -20,9 +20,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the standard tables with its declared schema, NaN left in, so that any filter can reach the files."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables, with its declared schema and NaN read as null."""
-    return nan_to_null(spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)))
+    return nan_to_null(scan_table(spark, data_dir, name))
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,23 +40,24 @@ def read_transactions(spark: SparkSession, path: str, renames: Mapping[str, str]
 
     The file decides which columns there are. ``renames`` maps its names to the standard ones
     (``time_s``, ``card_id``, ``category``, ``amount``, ``label``, ...), which get their standard types.
-    Without a ``row_id``, rows are numbered in file order.
+    Cards stay text unless all are plain whole numbers. Labels that are not all whole stay fractions, for validation
+    to refuse. Without a ``row_id``, rows are numbered in file order.
     """
     is_csv = str(path).rstrip("/").lower().endswith((".csv", ".csv.gz"))
     frame = spark.read.csv(str(path), header=True, escape='"') if is_csv else spark.read.parquet(str(path))
     frame = frame.withColumnsRenamed(dict(renames or {}))
     if "row_id" not in frame.columns:
         frame = _numbered_in_file_order(frame)
+    frame = nan_to_null(frame)
     if is_csv:
-        frame = _typed_csv_columns(frame)
-    mistyped = [name for name, kind in frame.dtypes if KNOWN_TYPES.get(name, kind) != kind]
-    return nan_to_null(derive(frame, **{name: f"CAST({name} AS {KNOWN_TYPES[name]})" for name in mistyped}))
+        frame = derive(frame, **{name: null_if_missing(quoted(name)) for name, kind in frame.dtypes if kind == "string"})
+    return nan_to_null(derive(frame, **_conversions(frame, guess_numbers=is_csv)))
 
 
-def delivery_numbers(deliveries: DataFrame) -> list[int]:
-    """The distinct values of ``batch_no``, rising."""
+def delivery_numbers(deliveries: DataFrame) -> list[int | None]:
+    """The distinct values of ``batch_no``, rising, with null first."""
     found = collect_bounded(deliveries.select("batch_no").distinct(), MAX_DELIVERIES, "deliveries")
-    return sorted(row.batch_no for row in found)
+    return sorted((row.batch_no for row in found), key=lambda number: (number is not None, number))
 
 
 def null_if_missing(field: str) -> str:
@@ -59,21 +65,26 @@ def null_if_missing(field: str) -> str:
     return f"if({field} IN ({', '.join(map(text, MISSING_WORDS))}), NULL, {field})"
 
 
-def _typed_csv_columns(frame: DataFrame) -> DataFrame:
-    """Read missing words as null; a column of no standard name is numeric if all its values are."""
-    fields = [name for name, kind in frame.dtypes if kind == "string"]
-    frame = derive(frame, **{name: null_if_missing(quoted(name)) for name in fields})
-    # Whole numbers pass through a decimal, which reads "1.0" and keeps all 64 bits of an id.
-    types = {name: "decimal(38, 18)" for name in fields if KNOWN_TYPES.get(name) in ("bigint", "int")}
-    all_numbers = {
-        name: f"count({quoted(name)}) = count(try_cast({quoted(name)} AS double))"
-        for name in fields
-        if name not in KNOWN_TYPES
-    }
-    if all_numbers:
-        verdicts = summarise(frame, [], **all_numbers).first().asDict()
-        types |= {name: "double" for name, is_numeric in verdicts.items() if is_numeric}
-    return derive(frame, **{name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()})
+def _conversions(frame: DataFrame, guess_numbers: bool) -> dict[str, str]:
+    """Casts to the standard types and, on request, of other text columns in which every value is a number."""
+    casts, conditions = {}, {}
+    for name, kind in frame.dtypes:
+        column, wanted = quoted(name), KNOWN_TYPES.get(name, "double" if guess_numbers else kind)
+        if wanted == kind:
+            continue
+        # Whole numbers pass through a decimal, which reads "1.0" and keeps all 64 bits of an id.
+        exact = f"CAST({column} AS decimal(38, 18))" if wanted in ("bigint", "int") else column
+        casts[name] = f"CAST({exact} AS {wanted})"
+        if name == "card_id" and kind == "string":
+            conditions[name] = f"string(try_cast(try_{exact} AS bigint)) = regexp_replace({column}, '[.]0*$', '')"
+        elif name == "label":
+            conditions[name] = f"try_cast(double({column}) AS int) = double({column})"
+        elif name not in KNOWN_TYPES:
+            conditions[name] = f"try_cast({column} AS double) IS NOT NULL"
+    misfits = {name: f"count_if({quoted(name)} IS NOT NULL AND ({fits}) IS NOT TRUE)" for name, fits in conditions.items()}
+    found = summarise(frame, [], **misfits).first().asDict() if misfits else {}
+    casts = {name: cast for name, cast in casts.items() if not found.get(name)}
+    return casts | ({"label": "double(label)"} if found.get("label") else {})
 
 
 def _numbered_in_file_order(frame: DataFrame) -> DataFrame:

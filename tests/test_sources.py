@@ -74,6 +74,9 @@ def test_request_statuses(spark):
         f'{{"transactions": [{item}], "history": null}}': ("ok", "ok"),
         '{"transactions": [{"time_s": 1}], "history": [{"amount": 2e0}]}': ("ok", "ok"),
         '{"transactions": [{"time_s": 1, "Amount": 2}]}': ("missing_column", "ok"),
+        '{"transactions": [{"time_s": 1, "amount": 2, "memo": 1, "memo": 2}]}': ("ok", "ok"),
+        '{"transactions": [{"time_s": 1, "amount": 2, "card_id": 7.0}]}': ("ok", "ok"),
+        '{"transactions": [{"card_id": 99999999999999999999}]}': ("malformed", "malformed"),
         '{"transactions": []}': ("empty", "empty"),
         f'{{"transactions": [{item}], "history": 5}}': ("malformed", "ok"),
         '{"transactions": [], "history": [{"amount": "1"}]}': ("malformed", "empty"),
@@ -116,3 +119,17 @@ def test_csv_gets_standard_names_types_and_ids_in_file_order(spark, tmp_path):
     first, *others = sorted(frame.collect())
     assert tuple(first) == (1, 7.0, 9007199254740993, None, 'x, "y"', 1)
     assert [(row.row_id, row.time_s) for row in others] == [(i + 2, i) for i in range(50)]
+
+
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_fractional_labels_are_refused_not_rounded(spark, tmp_path, form):
+    path = str(tmp_path / f"payments.{form}")
+    small_table(spark, [(1.0,)] * 40 + [(0.7,), (1.9,)], "label double").write.save(path, form, header=True)
+    with pytest.raises(UnusableDataError, match="bad_label"):
+        validate(read_transactions(spark, path))
+
+
+@pytest.mark.parametrize("cards", [["C-17", "17"], ["007", "7"], ["1", "1" * 25], ["1.5", "1"]])
+def test_cards_that_numbers_would_change_stay_text(spark, tmp_path, cards):
+    (tmp_path / "cards.csv").write_text("row_id,card_id\n" + "".join(f"{i},{card}\n" for i, card in enumerate(cards)))
+    assert [row.card_id for row in sorted(read_transactions(spark, str(tmp_path / "cards.csv")).collect())] == cards
