@@ -5,21 +5,59 @@ ones are folded into one weighted row per category. No card is ever gathered int
 a card with a third of all traffic is as safe as any other.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions.money import total_of
 from riskloom.functions.sql import derive, summarise
 from riskloom.operators.history import LONGEST_WINDOW, SPENDING_FEATURES, VELOCITY_FEATURES, with_history
 from riskloom.operators.skew import join_lookup
+from riskloom.runtime import materialize, settled
 from riskloom.schema import BEFORE_DELIVERIES
+from riskloom.sources.store import Store
 
-STATE_SCHEMA = (
-    "card_id bigint, category string, time_s double, batch_no int, row_id bigint,"
-    " n_rows bigint, n_amounts bigint, amount_sum double"
-)
+_MEMORY = "category string, time_s double, batch_no int, row_id bigint, n_rows bigint, n_amounts bigint, amount_sum double"
+STATE_SCHEMA = f"card_id bigint, {_MEMORY}"
 STATE_FEATURES = [*VELOCITY_FEATURES, *SPENDING_FEATURES]
 
 
+@dataclass(frozen=True)
+class StoredCardState:
+    """The state in a store. A delivery's part holds only the cards it touched; a card's last part is the valid one.
+
+    Every ``snapshot_every``-th part also takes along all other cards, so that readers never go further back.
+    """
+
+    store: Store
+    card_type: str = "bigint"
+    snapshot_every: int = 32
+
+    def applied(self) -> list[int]:
+        return self.store.parts("card_state")
+
+    def read(self, before: float = math.inf, cards: DataFrame | None = None) -> DataFrame:
+        """The state that the deliveries numbered below ``before`` left, of all cards or of the given ones."""
+        snapshots = [number for number in self.applied()[:: self.snapshot_every] if number < before]
+        schema = f"card_id {self.card_type}, {_MEMORY}, part bigint"
+        rows = self.store.read_parts("card_state", schema, before, since=max(snapshots, default=-math.inf))
+        rows = rows if cards is None else rows.join(cards, "card_id", "left_semi")
+        last_parts = summarise(rows, ["card_id"], last_part="max(part)")
+        return join_lookup(rows, last_parts, "card_id").where("part = last_part").drop("part", "last_part")
+
+    def of_cards_in(self, transactions: DataFrame, before: int) -> DataFrame:
+        """The earlier state of just the cards that occur in ``transactions``."""
+        return materialize(self.read(before, settled(transactions.select("card_id").distinct(), broadcast=True)))
+
+    def upsert(self, number: int, earlier: DataFrame, transactions: DataFrame) -> None:
+        """Store delivery ``number``, given the ``earlier`` state of its cards, unless it is stored already."""
+        state, place = absorb(earlier, transactions), sum(part < number for part in self.applied())
+        if place and place % self.snapshot_every == 0:
+            state = state.unionByName(join_lookup(self.read(number), last_times(earlier), "card_id", "left_anti"))
+        self.store.append_once("card_state", number, derive(state, part=f"{number}L"))
+
+
 def absorb(state: DataFrame, transactions: DataFrame) -> DataFrame:
     """The state after some more transactions. New cards are added, known ones updated and the rest kept."""
     rows = _with_recency(state.unionByName(_as_state(transactions)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import velocity_table
 from riskloom.operators.amount_fill import approximate_fills, fill_amounts
-from riskloom.operators.card_state import STATE_SCHEMA, absorb, card_summary
+from riskloom.operators.card_state import StoredCardState, card_summary
 from riskloom.operators.features import (
     CARD_FEATURES,
     GLOBAL_FEATURES,
@@ -59,19 +59,20 @@ def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_card_state(history: DataFrame, deliveries: DataFrame, store: Store) -> DataFrame:
     """Bring the stored card state up to date with all deliveries, and return its summary per card.
 
-    The state after each delivery is stored under that delivery's number. A rerun therefore skips what was
+    What a delivery changes is stored under that delivery's number. A rerun therefore skips what was
     applied and resumes with the first delivery that was not.
     """
     steps = {BEFORE_DELIVERIES: history}
     steps |= {number: deliveries.where(F.col("batch_no") == number) for number in delivery_numbers(deliveries)}
-    applied = store.parts("card_state")
+    state = StoredCardState(store, dict(history.dtypes)["card_id"])
+    applied = state.applied()
     for number, transactions in steps.items():
         if number in applied:
             continue
         if applied and number < applied[-1]:
             raise ValueError(f"delivery {number} comes after delivery {applied[-1]} has been applied")
-        store.append_once("card_state", number, absorb(store.read_last_part("card_state", STATE_SCHEMA), transactions))
-    return card_summary(store.read_last_part("card_state", STATE_SCHEMA))
+        state.upsert(number, state.of_cards_in(transactions, before=number), transactions)
+    return card_summary(state.read())
 
 
 def card_state_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from riskloom.plans.scoring import MAIN_DETECTOR, RAW_DETECTOR
 from riskloom.schema import MEASURES
 from riskloom.sources.detectors import read_detector
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.tables import read_table, scan_table, table_path
 from riskloom.streaming import card_features, ingestion, monitoring, scoring
 from riskloom.streaming.runner import read_stream, replay
 
@@ -41,7 +41,7 @@ def stream_card_features(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_score_with_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each delivery scored by the main detector against the card history and all earlier deliveries."""
     store = Store.at(spark, output_dir)
-    detector, history = read_detector(spark, data_dir, MAIN_DETECTOR), read_table(spark, data_dir, "card_transactions")
+    detector, history = read_detector(spark, data_dir, MAIN_DETECTOR), scan_table(spark, data_dir, "card_transactions")
     replay(_deliveries(spark, data_dir), store, partial(scoring.score_on_arrival, detector=detector, history=history))
     return scoring.streamed_scores(store)
 

@@ -7,6 +7,7 @@ is ever deleted.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -111,10 +112,16 @@ class Store:
             return self.read(f"{name}/{part}", frame.schema)
         return self.write(f"{name}/{part}", frame)
 
-    def read_parts(self, name: str, schema: StructType | str, before: int | None = None) -> DataFrame:
-        """All complete parts of a growing table, or those numbered below ``before``."""
-        folders = [path for part, path in self._part_folders(name).items() if before is None or part < before]
-        return self._load(folders, schema)
+    def read_parts(
+        self, name: str, schema: StructType | str, before: float = math.inf, since: float = -math.inf
+    ) -> DataFrame:
+        """All complete parts of a growing table, or those numbered from ``since`` and below ``before``."""
+        return self._load([path for part, path in self._part_folders(name).items() if since <= part < before], schema)
+
+    def complete_folders(self) -> list[str]:
+        """The folders one or two levels below the root that have their marker, as relative paths."""
+        found = ((depth, steps) for depth in (1, 2) for steps in self._matches("*/" * depth + MARKER))
+        return sorted("/".join(steps[-1 - depth : -1]) for depth, steps in found)
 
     def read_last_part(self, name: str, schema: StructType | str, before: int | None = None) -> DataFrame:
         """The last such part alone, for tables whose parts are successive snapshots. Empty without one."""

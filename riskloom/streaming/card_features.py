@@ -7,7 +7,7 @@ state, where a busy card's whole day would be one value handled by one task.
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import derive, summarise
-from riskloom.operators.card_state import STATE_SCHEMA, absorb, features_from_state, last_times
+from riskloom.operators.card_state import StoredCardState, features_from_state, last_times
 from riskloom.operators.features import HISTORY_COLUMNS
 from riskloom.operators.skew import join_lookup
 from riskloom.runtime import concurrently, materialize, union_all
@@ -26,9 +26,10 @@ def compute_features_on_arrival(deliveries: DataFrame, store: Store) -> None:
 
     A written row is never revised, so a row older than its card's latest is 'late' and has no features.
     """
+    stored = StoredCardState(store, dict(deliveries.dtypes)["card_id"])
 
     def handle(delivery: DataFrame, number: int) -> None:
-        state = store.read_last_part("card_state", STATE_SCHEMA, before=number)
+        state = stored.of_cards_in(delivery, before=number)
         rows = join_lookup(delivery.select("batch_no", *HISTORY_COLUMNS), last_times(state), "card_id", "left")
         rows = materialize(derive(rows, status=_STATUS))
         accepted = rows.where("status = 'ok'")
@@ -41,7 +42,7 @@ def compute_features_on_arrival(deliveries: DataFrame, store: Store) -> None:
 
         steps = {
             "features": features,
-            "state": lambda: store.append_once("card_state", number, absorb(state, accepted)),
+            "state": lambda: stored.upsert(number, state, accepted),
             "counts": lambda: store.append_once("status_counts", number, counts),
         }
         concurrently(store.spark, steps)

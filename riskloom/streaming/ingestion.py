@@ -1,8 +1,12 @@
 """Streams that turn what arrives into clean tables: requests into transactions, deliveries into first arrivals."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import derive, summarise
+from riskloom.functions.sql import summarise
 from riskloom.operators.cleaning import content_columns
 from riskloom.runtime import concurrently, materialize
 from riskloom.schema import PAYMENT, TABLES, ddl
@@ -27,9 +31,13 @@ def ingest_requests(requests: DataFrame, store: Store) -> None:
         }
         concurrently(store.spark, steps)
 
-    # Thinning the copies of each input split first keeps a much repeated request from flooding one task.
-    thinned = derive(requests, salt="spark_partition_id()").dropDuplicates(["request_id", "salt"])
-    catch_up(thinned.drop("salt").dropDuplicates(["request_id"]), store, sink)
+    catch_up(requests.mapInArrow(_thinned, requests.schema).dropDuplicates(["request_id"]), store, sink)
+
+
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each request once per batch. That needs no state, and keeps a much repeated request from flooding one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["request_id"].unique(), batch["request_id"]))
 
 
 def ingested_transactions(store: Store) -> DataFrame:
@@ -40,20 +48,23 @@ def drop_repeats_on_arrival(deliveries: DataFrame, store: Store) -> None:
     """Append each transaction to ``first_arrivals`` the first time it is seen, however late a repeat comes.
 
     ``dropDuplicates`` would keep an arbitrary copy. An aggregation keeps the earliest, and combines the
-    copies of a much repeated row before they are shuffled.
+    copies of a much repeated row before they are shuffled. Its state also holds the times of the first and last
+    micro-batch that brought a copy, which a replayed micro-batch keeps; a row is new while the two are equal.
     """
-    earliest = "min(struct(batch_no, row_id))"
-    seen = summarise(deliveries, content_columns(deliveries), earliest=earliest, n_copies="count(*)")
+    stamped = deliveries.selectExpr("*", "current_timestamp() AS _batch_time")
+    seen = summarise(
+        stamped,
+        content_columns(deliveries),
+        earliest="min(struct(batch_no, row_id))",
+        is_new="min(_batch_time) = max(_batch_time)",
+    )
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = materialize(changed.select("earliest.*", "*").drop("earliest"))
-        passed_on = first_arrivals(store, before=batch_id).select("row_id")
-        repeated = rows.where("n_copies > 1").join(passed_on, "row_id", "left_anti")
-        fresh = rows.where("n_copies = 1").unionByName(repeated)
-        store.append_once("first_arrivals", batch_id, fresh.select(*deliveries.columns))
+        fresh = changed.where("is_new").select("earliest.*", "*").select(*deliveries.columns)
+        store.append_once("first_arrivals", batch_id, materialize(fresh))
 
     catch_up(seen, store, sink, mode="update")
 
 
-def first_arrivals(store: Store, before: int | None = None) -> DataFrame:
-    return store.read_parts("first_arrivals", ddl(TABLES["new_transactions"]), before)
+def first_arrivals(store: Store) -> DataFrame:
+    return store.read_parts("first_arrivals", ddl(TABLES["new_transactions"]))

@@ -5,20 +5,49 @@ new files or after a crash, carries on from that checkpoint. Sinks add numbered
 most once, so a micro-batch that is run a second time doubles nothing.
 """
 
+import logging
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.missing import nan_to_null
-from riskloom.schema import TABLES, ddl
+from riskloom.schema import BEFORE_DELIVERIES, TABLES, ddl
 from riskloom.sources.store import Store
 from riskloom.sources.tables import delivery_numbers
 
+# A backlog of single files is worked off in micro-batches of about this size.
+INTAKE_BYTES = 64 << 30
+GLOB_SYNTAX = re.compile(r"[][{}*?,\\]")
 
-def read_stream(spark: SparkSession, path: str, table: str = "new_transactions") -> DataFrame:
+log = logging.getLogger(__name__)
+
+
+class StragglerError(RuntimeError):
+    """Rows came after their delivery, or a later one, was finished. They are kept in the table ``stragglers``."""
+
+
+def read_stream(
+    spark: SparkSession, path: str, table: str = "new_transactions", intake_bytes: int = INTAKE_BYTES
+) -> DataFrame:
     """The Parquet files that appear in a folder, or match a pattern, with the declared schema of ``table``."""
-    return nan_to_null(spark.readStream.schema(ddl(TABLES[table])).parquet(str(path)))
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", intake_bytes)
+    return nan_to_null(reader.parquet(str(path)))
+
+
+def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """The folders below ``inbox`` that by now have their ``_SUCCESS`` marker, for one call of a job.
+
+    A delivery that is written to a folder of its own thus arrives whole, and an interrupted write never does.
+    Folder names with pattern characters are refused: Spark can read the files in such a folder more than once.
+    """
+    folders = Store.at(spark, inbox).complete_folders()
+    if misnamed := [folder for folder in folders if GLOB_SYNTAX.search(folder)]:
+        raise ValueError(f"rename the delivery folder {misnamed[0]!r}: its name reads as a file pattern")
+    # Spark would skip a folder whose marker came more than a week after its files.
+    reader = spark.readStream.schema(ddl(TABLES["new_transactions"])).option("maxFileAge", "36500d")
+    return nan_to_null(reader.parquet(f"{inbox}/{{{','.join(folders) or '_none'}}}"))
 
 
 def catch_up(stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -32,13 +61,31 @@ def catch_up(stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], N
 
 
 def for_each_delivery(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand each delivery to ``handle``, with its ``batch_no``, in rising order. A delivery must arrive whole."""
+    """Hand each delivery to ``handle``, with its ``batch_no``, in rising order; see ``read_deliveries``.
 
-    def sink(batch: DataFrame, _: int) -> None:
-        for number in delivery_numbers(batch):
-            handle(batch.where(F.col("batch_no") == number), number)
+    A finished delivery's results are never revised. If its rows come again they are skipped. Unseen rows under its
+    number, a lower one or none go to ``stragglers``, and once the rest is done a ``StragglerError`` says so.
+    """
+    set_aside = []
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        numbers, last = delivery_numbers(batch), max(store.parts("receipts"), default=BEFORE_DELIVERIES)
+        overdue = [number for number in numbers if number is None or number <= last]
+        if overdue:
+            since = min(set(overdue) - {None}, default=last)
+            seen = store.read_parts("receipts", "batch_no int, row_id bigint", since=since)
+            unseen = batch.where(f"batch_no IS NULL OR batch_no <= {last}").join(seen, seen.columns, "left_anti")
+            if not unseen.isEmpty():
+                set_aside.append(store.append_once("stragglers", batch_id, unseen.select(batch.columns)).count())
+                log.error("%d rows came too late for their delivery", set_aside[-1])
+        for number in numbers[len(overdue) :]:
+            delivery = batch.where(F.col("batch_no") == number)
+            handle(delivery, number)
+            store.append_once("receipts", number, delivery.select("batch_no", "row_id"))
 
     catch_up(stream, store, sink)
+    if set_aside:
+        raise StragglerError(f"{sum(set_aside)} rows came too late for their delivery; see {store.path('stragglers')}")
 
 
 def upsert(store: Store, name: str, batch_id: int, changed: DataFrame, keys: list[str]) -> DataFrame:
@@ -51,4 +98,4 @@ def replay(deliveries: DataFrame, store: Store, job: Callable[[DataFrame, Store]
     """Feed a stored table of deliveries to a streaming ``job``, which restarts from its checkpoint for each."""
     for number in delivery_numbers(deliveries):
         store.append_once("inbox", number, deliveries.where(F.col("batch_no") == number))
-        job(read_stream(store.spark, store.path("inbox/*/*")), store)
+        job(read_deliveries(store.spark, store.path("inbox")), store)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom.functions.clock import DAY
+from riskloom.functions.missing import nan_to_null
 from riskloom.functions.sql import number
 from riskloom.models.detector import Detector
 from riskloom.operators.features import timed
@@ -21,7 +22,8 @@ def score_on_arrival(deliveries: DataFrame, store: Store, detector: Detector, hi
     """Append each delivery to ``scored`` and to the stored ``history``; rows without time go to ``quarantine``.
 
     A delivery sees the given history and the stored deliveries with lower numbers. It is done once it is
-    in ``scored``, and is skipped if it comes again.
+    in ``scored``, and is skipped if it comes again. Give ``history`` as a plain scan, NaN and all: its old part
+    is then skipped inside the scan.
     """
 
     def handle(delivery: DataFrame, batch_no: int) -> None:
@@ -35,8 +37,8 @@ def score_on_arrival(deliveries: DataFrame, store: Store, detector: Detector, hi
         found = concurrently(store.spark, steps)
         earlier = union_all([history, store.read_parts("history", delivery.schema, before=batch_no)])
         if detector.feature_mode != "none" and found["earliest"] is not None:
-            earlier = _shortened(earlier, found["earliest"] - LONGEST_WINDOW, store)
-        store.append_once("scored", batch_no, detector.score(found["history"], earlier))
+            earlier = shortened_history(earlier, found["earliest"] - LONGEST_WINDOW, store)
+        store.append_once("scored", batch_no, detector.score(found["history"], nan_to_null(earlier)))
 
     for_each_delivery(deliveries, store, handle)
 
@@ -45,7 +47,7 @@ def streamed_scores(store: Store) -> DataFrame:
     return store.read_parts("scored", "row_id bigint, batch_no int, risk_score double, is_alert int, risk_band string")
 
 
-def _shortened(history: DataFrame, needed_from: float, store: Store) -> DataFrame:
+def shortened_history(history: DataFrame, needed_from: float, store: Store) -> DataFrame:
     """The history with its old part replaced by a stored digest, so that a delivery reads only recent rows.
 
     A row so late that it reaches into the digest has it rebuilt with an earlier end.

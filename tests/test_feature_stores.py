@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.operators.card_state import STATE_SCHEMA, absorb
+from riskloom.operators.card_state import STATE_SCHEMA, StoredCardState, absorb, card_summary
 from riskloom.operators.velocity_table import VALUES, VelocityTable
 from riskloom.plans.features import upsert_card_state
 from riskloom.plans.features_sql import CARD_STATE_UPSERT, FEATURED_HISTORY_AND_NEW
@@ -28,6 +28,19 @@ def test_card_state_resumes_and_ignores_deliveries_it_has(tables, store, rough_d
         upsert_card_state(history, deliveries.withColumn("batch_no", deliveries.batch_no * 0), store)
 
 
+def test_a_delivery_writes_only_its_cards_until_a_snapshot_is_due(spark, store):
+    schema = "row_id bigint, batch_no int, time_s double, card_id string, category string, amount double"
+    cards = [(0, "A"), (0, "B"), (0, "C"), (1, "A"), (2, "D"), (3, "B"), (4, "A")]
+    frame = small_table(spark, [(i, part, 1e5 * part, card, "x", 2.0) for i, (part, card) in enumerate(cards)], schema)
+    state = StoredCardState(store, "string", snapshot_every=3)
+    for part in range(5):
+        delivery = frame.where(frame.batch_no == part)
+        state.upsert(part, state.of_cards_in(delivery, part), delivery)
+    written = ["".join(sorted({row.card_id for row in store.read(f"card_state/{part}").collect()})) for part in range(5)]
+    assert written == ["ABC", "A", "D", "ABCD", "A"]
+    assert dict(card_summary(state.read()).select("card_id", "n_rows").collect()) == {"A": 3, "B": 2, "C": 1, "D": 1}
+
+
 def test_card_state_keeps_the_last_day_and_folds_the_rest(spark):
     rows = [(i, float(time), 1, "a", 2.0) for i, time in enumerate([0, 1, 2, 13_600, 100_000])]
     frame = small_table(spark, rows, "row_id bigint, time_s double, card_id bigint, category string, amount double")

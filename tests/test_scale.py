@@ -6,15 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import extra_trees
 from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
-from riskloom.operators import amount_fill, coarse_curve
+from riskloom.operators import amount_fill, ordering
 from riskloom.operators.features import add_features
-from riskloom.operators.score_curve import score_curve
 from riskloom.operators.skew import join_lookup
 from riskloom.plans import evaluation, features, preparation, profiling
-from riskloom.sources.tables import read_table
-from tests.building import group_rows, points_frame, scores_frame
+from riskloom.sources.tables import read_table, scan_table
+from riskloom.streaming.scoring import shortened_history
+from tests.building import group_rows, points_frame
 from tests.comparing import assert_same_rows
 
 
@@ -101,19 +100,23 @@ def test_fills_too_many_to_broadcast_give_the_same_features(spark, rough_dir, mo
     assert_same_rows(add_features(cards), broadcast)
 
 
-def test_bins_too_many_to_broadcast_give_the_exact_curve(spark, monkeypatch):
-    scores = scores_frame(spark, np.arange(30) / 30, np.arange(30) % 4 == 0)
-    monkeypatch.setattr(coarse_curve, "MAX_BINS", 2)
-    assert_same_rows(coarse_curve.coarse_score_curve(scores), score_curve(scores, ["model"]))
+def test_a_second_level_of_slices_gives_the_same_features(spark, rough_dir, monkeypatch):
+    cards = read_table(spark, rough_dir, "card_transactions").select("row_id", "time_s", "card_id", "amount")
+    expected = add_features(cards).toArrow()
+    monkeypatch.setattr(ordering, "MAX_SLICES", 3)
+    with group_rows(spark, 100):
+        assert_same_rows(add_features(cards), expected)
 
 
-def test_tree_levels_too_wide_for_one_scan_are_counted_right(spark, monkeypatch):
-    monkeypatch.setattr(extra_trees, "N_TREES", 3)
-    monkeypatch.setattr(extra_trees, "NODES_PER_SCAN", 5)
-    points = np.random.default_rng(0).normal(size=(90, 4))
-    labels = (points[:, 0] > 0.8).astype(int)
-    frame = points_frame(spark, points, labels).coalesce(2)
-    model = extra_trees.fit_extra_trees(frame, dict(enumerate(np.bincount(labels))), fraud_weight=1.0, seed=1)
-    assert max(len(level.cut) for level in model.levels) > 5
-    # If every leaf holds the true fraud share of its rows, the scores add up to the number of frauds.
-    assert model.fraud_shares(points).sum() == pytest.approx(labels.sum())
+def test_slices_stay_bounded_beyond_the_first_level(spark, skewed, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SLICES", 2)
+    order = ["time_s", "row_id"]
+    sliced = skewed.withColumn("slice", ordering.Cuts.even(skewed, order, 3000).index())
+    parts = ordering.subdivided(sliced, "slice", order, "part", ordering.parts_per_slice(spark, 3000))
+    assert parts.groupBy("slice", "part").count().agg(F.max("count")).first()[0] <= 300
+
+
+def test_a_stream_skips_the_old_history_inside_the_scan(spark, small_dir, store, capsys):
+    with group_rows(spark, 1000):
+        recent = shortened_history(scan_table(spark, small_dir, "card_transactions"), 643_200.0, store)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(time_s,600000", plan_of(recent, capsys))

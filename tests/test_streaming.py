@@ -1,7 +1,9 @@
 """Streams give the same tables when deliveries are batched differently and when a run dies midway."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from riskloom.sources.detectors import read_detector
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 from riskloom.streaming import card_features, ingestion, monitoring, scoring
-from riskloom.streaming.runner import read_stream
+from riskloom.streaming.runner import StragglerError, read_deliveries, read_stream
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -23,16 +25,31 @@ class DyingStore(Store):
         raise ConnectionError("made-up crash")
 
 
-def run_with_a_crash(job, arrivals, store, table="new_transactions") -> None:
+def run_with_a_crash(job, arrivals, store, read=read_deliveries) -> None:
     """Run ``job`` after the first arrival; after the second, let it die once and run it again."""
     inbox = store.path("inbox")
     first, second = arrivals
-    first.write.parquet(inbox)
-    job(read_stream(store.spark, inbox, table), store)
-    second.write.mode("append").parquet(inbox)
+    store.append_once("inbox", 1, first)
+    job(read(store.spark, inbox), store)
+    if read is read_deliveries:
+        interrupted_write = Path(inbox, "2", "v00001")
+        interrupted_write.mkdir(parents=True)
+        pq.write_table(second.toArrow(), interrupted_write / "part-0.parquet")
+    store.append_once("inbox", 2, second)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job(read_stream(store.spark, inbox, table), DyingStore(store.spark, store.root))
-    job(read_stream(store.spark, inbox, table), store)
+        job(read(store.spark, inbox), DyingStore(store.spark, store.root))
+    job(read(store.spark, inbox), store)
+
+
+def send_a_second_piece(job, deliveries, store) -> None:
+    """Rows that come under a finished number are set aside and reported once; a mere repeat is skipped."""
+    again = deliveries.where("batch_no = 2")
+    piece = again.withColumn("row_id", -again.row_id).union(again.withColumn("batch_no", again.batch_no + None))
+    store.append_once("inbox", 3, again.union(piece))
+    with pytest.raises(StragglerError):
+        job(read_deliveries(store.spark, store.path("inbox")), store)
+    job(read_deliveries(store.spark, store.path("inbox")), store)
+    assert_same_rows(store.read_parts("stragglers", deliveries.schema), piece)
 
 
 @pytest.fixture
@@ -53,7 +70,9 @@ def mixed_pieces(deliveries):
 def test_requests_count_once_however_late_their_repeat(spark, medium_dir, store):
     requests = read_table(spark, medium_dir, "score_requests")
     arrivals = (requests.where("hash(request_id) > 0"), requests)
-    run_with_a_crash(ingestion.ingest_requests, arrivals, store, "score_requests")
+    run_with_a_crash(
+        ingestion.ingest_requests, arrivals, store, lambda spark, inbox: read_stream(spark, f"{inbox}/*/*", "score_requests")
+    )
     ingested = ingestion.ingested_transactions(store)
     assert_same_rows(ingested, run_sql(streams_sql.STREAM_INGEST_REQUESTS, medium_dir))
     refused = requests.select("request_id").subtract(ingested.select("request_id"))
@@ -67,22 +86,44 @@ def test_repeats_are_remembered_across_restarts(whole_deliveries, rough_dir, sto
     assert_same_rows(ingestion.first_arrivals(store), run_sql(streams_sql.STREAM_DEDUP, rough_dir))
 
 
-def test_card_features_survive_a_crash(whole_deliveries, rough_dir, store):
+def test_card_features_survive_a_crash(deliveries, whole_deliveries, rough_dir, store):
     run_with_a_crash(card_features.compute_features_on_arrival, whole_deliveries, store)
+    send_a_second_piece(card_features.compute_features_on_arrival, deliveries, store)
     features = card_features.streamed_features(store)
     assert_same_rows(features, run_sql(streams_sql.STREAM_CARD_FEATURES, rough_dir))
     counted = card_features.status_counts(store).groupBy("status").sum("n_rows")
     assert dict(counted.collect()) == dict(features.groupBy("status").count().collect())
 
 
-def test_each_delivery_is_scored_and_remembered_once(spark, whole_deliveries, rough_dir, store):
+def test_each_delivery_is_scored_and_remembered_once(spark, deliveries, whole_deliveries, rough_dir, store):
     detector, history = read_detector(spark, rough_dir, "card_main"), read_table(spark, rough_dir, "card_transactions")
-    run_with_a_crash(partial(scoring.score_on_arrival, detector=detector, history=history), whole_deliveries, store)
+    job = partial(scoring.score_on_arrival, detector=detector, history=history)
+    run_with_a_crash(job, whole_deliveries, store)
+    send_a_second_piece(job, deliveries, store)
     scores = scoring.streamed_scores(store)
     assert_same_rows(scores, run_sql(streams_sql.STREAM_SCORE_WITH_HISTORY, rough_dir))
     assert_same_rows(store.read_parts("history", "row_id bigint"), scores.select("row_id"))
 
 
+def test_a_delivery_in_two_pieces_waits_for_its_marker(spark, deliveries, store):
+    rows, folder = deliveries.where("batch_no = 1").toArrow(), Path(store.path("inbox/monday morning"))
+    folder.mkdir(parents=True)
+
+    def n_processed() -> int:
+        card_features.compute_features_on_arrival(read_deliveries(spark, store.path("inbox")), store)
+        return card_features.streamed_features(store).count()
+
+    pq.write_table(rows[:5], folder / "first.parquet")
+    assert n_processed() == 0
+    pq.write_table(rows[5:], folder / "second.parquet")
+    (folder / "_SUCCESS").touch()
+    assert n_processed() == len(rows)
+    (misnamed := folder.with_name("monday [late]")).mkdir()
+    (misnamed / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="file pattern"):
+        n_processed()
+
+
 def test_alert_rates_take_rows_in_any_order(spark, mixed_pieces, rough_dir, store):
     detector = read_detector(spark, rough_dir, "raw_only")
     run_with_a_crash(partial(monitoring.track_alert_rate, detector=detector), mixed_pieces, store)
