@@ -46,11 +46,17 @@ class Boxes:
             node = 2 * node + 1 + np.where(value == self.cut[node], ids >= self.cut_id[node], value > self.cut[node])
         return node - len(self.axis)
 
-    def within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (point number, box) in which the box comes within the point's radius."""
-        point, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+    def within(
+        self, points: np.ndarray, squared_radius: np.ndarray, first: int = 0, n_boxes: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (point number, box) in which the box comes within the point's radius.
+
+        The search can keep to the subtree of ``n_boxes`` boxes that starts at box ``first`` and holds the points.
+        """
+        n_boxes = n_boxes or len(self.axis) + 1
+        point, node = np.arange(len(points)), np.full(len(points), (first + len(self.axis) + 1) // n_boxes - 1)
         gaps = np.zeros_like(points)
-        for _ in range(len(self.axis).bit_length()):
+        for _ in range(n_boxes.bit_length() - 1):
             axis = self.axis[node]
             beyond = points[point, axis] - self.cut[node]
             is_right = beyond >= 0

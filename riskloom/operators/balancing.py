@@ -25,11 +25,17 @@ COPIES_PER_BLOCK = 1024
 
 
 def rebalance(
-    points: DataFrame, strategy: str, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT
+    points: DataFrame,
+    strategy: str,
+    ratio: float = 1.0,
+    seed: int = SEED,
+    reach: float = EXACT,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """The training set under a named strategy, aiming at ``ratio`` frauds per legitimate row.
 
     'none' and 'class_weight' keep the rows as they are. ``reach`` is that of the neighbour search.
+    Several oversamplings of the same points can share their ``fraud_segments``.
     """
     require_choice("balancing strategy", strategy, BALANCE_STRATEGIES)
     if ratio <= 0:
@@ -38,7 +44,7 @@ def rebalance(
         return undersample(points, ratio, seed)
     if strategy in ("smote", "adasyn"):
         oversample = smote if strategy == "smote" else adasyn
-        return with_synthetic(points, oversample(points, ratio, seed, reach))
+        return with_synthetic(points, oversample(points, ratio, seed, reach, segments))
     return points
 
 
@@ -55,16 +61,19 @@ def undersample(frame: DataFrame, ratio: float = 1.0, seed: int = SEED) -> DataF
     return deal(frame, "is_kept", quotas, seed).where("is_kept").drop("is_kept")
 
 
-def smote(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT) -> DataFrame:
+def smote(
+    points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT, segments: DataFrame | None = None
+) -> DataFrame:
     """Synthetic frauds at random places between a fraud and one of its neighbours (Chawla et al., 2002)."""
     counts = class_counts(points)
     n_new = max(0, math.floor(Fraction(str(ratio)) * counts[0]) - counts[1]) if counts[1] > 1 else 0
     n_segments = counts[1] * min(N_NEIGHBOURS, max(counts[1] - 1, 0))
     frauds = materialize(points.where("label = 1").select("row_id", "features"))
-    found = concurrently(
-        points.sparkSession,
-        {"segments": lambda: _segments(frauds, reach), "discrete": lambda: _discrete_coordinates(frauds)},
-    )
+    steps = {
+        "segments": lambda: segments or fraud_segments(frauds, reach),
+        "discrete": lambda: _discrete_coordinates(frauds),
+    }
+    found = concurrently(points.sparkSession, steps)
     draws = points.sparkSession.range(1, n_new + 1).selectExpr(
         "id AS synth_no",
         f"{random_below(max(n_segments, 1), seed, 'segment', 'id')} + 1 AS segment_no",
@@ -77,7 +86,9 @@ def smote(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float
     )
 
 
-def adasyn(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT) -> DataFrame:
+def adasyn(
+    points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float = EXACT, segments: DataFrame | None = None
+) -> DataFrame:
     """Synthetic frauds, allotted to each fraud by its number of legitimate neighbours (He et al., 2008)."""
     counts = class_counts(points)
     n_new = max(0, Fraction(str(ratio)) * counts[0] - counts[1]) if counts[1] > 1 else 0
@@ -89,7 +100,8 @@ def adasyn(points: DataFrame, ratio: float = 1.0, seed: int = SEED, reach: float
         legitimate = join_lookup(around, fraud_ids, "neighbour_row_id", "left_anti")
         return materialize(summarise(legitimate, ["row_id"], legit_neighbours="int(count(*))"))
 
-    found = concurrently(points.sparkSession, {"segments": lambda: _segments(frauds, reach), "exposure": exposure})
+    steps = {"segments": lambda: segments or fraud_segments(frauds, reach), "exposure": exposure}
+    found = concurrently(points.sparkSession, steps)
     (total,) = found["exposure"].selectExpr("coalesce(sum(legit_neighbours), 1)").first()
     quotas = array(f"{round(Fraction(n_new * r, total))}L" for r in range(N_NEIGHBOURS + 1))
     bases = derive(found["exposure"].withColumnRenamed("row_id", "base_row_id"), quota=f"{quotas}[legit_neighbours]")
@@ -118,7 +130,7 @@ def compare_class_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     return summarise(both, ["label"], n_before="count_if(is_before)", n_after="count_if(NOT is_before)")
 
 
-def _segments(frauds: DataFrame, reach: float) -> DataFrame:
+def fraud_segments(frauds: DataFrame, reach: float) -> DataFrame:
     """The lines from each fraud to each of its fraud neighbours, with the points at both ends."""
     pairs = materialize(nearest_neighbours(frauds, reach=reach).drop("distance"))
     # All copies of a point have the same few neighbours, which makes those hot keys.

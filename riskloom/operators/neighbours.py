@@ -1,9 +1,9 @@
 """Nearest neighbours by Euclidean distance, exact or approximate, without forming all pairs.
 
 1. Copies of a point are reduced to the few with the lowest ids; no others can be anyone's neighbour.
-2. Space is divided into equally full boxes. Inside its own box, each query finds a radius that surely
-   holds its neighbours.
-3. The query visits the boxes within that radius, and each box answers with its nearest few.
+2. Space is divided into equally full boxes, and neighbouring boxes form districts, one to a task. Each query
+   finds a radius that surely holds its neighbours in its own box, and shrinks it in the rest of its district.
+3. The query is sent once to each other district with boxes inside that radius, and shrinks it further box by box.
 4. Spark keeps the best answers per query and hands them to the query's copies.
 
 Visiting only the boxes within a fraction ``reach`` of the radius gives the approximate search. In many
@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.functions.geometry import RANK_DECIMALS, Boxes, enclosing_radius, nearest_within
 from riskloom.functions.randomness import random_unit
 from riskloom.functions.sql import derive, number, rounded, summarise
-from riskloom.functions.vectors import to_matrix
+from riskloom.functions.vectors import from_matrix, to_matrix
 from riskloom.operators.skew import join_lookup
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, materialize_columns, settled
 from riskloom.settings import SEED
 
 N_NEIGHBOURS = 5
@@ -30,8 +31,22 @@ EXACT, NEAR_ENOUGH = 1.0, 0.5
 BOX_POINTS = 2048
 # These two bound the sample that is fetched to lay out the boxes.
 MAX_BOX_DEPTH, SAMPLES_PER_BOX = 15, 16
-# A box answers the queries of this many home boxes per task, so a popular box cannot overload one.
-HOMES_PER_WAVE = 32
+DISTRICT_BOXES = 32
+# A district that more queries visit is copied, so that a popular one cannot overload a task.
+VISITS_PER_LANE = 1 << 16
+_ANSWERS = "asker bigint, neighbour_row_id bigint, squared double"
+# An answer fills the first three columns; a visit fills the first and the last four.
+_ANSWERS_AND_VISITS = pa.schema(
+    {
+        "asker": pa.int64(),
+        "neighbour_row_id": pa.int64(),
+        "squared": pa.float64(),
+        "features": pa.list_(pa.float64()),
+        "radius": pa.float64(),
+        "district": pa.int64(),
+        "tour": pa.list_(pa.int64()),
+    }
+)
 
 
 def nearest_neighbours(
@@ -81,29 +96,79 @@ def _search(sites: DataFrame, n_wanted: int, reach: float, box_points: int) -> D
     def home_box(features: pa.Array, ids: pa.Array) -> pa.Array:
         return pa.array(boxes.home(to_matrix(features), ids.to_numpy()))
 
-    def plan_visits(box: pa.Table) -> pa.Table:
-        members, asks = to_matrix(box["features"]), box["asks"].to_numpy()
-        radius = enclosing_radius(members[asks], members, n_wanted) if asks.any() else np.empty(0)
-        asker, visited = boxes.within(members[asks], radius * reach**2)
-        ends = np.cumsum(np.bincount(asker, minlength=len(radius)))
-        tours = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), visited[np.argsort(asker, kind="stable")])
-        askers = box.filter(asks).select(["row_id", "features", "box"])
-        return askers.append_column("radius", pa.array(radius)).append_column("tour", tours)
-
-    def answer(visitors: pa.Table, box: pa.Table) -> pa.Table:
-        queries, radius = to_matrix(visitors["features"]), visitors["radius"].to_numpy()
-        members, ids = to_matrix(box["features"]), box["row_id"].to_numpy()
-        asker, neighbour, squared = nearest_within(queries, radius, members, ids, n_wanted)
-        return pa.table({"asker": visitors["row_id"].take(asker), "neighbour_row_id": neighbour, "squared": squared})
-
-    placed = sites.withColumn("box", home_box("features", "row_id"))
-    plan_schema = "row_id bigint, features array<double>, box bigint, radius double, tour array<bigint>"
-    plans = materialize(placed.groupBy("box").applyInArrow(plan_visits, plan_schema))
-    visits = plans.selectExpr("row_id", "features", "radius", f"box div {HOMES_PER_WAVE} AS wave", "tour")
-    visits = derive(visits, box="explode(tour)").drop("tour")
-    hosts = placed.drop("asks").join(visits.selectExpr("box", "wave AS hosted_wave").distinct(), "box")
-    return (
-        visits.groupBy("box", "wave")
-        .cogroup(hosts.groupBy("box", "hosted_wave"))
-        .applyInArrow(answer, "asker bigint, neighbour_row_id bigint, squared double")
-    )
+    def search_at_home(district: pa.Table) -> pa.Table:
+        return _search_at_home(district.combine_chunks(), boxes, n_wanted, reach, district_boxes)
+
+    def answer(visitors: pa.Table, district: pa.Table) -> pa.Table:
+        tours = visitors["tour"].combine_chunks()
+        stops = (tours.value_parent_indices().to_numpy(), tours.flatten().to_numpy())
+        queries, radius = to_matrix(visitors["features"]), visitors["radius"].to_numpy().copy()
+        return _toured(district, visitors["asker"].to_numpy(), queries, radius, stops, n_wanted)
+
+    # Small inputs get smaller districts, so that they still have several tasks.
+    n_boxes = len(boxes.axis) + 1
+    district_boxes = max(1, min(DISTRICT_BOXES, n_boxes // 8))
+    placed = derive(sites.withColumn("box", home_box("features", "row_id")), district=f"box div {district_boxes}")
+    found = placed.groupBy("district").applyInArrow(search_at_home, from_arrow_schema(_ANSWERS_AND_VISITS))
+    if n_boxes == 1:
+        return found.select("asker", "neighbour_row_id", "squared")
+    found = materialize_columns(found)
+    visits = found.where("district IS NOT NULL").drop("neighbour_row_id", "squared")
+    lanes = settled(summarise(visits, ["district"], n_lanes=f"ceil(count(*) / {VISITS_PER_LANE})"), broadcast=True)
+    visits = derive(visits.join(lanes, "district"), lane="pmod(xxhash64(asker), n_lanes)")
+    hosts = derive(placed.join(lanes, "district"), lane="explode(sequence(0, n_lanes - 1))")
+    met = visits.drop("n_lanes").groupBy("district", "lane").cogroup(hosts.drop("n_lanes").groupBy("district", "lane"))
+    at_home = found.where("district IS NULL").select("asker", "neighbour_row_id", "squared")
+    return at_home.union(met.applyInArrow(answer, _ANSWERS))
+
+
+def _search_at_home(district: pa.Table, boxes: Boxes, n_wanted: int, reach: float, district_boxes: int) -> pa.Table:
+    """The answers from the queries' own district, and a row for each other district that one must visit."""
+    points, ids = to_matrix(district["features"]), district["row_id"].to_numpy()
+    homes, asks = district["box"].to_numpy(), district["asks"].to_numpy()
+    parts = [_ANSWERS_AND_VISITS.empty_table()]
+    for home in np.unique(homes[asks]):
+        askers, queries = ids[asks & (homes == home)], points[asks & (homes == home)]
+        radius = enclosing_radius(queries, points[homes == home], n_wanted)
+        horizon = radius * reach**2
+        nearby = boxes.within(queries, horizon, home // district_boxes * district_boxes, district_boxes)
+        parts.append(_toured(district, askers, queries, radius, nearby, n_wanted))
+
+        query, box = boxes.within(queries, np.minimum(radius, horizon))
+        abroad = np.flatnonzero(box // district_boxes != home // district_boxes)
+        abroad = abroad[np.lexsort((box[abroad], query[abroad]))]
+        trips, starts = np.unique(query[abroad] << 32 | box[abroad] // district_boxes, return_index=True)
+        visits = {
+            "asker": askers[trips >> 32],
+            "features": from_matrix(queries[trips >> 32]),
+            "radius": radius[trips >> 32],
+            "district": trips & 0xFFFFFFFF,
+            "tour": pa.ListArray.from_arrays(np.append(starts, len(abroad)).astype(np.int32), box[abroad]),
+        }
+        parts.append(pa.table(visits))
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _toured(
+    district: pa.Table,
+    askers: np.ndarray,
+    queries: np.ndarray,
+    radius: np.ndarray,
+    stops: tuple[np.ndarray, np.ndarray],
+    n_wanted: int,
+) -> pa.Table:
+    """The nearest few for each query among the boxes it stops at. Each box shrinks ``radius`` in place."""
+    points, ids, homes = to_matrix(district["features"]), district["row_id"].to_numpy(), district["box"].to_numpy()
+    closest, found = np.full((len(queries), n_wanted), np.inf), []
+    visited, n_visitors = np.unique(stops[1], return_counts=True)
+    for box in visited[np.argsort(-n_visitors)]:
+        guests, inside = stops[0][stops[1] == box], homes == box
+        guest, neighbour, squared = nearest_within(queries[guests], radius[guests], points[inside], ids[inside], n_wanted)
+        found.append((guests[guest], neighbour, squared))
+        latest = np.full((len(guests), n_wanted), np.inf)
+        latest[guest, np.arange(len(guest)) - np.searchsorted(guest, guest)] = squared
+        closest[guests] = np.sort(np.hstack([closest[guests], latest]))[:, :n_wanted]
+        radius[guests] = np.minimum(radius[guests], closest[guests, -1] * (1 + 1e-11) + 2 * 10.0**-RANK_DECIMALS)
+    query, neighbour, squared = map(np.concatenate, zip(*found, strict=True))
+    answers = pa.table({"asker": askers[query], "neighbour_row_id": neighbour, "squared": squared})
+    return answers.filter(squared <= radius[query])

@@ -49,7 +49,9 @@ def adasyn_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
 def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts of the untimed source before and after each strategy, counted on the rebalanced sets."""
     points = _untimed_points(spark, data_dir)
-    balanced = concurrently(spark, {name: partial(balancing.rebalance, points, name) for name in BALANCE_STRATEGIES})
+    segments = balancing.fraud_segments(points.where("label = 1").drop("label"))
+    steps = {name: partial(balancing.rebalance, points, name, segments=segments) for name in BALANCE_STRATEGIES}
+    balanced = concurrently(spark, steps)
     return union_all(
         balancing.compare_class_counts(points, after).selectExpr(f"{text(name)} AS strategy", "*")
         for name, after in balanced.items()
