@@ -20,6 +20,12 @@ TOLERATED_FALSE_ALARMS = Fraction(1, 1000)
 IS_ROC_CORNER = "alerts = n OR lower_n IS NULL OR lower_n != n OR lower_frauds != frauds"
 HAS_BOTH_CLASSES = "n_frauds > 0 AND n_frauds < n_cases"
 COST_COLUMNS = ("missed_loss", "baseline_loss", "total_cost", "saving", "saving_share")
+CONFUSION_METRICS = {
+    "precision": ratio("tp", "tp + fp"),
+    "recall": ratio("tp", "tp + fn"),
+    "f1": ratio("2 * tp", "2 * tp + fp + fn"),
+    "mcc": ratio("double(tp) * tn - double(fp) * fn", "sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))"),
+}
 
 
 def ranking_quality(curve: DataFrame, keys: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
@@ -115,16 +121,13 @@ def decision_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
         missed_loss=f"max(fn_factor) * {from_micros('sum(if(score < threshold, fraud_micros, 0))')}",
         baseline_loss=f"max(fn_factor) * {from_micros('sum(fraud_micros)')}",
     )
-    margins = "sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))"
     return counts.selectExpr(
         *keys,
         *("threshold", "tp", "fp", "fn", "tn"),
         "tp + fp AS alerts",
-        f"{ratio('tp', 'tp + fp')} AS precision",
-        f"{ratio('tp', 'tp + fn')} AS recall",
-        f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1",
+        *(f"{CONFUSION_METRICS[name]} AS {name}" for name in ("precision", "recall", "f1")),
         f"{ratio('fp', 'fp + tn')} AS fpr",
-        f"{ratio('double(tp) * tn - double(fp) * fn', margins)} AS mcc",
+        f"{CONFUSION_METRICS['mcc']} AS mcc",
         f"(recall + {ratio('tn', 'tn + fp')}) / (int(tp + fn > 0) + int(tn + fp > 0)) AS balanced_accuracy",
         *("missed_loss", "baseline_loss"),
         "review_cost * alerts + missed_loss AS total_cost",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.risk import IS_NOVELTY
 from riskloom.functions.sql import array, derive, number, text
 from riskloom.operators import charts, comparison, metrics
-from riskloom.operators.bootstrap import average_precision_intervals
+from riskloom.operators.bootstrap import average_precision_intervals, metric_intervals
+from riskloom.operators.calibration import calibrated, fit_isotonic
 from riskloom.operators.coarse_curve import coarse_score_curve
 from riskloom.operators.score_curve import MODEL_AND_SPLIT, score_curve, usable_scores
 from riskloom.operators.thresholds import (
@@ -102,6 +103,20 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.join(average_precision_intervals(curve), "model")
 
 
+def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for every model's other test figures, at the least-cost threshold of its validation rows."""
+    chosen = choose_thresholds(_curve(spark, data_dir, "validation"), {"cost": DecisionRule()})
+    thresholds = settled(chosen.select("model", "threshold"), broadcast=True)
+    return metric_intervals(materialize(read_scores(spark, data_dir, "test").join(thresholds, "model")))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every test score as a fraud probability, by an order-keeping mapping that is learned on validation and stored."""
+    mappings = Store.at(spark, output_dir).write("calibration", fit_isotonic(_curve(spark, data_dir, "validation")))
+    test = materialize(read_scores(spark, data_dir, "test").select("case_id", "model", "label", "score"))
+    return calibrated(test, mappings)
+
+
 def representative_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each classifier, the detected test fraud of median score: the one worth explaining in a report."""
     scores = materialize(read_scores(spark, data_dir, "validation", "test").where(f"NOT {IS_NOVELTY}"))

@@ -6,15 +6,26 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from riskloom.operators.bootstrap import average_precision_intervals
+from riskloom.functions.sql import derive
+from riskloom.operators import bootstrap
+from riskloom.operators.bootstrap import average_precision_intervals, metric_intervals
+from riskloom.operators.calibration import calibrated, fit_isotonic
 from riskloom.operators.coarse_curve import coarse_score_curve
 from riskloom.operators.comparison import blend
 from riskloom.operators.drift import drift_between_splits
 from riskloom.operators.metrics import decisions_at, ranking_quality, top_share_quality
 from riskloom.operators.score_curve import score_curve
 from riskloom.operators.thresholds import choose_thresholds
-from riskloom.plans.evaluation import approx_model_evaluation, bootstrap_intervals, model_comparison, ranking_metrics
+from riskloom.plans.evaluation import (
+    approx_model_evaluation,
+    bootstrap_intervals,
+    bootstrap_metric_intervals,
+    calibrate_scores,
+    model_comparison,
+    ranking_metrics,
+)
 from riskloom.plans.monitoring import publish_run, read_run
+from riskloom.runtime import materialize
 from riskloom.settings import DecisionRule
 from tests import brute_force
 from tests.building import scores_frame
@@ -83,6 +94,51 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark, min_chunk_frauds):
     assert (found.ci_low, found.ci_high) == pytest.approx((reordered.ci_low, reordered.ci_high), abs=1e-12)
 
 
+def test_intervals_of_other_metrics_agree_with_resampling_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "MIN_CHUNK_FRAUDS", 1)
+    scores, labels, amounts = noisy_scores(600, 1)
+
+    def measured(rows) -> dict[str, float]:
+        is_fraud, alerts, worth = labels[rows], scores[rows] >= 1.5, amounts[rows] * labels[rows]
+        return {
+            "roc_auc": brute_force.roc_area(is_fraud, scores[rows]),
+            "brier": ((scores[rows].clip(0, 1) - is_fraud) ** 2).mean(),
+            "precision": is_fraud[alerts].mean(),
+            "recall": alerts[is_fraud == 1].mean(),
+            "f1": 2 * (is_fraud @ alerts) / (is_fraud.sum() + alerts.sum()),
+            "mcc": np.corrcoef(is_fraud, alerts)[0, 1],
+            "saving_share": (worth - 5) @ alerts / worth.sum(),
+        }
+
+    random, classes = np.random.default_rng(0), [np.flatnonzero(labels == label) for label in (0, 1)]
+    replicates = [measured(np.concatenate([random.choice(rows, len(rows)) for rows in classes])) for _ in range(2000)]
+    frame = derive(scores_frame(spark, scores, labels, amounts), threshold="1.5D")
+    found = {row.metric: row for row in metric_intervals(frame, n_replicates=2000).collect()}
+    assert {name: row.metric_value for name, row in found.items()} == pytest.approx(measured(np.arange(600)))
+    for name, row in found.items():
+        low, high = np.quantile([replicate[name] for replicate in replicates], [0.025, 0.975])
+        assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=0.08 * (high - low))
+
+
+def test_metric_intervals_and_calibration_cover_the_models_they_can(spark, rough_dir):
+    intervals = bootstrap_metric_intervals(spark, rough_dir).collect()
+    assert not {"only_test", "only_legitimate", "only_frauds"} & {row.model for row in intervals}
+    for row in intervals:
+        is_void = row.metric == "brier" and row.model.startswith("novelty_")
+        assert row[2:] == (None, None, None) if is_void else row.ci_low <= row.ci_high
+    chances = calibrate_scores(spark, rough_dir).toArrow().to_pandas().sort_values("score").groupby("model")
+    assert "only_test" not in chances.groups and chances.calibrated_score.is_monotonic_increasing.all()
+
+
+def test_isotonic_calibration_is_the_least_squares_fit(spark, either_plan):
+    scores, labels, _ = noisy_scores(3000, 1)
+    frame, levels = scores_frame(spark, scores, labels), np.unique(scores)
+    found = calibrated(frame, materialize(fit_isotonic(score_curve(frame, ["model"]))))
+    share = {(a, b): labels[(a <= scores) & (scores <= b)].mean() for a in levels for b in levels[levels >= a]}
+    expected = {x: max(min(share[a, b] for b in levels[levels >= x]) for a in levels[levels <= x]) for x in levels}
+    assert dict(found.select("score", "calibrated_score").collect()) == pytest.approx(expected)
+
+
 def test_only_models_with_both_classes_get_an_interval(spark, rough_dir):
     found = {row.model: row for row in bootstrap_intervals(spark, rough_dir).collect()}
     assert not {"only_legitimate", "only_frauds", "never_scored"} & set(found)
@@ -107,6 +163,17 @@ def test_a_coarse_curve_keeps_its_error_bounds(spark, decimals):
     assert chosen.total_cost <= min(map(cost, scores[labels == 1])) + chosen.baseline_loss / 100
 
 
+def test_the_default_bins_stay_within_half_a_percent_where_they_lose_information(spark):
+    scores, labels, amounts = noisy_scores(100_000, 6)
+    frame = materialize(scores_frame(spark, scores, labels, amounts))
+    coarse, exact = materialize(coarse_score_curve(frame)), materialize(score_curve(frame, ["model"]))
+    assert coarse.where("frauds > 1").count() > 1000
+    found, wanted = (ranking_quality(curve, ["model"]).select("pr_auc", "roc_auc").first() for curve in (coarse, exact))
+    assert found == pytest.approx(wanted, abs=0.005) and found != wanted
+    found, wanted = (choose_thresholds(curve, {"cost": DecisionRule()}).first() for curve in (coarse, exact))
+    assert 0 <= found.total_cost - wanted.total_cost <= 0.005 * wanted.baseline_loss
+
+
 def test_approximate_evaluation_is_exact_while_frauds_are_few(spark, rough_dir):
     with_both_classes = ranking_metrics(spark, rough_dir).where("split = 'validation' AND roc_auc IS NOT NULL")
     exact = {row.model: row for row in with_both_classes.collect()}

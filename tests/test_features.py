@@ -6,6 +6,7 @@ import pytest
 from riskloom.operators.amount_fill import approximate_fills, fill_amounts
 from riskloom.operators.features import add_features
 from riskloom.operators.scoring_features import add_features_after, digest
+from riskloom.plans.features import approx_causal_amount_fill
 from riskloom.runtime import materialize, small_table, union_all
 from riskloom.schema import TIME_ORDER
 from riskloom.sources.tables import read_table
@@ -111,3 +112,13 @@ def test_approximate_fill_is_within_two_percent_of_the_ranks(spark, shape):
         assert row.n_earlier == len(earlier)
         assert max((earlier < row.filled_amount).sum(), (earlier > row.filled_amount).sum()) <= 0.52 * len(earlier)
         assert len(earlier) or row.filled_amount == amounts[~np.isnan(amounts)][0]
+
+
+def test_the_approximate_fill_query_keeps_its_bound(spark, medium_dir):
+    rows = read_table(spark, medium_dir, "card_transactions").dropna(subset="time_s").orderBy(*TIME_ORDER).toArrow()
+    amounts, ids = rows["amount"].to_numpy(), rows["row_id"].to_numpy()
+    fills = dict(approx_causal_amount_fill(spark, medium_dir).select("row_id", "filled_amount").collect())
+    assert fills.keys() == set(ids[np.isnan(amounts)])
+    for place in np.flatnonzero(np.isnan(amounts)):
+        earlier, fill = amounts[:place][~np.isnan(amounts[:place])], fills[ids[place]]
+        assert max((earlier < fill).sum(), (earlier > fill).sum()) <= 0.52 * len(earlier)
