@@ -11,13 +11,21 @@ from riskloom.functions.sql import derive
 from riskloom.models.detector import Detector
 from riskloom.operators.validation import UnusableDataError
 from riskloom.plans import experiments, modelling
+from riskloom.plans.retraining import operate_weekly
 from riskloom.plans.scoring import answer_score_requests, score_batch, score_new_transactions
-from riskloom.plans.training import train, train_detector_cardless, train_detector_untimed, train_package_and_score
+from riskloom.plans.training import (
+    train,
+    train_and_score_files,
+    train_detector_cardless,
+    train_detector_untimed,
+    train_package_and_score,
+)
 from riskloom.settings import REPORTS, RunSettings
 from riskloom.sources.detectors import read_detector
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 QUICK = {"models": ("logistic",), "novelty_models": ("novelty_distance",), "n_bootstrap": 50, "cv_folds": 2}
 
@@ -50,8 +58,12 @@ def test_a_run_writes_its_reports_and_summary(card_run):
     summary = store.read_record("run_summary")
     assert summary["detector"] == detector.describe() == Detector.load(store).describe()
     assert summary["settings"]["n_bootstrap"] == 50
-    sizes = {"threshold_strategies": 5, "permutation_importance": 31, "explained_alert": 6, "balancing": 4}
-    assert len(summary["feature_drift"]) == 29
+    sizes = {"threshold_strategies": 5, "permutation_importance": 31, "explained_alert": 6, "balancing": 5}
+    assert (len(summary["feature_drift"]), len(summary["attributions"])) == (29, 31)
+    assert store.read("attributions").count() == compared["logistic"].n_test
+    fits = [row["fit_seconds"] for row in summary["models"] if row["model"] != "ensemble"]
+    refits = {row["strategy"]: row["seconds"] for row in summary["balancing"]}
+    assert "adasyn" in refits and all(0 < seconds < summary["total_seconds"] for seconds in [*fits, *refits.values()])
     assert {name: len(summary[name]) for name in sizes} == sizes
 
 
@@ -98,6 +110,32 @@ def test_a_reloaded_detector_scores_the_same(spark, rough_dir):
     assert all(row.same_after_reload and row.is_alert == (row.risk_score >= row.threshold) for row in rows)
 
 
+def test_text_cards_train_and_score_like_numbers(spark, small_dir, tmp_path):
+    paths = {name: str(tmp_path / name) for name in ("card_transactions", "new_transactions")}
+    for name, path in paths.items():
+        derive(read_table(spark, small_dir, name), Token="'C-' || card_id").drop("card_id").write.parquet(path)
+    by_token = train_and_score_files(spark, *paths.values(), {"Token": "card_id"})
+    columns = ["row_id", "risk_score", "threshold", "is_alert"]
+    assert_same_rows(by_token.select(columns), train_package_and_score(spark, small_dir).select(columns))
+
+
+def test_a_detector_is_replaced_only_after_a_week_of_drift(spark, store):
+    featured = spark.range(5000).selectExpr(
+        "id AS row_id",
+        "id * 604.8D + 1 AS time_s",
+        "int(id % 10 = 0) AS label",
+        "100 + randn(1) AS amount",
+        "randn(2) + 4 * label AS signal",
+        "randn(3) + 5 * int(id div 1000 = 2) AS season",
+    )
+    weeks = operate_weekly(featured, store).collect()
+    outline = [(row.week, row.drifted, row.detector_week, row.n_fit) for row in weeks]
+    assert outline[:3] == [(1, False, 1, 800), (2, True, 1, 800), (3, True, 3, 2400)] and outline[3][2:] == (4, 3200)
+    assert all(row.roc_auc > 0.95 and (row.n_rows, row.n_frauds) == (1000, 100) for row in weeks)
+    assert Detector.load(store.child("detectors"), "3").threshold == weeks[2].threshold
+    assert store.read("scored/2").where("is_alert = 1").count() == weeks[1].alerts
+
+
 def test_batch_scoring_writes_rows_report_and_quarantine(spark, rough_dir, store):
     rows = score_new_transactions(spark, rough_dir, store.root).collect()
     new, report = read_table(spark, rough_dir, "new_transactions"), store.read_record("scoring_report")
