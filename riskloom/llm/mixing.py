@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.classifier import TextClassifier, Training, fit_classifier
 from riskloom.llm.rows import keyed, row_key, sized
-from riskloom.llm.staging import shared, staging, stored
+from riskloom.llm.staging import staging, stored
 from riskloom.llm.text_features import words_and_punctuation
 
 WORD = r"\S+"
@@ -62,13 +62,13 @@ def plan_mixture(
     relative to what its domain has, so targets out of reach are met as nearly as possible. ``copies`` rounds a rate
     up or down by a hash of the key: it is right on average, repeatable, and equal for repeated rows.
 
-    A learned domain without a target aims at nothing; targets of domains that were not learned are shared out among
-    the others. If no target is left, or there is no model, every rate is 1. A text without words has rate 0.
+    A learned domain without a target keeps its share, and the others divide the rest by their weights; targets of
+    domains that were not learned are ignored. Without a model every rate is 1. A text without words has rate 0.
     """
     if any(not weight >= 0 for weight in targets.values()):
         raise ValueError("target weights must not be negative")
     domains = list(model.classes) if model else []
-    weights = np.array([targets.get(domain, 0.0) for domain in domains])
+    weights = np.array([targets.get(domain, np.nan) for domain in domains], float)
     with staging(docs.sparkSession) as stage:
         members = stage(_memberships(docs, model))
         steps, wanted, expected = fit_rate_steps(members, weights, settings)
@@ -101,9 +101,11 @@ def fit_rate_steps(
     steps = []
     available = expected = previous = expected_tokens(steps)
     budget = settings.budget_share * available.sum()
-    if not weights.sum() or not available.sum():
+    if not available.sum():
         return steps, available, available
-    wanted = budget * weights / weights.sum()
+    is_free = np.isnan(weights)
+    divided = available[~is_free].sum() * weights / (np.nansum(weights) or 1)
+    wanted = settings.budget_share * np.where(is_free, available, divided)
     while len(steps) < settings.max_steps:
         ahead = expected + _momentum(len(steps)) * (expected - previous)
         steps.append((ahead - wanted) / np.maximum(available, 1e-9))
@@ -136,4 +138,6 @@ def _momentum(step: int) -> float:
 
 def _memberships(docs: DataFrame, model: TextClassifier | None) -> DataFrame:
     texts = keyed(docs).withColumn("n_tokens", F.regexp_count("text", F.lit(WORD)).cast("bigint"))
-    return model.posteriors(texts) if model else texts.drop("text").withColumn("posteriors", F.array().cast("array<double>"))
+    if model is None:
+        return texts.drop("text").withColumn("posteriors", F.array().cast("array<double>"))
+    return model.posteriors(texts)

@@ -17,8 +17,8 @@ from riskloom.llm.secret_scan import BASE_RULES, find_secrets
 from riskloom.llm.staging import stored
 from riskloom.sources.tables import table_path
 
-# The shares of the training tokens that each kind of text should have.
-DOMAIN_TARGETS = {"prose": 0.90, "noisy": 0.07, "toxic": 0.03}
+# The shares of the training tokens: the smaller languages gain what noisy text gives up.
+DOMAIN_TARGETS = {"en": 0.52, "de": 0.14, "fr": 0.14, "es": 0.12, "noisy": 0.08}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,10 +27,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``text`` of each labelled document with its ``domain``: toxic, else noisy or prose by its quality."""
-    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'noisy' WHEN quality = 1 THEN 'prose' END"
-    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", f"{domain} AS domain").distinct()
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").join(sized(stored(labels)), "doc_id")
+    """The ``text`` of each labelled document with its ``domain``: its language if its quality is good, else noisy."""
+    labels = stored(read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality").distinct())
+    labelled = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    domain = "CASE quality WHEN 1 THEN lang WHEN 0 THEN 'noisy' END AS domain"
+    return labelled.join(sized(labels), "doc_id").selectExpr("text", domain)
 
 
 def in_fold(doc_id: str, fold: int, n_folds: int) -> Column:

@@ -41,6 +41,11 @@ def test_a_target_out_of_reach_takes_the_highest_rate(spark):
     assert rates == pytest.approx([500 / 990] * 99 + [3], abs=1e-3)
 
 
+def test_a_domain_without_a_target_keeps_its_share(spark):
+    rates = fitted_rates(spark, np.array([10, 30, 60]), np.eye(3), [1, 1, np.nan], MixSettings())
+    assert rates == pytest.approx([2, 2 / 3, 1])
+
+
 def test_the_mix_holds_the_planned_copies_of_whole_rows(spark, model):
     rows = [*odd_rows()[:-1], *[(i, prose(i, 50, LETTERS["news" if i % 5 else "code"], 2)) for i in range(500)]]
     docs = documents(spark, rows)

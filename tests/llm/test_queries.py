@@ -83,5 +83,6 @@ def test_mixture_rates_give_the_target_shares(spark, medium_dir):
     weights = rows.rate * rows.n_tokens / rows.n_tokens.sum()
     shares = {domain: (weights * rows[f"p_{domain}"]).sum() for domain in queries.DOMAIN_TARGETS}
     assert shares == pytest.approx(queries.DOMAIN_TARGETS, abs=1e-3)
-    by_label = rows.rate.groupby(rows.doc_id.map(column(medium_dir, "labels", "toxic"))).mean()
-    assert by_label[1] < by_label[0] / 2
+    by_quality = rows.rate.groupby(rows.doc_id.map(column(medium_dir, "labels", "quality"))).mean()
+    by_language = rows.rate.groupby(rows.doc_id.map(column(medium_dir, "documents", "lang"))).mean()
+    assert by_quality[0] < 0.9 < by_quality[1] and by_language.idxmax() == "es"
