@@ -66,7 +66,9 @@ class TextClassifier:
         return texts.mapInArrow(predicted, StructType([*texts.drop("text").schema, added]))
 
 
-def fit_classifier(examples: DataFrame, featurize: Featurizer, training: Training = Training()) -> TextClassifier | None:
+def fit_classifier(
+    examples: DataFrame, featurize: Featurizer, training: Training = Training()
+) -> TextClassifier | None:
     """Learn ``label`` from ``text``. Rows where either is null teach nothing; without any other, returns None.
 
     Document frequencies and class priors come from all rows, the weights from the sample that ``training`` bounds.
@@ -85,7 +87,7 @@ def fit_classifier(examples: DataFrame, featurize: Featurizer, training: Trainin
         for epoch in range(training.epochs):
             state = _epoch(sample.where(~calibrates), model, state, training, epoch)
         model = replace(model, weights=np.ascontiguousarray(training.learner.weights(*state).T))
-        unseen = model.posteriors(sample.where(calibrates)).toArrow().sort_by([("code", "ascending"), ("rank", "ascending")])
+        unseen = model.posteriors(sample.where(calibrates)).toArrow()
         sampled = np.bincount(sample.select("code").toArrow()["code"].to_numpy(), minlength=len(sizes))
     logits = np.log(np.reshape(unseen["posteriors"].to_pylist(), (-1, len(sizes))) + 1e-300)
     # The sample evens the classes out; the shift restores their true proportions.

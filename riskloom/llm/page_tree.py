@@ -40,7 +40,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False)
 class Element:
-    """``is_furniture`` is certain, from the tag; ``seems_furniture`` is a guess from names, which a wrapper may defy."""
+    """``is_furniture`` is certain; ``seems_furniture`` is a guess from names, which a page wrapper may defy."""
 
     tag: str
     parent: "Element | None"

@@ -112,7 +112,8 @@ def index_entries(docs: DataFrame, segment_bytes: int = CHUNK_BYTES) -> DataFram
 def _inverted(chunk: pa.RecordBatch) -> pa.Table:
     words = split_words(chunk["text"], ALPHANUMERIC)
     by_term = np.sort(words.codes.astype(np.int64) << POSITION_BITS | np.arange(len(words.codes)))
-    lists = {"term": words.vocabulary, "positions": listed(by_term.astype(np.int32), offsets_of(np.bincount(words.codes)))}
+    positions = listed(by_term.astype(np.int32), offsets_of(np.bincount(words.codes)))
+    lists = {"term": words.vocabulary, "positions": positions}
     documents = {"key": chunk["key"], "start": words.offsets[:-1], "n_words": np.diff(words.offsets)}
     return pa.concat_tables([pa.table(lists), pa.table(documents)], promote_options="default")
 

@@ -116,7 +116,8 @@ def _core_links(core: DataFrame, stage: Stage) -> DataFrame:
         F.min("node").alias("peer"), F.collect_list(F.struct("guest", "weight")).alias("kinds")
     )
     met = regions.selectExpr("*", "explode(kinds.guest) AS guest").selectExpr(
-        "region", "guest", "peer", "aggregate(kinds, 0L, (n, kind) -> n + if((kind.guest & guest) = 0, kind.weight, 0)) AS n_met"
+        *("region", "guest", "peer"),
+        "aggregate(kinds, 0L, (n, kind) -> n + if((kind.guest & guest) = 0, kind.weight, 0)) AS n_met",
     )
     linked = core.join(sized(stage(met)), ["region", "guest"])
     return linked.selectExpr("node", "peer", "n_met - if(guest = 0, weight, 0) AS n_links")

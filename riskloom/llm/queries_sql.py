@@ -15,11 +15,13 @@ WITH turns AS (
         '<|im_start|>' || role || chr(10) || body AS piece
     FROM turns JOIN maximal USING (conv_id)
 ), placed AS (
-    SELECT *, (sum(length(piece)) OVER (PARTITION BY conv_id, part ORDER BY turn NULLS FIRST, role, text))::BIGINT AS stop
+    SELECT *,
+        (sum(length(piece)) OVER (PARTITION BY conv_id, part ORDER BY turn NULLS FIRST, role, text))::BIGINT AS stop
     FROM pieces
 )
 SELECT conv_id, part, count(*) AS n_turns, n_copies, string_agg(piece, '' ORDER BY stop) AS text,
-    coalesce(list({'start': stop - length(body), 'end': stop} ORDER BY stop) FILTER (role = 'assistant'), []) AS loss_spans
+    coalesce(list({'start': stop - length(body), 'end': stop} ORDER BY stop) FILTER (role = 'assistant'), [])
+        AS loss_spans
 FROM placed GROUP BY conv_id, part, n_copies
 """
 
@@ -40,10 +42,12 @@ windows AS (
 ), covered AS (
     SELECT doc_id, item, unnest(range(place, place + n)) AS word FROM runs JOIN windows USING (n, phrase)
 ), hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_covered, list_sort(list(DISTINCT item)) AS found FROM covered GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT word) AS n_covered, list_sort(list(DISTINCT item)) AS found
+    FROM covered GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_covered, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
-    sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
 

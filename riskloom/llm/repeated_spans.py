@@ -91,7 +91,9 @@ def _covered_sentences(spans: DataFrame, stage: Stage) -> DataFrame:
     """The sentences of each document that lie under a repeat. Spans seen once leave after a count of bare hashes."""
     shared = stage(spans.groupBy("span").count().where("count > 1").select("span"))
     repeats = join_lookup(spans, shared, "span", "left_semi").select(
-        F.concat_ws(":", "span", "check").alias("span"), F.struct(precedence().alias("row"), "first").alias("at"), "length"
+        F.concat_ws(":", "span", "check").alias("span"),
+        F.struct(precedence().alias("row"), "first").alias("at"),
+        "length",
     )
     repeats = stage(repeats)
     earliest = stage(repeats.groupBy("span").agg(F.min("at").alias("earliest")))

@@ -56,7 +56,8 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, index):
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose(1, 13)
-    rows = [(1, f"{prose(2, 247)} {item.upper()}"), (2, f"{prose(3, 248)} {item}"), (3, item.partition(" ")[2]), (4, None)]
+    texts = [f"{prose(2, 247)} {item.upper()}", f"{prose(3, 248)} {item}", item.partition(" ")[2], None]
+    rows = list(enumerate(texts, 1))
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, documents(spark, [(1, item)], ITEMS))
     assert in_any_order(kept) == in_any_order(docs.where("doc_id != 1"))

@@ -25,8 +25,8 @@ PAGES = "page_id bigint, url string, html string"
         f"<div><div><p>{ONE}</p></div><div><a href=/>{THREE}</a></div><div><p>{TWO}</p></div></div>",
         f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</p></section></article>",
         f"<table><tr><td><ul>{LINKS}</ul><td><p>{ONE}<p>{TWO}</table>",
-        f'<form><div class="with-sidebar"><main><p>{ONE}<p>{TWO}</main><div class="sidebar">{CHATTER}</div></div></form>',
-        f'<title>{THREE}</title><style>p{{}}</style><script>x = "</p><p>{THREE}"</script><p>{ONE}<!-- {THREE} --><p>{TWO}',
+        f'<form><div class="with-sidebar"><main><p>{ONE}<p>{TWO}</main><div class="sidebar">{CHATTER}</div></form>',
+        f'<title>{THREE}</title><style>p{{}}</style><script>"</p><p>{THREE}"</script><p>{ONE}<!-- {THREE} --><p>{TWO}',
         f'<body class="has-sidebar"><div class="cookie-notice"><p>{THREE}</p></div><DIV><P>{ONE}<P>{TWO}</DIV>',
     ],
     ids=range(12),
@@ -38,7 +38,8 @@ def test_only_the_article_is_kept(page):
 def test_blocks_are_decoded_spaced_and_kept_however_short():
     page = """<article><h1 id="ad">A &amp; B</h1><p><b>Caf&eacute;\n\t&#x1F600;<br>un<i>clos</i>ed <p>Ok.</p>
         <ul><li>one<li><a href=/x>two</a> more words</ul><blockquote>1 &lt; 2</blockquote>tail</article>"""
-    assert main_text(page).split("\n\n") == ["A & B", "Café 😀 unclosed", "Ok.", "one", "two more words", "1 < 2", "tail"]
+    expected = ["A & B", "Café 😀 unclosed", "Ok.", "one", "two more words", "1 < 2", "tail"]
+    assert main_text(page).split("\n\n") == expected
 
 
 def test_hostile_pages_neither_crash_nor_stall():

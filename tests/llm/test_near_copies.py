@@ -50,7 +50,8 @@ def corpus() -> list[tuple]:
 def test_groups_and_links_are_those_of_all_pairs(spark, n_words, min_percent, limits):
     rows = corpus()
     split = [words_of(text) for _, text in rows]
-    sets = [{tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} - {()} for words in split]
+    runs = [{tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} for words in split]
+    sets = [found - {()} for found in runs]
     links = links_of(sets, min_percent)
     degrees, groups = Counter(node for link in links for node in link), components_of(len(rows), links)
     least = {group: min({rows[i][0] for i in group} - {None}, default=None) for group in groups}
@@ -62,7 +63,7 @@ def test_groups_and_links_are_those_of_all_pairs(spark, n_words, min_percent, li
 
 def test_pivots_alone_count_every_link_once(spark):
     """Sliding ranges lie along a line, which pivots cut again and again; 17 of 20 is exactly the threshold."""
-    sets = [set(range(start, start + 100)) for start in range(0, 420, 2)] + [set(range(-20, 0)), set(range(-17, 0))]
+    sets = [set(range(start, start + 100)) for start in range(0, 1200, 4)] + [set(range(-20, 0)), set(range(-17, 0))]
     rows = [("all", node, 1 + node % 3, sorted(members)) for node, members in enumerate(sets)]
     members = small_table(spark, rows, "region string, node bigint, weight bigint, shingles array<bigint>")
     regions = set()

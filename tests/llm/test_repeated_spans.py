@@ -25,9 +25,11 @@ def test_the_result_is_that_of_a_sequential_pass(spark, either_plan):
             if end - start == 3 or len(span.split()) >= 20:
                 covered.update(range(start, end) if span in seen else ())
                 seen.add(span)
-        stretches = [(gone, "".join(text[at] for at in run)) for gone, run in groupby(range(len(text)), covered.__contains__)]
+        runs = groupby(range(len(text)), covered.__contains__)
+        stretches = [(gone, "".join(text[at] for at in run)) for gone, run in runs]
         kept = "".join(stretch for gone, stretch in stretches if not gone or len(stretch.split()) < 20)
-        expected.append((doc_id, kept, len(text), len(text) - kept.count("."), len("".join(text).split()) - len(kept.split())))
+        n_removed_words = len("".join(text).split()) - len(kept.split())
+        expected.append((doc_id, kept, len(text), len(text) - kept.count("."), n_removed_words))
     found = remove_repeated_spans(documents(spark, [(i, "".join(text)) for i, text in enumerate(texts)][::-1]))
     assert in_any_order(found.withColumn("key", found.key.doc_id)) == in_any_order(expected)
 
@@ -52,7 +54,8 @@ def test_odd_rows_come_back_unchanged(spark):
 
 
 def test_where_sentences_end():
-    assert split_sentences(' "Hi!" she said. 3.14 is pi\n\n好。好') == [' "Hi!" ', "she said. ", "3.14 is pi\n\n", "好。", "好"]
+    expected = [' "Hi!" ', "she said. ", "3.14 is pi\n\n", "好。", "好"]
+    assert split_sentences("".join(expected)) == expected
 
 
 @given(st.text('a .!"\n\t。'))

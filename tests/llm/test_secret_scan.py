@@ -59,7 +59,7 @@ def test_an_empty_table_holds_no_secrets(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("pattern", [r"[0-9a-f]{32,}", "abc|x", "(abc)?", "ab.cd", r"\p{L}abc", "[a-z&&[^b]]bcd", "ééé"])
+@pytest.mark.parametrize("pattern", ["[0-9a-f]{32,}", "abc|x", "(abc)?", "ab.cd", r"\p{L}abc", "[a-z&&[^b]]bcd", "ééé"])
 def test_patterns_without_mandatory_trigrams_have_no_query(pattern):
     assert trigram_query(pattern) is None
 
