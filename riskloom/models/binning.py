@@ -16,7 +16,8 @@ def bin_edges(train: DataFrame, cuts_per_class: int) -> np.ndarray:
     frauds get half of them. They follow from exact counts and so do not depend on how the rows are stored.
     """
     n_features = len(train.first().features)
-    columns = {f"x{i}_{label}": f"if(label = {label}, features[{i}], NULL)" for i in range(n_features) for label in (0, 1)}
+    pairs = np.ndindex(n_features, 2)
+    columns = {f"x{feature}_{label}": f"if(label = {label}, features[{feature}], NULL)" for feature, label in pairs}
 
     def ranks(n_values: int) -> list[int]:
         return [(2 * cut + 1) * n_values // (2 * cuts_per_class) for cut in range(cuts_per_class)]
@@ -24,7 +25,7 @@ def bin_edges(train: DataFrame, cuts_per_class: int) -> np.ndarray:
     values = train.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
     slack = Fraction(1, 2 * cuts_per_class)
     found = order_statistics(values, list(columns), lambda column: set(ranks(column.n_values)), slack).values()
-    edges = np.reshape([[column.at_rank[rank] for rank in ranks(column.n_values)] for column in found], (n_features, -1))
+    edges = np.reshape([column.at_rank[rank] for column in found for rank in ranks(column.n_values)], (n_features, -1))
     return np.column_stack([np.sort(edges), np.full(n_features, NO_CUT)])
 
 

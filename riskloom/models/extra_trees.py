@@ -87,7 +87,7 @@ class ExtraTrees(Model):
         def answered(sent: pa.Table, branch: pa.Table) -> pa.Table:
             ids = from_cells(sent["ids"], np.int64)
             bins = from_cells(sent["bins"], np.uint8).reshape(len(ids), len(edges))
-            return pa.table({"_row": ids, "share": np.zeros(len(ids)) + share_sums(*_read(branch.to_pylist()[0]), bins)})
+            return pa.table({"_row": ids, "share": share_sums(*_read(branch.to_pylist()[0]), bins)})
 
         schema = "branch bigint, n bigint, ids binary, bins binary, _row bigint, share double"
         routes = rows.select("_row", "features").mapInArrow(routed, schema)
@@ -159,7 +159,8 @@ def _grown_group(train: DataFrame, edges: np.ndarray, fraud_weight: float, roots
 def _forwarding_trunks(n_branches: int) -> pa.Table:
     """One root for each branch, with a cut that no bin exceeds."""
     child = np.column_stack([FIRST_EXIT - np.arange(n_branches), np.full(n_branches, LEAF)])
-    return _part(TRUNKS, Nodes(np.zeros(n_branches), np.full(n_branches, 255), child, np.zeros(child.shape)), n_branches)
+    nodes = Nodes(np.zeros(n_branches), np.full(n_branches, np.iinfo(np.uint8).max), child, np.zeros(child.shape))
+    return _part(TRUNKS, nodes, n_branches)
 
 
 def _part(branch: int, nodes: Nodes, n_roots: int) -> pa.Table:

@@ -36,7 +36,8 @@ def fit_isolation_forest(legitimate: DataFrame, n_rows: int, fraud_share: Fracti
     spark, random = legitimate.sparkSession, np.random.default_rng(seed)
     places = np.array([random.choice(n_rows, min(n_rows, ROWS_PER_TREE), replace=False) for _ in range(N_TREES)])
     picks = spark.createDataFrame(pa.table({"tree": np.indices(places.shape)[0].ravel(), "place": places.ravel() + 1}))
-    members = settled(numbered(legitimate.select("row_id"), ["row_id"], "place", n_rows).join(F.broadcast(picks), "place"))
+    placed = numbered(legitimate.select("row_id"), ["row_id"], "place", n_rows)
+    members = settled(placed.join(F.broadcast(picks), "place"))
 
     def grow(rows: pa.Table) -> pa.Table:
         tree = rows["tree"][0].as_py()

@@ -110,7 +110,8 @@ def walk(nodes: Nodes, n_roots: int, bins: np.ndarray) -> Iterator[tuple[np.ndar
 
 def share_sums(nodes: Nodes, n_roots: int, bins: np.ndarray) -> np.ndarray:
     """For each row, the sum of the fraud shares of the leaves it reaches."""
-    return sum(np.bincount(row, pick(nodes.share, side), len(bins)) for row, side in walk(nodes, n_roots, bins))
+    parts = (np.bincount(row, pick(nodes.share, side), len(bins)) for row, side in walk(nodes, n_roots, bins))
+    return sum(parts, np.zeros(len(bins)))
 
 
 def _stacked(parts: Sequence[Nodes] | Sequence[Buds]) -> Nodes | Buds:

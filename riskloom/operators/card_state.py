@@ -18,7 +18,8 @@ from riskloom.runtime import materialize, settled
 from riskloom.schema import BEFORE_DELIVERIES
 from riskloom.sources.store import Store
 
-_MEMORY = "category string, time_s double, batch_no int, row_id bigint, n_rows bigint, n_amounts bigint, amount_sum double"
+_MEMORY = """category string, time_s double, batch_no int, row_id bigint,
+    n_rows bigint, n_amounts bigint, amount_sum double"""
 STATE_SCHEMA = f"card_id bigint, {_MEMORY}"
 STATE_FEATURES = [*VELOCITY_FEATURES, *SPENDING_FEATURES]
 

@@ -163,7 +163,8 @@ def _toured(
     visited, n_visitors = np.unique(stops[1], return_counts=True)
     for box in visited[np.argsort(-n_visitors)]:
         guests, inside = stops[0][stops[1] == box], homes == box
-        guest, neighbour, squared = nearest_within(queries[guests], radius[guests], points[inside], ids[inside], n_wanted)
+        hosted = (points[inside], ids[inside])
+        guest, neighbour, squared = nearest_within(queries[guests], radius[guests], *hosted, n_wanted)
         found.append((guests[guest], neighbour, squared))
         latest = np.full((len(guests), n_wanted), np.inf)
         latest[guest, np.arange(len(guest)) - np.searchsorted(guest, guest)] = squared

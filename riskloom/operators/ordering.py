@@ -45,7 +45,9 @@ def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
     """Into how many slices the first level cuts ``n_rows``: one if they fit a task, at most ``MAX_SLICES``."""
-    return 1 if fits_one_task(spark, n_rows) else min(MAX_SLICES, math.ceil(n_rows * SLICES_PER_GROUP / group_limit(spark)))
+    if fits_one_task(spark, n_rows):
+        return 1
+    return min(MAX_SLICES, math.ceil(n_rows * SLICES_PER_GROUP / group_limit(spark)))
 
 
 def parts_per_slice(spark: SparkSession, n_rows: int) -> int:

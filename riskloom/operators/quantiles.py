@@ -128,7 +128,7 @@ def _divide(frame: DataFrame, cells: list[_Cell]) -> Iterable[tuple[int, pd.Data
     n_parts = max(16, min(PARTS, PARTS_PER_SCAN // len(cells)))
     ranges = small_table(
         frame.sparkSession,
-        [(i, columns.index(cell.column), cell.low, cell.high, cell.n_values <= n_parts) for i, cell in enumerate(cells)],
+        [(i, columns.index(c.column), c.low, c.high, c.n_values <= n_parts) for i, c in enumerate(cells)],
         "cell_no int, column int, value double, stop double, is_small boolean",
     )
     ranges = derive(ranges, first_cell=_LOG_CELL).withColumnRenamed("value", "start")

@@ -50,7 +50,8 @@ def read_transactions(spark: SparkSession, path: str, renames: Mapping[str, str]
         frame = _numbered_in_file_order(frame)
     frame = nan_to_null(frame)
     if is_csv:
-        frame = derive(frame, **{name: null_if_missing(quoted(name)) for name, kind in frame.dtypes if kind == "string"})
+        fields = [name for name, kind in frame.dtypes if kind == "string"]
+        frame = derive(frame, **{name: null_if_missing(quoted(name)) for name in fields})
     return nan_to_null(derive(frame, **_conversions(frame, guess_numbers=is_csv)))
 
 
@@ -81,7 +82,7 @@ def _conversions(frame: DataFrame, guess_numbers: bool) -> dict[str, str]:
             conditions[name] = f"try_cast(double({column}) AS int) = double({column})"
         elif name not in KNOWN_TYPES:
             conditions[name] = f"try_cast({column} AS double) IS NOT NULL"
-    misfits = {name: f"count_if({quoted(name)} IS NOT NULL AND ({fits}) IS NOT TRUE)" for name, fits in conditions.items()}
+    misfits = {name: f"count({quoted(name)}) - count_if({fits})" for name, fits in conditions.items()}
     found = summarise(frame, [], **misfits).first().asDict() if misfits else {}
     casts = {name: cast for name, cast in casts.items() if not found.get(name)}
     return casts | ({"label": "double(label)"} if found.get("label") else {})

@@ -36,7 +36,8 @@ def test_a_delivery_writes_only_its_cards_until_a_snapshot_is_due(spark, store):
     for part in range(5):
         delivery = frame.where(frame.batch_no == part)
         state.upsert(part, state.of_cards_in(delivery, part), delivery)
-    written = ["".join(sorted({row.card_id for row in store.read(f"card_state/{part}").collect()})) for part in range(5)]
+    parts = [store.read(f"card_state/{part}").collect() for part in range(5)]
+    written = ["".join(sorted({row.card_id for row in rows})) for rows in parts]
     assert written == ["ABC", "A", "D", "ABCD", "A"]
     assert dict(card_summary(state.read()).select("card_id", "n_rows").collect()) == {"A": 3, "B": 2, "C": 1, "D": 1}
 

@@ -163,7 +163,8 @@ def test_branches_grow_until_the_leaf_size_or_the_depth_ends_them(monkeypatch, m
     bins[:, -1] %= 2
     sizes, ranges = np.bincount(bins[:, -1])[None], np.tile(np.uint8([0, 254]), (1, 9, 1))
     rows = blocks.HeldBlock(random_cuts.at_roots(bins, 1))
-    nodes, _ = random_cuts.grow(random_cuts.Buds(np.uint64([7]), np.uint64([1]), sizes, ranges), 1.0, rows.total, rows.change)
+    root = random_cuts.Buds(np.uint64([7]), np.uint64([1]), sizes, ranges)
+    nodes, _ = random_cuts.grow(root, 1.0, rows.total, rows.change)
     depth = np.ones(len(nodes.cut), int)
     for node, children in enumerate(nodes.child):
         depth[children[children >= 0]] = depth[node] + 1

@@ -71,7 +71,7 @@ def test_requests_count_once_however_late_their_repeat(spark, medium_dir, store)
     requests = read_table(spark, medium_dir, "score_requests")
     arrivals = (requests.where("hash(request_id) > 0"), requests)
     run_with_a_crash(
-        ingestion.ingest_requests, arrivals, store, lambda spark, inbox: read_stream(spark, f"{inbox}/*/*", "score_requests")
+        ingestion.ingest_requests, arrivals, store, lambda _, path: read_stream(spark, f"{path}/*/*", "score_requests")
     )
     ingested = ingestion.ingested_transactions(store)
     assert_same_rows(ingested, run_sql(streams_sql.STREAM_INGEST_REQUESTS, medium_dir))

@@ -22,7 +22,8 @@ from tests.building import scores_frame
 
 MODEL = ["model"]
 # The log-odds are -1 + 2 * (score - 10) / 5 - 3 * features.
-PREPROCESSOR = Preprocessor([Scaling("score", 0, 10.0, 10.0, 5.0), Scaling("features", 0, 0.0, 0.0, 1.0)], ListedCodes({}))
+SCALINGS = [Scaling("score", 0, 10.0, 10.0, 5.0), Scaling("features", 0, 0.0, 0.0, 1.0)]
+PREPROCESSOR = Preprocessor(SCALINGS, ListedCodes({}))
 LINEAR = LinearModel(np.array([2.0, -3.0]), -1.0)
 INPUT = "row_id bigint, score double, features double"
 
@@ -38,7 +39,8 @@ def assert_table(frame, expected) -> None:
 
 
 def test_brier_score_clips_scores(spark, six):
-    assert ranking_quality(score_curve(six)).first().brier == pytest.approx((0.01 + 0.04 + 0.36 + 0.16 + 0.09 + 0.01) / 6)
+    squared_errors = [0.01, 0.04, 0.36, 0.16, 0.09, 0.01]
+    assert ranking_quality(score_curve(six)).first().brier == pytest.approx(sum(squared_errors) / 6)
     assert ranking_quality(score_curve(scores_frame(spark, [7, -2], [1, 1]))).first().brier == 0.5
 
 
@@ -60,7 +62,8 @@ def test_precision_recall_and_roc_points(six):
         points,
         [(0.1, 0.5, 1, 2 / 3), (0.3, 0.6, 1, 0.75), (0.6, 0.75, 1, 6 / 7), (0.8, 1, 2 / 3, 0.8), (0.9, 1, 1 / 3, 0.5)],
     )
-    assert_table(charts.roc_points(score_curve(six), MODEL).select("fp", "tp"), [(0, 0), (0, 1), (0, 2), (1, 3), (3, 3)])
+    corners = charts.roc_points(score_curve(six), MODEL).select("fp", "tp")
+    assert_table(corners, [(0, 0), (0, 1), (0, 2), (1, 3), (3, 3)])
 
 
 def test_gain_lift_and_cost_points(six):
@@ -79,7 +82,8 @@ def test_calibration_bins_are_closed_on_the_left(spark):
 def test_isotonic_calibration_pools_and_interpolates(spark):
     mappings = fit_isotonic(score_curve(scores_frame(spark, [1, 2, 3, 4], [0, 1, 0, 1]), MODEL))
     found = calibrated(scores_frame(spark, [-5, 1.5, 2.5, 3.5, 4, 9], [0] * 6), mappings)
-    assert_table(found.select("score", "calibrated_score"), [(-5, 0), (1.5, 0.25), (2.5, 0.5), (3.5, 0.75), (4, 1), (9, 1)])
+    expected = [(-5, 0), (1.5, 0.25), (2.5, 0.5), (3.5, 0.75), (4, 1), (9, 1)]
+    assert_table(found.select("score", "calibrated_score"), expected)
 
 
 @pytest.mark.parametrize(("threshold", "case_id"), [(0.5, 1), (0.7, 0), (0.95, 0)])
@@ -112,7 +116,8 @@ def test_risk_bands_and_input_columns_named_like_the_models_own(spark):
 
 def test_score_and_margin_come_from_one_run_of_the_model(spark, capsys):
     stump = BoostedTrees(0.0, np.array([[0]]), np.array([[0.0]]), np.array([[-50.0, 50.0]]))
-    decided = Detector("stump", PREPROCESSOR, stump, 0.5, "none").decide(small_table(spark, [(1, 11.0, 0.0)], INPUT), True)
+    row = small_table(spark, [(1, 11.0, 0.0)], INPUT)
+    decided = Detector("stump", PREPROCESSOR, stump, 0.5, "none").decide(row, with_margin=True)
     decided.explain("formatted")
     plan = capsys.readouterr().out
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == plan.count("on_vectors(") == 1
