@@ -1,6 +1,7 @@
 """Removing passages that were already seen, by sliding a span of sentences over every text."""
 
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
@@ -17,6 +18,9 @@ from riskloom.operators.skew import join_lookup
 
 # A line break, a full-width stop, or a stop with its closing quotes before white space; then all the white space.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["')\]»”’]*(?=\s))\s*""")
+WORD = re.compile(r"(\S+)\s*")
+# A longer sentence is a run-on. It is cut after every word of a fixed, arbitrary fifth of all words.
+RUN_ON_WORDS, CLAUSE_WORDS = 50, 5
 SPANS = f"{KEY}, span bigint, check int, first int, length int"
 CLEANED = f"{KEY}, text string, n_sentences bigint, n_removed bigint, n_removed_words bigint"
 
@@ -52,14 +56,29 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, min_words: i
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences with the white space that follows them; joined, they are the text. A blank text has none."""
+    """The sentences with the white space that follows them; joined, they are the text. A blank text has none.
+
+    Run-ons count as several sentences. Their cuts depend on single words, so copies of a passage without
+    punctuation are cut alike wherever they stand.
+    """
     indent = len(text) - len(text.lstrip())
     if indent == len(text):
         return []
     ends = [match.end() for match in SENTENCE_END.finditer(text, indent)]
+    return [clause for sentence in _pieces(text, ends) for clause in _clauses(sentence)]
+
+
+def _pieces(text: str, ends: list[int]) -> list[str]:
     return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
 
 
+def _clauses(sentence: str) -> list[str]:
+    if len(sentence) <= 2 * RUN_ON_WORDS or len(sentence.split()) <= RUN_ON_WORDS:
+        return [sentence]
+    words = WORD.finditer(sentence)
+    return _pieces(sentence, [word.end() for word in words if zlib.crc32(word[1].lower().encode()) % CLAUSE_WORDS == 0])
+
+
 def _spans(chunk: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
     digests, firsts, lengths, n_spans = [], [], [], []
     for text in chunk["text"].to_pylist():

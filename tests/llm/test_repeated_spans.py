@@ -47,6 +47,12 @@ def test_repeats_go_whatever_their_case_and_spacing_and_lines_stay_apart(spark):
     assert found == dict(rows) | {2: "Another start!\nAnother line.", 3: sentences(5, 6, 7, 8), None: ""}
 
 
+def test_a_passage_without_punctuation_is_found_in_the_middle_of_a_sentence(spark):
+    rows = [(i, f"{prose(10 + i, 30)} {prose(i // 2, 60)} {prose(30 + i, 30)}.") for i in range(12)]
+    for row in remove_repeated_spans(documents(spark, rows)).collect():
+        assert 30 <= row.n_removed_words <= 60 if row.key.doc_id % 2 else row.text == rows[row.key.doc_id][1]
+
+
 def test_odd_rows_come_back_unchanged(spark):
     found = remove_repeated_spans(documents(spark, odd_rows())).select("key.doc_id", "text", "n_removed")
     assert in_any_order(found) == in_any_order((doc_id, text or "", 0) for doc_id, text in odd_rows())
