@@ -1,7 +1,7 @@
 """The main text of web pages, found by scoring the page's tree."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,38 +44,64 @@ def main_text(html: str) -> str:
     """
     elements, blocks = parse_page(html)
     blocks = _without_furniture(elements, blocks)
-    if not blocks:
-        return ""
-    chars = _subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
-    links = _subtree_sums(elements, ((block.element, block.link_chars) for block in blocks))
-    density = {element: links[element] / n_chars for element, n_chars in chars.items()}
-    points = _passed_up(blocks)
-    scores = {element: earned * (1 - density[element]) for element, earned in points.items()}
-    best = max(scores, key=lambda element: _favoured(element, points[element]) * (1 - density[element]))
-    best = _whole_article(best, chars)
-
-    def is_worthy_sibling(element: Element) -> bool:
-        if best.tag in ("article", "main") and element.tag != best.tag:
-            return False
-        if element.tag in PARAGRAPHS | ARRANGEMENTS:
-            return element.tag in HEADINGS or chars[element] >= LOOSE_PARAGRAPH_CHARS
-        return scores.get(element, 0) >= SIBLING_SHARE * scores.get(best, 0)
-
-    kept = set()
-    for element in filter(chars.__contains__, elements):
-        is_link_list = density[element] > MAX_LINK_DENSITY
-        if element is best:
-            wanted = density[element] < 1
-        elif element.enclosing_block in kept:
-            wanted = element.tag in PARAGRAPHS or not is_link_list
-        else:
-            wanted = element.enclosing_block is best.enclosing_block and not is_link_list and is_worthy_sibling(element)
-        if wanted:
-            kept.add(element)
+    kept = _ScoredTree(elements, blocks).article() if blocks else ()
     return "\n\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _subtree_sums(elements: list[Element], amounts: Iterator[tuple[Element, int]]) -> Counter:
+class _ScoredTree:
+    """The elements that hold text, with their characters, link density, headlines and points."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
+        self.chars = _subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
+        self.elements = [element for element in elements if element in self.chars]
+        links = _subtree_sums(elements, ((block.element, block.link_chars) for block in blocks))
+        self.link_density = {element: links[element] / n_chars for element, n_chars in self.chars.items()}
+        self.titled = {next(_containers(element)) for element in self.elements if element.tag == "h1"}
+        self.points = _passed_up(blocks)
+
+    def article(self) -> set[Element]:
+        """The best container and its worthy siblings, with everything in them but lists of links."""
+        best, kept = self._widened(max(self.points, key=self._merit)), set()
+        for element in self.elements:
+            is_prose = self.link_density[element] <= MAX_LINK_DENSITY
+            if element is best:
+                wanted = self.link_density[element] < 1
+            elif element.enclosing_block in kept:
+                wanted = is_prose or element.tag in PARAGRAPHS
+            else:
+                wanted = is_prose and element.enclosing_block is best.enclosing_block and self._continues(best, element)
+            if wanted:
+                kept.add(element)
+        return kept
+
+    def _score(self, element: Element) -> float:
+        return self.points[element] * (1 - self.link_density[element])
+
+    def _merit(self, element: Element) -> float:
+        factor = ARTICLE_FACTOR if element.seems_article or element in self.titled else 1
+        return factor * self._score(element) + ARTICLE_POINTS * element.seems_article * (1 - self.link_density[element])
+
+    def _widened(self, best: Element) -> Element:
+        """The ``article`` that a section is part of, or else the outermost wrapper that holds nothing but it."""
+        if article := next((element for element in _containers(best) if element.tag == "article"), None):
+            return article
+        while not best.seems_article and self.chars[best.enclosing_block] == self.chars[best]:
+            best = best.enclosing_block
+        return best
+
+    def _continues(self, best: Element, sibling: Element) -> bool:
+        """A container that is plainly the article is continued only by its like; any other by whatever scores well."""
+        if best.tag in ("article", "main") or best in self.titled:
+            if (sibling.tag, sibling.style_class) != (best.tag, best.style_class):
+                return False
+        elif sibling.tag in HEADINGS or sibling in self.titled:
+            return True
+        elif sibling.tag in PARAGRAPHS or sibling.tag in ARRANGEMENTS:
+            return self.chars[sibling] >= LOOSE_PARAGRAPH_CHARS
+        return self._score(sibling) >= SIBLING_SHARE * self._score(best)
+
+
+def _subtree_sums(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
     sums = Counter()
     for element, amount in amounts:
         sums[element] += amount
@@ -86,16 +112,21 @@ def _subtree_sums(elements: list[Element], amounts: Iterator[tuple[Element, int]
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """An element that only seems furniture is a page wrapper if it holds ``main``, or a headline with its prose."""
+    """An element that only seems furniture is a page wrapper if it holds ``main``, or a headline with its prose.
+
+    Of an article's own header, only the headings stay.
+    """
     mains = _subtree_sums(elements, ((element, 1) for element in elements if element.tag == "main"))
     headlines = _subtree_sums(elements, ((element, 1) for element in elements if element.tag == "h1"))
     prose = _subtree_sums(elements, ((block.element, len(block.text) - block.link_chars) for block in blocks))
     dropped = set()
     for element in elements:
         is_wrapper = element in mains or (element in headlines and 2 * prose[element] > prose[elements[0]])
-        if element.enclosing_block in dropped or element.is_furniture or (element.seems_furniture and not is_wrapper):
+        around = element.enclosing_block
+        is_byline = around and around.tag == "header" and element.tag not in HEADINGS and element not in headlines
+        if around in dropped or is_byline or element.is_furniture or (element.seems_furniture and not is_wrapper):
             dropped.add(element)
-    return [block for block in blocks if block.element not in dropped]
+    return [block for block in blocks if block.element not in dropped and block.element.tag != "header"]
 
 
 def _passed_up(blocks: list[Block]) -> Counter:
@@ -114,16 +145,3 @@ def _containers(element: Element | None) -> Iterator[Element]:
         if element.tag not in PARAGRAPHS and element.tag not in ARRANGEMENTS:
             yield element
         element = element.enclosing_block
-
-
-def _favoured(element: Element, points: float) -> float:
-    return points * ARTICLE_FACTOR + ARTICLE_POINTS if element.seems_article else points
-
-
-def _whole_article(best: Element, chars: Counter) -> Element:
-    """Widen a section to the ``article`` it is part of, or else to the wrappers that hold nothing but it."""
-    if article := next((element for element in _containers(best) if element.tag == "article"), None):
-        return article
-    while not best.seems_article and best.enclosing_block and chars[best.enclosing_block] == chars[best]:
-        best = best.enclosing_block
-    return best

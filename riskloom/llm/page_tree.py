@@ -45,6 +45,7 @@ class Element:
     tag: str
     parent: "Element | None"
     enclosing_block: "Element | None"
+    style_class: str | None = None
     is_furniture: bool = False
     seems_furniture: bool = False
     seems_article: bool = False
@@ -122,8 +123,10 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _described(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        element = Element(tag, self._current, self._current.block, seems_article=tag in ("article", "main"))
-        element.is_furniture = tag in FURNITURE or tag in NOT_PROSE
+        element = Element(tag, self._current, self._current.block, attributes.get("class"))
+        holds_headline = tag == "header" and self._open["article"]
+        element.is_furniture = (tag in FURNITURE and not holds_headline) or tag in NOT_PROSE
+        element.seems_article = tag in ("article", "main")
         element.seems_furniture = tag == "form"
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))

@@ -35,6 +35,19 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{ONE}\n\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><header><h1>Title</h1><p>By someone</p>today</header><p>{ONE}<p>{TWO}</article>",
+        f"<div><div><h1>Title</h1></div><div><p>{ONE}<p>{TWO}</div></div><div><ul>{LINKS}</ul></div>",
+        f'<div class="x1"><h1>Title</h1><p>{ONE}<p>{TWO}</div><div class="x2">{f"<div><p>{THREE}</div>" * 5}</div>',
+    ],
+    ids=range(3),
+)
+def test_the_headline_is_kept_and_marks_the_article(page):
+    assert main_text(page) == f"Title\n\n{ONE}\n\n{TWO}"
+
+
 def test_blocks_are_decoded_spaced_and_kept_however_short():
     page = """<article><h1 id="ad">A &amp; B</h1><p><b>Caf&eacute;\n\t&#x1F600;<br>un<i>clos</i>ed <p>Ok.</p>
         <ul><li>one<li><a href=/x>two</a> more words</ul><blockquote>1 &lt; 2</blockquote>tail</article>"""
