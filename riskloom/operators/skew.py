@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import group_limit
-from riskloom.runtime import settled, union_all
+from riskloom.runtime import broadcast_if_small, materialize, union_all
 
 # A key right at the group limit is expected this often in the sample.
 SAMPLES_AT_LIMIT = 100
@@ -23,8 +23,9 @@ def hot_keys(frame: DataFrame, key: str, n_rows: int, least_share: float = 0.0)
         return None
     share = min(1.0, SAMPLES_AT_LIMIT / limit)
     counts = frame.select(key).sample(share, seed=0).groupBy(key).count()
-    found = settled(counts.where(F.col("count") > share * limit).select(key), broadcast=True)
-    return None if found.isEmpty() else found
+    found = materialize(counts.where(F.col("count") > share * limit).select(key))
+    (n_bytes,) = found.agg(F.sum(F.octet_length(F.to_json(F.struct(key))))).first()
+    return broadcast_if_small(found, n_bytes) if n_bytes else None
 
 
 def join_lookup(
