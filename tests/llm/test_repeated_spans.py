@@ -49,8 +49,11 @@ def test_repeats_go_whatever_their_case_and_spacing_and_lines_stay_apart(spark):
 
 def test_a_passage_without_punctuation_is_found_in_the_middle_of_a_sentence(spark):
     rows = [(i, f"{prose(10 + i, 30)} {prose(i // 2, 60)} {prose(30 + i, 30)}.") for i in range(12)]
-    for row in remove_repeated_spans(documents(spark, rows)).collect():
-        assert 30 <= row.n_removed_words <= 60 if row.key.doc_id % 2 else row.text == rows[row.key.doc_id][1]
+    found = sorted(remove_repeated_spans(documents(spark, rows)).collect())
+    assert [row.text for row in found[::2]] == [text for _, text in rows[::2]]
+    # The clauses that straddle the ends of a copy stay.
+    removed = [row.n_removed_words for row in found[1::2]]
+    assert min(removed) > 0 and max(removed) <= 60 and sum(removed) > 0.75 * 60 * len(removed)
 
 
 def test_odd_rows_come_back_unchanged(spark):
