@@ -18,7 +18,7 @@ from riskloom.llm.staging import staging, stored
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``; drop texts that are null, have no letter, or are not likely in any one.
 
-    Rows whose ``lang`` is null are judged like the others. If no row has one, no language is known and all go.
+    Rows whose ``lang`` is null are judged like the others. If no row has one, all texts with a letter stay.
     """
     return keep_languages(docs, fit_language_model(docs))
 

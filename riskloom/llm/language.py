@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.classifier import TextClassifier, Training, fit_classifier
-from riskloom.llm.rows import keyed, rows_without
+from riskloom.llm.rows import keyed, rows_without, whole_text
 from riskloom.llm.staging import stored
 from riskloom.llm.text_features import character_ngrams
 
@@ -42,7 +42,12 @@ def identify_languages(docs: DataFrame, model: TextClassifier | None) -> DataFra
 def keep_languages(
     docs: DataFrame, model: TextClassifier | None, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that are in one of ``languages``, by default any learned one, with at least ``min_score``."""
+    """The rows that are in one of ``languages``, by default any learned one, with at least ``min_score``.
+
+    Without a model no language can be ruled out, and only the texts without a letter go.
+    """
+    if model is None:
+        return docs.where(whole_text(docs).rlike(LETTER))
     found = F.col("lang_pred")
     wanted = found != UNDETERMINED if languages is None else found.isin(list(languages))
     return rows_without(docs, stored(identify_languages(docs, model).where(~wanted | (F.col("score") < min_score))))

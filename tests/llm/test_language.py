@@ -59,6 +59,7 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     assert fit_language_model(documents(spark, [], LABELLED)) is None
     assert identify_languages(documents(spark, [(1, "abc")]), None).first().lang_pred == "und"
+    assert [row.doc_id for row in keep_languages(documents(spark, [(1, "abc"), (2, "1")]), None).collect()] == [1]
 
 
 def test_calibration_undoes_overconfidence():
