@@ -130,7 +130,7 @@ def compare_class_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     return summarise(both, ["label"], n_before="count_if(is_before)", n_after="count_if(NOT is_before)")
 
 
-def fraud_segments(frauds: DataFrame, reach: float) -> DataFrame:
+def fraud_segments(frauds: DataFrame, reach: float = EXACT) -> DataFrame:
     """The lines from each fraud to each of its fraud neighbours, with the points at both ends."""
     pairs = materialize(nearest_neighbours(frauds, reach=reach).drop("distance"))
     # All copies of a point have the same few neighbours, which makes those hot keys.

@@ -58,6 +58,6 @@ def shortened_history(history: DataFrame, needed_from: float, store: Store) -> D
     if until is None or not needed_from - DIGEST_MAX_LAG <= until <= needed_from:
         until = needed_from - DIGEST_SLACK
         with store.new_bundle("digest") as bundle:
-            bundle.write("rows", digest(history, until))
+            bundle.write("rows", digest(nan_to_null(history), until))
             bundle.write_record("span", {"until": until})
     return union_all([store.bundle("digest").read("rows"), history.where(f"time_s >= {number(until)}")])
