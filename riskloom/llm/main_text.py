@@ -77,15 +77,18 @@ class _ScoredTree:
     def _score(self, element: Element) -> float:
         return self.points[element] * (1 - self.link_density[element])
 
+    def _is_marked(self, element: Element) -> bool:
+        return element.seems_article or element in self.titled
+
     def _merit(self, element: Element) -> float:
-        factor = ARTICLE_FACTOR if element.seems_article or element in self.titled else 1
+        factor = ARTICLE_FACTOR if self._is_marked(element) else 1
         return factor * self._score(element) + ARTICLE_POINTS * element.seems_article * (1 - self.link_density[element])
 
     def _widened(self, best: Element) -> Element:
         """The ``article`` that a section is part of, or else the outermost wrapper that holds nothing but it."""
         if article := next((element for element in _containers(best) if element.tag == "article"), None):
             return article
-        while not best.seems_article and self.chars[best.enclosing_block] == self.chars[best]:
+        while not self._is_marked(best) and self.chars[best.enclosing_block] == self.chars[best]:
             best = best.enclosing_block
         return best
 
