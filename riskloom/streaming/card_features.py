@@ -47,7 +47,7 @@ def compute_features_on_arrival(deliveries: DataFrame, store: Store) -> None:
         }
         concurrently(store.spark, steps)
 
-    for_each_delivery(deliveries, store, handle)
+    for_each_delivery(deliveries, store, handle, ["features"])
 
 
 def streamed_features(store: Store) -> DataFrame:

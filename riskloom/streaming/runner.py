@@ -7,12 +7,13 @@ most once, so a micro-batch that is run a second time doubles nothing.
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.missing import nan_to_null
+from riskloom.runtime import union_all
 from riskloom.schema import BEFORE_DELIVERIES, TABLES, ddl
 from riskloom.sources.store import Store
 from riskloom.sources.tables import delivery_numbers
@@ -60,28 +61,30 @@ def catch_up(stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], N
     writer.start(checkpointLocation=store.path("checkpoint")).awaitTermination()
 
 
-def for_each_delivery(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]) -> None:
+def for_each_delivery(
+    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], tables: Sequence[str]
+) -> None:
     """Hand each delivery to ``handle``, with its ``batch_no``, in rising order; see ``read_deliveries``.
 
-    A finished delivery's results are never revised. If its rows come again they are skipped. Unseen rows under its
-    number, a lower one or none go to ``stragglers``, and once the rest is done a ``StragglerError`` says so.
+    ``handle`` appends every ``row_id`` to one of the ``tables``. A finished delivery's results are never revised.
+    If its rows come again they are skipped. Unseen rows under its number, a lower one or none go to ``stragglers``,
+    and once the rest is done a ``StragglerError`` says so.
     """
     set_aside = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        numbers, last = delivery_numbers(batch), max(store.parts("receipts"), default=BEFORE_DELIVERIES)
+        numbers, last = delivery_numbers(batch), max(store.parts("finished"), default=BEFORE_DELIVERIES)
         overdue = [number for number in numbers if number is None or number <= last]
         if overdue:
             since = min(set(overdue) - {None}, default=last)
-            seen = store.read_parts("receipts", "batch_no int, row_id bigint", since=since)
-            unseen = batch.where(f"batch_no IS NULL OR batch_no <= {last}").join(seen, seen.columns, "left_anti")
+            seen = union_all(store.read_parts(name, "row_id bigint", since=since) for name in tables)
+            unseen = batch.where(f"batch_no IS NULL OR batch_no <= {last}").join(seen, "row_id", "left_anti")
             if not unseen.isEmpty():
                 set_aside.append(store.append_once("stragglers", batch_id, unseen.select(batch.columns)).count())
                 log.error("%d rows came too late for their delivery", set_aside[-1])
         for number in numbers[len(overdue) :]:
-            delivery = batch.where(F.col("batch_no") == number)
-            handle(delivery, number)
-            store.append_once("receipts", number, delivery.select("batch_no", "row_id"))
+            with store.new_bundle(f"finished/{number}"):
+                handle(batch.where(F.col("batch_no") == number), number)
 
     catch_up(stream, store, sink)
     if set_aside:

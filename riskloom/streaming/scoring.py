@@ -40,7 +40,7 @@ def score_on_arrival(deliveries: DataFrame, store: Store, detector: Detector, hi
             earlier = shortened_history(earlier, found["earliest"] - LONGEST_WINDOW, store)
         store.append_once("scored", batch_no, detector.score(found["history"], nan_to_null(earlier)))
 
-    for_each_delivery(deliveries, store, handle)
+    for_each_delivery(deliveries, store, handle, ["history", "quarantine"])
 
 
 def streamed_scores(store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.functions.sql import derive
 from riskloom.plans import streams_sql
 from riskloom.schema import MEASURES
 from riskloom.sources.detectors import read_detector
@@ -44,7 +45,7 @@ def run_with_a_crash(job, arrivals, store, read=read_deliveries) -> None:
 def send_a_second_piece(job, deliveries, store) -> None:
     """Rows that come under a finished number are set aside and reported once; a mere repeat is skipped."""
     again = deliveries.where("batch_no = 2")
-    piece = again.withColumn("row_id", -again.row_id).union(again.withColumn("batch_no", again.batch_no + None))
+    piece = derive(again, row_id="-row_id").union(derive(again, row_id="row_id + 1000000000000", batch_no="int(NULL)"))
     store.append_once("inbox", 3, again.union(piece))
     with pytest.raises(StragglerError):
         job(read_deliveries(store.spark, store.path("inbox")), store)
