@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import extended, run_bounds, scattered, summed_by, unpacked
+from riskloom.functions.vectors import from_cells
+from riskloom.llm.arrays import extended, run_bounds, scattered, summed_by
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import shingle_sets
 from riskloom.llm.staging import Stage
@@ -43,18 +44,19 @@ def without_loners(sets: DataFrame, texts: DataFrame, n_words: int, min_percent:
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, owners = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for batch in batches:
-            cells = np.concatenate([cells, unpacked(batch["cells"], np.uint32)])
-            cells, owners = _sole_owners(cells, np.concatenate([owners, unpacked(batch["owners"], np.int64)]))
+            cells = np.concatenate([cells, from_cells(batch["cells"], np.uint32)])
+            cells, owners = _sole_owners(cells, np.concatenate([owners, from_cells(batch["owners"], np.int64)]))
         owners, counts = np.unique(owners[owners != NOBODY], return_counts=True)
         shards = _spread(owners, n_shards)
         order = _stable_order(shards)
         yield scattered(shards[order], owners=owners[order], counts=counts[order])
 
     def totalled(tallies: pa.Table) -> pa.Table:
-        owners, counts = summed_by(unpacked(tallies["owners"], np.int64), unpacked(tallies["counts"], np.int64))
+        owners, counts = summed_by(from_cells(tallies["owners"], np.int64), from_cells(tallies["counts"], np.int64))
         return pa.table({"owner": owners, "n_own": counts})
 
-    postings = texts.selectExpr(f"{OWNER} AS owner", "text").mapInArrow(posted, "shard bigint, cells binary, owners binary")
+    owned = texts.selectExpr(f"{OWNER} AS owner", "text")
+    postings = owned.mapInArrow(posted, "shard bigint, cells binary, owners binary")
     tallies = postings.groupBy("shard").applyInArrow(tallied, "shard bigint, owners binary, counts binary")
     own = tallies.groupBy("shard").applyInArrow(totalled, "owner bigint, n_own bigint")
     sets = sets.withColumn("owner", F.expr(OWNER))
@@ -64,19 +66,28 @@ def without_loners(sets: DataFrame, texts: DataFrame, n_words: int, min_percent:
 
 
 def islands(sets: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
-    """The ``root`` of each ``node`` of ``sets`` that has company. Linked sets have the same root.
+    """For each ``node`` of ``sets`` that has company: its ``weight``, ``size``, ``n_shared``, ``pattern`` and ``root``.
 
     With all shingles ordered from rare to common, two linked sets share one before either is down to its last
-    ``min_percent``. Sets that share such a rare shingle are tied to the first of them, never to each other.
+    ``min_percent``. Sets that share such a rare shingle are tied to the first of them, never to each other, and
+    get the same root. Sets of one size get the same pattern if they differ only in shingles that no other set has.
     """
-    postings = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+    postings = sets.selectExpr("node", "weight", "size(shingles) AS size", "explode(shingles) AS shingle")
     n_postings = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     shared = stage(postings.groupBy("shingle").count().where("count > 1"))
-    from_the_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    ranked = join_lookup(postings, shared, "shingle", n_rows=n_postings).withColumn("rank", from_the_end)
-    rare = stage(ranked.where(f"100L * rank >= {min_percent}L * size").select("node", "shingle"))
+    by_node = Window.partitionBy("node")
+    marks = [F.bit_xor(mark).over(by_node) for mark in (F.col("shingle"), F.xxhash64("shingle"))]
+    ranked = join_lookup(postings, shared, "shingle", n_rows=n_postings).withColumns(
+        {
+            "from_the_end": F.row_number().over(by_node.orderBy(F.desc("count"), "shingle")),
+            "n_shared": F.count("*").over(by_node),
+            "pattern": F.struct("size", marks[0].alias("low"), marks[1].alias("high")),
+        }
+    )
+    rare = stage(ranked.where(f"100L * from_the_end >= {min_percent}L * size").drop("count"))
     hubs = stage(rare.groupBy("shingle").agg(F.min("node").alias("peer")))
-    return connected_components(join_lookup(rare, hubs, "shingle"), stage)
+    roots = connected_components(join_lookup(rare.select("node", "shingle"), hubs, "shingle"), stage)
+    return rare.where("from_the_end = n_shared").drop("shingle", "from_the_end").join(roots, "node")
 
 
 def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

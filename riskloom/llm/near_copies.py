@@ -51,8 +51,22 @@ def _links(
     sociable = stage(without_loners(sets, texts, n_words, min_percent).select("key", "node", "weight"))
     their_texts = texts.join(sized(sociable), "key").select("node", "weight", "text").distinct()
     points = stage(with_shingles(their_texts, n_words))
-    regions = islands(points, min_percent, stage).selectExpr("node", "CAST(root AS string) AS region")
-    return pivot_join(points.join(sized(regions), "node"), min_percent, limits, stage)
+    return _join_by_pattern(points, stage(islands(points, min_percent, stage)), min_percent, limits, stage)
+
+
+def _join_by_pattern(
+    points: DataFrame, placed: DataFrame, min_percent: int, limits: RegionLimits, stage: Stage
+) -> DataFrame:
+    """Sets of one pattern, such as the pages of a template, are equally far from all else. One joins for them all."""
+    patterns = stage(placed.groupBy("pattern", "root").agg(F.min("node").alias("peer"), F.sum("weight").alias("total")))
+    delegates = patterns.selectExpr("peer AS node", "total AS weight", "CAST(root AS string) AS region")
+    links = stage(pivot_join(points.drop("weight").join(sized(delegates), "node"), min_percent, limits, stage))
+    partners = links.groupBy(F.col("node").alias("peer")).agg(F.sum("n_links").alias("n_partners"))
+    outcomes = stage(patterns.join(partners, "peer", "left").fillna(0, ["n_partners"]).drop("root"))
+    are_alike = f"100 * n_shared >= {min_percent} * (2L * size - n_shared)"
+    followers = join_lookup(placed, outcomes, "pattern").where(f"n_partners > 0 OR {are_alike}")
+    n_links = f"if(node = peer, 0, n_partners) + if({are_alike}, total - weight, 0) AS n_links"
+    return links.union(followers.selectExpr("node", "peer", n_links))
 
 
 def _groups(sets: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:

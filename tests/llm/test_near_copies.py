@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from riskloom.llm import near_copies
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_copies import near_copy_groups
 from riskloom.llm.pivot_join import RegionLimits, pivot_join
@@ -28,7 +29,7 @@ def components_of(n_nodes: int, edges) -> list[frozenset]:
 
 
 def corpus() -> list[tuple]:
-    """A tight group, a loose one, a chain that drifts away, copies, a shared opening, and short texts."""
+    """A tight group, a loose one, a chain that drifts away, copies, templates, and short texts."""
     chain = [prose(3, 150)]
     for step in range(40):
         chain.append(edited(chain[-1], step, 2))
@@ -37,6 +38,7 @@ def corpus() -> list[tuple]:
         *(edited(prose(2, 120), seed, seed % 5) for seed in range(30)),
         *chain,
         *(f"{prose(4, 30)} {prose(seed, seed % 7)}" for seed in range(10, 30)),
+        *(f"{prose(5 + seed % 2, 50)} {prose(seed, 2 + 5 * (seed % 2))}" for seed in range(60, 72)),
         *(prose(seed, 50) for seed in range(40, 60)),
         *("one", "ONE", "one two", "one  two\n", "one two three", "a a a a a a", "a a a a a a a a", "É", "é"),
     ]
@@ -61,6 +63,16 @@ def test_groups_and_links_are_those_of_all_pairs(spark, n_words, min_percent, li
     assert in_any_order(found.where("kept").select("key.doc_id")) == in_any_order([(i,) for i in least.values()])
 
 
+def test_the_pages_of_a_template_enter_the_join_as_one(spark, monkeypatch):
+    def watched(members, *others):
+        assert members.count() == 1
+        return pivot_join(members, *others)
+
+    monkeypatch.setattr(near_copies, "pivot_join", watched)
+    found = near_copy_groups(documents(spark, [(i, f"{prose(1, 30)} order{i} {prose(2, 30)}") for i in range(3000)]))
+    assert found.select("component_id", "n_links").distinct().collect() == [(0, 2999)]
+
+
 def test_pivots_alone_count_every_link_once(spark):
     """Sliding ranges lie along a line, which pivots cut again and again; 17 of 20 is exactly the threshold."""
     sets = [set(range(start, start + 100)) for start in range(0, 1200, 4)] + [set(range(-20, 0)), set(range(-17, 0))]
