@@ -1,14 +1,16 @@
 """A calibrated sparse linear text classifier: trained on the executors, applied without a shuffle."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from riskloom.functions.vectors import from_cells, to_cells
 from riskloom.llm.arrays import listed
 from riskloom.llm.ftrl import Ftrl, best_temperature, softmax
 from riskloom.llm.staging import shared, staging
@@ -18,20 +20,24 @@ from riskloom.runtime import collect_bounded
 
 MAX_CLASSES = 256
 CALIBRATE_EVERY = 5
+SLOTS_PER_EXAMPLE = 4
 DRAW_RANGE = 1 << 52
+# Arrays over all features are added up in this many blocks, side by side.
+N_BLOCKS = 32
+BLOCKS = "block bigint, numbers binary"
 
 
 @dataclass(frozen=True)
 class Training:
     """Weights are fitted on at most ``examples_per_class`` distinct texts of each class, chosen by hash.
 
-    Every fifth is kept back for calibration. In each of ``epochs``, ``shards`` tasks run the ``learner`` on their
-    share from a common state, and their states are averaged.
+    Every fifth is kept back for calibration. In each of ``epochs``, tasks run the ``learner`` on about
+    ``examples_per_task`` each from a common state, and their states are averaged.
     """
 
     examples_per_class: int = 5000
     epochs: int = 3
-    shards: int = 4
+    examples_per_task: int = 2500
     learner: Ftrl = Ftrl()
 
 
@@ -82,16 +88,17 @@ def fit_classifier(
     state = np.zeros((2, N_FEATURES, len(sizes)), np.float32)
     model = TextClassifier(tuple(sizes), featurize, idf, state[0].T, np.zeros(len(sizes)))
     with staging(examples.sparkSession) as stage:
-        sample = stage(_sample(examples, sizes, training.examples_per_class))
-        calibrates = F.col("rank") % CALIBRATE_EVERY == 0
+        sample, sampled = _sample(examples, model.classes, training.examples_per_class)
+        sample, calibrates = stage(sample), F.col("rank") % CALIBRATE_EVERY == 0
+        n_shards = math.ceil(sampled.sum() / training.examples_per_task)
+        shards = sample.where(~calibrates).withColumn("shard", F.expr(f"rank div {CALIBRATE_EVERY} % {n_shards}"))
         for epoch in range(training.epochs):
-            state = _epoch(sample.where(~calibrates), model, state, training, epoch)
+            state += _summed_changes(shards, model, state, training.learner, epoch) / n_shards
         model = replace(model, weights=np.ascontiguousarray(training.learner.weights(*state).T))
         unseen = model.posteriors(sample.where(calibrates)).toArrow()
-        sampled = np.bincount(sample.select("code").toArrow()["code"].to_numpy(), minlength=len(sizes))
     logits = np.log(np.reshape(unseen["posteriors"].to_pylist(), (-1, len(sizes))) + 1e-300)
     # The sample evens the classes out; the shift restores their true proportions.
-    prior_shift = np.log(np.array(list(sizes.values())) / np.maximum(sampled, 1))
+    prior_shift = np.log(np.array(list(sizes.values())) / sampled)
     return replace(model, temperature=best_temperature(logits, unseen["code"].to_numpy()), prior_shift=prior_shift)
 
 
@@ -100,44 +107,53 @@ def _document_frequencies(examples: DataFrame, featurize: Featurizer) -> np.ndar
         counts = np.zeros(N_FEATURES, np.int64)
         for chunk in chunks(batches, FEATURE_CHUNK_BYTES):
             counts += np.bincount(featurize(chunk["text"]).features, minlength=N_FEATURES)
-        yield _nonzero_cells(counts)
+        yield _in_blocks(counts)
 
-    return _cell_sums(examples.select("text").mapInArrow(counted, "cell bigint, value double"), N_FEATURES)
+    return _array_sum(examples.select("text").mapInArrow(counted, BLOCKS), np.int64)
 
 
-def _nonzero_cells(values: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(values)
-    return pa.record_batch({"cell": cells, "value": values.ravel()[cells].astype(np.float64)})
+def _in_blocks(values: np.ndarray) -> pa.RecordBatch:
+    cells = to_cells(values.reshape(N_BLOCKS, -1), np.arange(N_BLOCKS + 1))
+    return pa.record_batch({"block": np.arange(N_BLOCKS), "numbers": cells})
 
 
-def _cell_sums(cells: DataFrame, size: int) -> np.ndarray:
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), size)
+def _array_sum(blocks: DataFrame, dtype: type) -> np.ndarray:
+    def added(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stacks = (from_cells(batch["numbers"], dtype).reshape(len(batch), -1) for batch in batches)
+        total = sum(stack.sum(axis=0, dtype=np.float64) for stack in stacks)
+        yield pa.record_batch({"block": pa.repeat(block[0], 1), "numbers": [total.astype(dtype).tobytes()]})
 
+    return from_cells(blocks.groupBy("block").applyInArrow(added, BLOCKS).toArrow().sort_by("block")["numbers"], dtype)
 
-def _sample(examples: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
-    """Classes are thinned by hash before they are ranked, so a large one is never gathered in a task."""
-    code = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1
+
+def _sample(examples: DataFrame, classes: tuple[str, ...], quota: int) -> tuple[DataFrame, np.ndarray]:
+    """Distinct texts with their class ``code`` and their ``rank`` in it, and how many each class has.
+
+    Texts compete for a fixed number of slots by hash, in a partial aggregation, so no class is ever gathered.
+    """
+    code = F.array_position(F.lit(list(classes)), F.col("label")).cast("int") - 1
     drawn = examples.select("text", code.alias("code"), F.pmod(F.xxhash64("text"), F.lit(DRAW_RANGE)).alias("draw"))
-    lowest = drawn.groupBy("code", F.col("draw") % (4 * quota)).agg(F.min("draw").alias("draw"))
-    in_order = F.row_number().over(Window.partitionBy("code").orderBy("draw"))
-    chosen = lowest.select("code", "draw", in_order.alias("rank")).where(F.col("rank") <= quota)
-    return drawn.join(F.broadcast(chosen), ["code", "draw"]).select("text", "code", "rank").distinct()
+    slots = drawn.groupBy("code", F.col("draw") % (SLOTS_PER_EXAMPLE * quota)).agg(F.min("draw").alias("draw"))
+    winners = slots.select("code", "draw").toArrow().to_pandas().sort_values("draw")
+    chosen = winners.assign(rank=winners.groupby("code").cumcount() + 1).query(f"rank <= {quota}")
+    listing = examples.sparkSession.createDataFrame(pa.Table.from_pandas(chosen, preserve_index=False))
+    sample = drawn.join(F.broadcast(listing), ["code", "draw"]).select("text", "code", "rank").distinct()
+    return sample, np.bincount(chosen["code"])
 
 
-def _epoch(sample: DataFrame, model: TextClassifier, state: np.ndarray, training: Training, seed: int) -> np.ndarray:
-    common = shared(sample.sparkSession, (model.featurize, model.idf, state))
+def _summed_changes(
+    shards: DataFrame, model: TextClassifier, state: np.ndarray, learner: Ftrl, seed: int
+) -> np.ndarray:
+    common = shared(shards.sparkSession, (model.featurize, model.idf, state))
 
     def learned(shard: pa.Table) -> pa.Table:
         featurize, idf, start = common()
         shard = shard.sort_by([("rank", "ascending"), ("code", "ascending")])
         inputs = _stacked(chunks(shard.to_batches(), FEATURE_CHUNK_BYTES), featurize, idf)
-        change = training.learner.advanced(start, inputs, shard["code"].to_numpy(), seed) - start
-        return pa.Table.from_batches([_nonzero_cells(change)])
+        change = learner.advanced(start, inputs, shard["code"].to_numpy(), seed) - start
+        return pa.Table.from_batches([_in_blocks(change)])
 
-    dealt = sample.withColumn("shard", F.expr(f"rank div {CALIBRATE_EVERY} % {training.shards}"))
-    changes = _cell_sums(dealt.groupBy("shard").applyInArrow(learned, "cell bigint, value double"), state.size)
-    return state + (changes / training.shards).astype(np.float32).reshape(state.shape)
+    return _array_sum(shards.groupBy("shard").applyInArrow(learned, BLOCKS), np.float32).reshape(state.shape)
 
 
 def _stacked(parts: Iterable[pa.RecordBatch], featurize: Featurizer, idf: np.ndarray) -> SparseRows:

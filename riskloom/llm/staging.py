@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import TypeVar
 
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,10 @@ from riskloom.runtime import shared_folder
 Stage = Callable[[DataFrame], DataFrame]
 Value = TypeVar("Value")
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times over, outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
+ROWS_PER_FILE = 50_000
 # A row may hold megabytes, so row groups are small and their size is watched from the first row on.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -32,15 +36,16 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = folder or new_folder(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _settings(spark, PROMPT_CLEANUP | SMALL_BATCHES):
         frame.write.options(**PARQUET_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def compact(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """A table of about ``n_rows`` short rows at most, in no more partitions than they need. Tiny files are slow."""
+    return narrow.coalesce(n_rows // ROWS_PER_FILE + 1)
+
+
 def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/riskloom-corpus-{uuid.uuid4().hex}"
 
@@ -50,13 +55,29 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """Gives a function like ``stored`` whose tables last until the block ends, in a folder made for the block."""
     folder = new_folder(spark)
     try:
-        yield lambda frame: stored(frame, f"{folder}/{uuid.uuid4().hex}")
+        with _settings(spark, SMALL_BATCHES):
+            yield lambda frame: stored(frame, f"{folder}/{uuid.uuid4().hex}")
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast a value of bounded size together with its classes, so executors need no copy of the package."""
-    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(sent.value)
+    """Broadcast a value of bounded size together with its classes, so executors need no copy of the package.
+
+    It is compressed, since every executor keeps a Python broadcast as a plain file.
+    """
+    sent = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value), 1))
+    return lambda: pickle.loads(zstandard.decompress(sent.value))
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

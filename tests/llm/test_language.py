@@ -10,7 +10,7 @@ from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 
 LETTERS = {"early": "abcdefghijklmnop", "late": "ijklmnopqrstuvwx", "greek": "αβγδεζηθικλμ"}
 LABELLED = "doc_id bigint, text string, lang string"
-SMALL = Training(examples_per_class=40, epochs=2)
+SMALL = Training(examples_per_class=40, epochs=2, examples_per_task=40)
 
 
 def examples(ids) -> list[tuple]:
