@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.staging import Stage
+from riskloom.llm.staging import Stage, compact
 from riskloom.operators.skew import join_lookup
 
 
@@ -14,15 +14,16 @@ def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
     Paths halve in a pass. Neighbours are only ever reduced to their minimum, so hubs make no large groups.
     """
     edges = edges.where("node != peer").selectExpr("greatest(node, peer) AS node", "least(node, peer) AS peer")
+    edges = stage(edges.distinct())
+    n_ends = 2 * edges.count()
     while True:
-        edges = stage(edges.distinct())
         ends = edges.selectExpr("inline(array(struct(node, peer), struct(peer AS node, NULL AS peer)))")
         nodes = ends.groupBy("node").agg(F.min("peer").alias("parent"), F.count("*").alias("degree"))
-        nodes = stage(nodes)
+        nodes = stage(compact(nodes, n_ends))
         n_ends, n_unsettled = nodes.selectExpr("sum(degree)", "count_if(parent IS NOT NULL AND degree > 1)").first()
         if not n_unsettled:
             return nodes.selectExpr("node", "coalesce(parent, node) AS root")
         hooked = join_lookup(edges, nodes.select("node", "parent"), "node", n_rows=n_ends)
         hooked = join_lookup(hooked, nodes.selectExpr("node AS peer", "parent AS beyond"), "peer", n_rows=n_ends)
         edges = hooked.selectExpr("explode(array(node, peer)) AS node", "least(parent, beyond) AS peer")
-        edges = edges.where("node != peer")
+        edges = stage(compact(edges.where("node != peer").distinct(), n_ends))

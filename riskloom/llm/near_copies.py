@@ -8,7 +8,7 @@ from riskloom.llm.islands import islands, without_loners
 from riskloom.llm.pivot_join import RegionLimits, pivot_join
 from riskloom.llm.rows import kept_once, keyed, precedence, rows_without, sized
 from riskloom.llm.shingles import fingerprinted, with_shingles
-from riskloom.llm.staging import Stage, staging, stored
+from riskloom.llm.staging import Stage, compact, staging, stored
 from riskloom.operators.skew import join_lookup
 
 
@@ -28,13 +28,14 @@ def near_copy_groups(
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
     with staging(docs.sparkSession) as stage:
         rows = stage(fingerprinted(keyed(docs), shingle_words).withColumn("row", F.monotonically_increasing_id()))
-        worded = rows.where("n_shingles > 0")
+        n_rows, worded = rows.count(), rows.where("n_shingles > 0")
         first = F.min_by(F.struct(F.col("row").alias("node"), "key"), precedence())
         sets = worded.groupBy("fingerprint", "n_shingles").agg(first.alias("first"), F.count("*").alias("weight"))
-        sets = stage(sets.select("fingerprint", "n_shingles", "weight", "first.*"))
-        texts = keyed(rows_without(docs, stage(rows.join(sets, "key", "left_anti").select("key"))))
-        links = stage(_links(sets, texts, shingle_words, min_percent, limits, stage))
-        grouped = join_lookup(worded, stage(_groups(sets, links, stage)), "fingerprint")
+        sets = stage(compact(sets.select("fingerprint", "n_shingles", "weight", "first.*"), n_rows))
+        copies = stage(compact(rows.join(sets, "key", "left_anti").select("key"), n_rows))
+        texts = keyed(rows_without(docs, copies))
+        links = stage(compact(_links(sets, texts, shingle_words, min_percent, limits, stage), n_rows))
+        grouped = join_lookup(worded, stage(compact(_groups(sets, links, n_rows, stage), n_rows)), "fingerprint")
         grouped = grouped.selectExpr("key", "n_shingles", "component_id", "n_links", "row = keep_row AS kept")
         wordless = rows.where("n_shingles = 0").selectExpr("key", "n_shingles", "key.doc_id", "0L", "true")
         return stored(grouped.union(wordless))
@@ -48,36 +49,41 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 def _links(
     sets: DataFrame, texts: DataFrame, n_words: int, min_percent: int, limits: RegionLimits, stage: Stage
 ) -> DataFrame:
-    sociable = stage(without_loners(sets, texts, n_words, min_percent).select("key", "node", "weight"))
+    sociable = without_loners(sets, texts, n_words, min_percent).select("key", "node", "weight")
+    sociable = stage(compact(sociable, sets.count()))
     their_texts = texts.join(sized(sociable), "key").select("node", "weight", "text").distinct()
     points = stage(with_shingles(their_texts, n_words))
-    return _join_by_pattern(points, stage(islands(points, min_percent, stage)), min_percent, limits, stage)
+    placed = stage(compact(islands(points, min_percent, stage), sociable.count()))
+    return _join_by_pattern(points, placed, min_percent, limits, stage)
 
 
 def _join_by_pattern(
     points: DataFrame, placed: DataFrame, min_percent: int, limits: RegionLimits, stage: Stage
 ) -> DataFrame:
     """Sets of one pattern, such as the pages of a template, are equally far from all else. One joins for them all."""
-    patterns = stage(placed.groupBy("pattern", "root").agg(F.min("node").alias("peer"), F.sum("weight").alias("total")))
+    n_sets = placed.count()
+    patterns = placed.groupBy("pattern", "root").agg(F.min("node").alias("peer"), F.sum("weight").alias("total"))
+    patterns = stage(compact(patterns, n_sets))
     delegates = patterns.selectExpr("peer AS node", "total AS weight", "CAST(root AS string) AS region")
     links = stage(pivot_join(points.drop("weight").join(sized(delegates), "node"), min_percent, limits, stage))
     partners = links.groupBy(F.col("node").alias("peer")).agg(F.sum("n_links").alias("n_partners"))
-    outcomes = stage(patterns.join(partners, "peer", "left").fillna(0, ["n_partners"]).drop("root"))
+    outcomes = stage(compact(patterns.join(partners, "peer", "left").fillna(0, ["n_partners"]).drop("root"), n_sets))
     are_alike = f"100 * n_shared >= {min_percent} * (2L * size - n_shared)"
-    followers = join_lookup(placed, outcomes, "pattern").where(f"n_partners > 0 OR {are_alike}")
+    followers = join_lookup(placed, outcomes, "pattern", n_rows=n_sets).where(f"n_partners > 0 OR {are_alike}")
     n_links = f"if(node = peer, 0, n_partners) + if({are_alike}, total - weight, 0) AS n_links"
     return links.union(followers.selectExpr("node", "peer", n_links))
 
 
-def _groups(sets: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
+def _groups(sets: DataFrame, links: DataFrame, n_rows: int, stage: Stage) -> DataFrame:
     """For each ``fingerprint``: its ``component_id``, the ``keep_row`` of the component, and its rows' ``n_links``."""
     partners = links.groupBy("node").agg(F.sum("n_links").alias("n_partners"))
     placed = sets.join(connected_components(links, stage), "node", "left").join(partners, "node", "left")
     placed = placed.selectExpr(
         "fingerprint", "node", "key", "coalesce(root, node) AS root", "coalesce(n_partners, 0) + weight - 1 AS n_links"
     )
-    placed = stage(placed)
+    placed = stage(compact(placed, n_rows))
     components = placed.groupBy("root").agg(
         F.min("key.doc_id").alias("component_id"), F.min_by("node", precedence()).alias("keep_row")
     )
-    return join_lookup(placed, stage(components), "root").select("fingerprint", "component_id", "keep_row", "n_links")
+    named = join_lookup(placed, stage(compact(components, n_rows)), "root", n_rows=n_rows)
+    return named.select("fingerprint", "component_id", "keep_row", "n_links")
