@@ -2,6 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+
+from riskloom.functions.vectors import to_cells
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,22 +42,20 @@ def expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def packed(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
-    """One binary cell for each slice of ``values`` between ``bounds``, or one for all of them."""
-    ends = np.asarray([0, len(values)] if bounds is None else bounds, np.int64) * values.itemsize
-    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
+def squeezed(values: np.ndarray) -> list[bytes]:
+    """Many numbers as one compressed cell. Bytes of equal significance are laid side by side, where they shrink."""
+    return [zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)]
 
 
-def unpacked(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The numbers in all cells that are not null, one after the other."""
-    return np.frombuffer(b"".join(cells.drop_null().to_numpy(zero_copy_only=False)), dtype)
+def unsqueezed(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cells[0].as_py()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(planes, axis=1).view(dtype).ravel()
 
 
 def scattered(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """A row for each run of equal ``shards``: the ``shard`` and its packed slice of every column."""
     bounds = run_bounds(shards)
-    cells = {name: packed(values, bounds) for name, values in columns.items()}
+    cells = {name: to_cells(values, bounds) for name, values in columns.items()}
     return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int64), **cells})
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import offsets_of, packed, unpacked
+from riskloom.llm.arrays import offsets_of
 from riskloom.llm.ngram_tables import (
     MAX_ORDER,
     Chunk,
@@ -22,6 +22,7 @@ from riskloom.llm.ngram_tables import (
     pieces,
     shard_by_shard,
     summed,
+    tabulated,
 )
 from riskloom.llm.rows import KEY
 from riskloom.llm.staging import new_folder, staging, stored
@@ -73,14 +74,15 @@ class KatzModel:
             summary = _summary(counts, order, bits)
             masses = partial(_context_masses, summary)
             waves = corpus.looked_up({"counts": counts}, bits, masses, piece_schema("freed", "covered"))
-            totals = summed(union_all([stage(summed(wave)) for wave in waves]))
-            backoffs = stored(shard_by_shard(totals, _backoff_weights, piece_schema("values")), f"{folder}/backoffs")
+            totals = union_all([stage(summed(wave)) for wave in waves])
+            backoffs = stored(tabulated(totals, _log_backoff_weights), f"{folder}/backoffs")
         stored(small_table(spark, [tuple(vars(summary).values())], SUMMARY), f"{folder}/summary")
         return cls(counts, backoffs, summary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        counts, backoffs, summary = (spark.read.parquet(f"{folder}/{part}") for part in ("counts", "backoffs", "summary"))
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("counts", "backoffs", "summary"))
+        counts, backoffs, summary = tables
         return cls(counts, backoffs, Summary(*summary.first()))
 
     def score(self, docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -93,7 +95,8 @@ class KatzModel:
         tables, scores = {"counts": self.counts, "backoffs": self.backoffs}, partial(_scores, self.summary)
         with staging(docs.sparkSession) as stage:
             corpus = Corpus.of(docs, len(self.summary.discounts), layout, stage)
-            return union_all([stored(wave) for wave in corpus.looked_up(tables, self.summary.shard_bits, scores, SCORES)])
+            waves = corpus.looked_up(tables, self.summary.shard_bits, scores, SCORES)
+            return union_all([stored(wave) for wave in waves])
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:
@@ -115,11 +118,10 @@ def good_turing_discounts(spectrum: list[int]) -> list[float]:
 def _summary(counts: DataFrame, order: int, bits: int) -> Summary:
     width = RELIABLE_COUNT + 3
 
-    def spectrum(shard: pa.RecordBatch) -> dict:
-        values = unpacked(shard["values"], np.float64)
+    def spectrum(shard: int, values: np.ndarray) -> dict:
         bins = values.clip(max=width - 1).astype(np.int64)
         return {
-            "level": [(shard["shard"][0].as_py() >> bits) - 1] * width,
+            "level": [(shard >> bits) - 1] * width,
             "bin": np.arange(width),
             "n_grams": np.bincount(bins, minlength=width),
             "n_tokens": np.bincount(bins, values, width).astype(np.int64),
@@ -127,7 +129,8 @@ def _summary(counts: DataFrame, order: int, bits: int) -> Summary:
 
     binned = shard_by_shard(counts, spectrum, "level bigint, bin bigint, n_grams bigint, n_tokens bigint")
     spectra, n_tokens = [[0] * width for _ in range(order)], 0
-    for level, count, n_grams, tokens in binned.groupBy("level", "bin").agg(F.sum("n_grams"), F.sum("n_tokens")).collect():
+    totals = binned.groupBy("level", "bin").agg(F.sum("n_grams"), F.sum("n_tokens"))
+    for level, count, n_grams, tokens in totals.collect():
         spectra[level][count] = n_grams
         n_tokens += tokens if level == 0 else 0
     discounts, words = list(map(good_turing_discounts, spectra)), spectra[0]
@@ -164,10 +167,9 @@ def _context_masses(summary: Summary, chunk: Chunk, found: Found) -> pa.RecordBa
     return pieces(keys[is_context], summary.shard_bits, freed=freed[is_context], covered=covered[is_context])
 
 
-def _backoff_weights(shard: pa.RecordBatch) -> dict:
-    freed, covered = (unpacked(shard[name], np.float64) for name in ("freed", "covered"))
-    weights = freed / np.maximum(1 - covered, np.finfo(np.float64).eps)
-    return {"shard": shard["shard"], "keys": shard["keys"], "values": packed(np.log10(weights))}
+def _log_backoff_weights(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """The weight that makes the words unseen after a context share exactly what the seen ones gave up."""
+    return np.log10(freed / np.maximum(1 - covered, np.finfo(np.float64).eps))
 
 
 def _scores(summary: Summary, chunk: Chunk, found: Found) -> pa.RecordBatch:

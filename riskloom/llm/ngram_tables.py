@@ -1,8 +1,8 @@
 """Tables of numbers by n-gram, partitioned by hash, and the corpus chunks that fill and consult them.
 
 An n-gram's key is its order in three bits and a 61-bit hash; the leading bits name its shard. A table has a row for
-each shard, with its sorted keys and their values packed into binary cells. A chunk names each of its n-grams once,
-however often it occurs, so frequent words make no hot shard.
+each shard, with the gaps between its sorted keys and their values compressed into two cells. A chunk names each of
+its n-grams once, however often it occurs, so frequent words make no hot shard.
 """
 
 import math
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.llm.arrays import expanded, extended, offsets_of, packed, run_bounds, scattered, summed_by, unpacked
+from riskloom.functions.vectors import from_cells, to_cells
+from riskloom.llm.arrays import expanded, extended, offsets_of, run_bounds, scattered, squeezed, summed_by, unsqueezed
 from riskloom.llm.rows import KEY_TYPE, keyed
 from riskloom.llm.staging import Stage
 from riskloom.llm.words import chunks, split_words
@@ -28,6 +29,7 @@ MAX_ORDER = 7
 # The hash of the token that ends a text and stands before the next one.
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 CHUNKS = f"rows array<{KEY_TYPE}>, n_tokens bigint, lengths binary, vocabulary binary, codes binary"
+TABLE = "shard bigint, keys binary, values binary"
 ANSWERS = pa.schema({"chunk": pa.int64(), "place": pa.int64(), "name": pa.string(), "values": pa.binary()})
 
 
@@ -95,7 +97,7 @@ class Corpus:
                 for keys, at_token in _decoded(row, order).levels:
                     yield pieces(keys, bits, values=np.bincount(at_token + 1)[1:].astype(np.float64))
 
-        return summed(self.chunks.mapInArrow(counts, piece_schema("values")))
+        return tabulated(self.chunks.mapInArrow(counts, piece_schema("values")), lambda values: values)
 
     def looked_up(
         self, tables: dict[str, DataFrame], bits: int, use: Callable[[Chunk, Found], pa.RecordBatch], schema: str
@@ -137,26 +139,48 @@ def pieces(keys: np.ndarray, bits: int, **columns: np.ndarray) -> pa.RecordBatch
 
 
 def summed(rows: DataFrame) -> DataFrame:
-    """Add up ``pieces`` into one row for each shard. Batches are folded in one by one, so only the sums are held."""
-    names = rows.columns[2:]
+    """Add up ``pieces`` into one piece for each shard."""
+    names = rows.columns[1:]
 
     def folded(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(0, np.uint64), *(np.zeros(0) for _ in names)]
-        for batch in batches:
-            cells = zip(sums, ("keys", *names), strict=True)
-            sums = summed_by(*(np.concatenate([held, unpacked(batch[name], held.dtype)]) for held, name in cells))
-        yield pa.record_batch([pa.repeat(shard[0], 1), *map(packed, sums)], names=["shard", "keys", *names])
+        cells = [to_cells(sums, [0, len(sums)]) for sums in _sums(batches, names)]
+        yield pa.record_batch([pa.repeat(shard[0], 1), *cells], names=["shard", *names])
 
     return rows.groupBy("shard").applyInArrow(folded, rows.schema)
 
 
-def shard_by_shard(table: DataFrame, change: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Turn each row of a table into the columns that ``change`` gives for it."""
+def tabulated(rows: DataFrame, value: Callable[..., np.ndarray]) -> DataFrame:
+    """Add up ``pieces`` into a table of the ``value`` that follows from the sums of their columns."""
+    names = rows.columns[1:]
+
+    def folded(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, *sums = _sums(batches, names)
+        yield pa.record_batch({"shard": pa.repeat(shard[0], 1), "keys": _gaps(keys), "values": squeezed(value(*sums))})
+
+    return rows.groupBy("shard").applyInArrow(folded, TABLE)
+
+
+def shard_by_shard(table: DataFrame, summarise: Callable[[int, np.ndarray], dict], schema: str) -> DataFrame:
+    """The columns that ``summarise`` makes of each shard's number and values."""
+
+    def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            yield pa.record_batch(summarise(row["shard"][0].as_py(), unsqueezed(row["values"], np.float64)))
+
+    return table.select("shard", "values").mapInArrow(summarised, schema)
+
+
+def _sums(batches: Iterator[pa.RecordBatch], names: list[str]) -> tuple[np.ndarray, ...]:
+    """Batches are folded in one by one, so only the sums are held."""
+    sums = (np.zeros(0, np.uint64), *(np.zeros(0) for _ in names[1:]))
+    for batch in batches:
+        columns = zip(sums, names, strict=True)
+        sums = summed_by(*(np.concatenate([held, from_cells(batch[name], held.dtype)]) for held, name in columns))
+    return sums
 
-    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(change(row)) for row in _single_rows(batches))
 
-    return table.mapInArrow(changed, schema)
+def _gaps(rising: np.ndarray) -> list[bytes]:
+    return squeezed(np.diff(rising, prepend=np.uint64(0)))
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +208,16 @@ def _encoded(texts: pa.RecordBatch) -> pa.RecordBatch:
         {
             "rows": pa.ListArray.from_arrays([0, len(texts)], texts["key"]),
             "n_tokens": [len(codes)],
-            "lengths": packed(np.diff(words.offsets).astype(np.int64) + 1),
-            "vocabulary": packed(vocabulary),
-            "codes": packed(codes),
+            "lengths": squeezed(np.diff(words.offsets).astype(np.int64) + 1),
+            "vocabulary": _gaps(vocabulary),
+            "codes": squeezed(codes),
         }
     )
 
 
 def _decoded(row: pa.RecordBatch | pa.Table, order: int) -> Chunk:
-    lengths = unpacked(row["lengths"], np.int64)
-    levels = [Level(unpacked(row["vocabulary"], np.uint64), unpacked(row["codes"], np.int32))]
+    lengths = unsqueezed(row["lengths"], np.int64)
+    levels = [Level(unsqueezed(row["vocabulary"], np.uint64).cumsum(), unsqueezed(row["codes"], np.int32))]
     tokens, text_starts = levels[0].keys[levels[0].at_token], offsets_of(lengths)[:-1]
     for size in range(2, order + 1):
         context = np.roll(levels[-1].at_token, 1)
@@ -210,14 +234,14 @@ def _cell_offsets(cells: pa.Array) -> np.ndarray:
 
 
 def _answered(shards: pa.Table, requests: pa.Table) -> pa.Table:
-    sought, bounds = unpacked(requests["keys"], np.uint64), _cell_offsets(requests["keys"])
+    sought, bounds = from_cells(requests["keys"], np.uint64), _cell_offsets(requests["keys"])
     answers = [ANSWERS.empty_table()]
     for row in _single_rows(shards.to_batches()):
-        keys = unpacked(row["keys"], np.uint64)
+        keys = unsqueezed(row["keys"], np.uint64).cumsum()
         places = np.searchsorted(keys, sought).clip(max=len(keys) - 1)
-        values = np.where(keys[places] == sought, unpacked(row["values"], np.float64)[places], 0.0)
+        values = np.where(keys[places] == sought, unsqueezed(row["values"], np.float64)[places], 0.0)
         name = pa.repeat(row["name"][0], len(requests))
-        answers.append(pa.table([requests["chunk"], requests["place"], name, packed(values, bounds)], schema=ANSWERS))
+        answers.append(pa.table([requests["chunk"], requests["place"], name, to_cells(values, bounds)], schema=ANSWERS))
     return pa.concat_tables(answers)
 
 
@@ -226,5 +250,5 @@ def _assembled(chunk: Chunk, answers: pa.Table, name: str) -> list[np.ndarray]:
     bounds = offsets_of([len(level.keys) for level in chunk.levels])
     values = np.zeros(bounds[-1])
     places = expanded(answers["place"].to_numpy(), np.diff(_cell_offsets(answers["values"])))
-    values[places] = unpacked(answers["values"], np.float64)
+    values[places] = from_cells(answers["values"], np.float64)
     return np.split(values, bounds[1:-1])
