@@ -22,7 +22,18 @@ from riskloom.functions.vectors import from_cells, map_vectors, to_cells, to_mat
 from riskloom.models.base import Model
 from riskloom.models.binning import bin_edges, to_bins
 from riskloom.models.blocks import EvolvingBlocks, HeldBlock, matrix_blocks
-from riskloom.models.random_cuts import FIRST_EXIT, LEAF, Buds, Nodes, at_roots, grow, selected, share_sums, walk
+from riskloom.models.random_cuts import (
+    FIRST_EXIT,
+    LAST_BIN,
+    LEAF,
+    Buds,
+    Nodes,
+    at_roots,
+    grow,
+    selected,
+    share_sums,
+    walk,
+)
 from riskloom.operators.ordering import group_limit
 from riskloom.runtime import MAX_BROADCAST_BYTES, materialize, materialize_columns, settled, union_all
 from riskloom.sources.store import Store
@@ -159,7 +170,7 @@ def _grown_group(train: DataFrame, edges: np.ndarray, fraud_weight: float, roots
 def _forwarding_trunks(n_branches: int) -> pa.Table:
     """One root for each branch, with a cut that no bin exceeds."""
     child = np.column_stack([FIRST_EXIT - np.arange(n_branches), np.full(n_branches, LEAF)])
-    nodes = Nodes(np.zeros(n_branches), np.full(n_branches, np.iinfo(np.uint8).max), child, np.zeros(child.shape))
+    nodes = Nodes(np.zeros(n_branches), np.full(n_branches, LAST_BIN), child, np.zeros(child.shape))
     return _part(TRUNKS, nodes, n_branches)
 
 

@@ -16,6 +16,8 @@ MAX_DEPTH = 30
 MIN_LEAF_ROWS = 3
 # A child is a node number, a leaf, or ``FIRST_EXIT - n`` for the n-th node that is grown somewhere else.
 LEAF, FIRST_EXIT = -1, -2
+# A cut here sends every row to side 0.
+LAST_BIN = np.uint8(255)
 # Pairs of a row and its node are handled this many at a time, which keeps them in the processor's cache.
 PAIRS_PER_STEP = 1 << 16
 # A wider level is counted in several goes, which bounds the counts that one scan returns.
@@ -173,10 +175,10 @@ def _best_cuts(
     impurity = (legitimate * frauds / np.maximum(legitimate + frauds, 1e-300)).sum(axis=-1)
     impurity[sides.sum(axis=1).min(axis=-1) < MIN_LEAF_ROWS] = np.inf
     node, best = np.arange(len(features)), impurity.argmin(axis=1)
-    feature, cut = features[node, best], cuts[node, best]
 
-    # A bud without a valid proposal is a leaf on both sides, with the share of all its rows.
+    # A bud without a valid proposal is a single leaf, with the share of all its rows.
     splits = np.isfinite(impurity[node, best])[:, None]
+    feature, cut = features[node, best], np.where(splits[:, 0], cuts[node, best], LAST_BIN)
     sides = np.where(splits[..., None], sides[node, :, best], buds.sizes[..., None]).transpose(0, 2, 1)
     may_deepen = splits & (buds.path < 1 << MAX_DEPTH - 1)[:, None]
     is_open = may_deepen & sides.all(axis=-1) & (sides.sum(axis=-1) >= 2 * MIN_LEAF_ROWS)
