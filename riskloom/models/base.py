@@ -54,6 +54,14 @@ class LogOddsModel(Model):
         return derive(self.log_odds(vectors), margin="score", score=probability("score"))
 
 
+class LeafShareModel(Model):
+    """A forest of deep trees, whose own output is the fraud probability."""
+
+    @abstractmethod
+    def leaf_paths(self) -> DataFrame:
+        """The path to each leaf that holds frauds, with the ``share`` that it adds to the score."""
+
+
 @dataclass(frozen=True, kw_only=True)
 class NoveltyModel(Model):
     """Learns from legitimate rows alone. Its score is how far a row's oddness exceeds the ``cutoff``."""

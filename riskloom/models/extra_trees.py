@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import derive, summarise
 from riskloom.functions.vectors import from_cells, map_vectors, to_cells, to_matrix
-from riskloom.models.base import Model
+from riskloom.models.base import LeafShareModel
 from riskloom.models.binning import bin_edges, to_bins
 from riskloom.models.blocks import EvolvingBlocks, HeldBlock, matrix_blocks
+from riskloom.models.leaf_paths import PATHS, STEPS, tree_paths
 from riskloom.models.random_cuts import (
     FIRST_EXIT,
     LAST_BIN,
@@ -50,7 +51,7 @@ _NODE_TYPES = Nodes(np.int16, np.uint8, np.int32, np.float32)
 
 
 @dataclass(frozen=True)
-class ExtraTrees(Model):
+class ExtraTrees(LeafShareModel):
     """Its score is the mean of its trees' leaf fraud shares. ``parts`` has each group's trunks and its branches."""
 
     edges: np.ndarray
@@ -67,6 +68,28 @@ class ExtraTrees(Model):
         scores = summarise(sums, ["_row"], score=f"sum(share) / {self.n_trees}")
         return rows.drop("score").join(scores, "_row").drop("_row")
 
+    def leaf_paths(self) -> DataFrame:
+        edges = np.column_stack([self.edges, np.full(len(self.edges), np.inf)])
+
+        def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (part for batch in batches for part in batch.to_pylist()):
+                (feature, cut, child, share), n_roots = _read(part)
+                sides = child.reshape(-1, 2), share.reshape(-1, 2)
+                paths = tree_paths(range(n_roots), feature, edges[feature, cut], *sides)
+                for name in ("tree_group", "branch"):
+                    paths = paths.append_column(name, pa.repeat(part[name], len(paths)))
+                yield from paths.to_batches()
+
+        paths = self.parts.mapInArrow(traced, f"{PATHS}, tree_group bigint, branch bigint")
+        paths = materialize_columns(paths.where(f"share > 0 OR ending != {LEAF}"))
+        exits = paths.where(f"ending != {LEAF}").selectExpr(
+            "tree_group", f"{FIRST_EXIT} - ending AS branch", f"struct({', '.join(STEPS)}) AS trunk"
+        )
+        whole = {name: f"concat(trunk.{name}, {name})" for name in STEPS}
+        in_branches = derive(paths.join(exits, ["tree_group", "branch"]), **whole)
+        leaves = union_all([in_branches, paths.where(f"branch = {TRUNKS} AND ending = {LEAF}")])
+        return leaves.selectExpr(f"share / {self.n_trees} AS share", *STEPS)
+
     def save(self, store: Store) -> dict:
         store.write("parts", self.parts)
         return {"edges": self.edges.tolist(), "n_trees": self.n_trees, "n_groups": self.n_groups}

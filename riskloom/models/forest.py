@@ -4,12 +4,15 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import derive, number
-from riskloom.models.base import Model
+from riskloom.models.base import LeafShareModel
+from riskloom.models.leaf_paths import PATHS, tree_paths
 from riskloom.sources.store import Store
 
 N_TREES = 200
@@ -18,7 +21,7 @@ MIN_LEAF_ROWS = 3
 
 
 @dataclass(frozen=True)
-class Forest(Model):
+class Forest(LeafShareModel):
     """Its score is the mean of its trees' leaf fraud shares."""
 
     trees: RandomForestClassificationModel
@@ -27,6 +30,19 @@ class Forest(Model):
         voted = self.trees.transform(vectors.withColumn("_vector", array_to_vector("features")))
         return voted.withColumn("score", vector_to_array("_shares")[1]).drop("_vector", "_shares")
 
+    def leaf_paths(self) -> DataFrame:
+        # Spark ML shows its nodes to Python only as the table that it saves.
+        scratch = Store.at(SparkSession.active(), None)
+        self.trees.save(scratch.path("trees"))
+        saved = scratch.spark.read.parquet(scratch.path("trees/data")).select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            *("treeID", "id", "leftChild", "rightChild"),
+            "split.featureIndex AS feature",
+            "get(split.leftCategoriesOrThreshold, 0) AS cut",
+            f"try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]) / {self.trees.getNumTrees} AS share",
+        )
+        return nodes.groupBy("treeID").applyInArrow(_paths_of_tree, PATHS).where("share > 0")
+
     def save(self, store: Store) -> dict:
         with store.new_bundle("forest") as bundle:
             self.trees.save(bundle.path("trees"))
@@ -57,3 +73,11 @@ def fit_forest(train: DataFrame, n_features: int, fraud_weight: float, seed: int
         seed=seed,
     )
     return Forest(learner.fit(weighted.select("label", "weight", array_to_vector("features").alias("_vector"))))
+
+
+def _paths_of_tree(tree: pa.Table) -> pa.Table:
+    nodes = tree.sort_by("id")
+    child = np.column_stack([nodes["leftChild"], nodes["rightChild"]])
+    feature, cut, share = (nodes[name].to_numpy() for name in ("feature", "cut", "share"))
+    splits = child[:, 0] >= 0
+    return tree_paths([0] if splits[0] else [], feature, cut, np.where(splits[child], child, -1), share[child])
