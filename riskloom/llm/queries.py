@@ -115,7 +115,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of sentences that occur earlier in the corpus, and how much it lost."""
+    """Each document without the runs of sentences or of over 50 words that occur earlier, and how much it lost."""
     cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("key.doc_id", "text", "n_sentences", "n_removed", "n_removed_words")
 

@@ -1,16 +1,20 @@
-"""Removing passages that were already seen, by sliding a span of sentences over every text."""
+"""Removing passages that were already seen, by sliding spans of sentences and windows of words over every text."""
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from functools import reduce
+from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import expanded, extended, offsets_of
 from riskloom.llm.rows import KEY, keyed, precedence
 from riskloom.llm.staging import Stage, staging, stored
 from riskloom.llm.words import chunks
@@ -19,39 +23,45 @@ from riskloom.operators.skew import join_lookup
 # A line break, a full-width stop, or a stop with its closing quotes before white space; then all the white space.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["')\]»”’]*(?=\s))\s*""")
 WORD = re.compile(r"(\S+)\s*")
+SPACED_WORD = re.compile(r"\s*\S+\s*")
 # A longer sentence is a run-on. It is cut after every word of a fixed, arbitrary fifth of all words.
 RUN_ON_WORDS, CLAUSE_WORDS = 50, 5
+# ``first`` and ``length`` count words.
 SPANS = f"{KEY}, span bigint, check int, first int, length int"
 CLEANED = f"{KEY}, text string, n_sentences bigint, n_removed bigint, n_removed_words bigint"
 
 
-def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, min_words: int = 20) -> DataFrame:
-    """For each row: ``key``, the cleaned ``text``, ``n_sentences``, ``n_removed`` of them, and ``n_removed_words``.
+def remove_repeated_spans(
+    docs: DataFrame, span_sentences: int = 3, min_words: int = 20, window_words: int = 51
+) -> DataFrame:
+    """For each row: ``key``, the cleaned ``text``, ``n_sentences``, ``n_removed`` whole ones, and ``n_removed_words``.
 
-    A span is any run of ``span_sentences`` sentences, or a shorter run that alone has ``min_words`` words. Spans
-    are compared by a 96-bit hash, ignoring case and spacing. The first occurrence, by id and then position, stays;
-    the sentences under any other go, also within one document. A covered stretch of fewer than ``min_words`` words
-    is a stock phrase and stays. Whatever stays is unchanged, so a text without repeats comes back as it was.
+    A span is any run of ``span_sentences`` sentences, a shorter run that alone has ``min_words`` words, or any run of
+    ``window_words`` words, wherever it starts and ends. Spans are compared by a 96-bit hash, ignoring case and
+    spacing. The words under every occurrence but the first, by id and then position, go, also within one document;
+    so a passage that overlaps its own repeat keeps only what comes before that. A covered stretch of fewer than
+    ``min_words`` words is a stock phrase and stays. Whatever stays is unchanged, so a text without repeats comes back
+    as it was.
 
     Null texts come back empty and null ids come last. Rows with the same id and text are one document and get the
     same result.
     """
     if span_sentences < 1:
         raise ValueError("a span needs at least one sentence")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spans(chunk, span_sentences, min_words) for chunk in chunks(batches))
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            rows = zip(chunk["text"].to_pylist(), chunk["covered"].to_pylist(), strict=True)
-            columns = zip(*(_cut(text, covered or [], min_words) for text, covered in rows), strict=True)
+            rows = zip(chunk["text"].to_pylist(), _stretches(chunk["ranges"], min_words), strict=True)
+            columns = zip(*(_cut(text, stretches) for text, stretches in rows), strict=True)
             names = ["key", "text", "n_sentences", "n_removed", "n_removed_words"]
             yield pa.record_batch([chunk["key"], *map(pa.array, columns)], names=names)
 
     texts = keyed(docs)
     with staging(docs.sparkSession) as stage:
-        covered = stored(_covered_sentences(stage(texts.mapInArrow(hashed, SPANS)), stage))
+        by_sentences = _repeated_sentences(texts, span_sentences, min_words, window_words, stage)
+        covered = stored(_ranges(by_sentences.union(_repeated_windows(texts, window_words, stage))))
     return texts.join(covered.hint("merge"), "key", "left").mapInArrow(cleaned, CLEANED)
 
 
@@ -79,7 +89,8 @@ def _clauses(sentence: str) -> list[str]:
     return _pieces(sentence, [word.end() for word in words if zlib.crc32(word[1].lower().encode()) % CLAUSE_WORDS == 0])
 
 
-def _spans(chunk: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.RecordBatch:
+def _spans(chunk: pa.RecordBatch, span_sentences: int, min_words: int, window_words: int) -> pa.RecordBatch:
+    """The spans of sentences, but for those made up of windows or of two shorter spans, which repeat when they do."""
     digests, firsts, lengths, n_spans = [], [], [], []
     for text in chunk["text"].to_pylist():
         sentences = [sentence.lower().split() for sentence in split_sentences(text)]
@@ -89,15 +100,23 @@ def _spans(chunk: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.Rec
         for length in range(1, span_sentences + 1):
             needed = 0 if length == span_sentences else min_words
             places = range(len(sentences) - length + 1)
-            starts = [at for at in places if words_before[at + length] - words_before[at] >= needed]
+            starts = [at for at in places if needed <= words_before[at + length] - words_before[at] < window_words]
+            if length > 1:
+                shorter = zip(words_before, words_before[length - 1 :], strict=False)
+                is_span = [end - start >= min_words for start, end in shorter]
+                starts = [at for at in starts if not (is_span[at] and is_span[at + 1])]
             digests += [xxhash.xxh3_128_digest(marks[16 * at : 16 * (at + length)]) for at in starts]
-            firsts += starts
-            lengths += [length] * len(starts)
+            firsts += [words_before[at] for at in starts]
+            lengths += [words_before[at + length] - words_before[at] for at in starts]
         n_spans.append(len(firsts) - so_far)
+    return _span_rows(chunk["key"].take(np.repeat(np.arange(len(chunk)), n_spans)), digests, firsts, lengths)
+
+
+def _span_rows(keys: pa.Array, digests: list[bytes], firsts: ArrayLike, lengths: ArrayLike) -> pa.RecordBatch:
     halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
     return pa.record_batch(
         {
-            "key": chunk["key"].take(np.repeat(np.arange(len(chunk)), n_spans)),
+            "key": keys,
             "span": halves[:, 0],
             "check": halves[:, 1].astype(np.int32),
             "first": np.array(firsts, np.int32),
@@ -106,37 +125,141 @@ def _spans(chunk: pa.RecordBatch, span_sentences: int, min_words: int) -> pa.Rec
     )
 
 
-def _covered_sentences(spans: DataFrame, stage: Stage) -> DataFrame:
-    """The sentences of each document that lie under a repeat. Spans seen once leave after a count of bare hashes."""
-    shared = stage(spans.groupBy("span").count().where("count > 1").select("span"))
-    repeats = join_lookup(spans, shared, "span", "left_semi").select(
-        F.concat_ws(":", "span", "check").alias("span"),
-        F.struct(precedence().alias("row"), "first").alias("at"),
-        "length",
-    )
-    repeats = stage(repeats)
-    earliest = stage(repeats.groupBy("span").agg(F.min("at").alias("earliest")))
-    later = join_lookup(repeats, earliest, "span").where("at != earliest")
-    sentences = later.selectExpr("at.row.key AS key", "explode(sequence(at.first, at.first + length - 1)) AS sentence")
-    return sentences.groupBy("key").agg(F.sort_array(F.collect_set("sentence")).alias("covered"))
+def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and each text's offset among them. A full-width stop also ends a word."""
+    hashes = []
+    for text in chunk["text"].to_pylist():
+        words = text.lower().replace("。", "。 ").replace("！", "！ ").replace("？", "？ ").split()
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+    return np.concatenate(hashes), offsets_of(list(map(len, hashes)))
+
+
+def _word_spans(
+    keys: pa.Array, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    marks, text = words.tobytes(), np.searchsorted(offsets, starts, "right") - 1
+    bounds = zip(starts.tolist(), ends.tolist(), strict=True)
+    digests = [xxhash.xxh3_128_digest(marks[8 * start : 8 * end]) for start, end in bounds]
+    return _span_rows(keys.take(text), digests, starts - offsets[text], ends - starts)
+
+
+def _segments(chunk: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """Every run of neighbouring windows with the same ``anchor``, as one span.
+
+    A window's anchor is the first of least hash among its phrases of half its length.
+    """
+    words, offsets = _word_hashes(chunk)
+    padded, phrase_words = np.pad(words, (0, window_words)), (window_words + 1) // 2
+    phrases = reduce(extended, (padded[at : at - phrase_words] for at in range(phrase_words)))
+    anchors = reduce(np.minimum, (phrases[at : at + len(words)] for at in range(window_words - phrase_words + 1)))
+    windows = expanded(offsets[:-1], (np.diff(offsets) - window_words + 1).clip(min=0))
+    before, after = windows[:-1], windows[1:]
+    is_bound = np.ones(len(windows) + 1, bool)
+    is_bound[1:-1] = (after > before + 1) | (anchors[after] != anchors[before]) | (phrases[before] == anchors[before])
+    starts, ends = windows[is_bound[:-1]], windows[is_bound[1:]] + window_words
+    segments = _word_spans(chunk["key"], words, offsets, starts, ends)
+    return segments.append_column("anchor", pa.array(anchors[starts].view(np.int64)))
+
+
+def _windows(chunk: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """Every window within the ``ranges`` of each text."""
+    (words, offsets), ranges = _word_hashes(chunk), chunk["ranges"].flatten()
+    firsts = np.repeat(offsets[:-1], chunk["ranges"].value_lengths().to_numpy()) + ranges.field("first").to_numpy()
+    starts = expanded(firsts, ranges.field("length").to_numpy() - window_words + 1)
+    return _word_spans(chunk["key"], words, offsets, starts, starts + window_words)
+
+
+def _repeated_sentences(
+    texts: DataFrame, span_sentences: int, min_words: int, window_words: int, keep: Stage
+) -> DataFrame:
+    """The runs of sentences that occur earlier too."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_spans(chunk, span_sentences, min_words, window_words) for chunk in chunks(batches))
+
+    with staging(texts.sparkSession) as stage:
+        spans = stage(texts.mapInArrow(hashed, SPANS))
+        _, later = _earliest_and_later(_sharing(spans, "span", stage), stage)
+        return keep(later)
+
 
+def _repeated_windows(texts: DataFrame, window_words: int, keep: Stage) -> DataFrame:
+    """Runs of words that cover exactly the windows that occur earlier too, by winnowing (Schleimer et al., 2003).
 
-def _cut(text: str, covered: list[int], min_words: int) -> tuple[str, int, int, int]:
+    Equal windows have equal anchors at equal places, so they lie in two segments that share an anchor. A segment
+    that repeats as a whole settles all its windows at once. Where different segments share an anchor, as at the ends
+    of a copied passage, their windows are compared one by one.
+    """
+
+    def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_segments(chunk, window_words) for chunk in chunks(batches))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_windows(chunk, window_words) for chunk in chunks(batches))
+
+    with staging(texts.sparkSession) as stage:
+        segments = stage(texts.mapInArrow(segmented, f"{SPANS}, anchor bigint"))
+        distinct, later_segments = _earliest_and_later(_sharing(segments, "anchor", stage), stage, "anchor")
+        unsettled = _ranges(_sharing(distinct, "anchor", stage))
+        windows = texts.join(unsettled.hint("merge"), "key").mapInArrow(hashed, SPANS)
+        _, later_windows = _earliest_and_later(windows, stage)
+        return keep(later_segments.union(later_windows))
+
+
+def _sharing(rows: DataFrame, column: str, stage: Stage) -> DataFrame:
+    """The rows whose hash in ``column`` another row has too. Those seen once leave after a count of bare hashes."""
+    shared = stage(rows.groupBy(column).count().where("count > 1").select(column))
+    return join_lookup(rows, shared, column, "left_semi")
+
+
+def _earliest_and_later(spans: DataFrame, stage: Stage, *traits: str) -> tuple[DataFrame, DataFrame]:
+    """The ``key``, ``first`` and ``length`` of each span's first occurrence, with its ``traits``, and of the others."""
+    at = F.struct(precedence().alias("row"), "first").alias("at")
+    places = stage(spans.select("span", "check", at, "length", *traits))
+    earliest = stage(places.groupBy("span", "check", "length", *traits).agg(F.min("at").alias("at")))
+    lookup = earliest.selectExpr("span", "check AS earliest_check", "at AS earliest")
+    later = join_lookup(places, lookup, "span").where("check = earliest_check AND at != earliest")
+    columns = ["at.row.key", "at.first", "length"]
+    return earliest.select(*columns, *traits), later.select(*columns)
+
+
+def _ranges(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "length"))).alias("ranges"))
+
+
+def _stretches(ranges: pa.ListArray, min_words: int) -> Iterator[list[list[int]]]:
+    """For each text, the start and end of each run of touching or overlapping ranges that has ``min_words`` words."""
+    firsts, lengths = (column.to_numpy() for column in ranges.flatten().flatten())
+    bounds = zip(firsts.tolist(), (firsts + lengths).tolist(), strict=True)
+    for n_ranges in ranges.value_lengths().fill_null(0).to_pylist():
+        runs = []
+        for start, end in islice(bounds, n_ranges):
+            if not runs or start > runs[-1][1]:
+                runs.append([start, end])
+            elif end > runs[-1][1]:
+                runs[-1][1] = end
+        yield [run for run in runs if run[1] - run[0] >= min_words]
+
+
+def _cut(text: str, stretches: list[list[int]]) -> tuple[str, int, int, int]:
     sentences = split_sentences(text)
-    breaks = [at for at in range(len(covered)) if at == 0 or covered[at] != covered[at - 1] + 1]
-    n_removed = n_removed_words = 0
-    for start, end in pairwise([*breaks, len(covered)]):
-        stretch = covered[start:end]
-        n_words = sum(len(sentences[at].split()) for at in stretch)
-        if n_words >= min_words:
-            _blank_out(sentences, stretch[0], stretch[-1])
-            n_removed, n_removed_words = n_removed + len(stretch), n_removed_words + n_words
-    return "".join(sentences) if n_removed else text, len(sentences), n_removed, n_removed_words
-
-
-def _blank_out(sentences: list[str], first: int, last: int) -> None:
-    """Empty a stretch. If it ended a line that began earlier, the line break stays, so that two lines do not merge."""
-    ends_open_line = first > 0 and "\n" in sentences[last] and "\n" not in sentences[first - 1].lstrip()
-    sentences[first : last + 1] = [""] * (last - first + 1)
-    if ends_open_line:
-        sentences[first - 1] = sentences[first - 1].rstrip() + "\n"
+    if not stretches:
+        return text, len(sentences), 0, 0
+    words_before = [0, *accumulate(map(len, map(str.split, sentences)))]
+    chars_before = [0, *accumulate(map(len, sentences))]
+
+    def place(word: int) -> int:
+        at = bisect_right(words_before, word) - 1
+        inside = word - words_before[at]
+        return chars_before[at + 1] - len(sentences[at].split(maxsplit=inside)[-1]) if inside else chars_before[at]
+
+    parts = [text[start:end] for start, end in pairwise([0, *map(place, chain(*stretches)), len(text)])]
+    kept = "".join([*map(_before_gap, parts[::2], parts[1::2]), parts[-1]])
+    whole = (max(0, bisect_right(words_before, end) - bisect_left(words_before, start) - 1) for start, end in stretches)
+    return kept, len(sentences), sum(whole), sum(end - start for start, end in stretches)
+
+
+def _before_gap(kept: str, gone: str) -> str:
+    """If a removed stretch ended a line that began earlier, the line break stays, so that two lines do not merge."""
+    ends_open_line = kept and "\n" in gone[len(gone.rstrip()) :] and "\n" not in kept[len(kept.rstrip()) :]
+    return kept.rstrip() + "\n" if ends_open_line else kept

@@ -51,9 +51,43 @@ def test_a_passage_without_punctuation_is_found_in_the_middle_of_a_sentence(spar
     rows = [(i, f"{prose(10 + i, 30)} {prose(i // 2, 60)} {prose(30 + i, 30)}.") for i in range(12)]
     found = sorted(remove_repeated_spans(documents(spark, rows)).collect())
     assert [row.text for row in found[::2]] == [text for _, text in rows[::2]]
-    # The clauses that straddle the ends of a copy stay.
-    removed = [row.n_removed_words for row in found[1::2]]
-    assert min(removed) > 0 and max(removed) <= 60 and sum(removed) > 0.75 * 60 * len(removed)
+    assert [row.n_removed_words for row in found[1::2]] == [60] * 6
+
+
+def test_a_passage_that_begins_and_ends_inside_short_sentences_goes_from_51_words_on(spark):
+    passage, shorter = f"{prose(1, 20)}. {prose(2, 11)}。{prose(3, 20)}", f"{prose(4, 25)}. {prose(5, 25)}"
+    rows = [
+        (1, f"First start {passage} first end."),
+        (2, f"Second opening {passage.upper().replace(' ', '  ')}\nsecond end."),
+        (3, f"Third start {shorter} third end."),
+        (4, f"Fourth opening {shorter} fourth end."),
+    ]
+    found = sorted(remove_repeated_spans(documents(spark, rows)).collect())
+    assert {row.key.doc_id: row.text for row in found} == dict(rows) | {2: "Second opening\nsecond end."}
+    assert [(row.n_removed, row.n_removed_words) for row in found] == [(0, 0), (2, 51), (0, 0), (0, 0)]
+
+
+def test_exactly_the_words_under_repeated_windows_go(spark, either_plan):
+    # Made-up texts of words that never end a clause, between two words of their own, so only windows can match.
+    draw = random.Random(5)
+    source = [word for word in prose(6, 2000).split() if len(split_sentences(f"{word} " * 60)) == 1]
+
+    def part() -> list[str]:
+        at, n_words = draw.randrange(len(source)), draw.randint(1, 130)
+        return source[at : at + n_words] if draw.random() < 0.7 else (source[: draw.randint(1, 4)] * n_words)[:n_words]
+
+    texts = [[f"<{i}>", *part(), *part(), *part(), f"</{i}>"] for i in range(100)]
+    texts = [words for words in texts if len(split_sentences(" ".join(words))) == 1]
+    seen, expected = set(), {}
+    for doc_id, words in enumerate(texts):
+        covered = set()
+        for at in range(len(words) - 50):
+            window = tuple(words[at : at + 51])
+            covered.update(range(at, at + 51) if window in seen else ())
+            seen.add(window)
+        expected[doc_id] = (" ".join(word for at, word in enumerate(words) if at not in covered), len(covered))
+    found = remove_repeated_spans(documents(spark, list(enumerate(map(" ".join, texts)))[::-1])).collect()
+    assert {row.key.doc_id: (row.text, row.n_removed_words) for row in found} == expected
 
 
 def test_odd_rows_come_back_unchanged(spark):
