@@ -78,6 +78,15 @@ def test_the_language_model_beats_add_one_on_held_out_texts(spark, medium_dir):
     assert 0 > held_out.score.sum() > held_out.base_score.sum()
 
 
+def test_language_model_scores_use_two_words_of_context(spark, tmp_path):
+    # Made-up texts. All four have equally common word pairs, but the first two have the commoner triples.
+    texts = ["a x b", "c x d"] * 20 + ["a x d", "c x b"]
+    ids = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2][: len(texts)]
+    pq.write_table(pa.table({"doc_id": ids, "text": texts}), tmp_path / "documents.parquet")
+    scores = dict(queries.language_model_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert scores[ids[0]] > scores[ids[-2]] + 1
+
+
 def test_mixture_rates_give_the_target_shares(spark, medium_dir):
     rows = queries.mixture_rates(spark, medium_dir).toArrow().to_pandas()
     weights = rows.rate * rows.n_tokens / rows.n_tokens.sum()
