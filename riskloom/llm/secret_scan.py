@@ -66,6 +66,7 @@ def find_secrets(
 ) -> DataFrame:
     """A row for each secret: ``key``, ``rule`` (its place in ``rules``), ``kind``, ``start`` and ``end``.
 
+    ``match_start`` is where the rule's whole match begins, such as the name to which the secret is assigned.
     Positions count code points from 0, end exclusive. A rule's pattern runs only on the documents that meet its
     trigram query, or on all if it has none. ``index`` is the ``trigram_index`` of these documents, if one was kept.
     Secrets of different rules may overlap. Null and empty texts hold none; repeated rows are reported once.
@@ -89,6 +90,7 @@ def find_secrets(
         F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
         (F.col("end") - F.col("match.length")).alias("start"),
         "end",
+        (F.col("end") - F.col("match.whole_length")).alias("match_start"),
     )
 
 
@@ -107,7 +109,7 @@ def candidate_blocks(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match, the length of its secret and how far its end lies beyond that of the match before."""
+    """For each match, its length, that of its secret, and how far its end lies beyond that of the match before."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -117,7 +119,9 @@ def _matches(rule: Rule) -> Column:
     measured = F.transform(
         F.filter(pieces, lambda piece: piece.whole.isNotNull()),
         lambda piece: F.struct(
-            (F.length(piece.gap) + F.length(piece.whole)).alias("advance"), F.length(piece.secret).alias("length")
+            (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
+            F.length(piece.whole).alias("whole_length"),
+            F.length(piece.secret).alias("length"),
         ),
     )
     return F.when(F.rlike("text", pattern), measured)

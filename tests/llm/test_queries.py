@@ -44,7 +44,7 @@ def test_secret_spans_equal_a_plain_scan(spark, medium_dir):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         spans = sorted(
-            (match.start(group), place, match.end(group), kind)
+            (match.start(), place, match.end(), kind)
             for place, (kind, pattern, group, least) in enumerate(SECRETS)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
@@ -53,6 +53,15 @@ def test_secret_spans_equal_a_plain_scan(spark, medium_dir):
         assert row[1:5] == (*(listed.count(kind) for kind, *_ in SECRETS), sha256(listed.encode()).hexdigest())
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"😀 Token = '{'ab' * 16}'", "password: short", None]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), tmp_path / "documents.parquet")
+    spans, nothing = "assign:2:43,hex:11:43", (0, 0, 0, sha256().hexdigest(), "")
+    expected = [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans), (2, *nothing), (3, *nothing)]
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == expected
+
+
 def test_page_texts_are_the_articles(spark, medium_dir):
     pages, rows = column(medium_dir, "pages", "html"), queries.page_texts(spark, medium_dir).collect()
     assert len(rows) == len(pages)
