@@ -206,3 +206,22 @@ def test_many_partitions_are_summed_in_a_tree(spark, data, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     matrices = blocks.matrix_blocks(points_frame(spark, data[0][:9]).repartition(12))
     assert blocks.total(matrices, lambda block: block.sum(axis=0)) == pytest.approx(data[0][:9].sum(axis=0))
+
+
+def test_boosting_takes_one_scan_per_level_and_one_for_the_last_loss(spark, data, monkeypatch):
+    points, _, labels = data
+    frame = points_frame(spark, points, labels).withColumnRenamed("row_id", "place")
+    scans, total = [], blocks.EvolvingBlocks.total
+    monkeypatch.setattr(blocks.EvolvingBlocks, "total", lambda rows, step: scans.append(step) or total(rows, step))
+    with group_rows(spark, 900):
+        fit_boosting(frame, dict(enumerate(np.bincount(labels))), 4.0, Booster(2, 0.2, 3, held_out_share=0.1), 1)
+    assert len(scans) == 2 * 3 + 1
+
+
+def test_counting_features_in_pairs_gives_the_same_trees(spark, data, monkeypatch):
+    points, _, labels = data
+    frame = points_frame(spark, points, labels).withColumnRenamed("row_id", "place")
+    fit = partial(fit_boosting, frame, dict(enumerate(np.bincount(labels))), 4.0, Booster(5, 0.2, 3, row_share=0.8), 1)
+    singly = fit()
+    monkeypatch.setattr("riskloom.models.boosting.MIN_PAIRED_ROWS", 0)
+    assert fit().save(None) == singly.save(None)
