@@ -225,3 +225,10 @@ def test_counting_features_in_pairs_gives_the_same_trees(spark, data, monkeypatc
     singly = fit()
     monkeypatch.setattr("riskloom.models.boosting.MIN_PAIRED_ROWS", 0)
     assert fit().save(None) == singly.save(None)
+
+
+def test_boosters_store_no_sorted_copy_of_their_rows(spark, data, fitted, monkeypatch):
+    monkeypatch.setattr("riskloom.models.catalog.materialize", lambda rows: pytest.fail("the rows were stored"))
+    points, _, labels = data
+    train = points_frame(spark, points[:N_TRAIN], labels[:N_TRAIN]).orderBy("label", "features")
+    assert fit_classifier("subsampled_boosting", train).save(None) == fitted["subsampled_boosting"].save(None)
