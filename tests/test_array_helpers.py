@@ -1,5 +1,6 @@
 """The NumPy helpers that run inside tasks, against brute force."""
 
+import tracemalloc
 from itertools import combinations
 from math import comb
 
@@ -79,3 +80,21 @@ def test_tree_shapley_values_equal_their_definition(seed):
 
 def test_expected_path_lengths():
     assert expected_path_length(np.array([0, 1, 2, 256])) == pytest.approx([0, 0, 1, 10.2448], abs=1e-4)
+
+
+def test_deep_trees_are_explained_exactly_without_a_table_of_rows_by_leaves():
+    random = np.random.default_rng(1)
+    model = BoostedTrees(0.3, random.integers(0, 2, (3, 63)), random.normal(size=(3, 63)), random.normal(size=(3, 64)))
+    background, points = random.normal(size=(9, 2)), random.normal(size=(40_000, 2))
+    tracemalloc.start()
+    try:
+        values = shapley_values(model, background, points)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 8 * len(points) * 64
+    for point, found in zip(points[:50], values, strict=False):
+        neither, second, first, both = (
+            model.margins(np.where(known, point, background)).mean() for known in np.ndindex(2, 2)
+        )
+        assert 2 * found == pytest.approx([first - neither + both - second, second - neither + both - first], abs=1e-12)
