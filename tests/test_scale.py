@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.blocks import EvolvingBlocks, matrix_blocks
+from riskloom.models.logistic import LinearModel
 from riskloom.operators import amount_fill, ordering
 from riskloom.operators.features import add_features
+from riskloom.operators.score_curve import tally_scores
 from riskloom.operators.skew import join_lookup
 from riskloom.plans import evaluation, features, preparation, profiling
 from riskloom.sources.tables import read_table, scan_table
@@ -120,3 +122,11 @@ def test_a_stream_skips_the_old_history_inside_the_scan(spark, small_dir, store,
     with group_rows(spark, 1000):
         recent = shortened_history(scan_table(spark, small_dir, "card_transactions"), 643_200.0, store)
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(time_s,600000", plan_of(recent, capsys))
+
+
+def test_linear_scores_are_tallied_in_methods_short_enough_to_compile(spark, small_dir, request, capsys):
+    preprocessor, vectors = preparation.vectorize_table(preparation.card_training_table(spark, small_dir))
+    model = LinearModel(np.linspace(0.1, 0.9, len(preprocessor.feature_names)), 0.5)
+    request.getfixturevalue("as_on_a_cluster")
+    tally_scores(model.score(vectors.where("split != 'train'")), ["split"]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
