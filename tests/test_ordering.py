@@ -68,3 +68,16 @@ def test_quantiles_are_exact_for_awkward_distributions(spark):
     for name, found in quantiles(frame, frame.columns, levels).items():
         assert found == pytest.approx(np.nanquantile(values[name], list(map(float, levels))), rel=1e-10, abs=0)
         assert found[5] == pytest.approx(values[name].median(), rel=4e-16, abs=0)
+
+
+def test_quantiles_read_their_table_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    frame = spark.range(20_001).selectExpr("1e9 + id AS crowded").mapInArrow(watched, "crowded double")
+    assert quantiles(frame, ["crowded"], QUARTILES) == {"crowded": [1e9 + 5_000, 1e9 + 10_000, 1e9 + 15_000]}
+    assert n_read.value == 20_001
