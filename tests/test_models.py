@@ -232,3 +232,13 @@ def test_boosters_store_no_sorted_copy_of_their_rows(spark, data, fitted, monkey
     points, _, labels = data
     train = points_frame(spark, points[:N_TRAIN], labels[:N_TRAIN]).orderBy("label", "features")
     assert fit_classifier("subsampled_boosting", train).save(None) == fitted["subsampled_boosting"].save(None)
+
+
+def test_a_scan_returns_one_sum_however_many_tasks_it_has(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 6)
+    ones = spark.sparkContext.parallelize([np.ones(3)] * 5, 8)
+    fetched, collect = [], type(ones).collect
+    monkeypatch.setattr(type(ones), "collect", lambda sums: fetched.append(collect(sums)) or fetched[-1])
+    with blocks.EvolvingBlocks(ones, refresh_every=1) as rows:
+        assert rows.total(np.negative).tolist() == [-5] * 3
+    assert list(map(len, fetched)) == [1]
