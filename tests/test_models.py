@@ -242,3 +242,32 @@ def test_a_scan_returns_one_sum_however_many_tasks_it_has(spark, monkeypatch):
     with blocks.EvolvingBlocks(ones, refresh_every=1) as rows:
         assert rows.total(np.negative).tolist() == [-5] * 3
     assert list(map(len, fetched)) == [1]
+
+
+def test_crowded_nodes_give_the_same_tree_with_few_lookups_per_row(monkeypatch):
+    bins = np.random.default_rng(0).integers(255, size=(50_000, 10), dtype=np.uint8)
+    bins[:, -1] = (bins[:, -1] == 0) & (bins[:, 0] > 100)
+    sizes, ranges = np.bincount(bins[:, -1])[None], np.tile(np.uint8([0, 254]), (1, 9, 1))
+    root, lookups, sides = random_cuts.Buds(np.uint64([7]), np.uint64([1]), sizes, ranges), [], random_cuts._sides
+    monkeypatch.setattr(random_cuts, "_sides", lambda *given: lookups.append(len(given[-1])) or sides(*given))
+
+    def grown_and_walked() -> tuple[list, int]:
+        lookups.clear()
+        rows = blocks.HeldBlock(random_cuts.at_roots(bins, 1))
+        nodes, _ = random_cuts.grow(root, 400.0, rows.total, rows.change)
+        return [part.tolist() for part in (*nodes, random_cuts.share_sums(nodes, 1, bins))], sum(lookups)
+
+    tree, n_lookups = grown_and_walked()
+    monkeypatch.setattr(random_cuts, "CROWD_ROWS", len(bins) + 1)
+    expected, n_row_by_row = grown_and_walked()
+    assert tree == expected and n_lookups < n_row_by_row / 2
+
+
+def test_extra_trees_read_their_vectors_as_often_for_any_number_of_groups(spark, data, monkeypatch):
+    points, _, labels = data
+    stored, n_reads = points_frame(spark, points, labels).coalesce(1), spark.sparkContext.accumulator(0)
+    frame = stored.mapInArrow(lambda batches: n_reads.add(1) or batches, stored.schema)
+    monkeypatch.setattr(extra_trees, "TREES_PER_GROUP", 1)
+    with group_rows(spark, 999):
+        model = extra_trees.fit_extra_trees(frame, dict(enumerate(np.bincount(labels))), 1.0, 1, n_trees=2)
+    assert model.n_groups == 2 and n_reads.value <= 3
