@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.vectors import to_matrix
 from riskloom.models.base import NoveltyModel
-from riskloom.models.tree_table import NO_CUT, sum_of_leaves
+from riskloom.models.tree_table import NO_CUT, SCORED_ROWS, sum_of_leaves
 from riskloom.operators.ordering import numbered
 from riskloom.runtime import settled
 
@@ -26,6 +26,7 @@ class IsolationForest(NoveltyModel):
     features: np.ndarray
     cuts: np.ndarray
     leaves: np.ndarray
+    run_rows = SCORED_ROWS
 
     def oddness(self, points: np.ndarray) -> np.ndarray:
         return 2 ** -(sum_of_leaves(points, self.features, self.cuts, self.leaves) / len(self.leaves))

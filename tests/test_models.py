@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from riskloom.models import blocks, extra_trees, random_cuts
+from riskloom.models import blocks, extra_trees, random_cuts, tree_table
 from riskloom.models.base import TooLittleDataError
 from riskloom.models.binning import bin_edges
 from riskloom.models.boosting import CUTS_PER_CLASS, LEAF_PENALTY, MIN_LEAF_CURVATURE, Booster, fit_boosting
@@ -271,3 +271,16 @@ def test_extra_trees_read_their_vectors_as_often_for_any_number_of_groups(spark,
     with group_rows(spark, 999):
         model = extra_trees.fit_extra_trees(frame, dict(enumerate(np.bincount(labels))), 1.0, 1, n_trees=2)
     assert model.n_groups == 2 and n_reads.value <= 3
+
+
+@pytest.mark.parametrize("depth", [1, 8, 9])
+def test_scoring_shallow_trees_takes_one_lookup_per_tree(monkeypatch, depth):
+    random = np.random.default_rng(3)
+    points, leaves = random.normal(size=(300, 4)).round(1), random.normal(size=(6, 2**depth))
+    points[:3, 0] = np.inf, -np.inf, np.nan
+    features = random.integers(4, size=(6, 2**depth - 1))
+    cuts = np.where(random.random(features.shape) < 0.3, tree_table.NO_CUT, random.normal(size=features.shape).round(1))
+    expected = sum(leaves[tree][reached_nodes(points.T.copy(), features[tree], cuts[tree])] for tree in range(6))
+    lookups = []
+    monkeypatch.setattr(tree_table, "pick", lambda values, places: lookups.append(places) or values.take(places))
+    assert (tree_table.sum_of_leaves(points, features, cuts, leaves) == expected).all() and len(lookups) == 6
