@@ -47,9 +47,10 @@ def squeezed(values: np.ndarray) -> list[bytes]:
     return [zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)]
 
 
-def unsqueezed(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+def unsqueezed(cells: pa.Array | pa.ChunkedArray, dtype: type, at: np.ndarray | None = None) -> np.ndarray:
+    """The numbers in the first cell, or those ``at`` some places."""
     planes = np.frombuffer(zstandard.decompress(cells[0].as_py()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    return np.stack(planes if at is None else planes.take(at, axis=1), axis=1).view(dtype).ravel()
 
 
 def scattered(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

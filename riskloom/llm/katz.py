@@ -3,7 +3,7 @@
 Tokens are the words between white space with A-Z lower-cased, and then one end of text.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -11,18 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import offsets_of
+from riskloom.llm.arrays import offsets_of, squeezed, summed_by, unsqueezed
 from riskloom.llm.ngram_tables import (
     MAX_ORDER,
-    Chunk,
+    ROWS,
+    TOKENS,
+    ChunkRow,
     Corpus,
-    Found,
     Layout,
-    piece_schema,
-    pieces,
+    Wave,
+    counted,
+    from_gaps,
+    gaps,
     shard_by_shard,
-    summed,
-    tabulated,
+    stored_by_wave,
+    tokens_of,
 )
 from riskloom.llm.rows import KEY
 from riskloom.llm.staging import new_folder, staging, stored
@@ -32,6 +35,8 @@ from riskloom.runtime import small_table, union_all
 RELIABLE_COUNT = 5
 TRACE_DISCOUNT = 0.01
 SCORES = f"{KEY}, n_tokens bigint, n_known bigint, add_one_score double, score double"
+# A chunk's results so far, and the contexts whose weights its texts still lack.
+UNWEIGHTED = f"chunk bigint, {ROWS}, n_tokens bigint, results binary, contexts binary, texts binary"
 SUMMARY = "shard_bits int, n_tokens bigint, n_types bigint, unknown double, discounts array<array<double>>"
 
 
@@ -54,7 +59,10 @@ class Summary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts`` holds every n-gram's count and ``backoffs`` every context's log10 weight, both as sharded tables."""
+    """``counts`` holds every n-gram's count and ``backoffs`` every context's log10 weight, both as sharded tables.
+
+    Every n-gram below the highest order has a weight, so ``backoffs`` does not repeat the keys of ``counts``.
+    """
 
     counts: DataFrame
     backoffs: DataFrame
@@ -68,14 +76,15 @@ class KatzModel:
         spark = docs.sparkSession
         folder = folder or new_folder(spark)
         with staging(spark) as stage:
-            corpus = Corpus.of(docs, order, layout, stage)
-            bits = corpus.shard_bits()
-            counts = stored(corpus.counted(bits), f"{folder}/counts")
-            summary = _summary(counts, order, bits)
-            masses = partial(_context_masses, summary)
-            waves = corpus.looked_up({"counts": counts}, bits, masses, piece_schema("freed", "covered"))
-            totals = union_all([stage(summed(wave)) for wave in waves])
-            backoffs = stored(tabulated(totals, _log_backoff_weights), f"{folder}/backoffs")
+            with staging(spark) as briefly:
+                corpus = Corpus.of(docs, layout, briefly)
+                bits, wanted = corpus.shard_bits(), partial(_ngram_keys, order)
+                waves = corpus.tabulated(partial(_occurrences, order), ["n"], lambda n: n, bits)
+                counts = stored_by_wave(waves, f"{folder}/counts")
+                with_counts = corpus.looked_up(counts, bits, wanted, _with_counts, f"{TOKENS}, counts binary", stage)
+            summary, corpus = _summary(counts, order, bits), replace(corpus, chunks=with_counts)
+            waves = corpus.tabulated(partial(_context_masses, summary), ["freed", "covered"], _log_weights, bits)
+            backoffs = stored_by_wave((shards.drop("keys") for shards in waves), f"{folder}/backoffs")
         stored(small_table(spark, [tuple(vars(summary).values())], SUMMARY), f"{folder}/summary")
         return cls(counts, backoffs, summary)
 
@@ -83,7 +92,7 @@ class KatzModel:
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("counts", "backoffs", "summary"))
         counts, backoffs, summary = tables
-        return cls(counts, backoffs, Summary(*summary.first()))
+        return cls(counts.drop("wave"), backoffs.drop("wave"), Summary(*summary.first()))
 
     def score(self, docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """For each row: ``key``, ``n_tokens``, ``n_known`` from training, ``add_one_score`` and ``score``.
@@ -92,11 +101,14 @@ class KatzModel:
         model, as a yardstick. A null or empty text is its end token alone, and repeated rows get the same result.
         A model that was fitted on nothing scores everything 0.
         """
-        tables, scores = {"counts": self.counts, "backoffs": self.backoffs}, partial(_scores, self.summary)
-        with staging(docs.sparkSession) as stage:
-            corpus = Corpus.of(docs, len(self.summary.discounts), layout, stage)
-            waves = corpus.looked_up(tables, self.summary.shard_bits, scores, SCORES)
-            return union_all([stored(wave) for wave in waves])
+        spark, bits, order = docs.sparkSession, self.summary.shard_bits, len(self.summary.discounts)
+        contexts = self.counts.where(f"shiftright(shard, {bits}) & {MAX_ORDER} < {order}").select("shard", "keys")
+        wanted, use = partial(_ngram_keys, order), partial(_unweighted_scores, self.summary)
+        with staging(spark) as stage:
+            with staging(spark) as briefly:
+                begun = Corpus.of(docs, layout, briefly).looked_up(self.counts, bits, wanted, use, UNWEIGHTED, stage)
+            weights = union_all([contexts, self.backoffs])
+            return Corpus.measured(begun, layout).looked_up(weights, bits, _context_keys, _scores, SCORES, stored)
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:
@@ -121,7 +133,7 @@ def _summary(counts: DataFrame, order: int, bits: int) -> Summary:
     def spectrum(shard: int, values: np.ndarray) -> dict:
         bins = values.clip(max=width - 1).astype(np.int64)
         return {
-            "level": [(shard >> bits) - 1] * width,
+            "level": [(shard >> bits & MAX_ORDER) - 1] * width,
             "bin": np.arange(width),
             "n_grams": np.bincount(bins, minlength=width),
             "n_tokens": np.bincount(bins, values, width).astype(np.int64),
@@ -140,66 +152,92 @@ def _summary(counts: DataFrame, order: int, bits: int) -> Summary:
     return Summary(bits, n_tokens, sum(words), float(freed / n_unseen), discounts)
 
 
-def _context_counts(summary: Summary, chunk: Chunk, counts: list[np.ndarray], level: int, tokens: np.ndarray):
-    """How often training saw the context of the n-grams of ``level`` that end at ``tokens``."""
-    return counts[level - 1][chunk.levels[level - 1].at_token[tokens - 1]] if level else summary.n_tokens
+def _occurrences(order: int, row: ChunkRow, wave: Wave) -> tuple[np.ndarray, np.ndarray]:
+    tokens = tokens_of(row)
+    return counted(np.concatenate(tokens.ngrams(tokens.within(wave), order)))
+
+
+def _ngram_keys(order: int, row: ChunkRow, wave: Wave) -> np.ndarray:
+    """A chunk's distinct words, followed for each higher order by the n-gram at every token."""
+    tokens = tokens_of(row)
+    words = tokens.vocabulary[wave.holds(tokens.vocabulary)]
+    return np.concatenate([words, *tokens.ngrams(tokens.within(wave), order)[1:]])
 
 
-def _context_masses(summary: Summary, chunk: Chunk, found: Found) -> pa.RecordBatch:
+def _with_counts(row: ChunkRow, counts: np.ndarray) -> dict:
+    return {"vocabulary": row["vocabulary"], "codes": row["codes"], "counts": squeezed(counts.astype(np.int64))}
+
+
+def _context_masses(summary: Summary, row: ChunkRow, wave: Wave) -> tuple[np.ndarray, ...]:
     """For each context, the probability that its successors give up, and what they hold in the next lower order.
 
     Each occurrence brings its share of its n-gram's term, so over all chunks every n-gram counts exactly once.
     """
-    counts, freed, covered = found["counts"], [], []
-    for level in range(1, len(chunk.levels)):
-        shorter = chunk.levels[level - 1]
-        tokens = np.flatnonzero(chunk.levels[level].at_token >= 0)
-        count = counts[level][chunk.levels[level].at_token[tokens]]
-        contexts = shorter.at_token[tokens - 1]
-        given_up = np.bincount(contexts, 1 - summary.discounted(level, count) / count, len(shorter.keys))
-        freed.append(given_up / counts[level - 1])
-        below = summary.discounted(level - 1, counts[level - 1])[shorter.at_token[tokens]]
-        below /= _context_counts(summary, chunk, counts, level - 1, tokens)
-        covered.append(np.bincount(contexts, below / count, len(shorter.keys)).astype(np.float64))
-    keys = np.concatenate([level.keys for level in chunk.levels[:-1]])
-    freed, covered = np.concatenate(freed), np.concatenate(covered)
-    is_context = freed > 0
-    return pieces(keys[is_context], summary.shard_bits, freed=freed[is_context], covered=covered[is_context])
-
-
-def _log_backoff_weights(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
-    """The weight that makes the words unseen after a context share exactly what the seen ones gave up."""
-    return np.log10(freed / np.maximum(1 - covered, np.finfo(np.float64).eps))
-
-
-def _scores(summary: Summary, chunk: Chunk, found: Found) -> pa.RecordBatch:
-    counts, backoffs = found["counts"], found["backoffs"]
-
-    def log_probability(level: int, tokens: np.ndarray) -> np.ndarray:
-        """Of each token after the ``level`` tokens before it: discounted if seen there, else backed off."""
-        grams = chunk.levels[level].at_token[tokens]
-        count = np.append(counts[level], 0)[grams]
-        seen, result = count > 0, np.zeros(len(tokens))
-        totals = _context_counts(summary, chunk, counts, level, tokens[seen])
-        result[seen] = np.log10(summary.discounted(level, count[seen]) / totals)
-        if level == 0:
-            return np.where(seen, result, np.log10(summary.unknown))
-        backs_off = ~seen & (grams >= 0)
-        result[backs_off] = backoffs[level - 1][chunk.levels[level - 1].at_token[tokens[backs_off] - 1]]
-        result[~seen] += log_probability(level - 1, tokens[~seen])
-        return result
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets_of(chunk.lengths)[:-1])
-
-    words = chunk.levels[0].at_token
-    add_one = np.log10((counts[0] + 1) / (summary.n_tokens + summary.n_types + 1))
-    return pa.record_batch(
-        {
-            "key": chunk.rows,
-            "n_tokens": chunk.lengths,
-            "n_known": per_text((counts[0] > 0).astype(np.int64)[words]),
-            "add_one_score": per_text(add_one[words]),
-            "score": per_text(log_probability(len(chunk.levels) - 1, np.arange(len(words)))),
-        }
-    )
+    tokens, order, terms = tokens_of(row), len(summary.discounts), []
+    ends = tokens.within(wave)
+    both = np.array([ends, (ends + 1) % len(tokens.codes)])
+    longer = (len(tokens.vocabulary) + level * len(tokens.codes) + both for level in range(order - 1))
+    places = np.array([tokens.codes.take(both), *longer])
+    contexts, counts = unsqueezed(row["counts"], np.int64, places.ravel()).reshape(places.shape).swapaxes(0, 1)
+    for level, keys in enumerate(tokens.ngrams(ends, order - 1), 1):
+        fits = np.flatnonzero(keys > 0)
+        count = counts[level][fits]
+        share = (count > 0) / np.maximum(count, 1)
+        freed = (count - summary.discounted(level, count)) / contexts[level - 1][fits]
+        below = summary.discounted(level - 1, counts[level - 1][fits])
+        below /= contexts[level - 2][fits] if level > 1 else summary.n_tokens
+        terms.append((keys[fits], freed * share, below * share))
+    return summed_by(*map(np.concatenate, zip(*terms, strict=True)))
+
+
+def _log_weights(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """The weight that makes the words unseen after a context share exactly what the seen ones gave up.
+
+    An n-gram that nothing follows passes everything down.
+    """
+    return np.log10(np.where(freed > 0, freed, 1) / np.maximum(1 - covered, np.finfo(np.float64).eps))
+
+
+def _unweighted_scores(summary: Summary, row: ChunkRow, found: np.ndarray) -> dict:
+    """Score each token by the longest n-gram that training saw, and list the known contexts that it backs off from."""
+    tokens, lengths = tokens_of(row), unsqueezed(row["lengths"], np.int64)
+    words, longer = np.split(found, [len(tokens.vocabulary)])
+    counts, starts = [words.take(tokens.codes), *longer.reshape(-1, len(tokens.codes))], offsets_of(lengths)[:-1]
+    scores, unseen, passed = np.full(len(tokens.codes), np.log10(summary.unknown)), np.arange(len(tokens.codes)), []
+    for level in reversed(range(len(counts))):
+        is_seen = counts[level][unseen] > 0
+        seen, unseen = unseen[is_seen], unseen[~is_seen]
+        totals = counts[level - 1][seen - 1] if level else summary.n_tokens
+        scores[seen] = np.log10(summary.discounted(level, counts[level][seen]) / totals)
+        if level:
+            weighted = unseen[counts[level - 1][unseen - 1] > 0]
+            passed.append((tokens.ngrams(weighted - 1, level)[-1], np.searchsorted(starts, weighted, side="right") - 1))
+
+    add_one = np.log10((words + 1) / (summary.n_tokens + summary.n_types + 1)).take(tokens.codes)
+    sums = [np.add.reduceat(values, starts, dtype=np.float64) for values in (counts[0] > 0, add_one, scores)]
+    contexts, texts = map(np.concatenate, zip(*passed, strict=True))
+    by_key = np.argsort(contexts)
+    return {
+        "chunk": row["chunk"],
+        "rows": row["rows"],
+        "n_tokens": [len(contexts)],
+        "results": squeezed(np.concatenate([lengths, *sums])),
+        "contexts": gaps(contexts[by_key]),
+        "texts": squeezed(texts[by_key]),
+    }
+
+
+def _context_keys(row: ChunkRow, wave: Wave) -> np.ndarray:
+    keys = from_gaps(row["contexts"])
+    return keys[wave.holds(keys)]
+
+
+def _scores(row: ChunkRow, weights: np.ndarray) -> dict:
+    n_tokens, n_known, add_one, scores = unsqueezed(row["results"], np.float64).reshape(4, -1)
+    return {
+        "key": row["rows"][0].values,
+        "n_tokens": n_tokens.astype(np.int64),
+        "n_known": n_known.astype(np.int64),
+        "add_one_score": add_one,
+        "score": scores + np.bincount(unsqueezed(row["texts"], np.int64), weights, len(scores)),
+    }

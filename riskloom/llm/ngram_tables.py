@@ -1,13 +1,15 @@
 """Tables of numbers by n-gram, partitioned by hash, and the corpus chunks that fill and consult them.
 
-An n-gram's key is its order in three bits and a 61-bit hash; the leading bits name its shard. A table has a row for
-each shard, with the gaps between its sorted keys and their values compressed into two cells. A chunk names each of
-its n-grams once, however often it occurs, so frequent words make no hot shard.
+An n-gram's key is three bits of its last word's hash, its order in three bits, and a 58-bit hash; the leading bits
+name its shard. A table has a row for each shard, with three compressed cells: the gaps between its sorted keys, its
+distinct values, and which of them each key has. A chunk names each of its n-grams once, however often it occurs, so
+frequent words make no hot shard. Work runs in waves over ranges of keys, so only part of a table is in a shuffle.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,146 +20,191 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.functions.vectors import from_cells, to_cells
-from riskloom.llm.arrays import expanded, extended, offsets_of, run_bounds, scattered, squeezed, summed_by, unsqueezed
+from riskloom.llm.arrays import extended, offsets_of, run_bounds, scattered, squeezed, summed_by, unsqueezed
 from riskloom.llm.rows import KEY_TYPE, keyed
-from riskloom.llm.staging import Stage
+from riskloom.llm.staging import Stage, staging, stored
 from riskloom.llm.words import chunks, split_words
 from riskloom.runtime import union_all
 
-HASH_BITS = 61
+WORD_BITS, HASH_BITS = 3, 58
 MAX_ORDER = 7
-# The hash of the token that ends a text and stands before the next one.
-BOUNDARY = np.uint64(0x5851F42D4C957F2D)
-CHUNKS = f"rows array<{KEY_TYPE}>, n_tokens bigint, lengths binary, vocabulary binary, codes binary"
-TABLE = "shard bigint, keys binary, values binary"
-ANSWERS = pa.schema({"chunk": pa.int64(), "place": pa.int64(), "name": pa.string(), "values": pa.binary()})
+# The key of the token that ends a text and stands before the next one.
+BOUNDARY = np.uint64(0x4451F42D4C957F2D)
+# An answer that is a whole number below this takes one byte.
+LARGE = 255
+ROWS = f"rows array<{KEY_TYPE}>"
+TOKENS = "vocabulary binary, codes binary"
+CHUNKS = f"{ROWS}, n_tokens bigint, lengths binary, {TOKENS}"
+TABLE = "shard bigint, keys binary, values binary, picks binary"
+ANSWERS = pa.schema({"chunk": pa.int64(), "shard": pa.int64(), "small": pa.binary(), "large": pa.binary()})
+
+ChunkRow = pa.RecordBatch | pa.Table
 
 
 @dataclass(frozen=True)
 class Layout:
     """How work is cut up, which never changes results.
 
-    Lookups run in up to ``waves`` parts of the corpus, one after the other, to bound the shuffle files alive at once.
+    Counts and lookups run in up to ``waves`` parts, one after the other, to bound the shuffle files alive at once.
     """
 
     chunk_bytes: int = 6 << 20
     shard_tokens: int = 1 << 20
-    waves: int = 4
+    waves: int = 1 << WORD_BITS
+
 
+class Wave(NamedTuple):
+    """The n-grams whose keys start with bits from ``first`` up to ``end``, which their last word alone decides."""
 
-class Level(NamedTuple):
-    """The distinct n-grams of one order, rising, and which of them ends at each token: -1 too near a text's start."""
+    first: int = 0
+    end: int = 1 << WORD_BITS
 
-    keys: np.ndarray
-    at_token: np.ndarray
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        leading = keys >> np.uint64(64 - WORD_BITS)
+        return (self.first <= leading) & (leading < self.end)
 
+    def shards(self, bits: int) -> str:
+        shift = 64 - WORD_BITS - HASH_BITS + bits
+        return f"shard >= {self.first << shift} AND shard < {self.end << shift}"
 
-class Chunk(NamedTuple):
-    """Some whole documents: their keys, their numbers of tokens, and their n-grams from order 1 up."""
 
-    rows: pa.Array
-    lengths: np.ndarray
-    levels: list[Level]
+class Tokens(NamedTuple):
+    """The tokens of a chunk's texts, one text after the other, as places among the rising keys of its words."""
 
-    def keys(self) -> np.ndarray:
-        return np.concatenate([level.keys for level in self.levels])
+    vocabulary: np.ndarray
+    codes: np.ndarray
 
+    def within(self, wave: Wave) -> np.ndarray:
+        return np.flatnonzero(wave.holds(self.vocabulary).take(self.codes))
 
-# For each table's name, the values of a chunk's n-grams, level by level; 0 where the table lacks one.
-Found = dict[str, list[np.ndarray]]
+    def ngrams(self, places: np.ndarray, order: int) -> list[np.ndarray]:
+        """For each order from 1 up, the keys of the n-grams that end at ``places``: 0 too near a text's start."""
+        found, fits = [self.vocabulary.take(self.codes.take(places))], True
+        for size in range(2, order + 1):
+            words = self.vocabulary.take(self.codes.take(places - (size - 1), mode="wrap"))
+            found.append(_keys(extended(found[-1], words) >> np.uint64(64 - HASH_BITS), found[0], size) * fits)
+            fits = fits & (words != BOUNDARY)
+        return found
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents as stored chunks of token codes. Storing fixes the chunks, so answers fit them after any retry."""
+    """Stored rows that each stand for some whole documents. Storing fixes them, so answers fit them after any retry."""
 
     chunks: DataFrame
     n_tokens: int
-    order: int
     layout: Layout
 
     @classmethod
-    def of(cls, docs: DataFrame, order: int, layout: Layout, stage: Stage) -> "Corpus":
+    def of(cls, docs: DataFrame, layout: Layout, stage: Stage) -> "Corpus":
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_encoded, chunks(batches, layout.chunk_bytes))
 
-        table = stage(keyed(docs).mapInArrow(encoded, CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
-        return cls(table, table.agg(F.sum("n_tokens")).first()[0] or 0, order, layout)
+        table = keyed(docs).mapInArrow(encoded, CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+        return cls.measured(stage(table), layout)
+
+    @classmethod
+    def measured(cls, table: DataFrame, layout: Layout) -> "Corpus":
+        return cls(table, table.agg(F.sum("n_tokens")).first()[0] or 0, layout)
 
     def shard_bits(self) -> int:
         """Enough hash bits that this corpus sends a shard about ``shard_tokens`` keys at most."""
-        return (self.n_tokens // self.layout.shard_tokens).bit_length()
+        return (self.n_tokens // (self.layout.shard_tokens << WORD_BITS)).bit_length()
+
+    def waves(self) -> list[Wave]:
+        most = max(1, min(self.layout.waves, 1 << WORD_BITS, self.n_tokens // (2 * self.layout.shard_tokens)))
+        width = (2 << WORD_BITS) >> most.bit_length()
+        return [Wave(first, first + width) for first in range(0, 1 << WORD_BITS, width)]
+
+    def tabulated(
+        self,
+        terms: Callable[[ChunkRow, Wave], tuple[np.ndarray, ...]],
+        columns: list[str],
+        value: Callable[..., np.ndarray],
+        bits: int,
+    ) -> Iterator[DataFrame]:
+        """For each wave, its shards of a table of the ``value`` that follows from each key's sums over all chunks.
 
-    def counted(self, bits: int) -> DataFrame:
-        """The table of how often each n-gram occurs."""
-        order = self.order
+        ``terms`` gives a chunk's distinct keys in a wave, rising, and its part of each of the summed ``columns``.
+        """
+        names = ["keys", *columns]
 
-        def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent(wave: Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _single_rows(batches):
-                for keys, at_token in _decoded(row, order).levels:
-                    yield pieces(keys, bits, values=np.bincount(at_token + 1)[1:].astype(np.float64))
+                yield _pieces(bits, **dict(zip(names, terms(row, wave), strict=True)))
+
+        def folded(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, *sums = _sums(batches, names)
+            coded = pa.array(value(*sums)).dictionary_encode()
+            values, picks = squeezed(coded.dictionary.to_numpy()), squeezed(coded.indices.to_numpy())
+            yield pa.record_batch({"shard": [shard[0].as_py()], "keys": gaps(keys), "values": values, "picks": picks})
 
-        return tabulated(self.chunks.mapInArrow(counts, piece_schema("values")), lambda values: values)
+        for wave in self.waves():
+            pieces = self.chunks.mapInArrow(partial(sent, wave), _piece_schema(*names))
+            yield pieces.groupBy("shard").applyInArrow(folded, TABLE)
 
     def looked_up(
-        self, tables: dict[str, DataFrame], bits: int, use: Callable[[Chunk, Found], pa.RecordBatch], schema: str
-    ) -> Iterator[DataFrame]:
-        """For each wave, what ``use`` makes of every chunk and the values that the ``tables`` hold for it."""
-        order, names = self.order, list(tables)
-        n_waves = max(1, min(self.layout.waves, self.n_tokens // (self.layout.waves * self.layout.shard_tokens)))
+        self,
+        table: DataFrame,
+        bits: int,
+        wanted: Callable[[ChunkRow, Wave], np.ndarray],
+        use: Callable[[ChunkRow, np.ndarray], dict],
+        schema: str,
+        keep: Stage,
+    ) -> DataFrame:
+        """Store what ``use`` makes of every chunk and the values of its ``wanted`` keys, 0 where the table lacks one.
+
+        A shard's keys and values may stand in two rows of ``table``.
+        """
+        waves = self.waves()
         # A table that is small for this corpus is copied, so that the requests to one copy of a shard stay bounded.
-        n_lanes = max(1, math.ceil(self.n_tokens / n_waves / (self.layout.shard_tokens << bits)))
-        shards = union_all(table.withColumn("name", F.lit(name)) for name, table in tables.items())
-        copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        n_lanes = max(1, math.ceil(self.n_tokens / (self.layout.shard_tokens << WORD_BITS + bits)))
+        copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
 
-        def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def asked(wave: Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _single_rows(batches):
-                requests = pieces(_decoded(row, order).keys(), bits)
-                requests = requests.append_column("place", pa.array(_cell_offsets(requests["keys"])[:-1]))
+                requests = _pieces(bits, keys=counted(wanted(row, wave))[0])
                 yield requests.append_column("chunk", pa.repeat(row["chunk"][0], len(requests)))
 
-        def used(row: pa.Table, answers: pa.Table) -> pa.Table:
-            chunk = _decoded(row, order)
-            return pa.Table.from_batches([use(chunk, {name: _assembled(chunk, answers, name) for name in names})])
-
-        for wave in range(n_waves):
-            part = self.chunks.where(f"(shiftright(chunk, 33) + chunk) % {n_waves} = {wave}")
-            requests = part.mapInArrow(asked, f"{piece_schema()}, place bigint, chunk bigint")
+        def answered(wave: Wave) -> DataFrame:
+            requests = self.chunks.mapInArrow(partial(asked, wave), f"{_piece_schema('keys')}, chunk bigint")
             requests = requests.withColumn("lane", F.pmod(F.hash("chunk"), F.lit(n_lanes))).groupBy("shard", "lane")
-            met = copies.groupBy("shard", "lane").cogroup(requests)
-            answers = met.applyInArrow(_answered, from_arrow_schema(ANSWERS))
-            yield part.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(used, schema)
+            met = copies.where(wave.shards(bits)).groupBy("shard", "lane").cogroup(requests)
+            return met.applyInArrow(_answered, from_arrow_schema(ANSWERS))
 
+        def used(row: pa.Table, answers: pa.Table) -> pa.Table:
+            return pa.table(use(row, _assembled(wanted(row, Wave()), answers)))
 
-def piece_schema(*columns: str) -> str:
-    return ", ".join(["shard bigint", *(f"{name} binary" for name in ("keys", *columns))])
+        with staging(table.sparkSession) as stage:
+            answers, parts = union_all([stage(answered(wave)) for wave in waves]), []
+            for part in range(n_parts := math.ceil(len(waves) / 2)):
+                is_due = f"(shiftright(chunk, 33) + chunk) % {n_parts} = {part}"
+                met = self.chunks.where(is_due).groupBy("chunk").cogroup(answers.where(is_due).groupBy("chunk"))
+                parts.append(keep(met.applyInArrow(used, schema)))
+        return union_all(parts)
 
 
-def pieces(keys: np.ndarray, bits: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """Rising ``keys`` and their values, cut into a row for each shard."""
-    return scattered(keys >> np.uint64(HASH_BITS - bits), keys=keys, **columns)
+def tokens_of(row: ChunkRow) -> Tokens:
+    return Tokens(from_gaps(row["vocabulary"]), unsqueezed(row["codes"], np.int32))
 
 
-def summed(rows: DataFrame) -> DataFrame:
-    """Add up ``pieces`` into one piece for each shard."""
-    names = rows.columns[1:]
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys other than 0, rising, and how often each occurs."""
+    keys = np.sort(keys[keys > 0])
+    bounds = run_bounds(keys)
+    return keys[bounds[:-1]], np.diff(bounds).astype(np.float64)
 
-    def folded(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = [to_cells(sums, [0, len(sums)]) for sums in _sums(batches, names)]
-        yield pa.record_batch([pa.repeat(shard[0], 1), *cells], names=["shard", *names])
 
-    return rows.groupBy("shard").applyInArrow(folded, rows.schema)
+def gaps(rising: np.ndarray) -> list[bytes]:
+    return squeezed(np.diff(rising, prepend=np.uint64(0)))
 
 
-def tabulated(rows: DataFrame, value: Callable[..., np.ndarray]) -> DataFrame:
-    """Add up ``pieces`` into a table of the ``value`` that follows from the sums of their columns."""
-    names = rows.columns[1:]
+def from_gaps(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unsqueezed(cells, np.uint64).cumsum()
 
-    def folded(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *sums = _sums(batches, names)
-        yield pa.record_batch({"shard": pa.repeat(shard[0], 1), "keys": _gaps(keys), "values": squeezed(value(*sums))})
 
-    return rows.groupBy("shard").applyInArrow(folded, TABLE)
+def stored_by_wave(waves: Iterator[DataFrame], folder: str) -> DataFrame:
+    return union_all([stored(shards, f"{folder}/wave={number}") for number, shards in enumerate(waves)])
 
 
 def shard_by_shard(table: DataFrame, summarise: Callable[[int, np.ndarray], dict], schema: str) -> DataFrame:
@@ -165,9 +212,18 @@ def shard_by_shard(table: DataFrame, summarise: Callable[[int, np.ndarray], dict
 
     def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(batches):
-            yield pa.record_batch(summarise(row["shard"][0].as_py(), unsqueezed(row["values"], np.float64)))
+            yield pa.record_batch(summarise(row["shard"][0].as_py(), _values(row)))
+
+    return table.select("shard", "values", "picks").mapInArrow(summarised, schema)
+
 
-    return table.select("shard", "values").mapInArrow(summarised, schema)
+def _piece_schema(*columns: str) -> str:
+    return ", ".join(["shard bigint", *(f"{name} binary" for name in columns)])
+
+
+def _pieces(bits: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rising ``keys`` and their values, cut into a row for each shard."""
+    return scattered(keys >> np.uint64(HASH_BITS - bits), keys=keys, **columns)
 
 
 def _sums(batches: Iterator[pa.RecordBatch], names: list[str]) -> tuple[np.ndarray, ...]:
@@ -179,76 +235,62 @@ def _sums(batches: Iterator[pa.RecordBatch], names: list[str]) -> tuple[np.ndarr
     return sums
 
 
-def _gaps(rising: np.ndarray) -> list[bytes]:
-    return squeezed(np.diff(rising, prepend=np.uint64(0)))
-
-
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
 
-def _keys(hashes: np.ndarray, order: int) -> np.ndarray:
-    return hashes >> np.uint64(64 - HASH_BITS) | np.uint64(order << HASH_BITS)
+def _keys(hashes: np.ndarray, last_words: np.ndarray, order: int) -> np.ndarray:
+    leading = last_words & np.uint64(2**64 - 2 ** (64 - WORD_BITS))
+    return leading | np.uint64(order << HASH_BITS) | hashes & np.uint64(2**HASH_BITS - 1)
 
 
-def _distinct(keys: np.ndarray) -> Level:
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     by_key = np.argsort(keys)
     keys = keys[by_key]
     bounds = run_bounds(keys)
     places = np.empty(len(keys), np.int32)
     places[by_key] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-    return Level(keys[bounds[:-1]], places)
+    return keys[bounds[:-1]], places
 
 
 def _encoded(texts: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(texts["text"])
-    vocabulary, places = _distinct(_keys(np.append(words.vocabulary_hashes(), BOUNDARY), 1))
+    hashes = words.vocabulary_hashes()
+    vocabulary, places = _distinct(np.append(_keys(hashes >> np.uint64(WORD_BITS), hashes, 1), BOUNDARY))
     codes = np.insert(places[words.codes], words.offsets[1:], places[-1])
     return pa.record_batch(
         {
             "rows": pa.ListArray.from_arrays([0, len(texts)], texts["key"]),
             "n_tokens": [len(codes)],
             "lengths": squeezed(np.diff(words.offsets).astype(np.int64) + 1),
-            "vocabulary": _gaps(vocabulary),
+            "vocabulary": gaps(vocabulary),
             "codes": squeezed(codes),
         }
     )
 
 
-def _decoded(row: pa.RecordBatch | pa.Table, order: int) -> Chunk:
-    lengths = unsqueezed(row["lengths"], np.int64)
-    levels = [Level(unsqueezed(row["vocabulary"], np.uint64).cumsum(), unsqueezed(row["codes"], np.int32))]
-    tokens, text_starts = levels[0].keys[levels[0].at_token], offsets_of(lengths)[:-1]
-    for size in range(2, order + 1):
-        context = np.roll(levels[-1].at_token, 1)
-        if size > 2:
-            context[text_starts] = -1
-        fits = context >= 0
-        keys, context[fits] = _distinct(_keys(extended(levels[-1].keys[context[fits]], tokens[fits]), size))
-        levels.append(Level(keys, context))
-    return Chunk(row["rows"][0].values, lengths, levels)
-
-
-def _cell_offsets(cells: pa.Array) -> np.ndarray:
-    return offsets_of(pc.binary_length(cells).to_numpy() // 8)
+def _values(shard: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return unsqueezed(shard["values"].drop_null(), np.float64).take(unsqueezed(shard["picks"].drop_null(), np.int32))
 
 
-def _answered(shards: pa.Table, requests: pa.Table) -> pa.Table:
-    sought, bounds = from_cells(requests["keys"], np.uint64), _cell_offsets(requests["keys"])
-    answers = [ANSWERS.empty_table()]
-    for row in _single_rows(shards.to_batches()):
-        keys = unsqueezed(row["keys"], np.uint64).cumsum()
+def _answered(shard: pa.Table, requests: pa.Table) -> pa.Table:
+    sought = from_cells(requests["keys"], np.uint64)
+    bounds, values = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // 8), np.zeros(len(sought))
+    if len(shard) and len(sought):
+        keys = from_gaps(shard["keys"].drop_null())
         places = np.searchsorted(keys, sought).clip(max=len(keys) - 1)
-        values = np.where(keys[places] == sought, unsqueezed(row["values"], np.float64)[places], 0.0)
-        name = pa.repeat(row["name"][0], len(requests))
-        answers.append(pa.table([requests["chunk"], requests["place"], name, to_cells(values, bounds)], schema=ANSWERS))
-    return pa.concat_tables(answers)
-
-
-def _assembled(chunk: Chunk, answers: pa.Table, name: str) -> list[np.ndarray]:
-    answers = answers.filter(pc.equal(answers["name"], name))
-    bounds = offsets_of([len(level.keys) for level in chunk.levels])
-    values = np.zeros(bounds[-1])
-    places = expanded(answers["place"].to_numpy(), np.diff(_cell_offsets(answers["values"])))
-    values[places] = from_cells(answers["values"], np.float64)
-    return np.split(values, bounds[1:-1])
+        values = np.where(keys[places] == sought, _values(shard)[places], 0.0)
+    small = values.clip(0, LARGE - 1).astype(np.uint8)
+    large = np.flatnonzero(small != values)
+    small[large] = LARGE
+    cells = to_cells(small, bounds), to_cells(values[large], np.searchsorted(large, bounds))
+    return pa.table([requests["chunk"], requests["shard"], *cells], schema=ANSWERS)
+
+
+def _assembled(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    answers, (distinct, places) = answers.sort_by("shard"), _distinct(keys)
+    found = from_cells(answers["small"], np.uint8).astype(np.float64)
+    found[found == LARGE] = from_cells(answers["large"], np.float64)
+    values = np.zeros(len(distinct))
+    values[distinct > 0] = found
+    return values.take(places)

@@ -77,6 +77,18 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert scored.selectExpr("sum(pow(10, score))").first()[0] == pytest.approx(1, abs=1e-6)
 
 
+def test_waves_give_the_same_scores_from_a_model_that_stores_each_key_once(spark):
+    rows = [*odd_rows(), *[(i, zipf_text(i)) for i in range(190)]]
+    train, docs, in_waves = documents(spark, rows[:-40]), documents(spark, rows), Layout(4000, 500, 2)
+    model = KatzModel.fit(train, 3, layout=in_waves)
+    assert "keys" not in model.backoffs.columns
+    assert len({file.rsplit("/", 2)[1] for file in model.counts.inputFiles()}) == 2
+    scored = model.score(docs, in_waves), KatzModel.fit(train, 3).score(docs)
+    found, expected = (in_any_order(scores.select("key.*", "n_tokens", "n_known", "score")) for scores in scored)
+    for row, wanted in zip(found, expected, strict=True):
+        assert row[:4] == wanted[:4] and row[4] == pytest.approx(wanted[4], rel=1e-11)
+
+
 def test_good_turing_frees_the_share_of_singletons():
     spectrum = [0, 1000, 300, 140, 80, 50, 35, 400]
     discounts = good_turing_discounts(spectrum)
