@@ -7,34 +7,37 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import offsets_of, squeezed, summed_by, unsqueezed
+from riskloom.llm.arrays import offsets_of, squeezed, unsqueezed
 from riskloom.llm.ngram_tables import (
+    CHUNKS,
     MAX_ORDER,
     ROWS,
-    TOKENS,
     ChunkRow,
     Corpus,
     Layout,
     Wave,
+    chunk_by_chunk,
     counted,
     from_gaps,
     gaps,
     shard_by_shard,
     stored_by_wave,
+    summed_by_key,
     tokens_of,
 )
 from riskloom.llm.rows import KEY
-from riskloom.llm.staging import new_folder, staging, stored
+from riskloom.llm.staging import Stage, new_folder, staging, stored
 from riskloom.runtime import small_table, union_all
 
 # Counts above this are trusted. They give up only a trace, so that every context has something to pass down.
 RELIABLE_COUNT = 5
 TRACE_DISCOUNT = 0.01
 SCORES = f"{KEY}, n_tokens bigint, n_known bigint, add_one_score double, score double"
+# A chunk with the counts of its n-grams in the whole corpus, as numbers of the NumPy type that they need.
+COUNTED = f"{CHUNKS}, chunk bigint, counts binary, count_type string"
 # A chunk's results so far, and the contexts whose weights its texts still lack.
 UNWEIGHTED = f"chunk bigint, {ROWS}, n_tokens bigint, results binary, contexts binary, texts binary"
 SUMMARY = "shard_bits int, n_tokens bigint, n_types bigint, unknown double, discounts array<array<double>>"
@@ -71,22 +74,23 @@ class KatzModel:
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 2, folder: str | None = None, layout: Layout = Layout()) -> "KatzModel":
         """Count all n-grams up to ``order`` in all rows, repeated ones too, and write the model to a new ``folder``."""
-        if not 2 <= order <= MAX_ORDER:
-            raise ValueError(f"order must be from 2 to {MAX_ORDER}")
-        spark = docs.sparkSession
-        folder = folder or new_folder(spark)
-        with staging(spark) as stage:
-            with staging(spark) as briefly:
-                corpus = Corpus.of(docs, layout, briefly)
-                bits, wanted = corpus.shard_bits(), partial(_ngram_keys, order)
-                waves = corpus.tabulated(partial(_occurrences, order), ["n"], lambda n: n, bits)
-                counts = stored_by_wave(waves, f"{folder}/counts")
-                with_counts = corpus.looked_up(counts, bits, wanted, _with_counts, f"{TOKENS}, counts binary", stage)
-            summary, corpus = _summary(counts, order, bits), replace(corpus, chunks=with_counts)
-            waves = corpus.tabulated(partial(_context_masses, summary), ["freed", "covered"], _log_weights, bits)
-            backoffs = stored_by_wave((shards.drop("keys") for shards in waves), f"{folder}/backoffs")
-        stored(small_table(spark, [tuple(vars(summary).values())], SUMMARY), f"{folder}/summary")
-        return cls(counts, backoffs, summary)
+        with staging(docs.sparkSession) as stage:
+            return cls._fitted(docs, None, order, folder, layout, stage)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, held_out: Column, order: int = 2, folder: str | None = None, layout: Layout = Layout()
+    ) -> tuple["KatzModel", DataFrame]:
+        """The model that ``fit`` makes of the rows that are not ``held_out``, and its ``score`` of all rows.
+
+        Both need the tokens of each text and the counts of its n-grams, which are worked out only once here.
+        """
+        with staging(docs.sparkSession) as stage:
+            with staging(docs.sparkSession) as briefly:
+                model, chunks = cls._fitted(docs, held_out, order, folder, layout, briefly)
+                use = partial(_unweighted_scores, model.summary)
+                begun = stage(chunk_by_chunk(chunks, lambda row: use(row, _counts_of(row)), UNWEIGHTED))
+            return model, model._weighted(begun, layout)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
@@ -101,14 +105,40 @@ class KatzModel:
         model, as a yardstick. A null or empty text is its end token alone, and repeated rows get the same result.
         A model that was fitted on nothing scores everything 0.
         """
-        spark, bits, order = docs.sparkSession, self.summary.shard_bits, len(self.summary.discounts)
-        contexts = self.counts.where(f"shiftright(shard, {bits}) & {MAX_ORDER} < {order}").select("shard", "keys")
+        bits, order = self.summary.shard_bits, len(self.summary.discounts)
         wanted, use = partial(_ngram_keys, order), partial(_unweighted_scores, self.summary)
-        with staging(spark) as stage:
-            with staging(spark) as briefly:
-                begun = Corpus.of(docs, layout, briefly).looked_up(self.counts, bits, wanted, use, UNWEIGHTED, stage)
-            weights = union_all([contexts, self.backoffs])
-            return Corpus.measured(begun, layout).looked_up(weights, bits, _context_keys, _scores, SCORES, stored)
+        with staging(docs.sparkSession) as stage:
+            with Corpus.of(docs, layout) as corpus:
+                begun = corpus.looked_up(self.counts, bits, wanted, use, UNWEIGHTED, stage)
+            return self._weighted(begun, layout)
+
+    @classmethod
+    def _fitted(
+        cls, docs: DataFrame, held_out: Column | None, order: int, folder: str | None, layout: Layout, stage: Stage
+    ) -> tuple["KatzModel", DataFrame]:
+        """The stored model, and the chunks of all rows with their counts."""
+        if not 2 <= order <= MAX_ORDER:
+            raise ValueError(f"order must be from 2 to {MAX_ORDER}")
+        spark, occurrences, wanted = docs.sparkSession, partial(_occurrences, order), partial(_ngram_keys, order)
+        folder = folder or new_folder(spark)
+        with Corpus.of(docs, layout, held_out) as corpus:
+            bits = corpus.shard_bits()
+            counts, chunks = corpus.counted_and_looked_up(
+                occurrences, f"{folder}/counts", bits, wanted, _with_counts, COUNTED, stage
+            )
+        summary = _summary(corpus.in_full_tasks(counts), order, bits)
+        learned = replace(corpus, chunks=chunks.where("NOT is_held_out"))
+        waves = learned.tabulated(partial(_context_masses, summary), ["freed", "covered"], _log_weights, bits)
+        backoffs = stored_by_wave((shards.drop("keys") for shards in waves), f"{folder}/backoffs")
+        stored(small_table(spark, [tuple(vars(summary).values())], SUMMARY), f"{folder}/summary")
+        return cls(counts, backoffs, summary), chunks
+
+    def _weighted(self, begun: DataFrame, layout: Layout) -> DataFrame:
+        """Finish unweighted scores with the weights of the contexts that their texts back off from."""
+        bits, order = self.summary.shard_bits, len(self.summary.discounts)
+        contexts = self.counts.where(f"shiftright(shard, {bits}) & {MAX_ORDER} < {order}").select("shard", "keys")
+        weights = union_all([contexts, self.backoffs])
+        return Corpus.measured(begun, layout).looked_up(weights, bits, _context_keys, _scores, SCORES, stored)
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:
@@ -165,7 +195,13 @@ def _ngram_keys(order: int, row: ChunkRow, wave: Wave) -> np.ndarray:
 
 
 def _with_counts(row: ChunkRow, counts: np.ndarray) -> dict:
-    return {"vocabulary": row["vocabulary"], "codes": row["codes"], "counts": squeezed(counts.astype(np.int64))}
+    counts = counts.astype(np.min_scalar_type(int(counts.max())))
+    kept = {name: row[name] for name in row.column_names if name != "part"}
+    return kept | {"counts": squeezed(counts), "count_type": [counts.dtype.name]}
+
+
+def _counts_of(row: ChunkRow, at: np.ndarray | None = None) -> np.ndarray:
+    return unsqueezed(row["counts"], row["count_type"][0].as_py(), at).astype(np.int64)
 
 
 def _context_masses(summary: Summary, row: ChunkRow, wave: Wave) -> tuple[np.ndarray, ...]:
@@ -178,7 +214,7 @@ def _context_masses(summary: Summary, row: ChunkRow, wave: Wave) -> tuple[np.nda
     both = np.array([ends, (ends + 1) % len(tokens.codes)])
     longer = (len(tokens.vocabulary) + level * len(tokens.codes) + both for level in range(order - 1))
     places = np.array([tokens.codes.take(both), *longer])
-    contexts, counts = unsqueezed(row["counts"], np.int64, places.ravel()).reshape(places.shape).swapaxes(0, 1)
+    contexts, counts = _counts_of(row, places.ravel()).reshape(places.shape).swapaxes(0, 1)
     for level, keys in enumerate(tokens.ngrams(ends, order - 1), 1):
         fits = np.flatnonzero(keys > 0)
         count = counts[level][fits]
@@ -187,7 +223,7 @@ def _context_masses(summary: Summary, row: ChunkRow, wave: Wave) -> tuple[np.nda
         below = summary.discounted(level - 1, counts[level - 1][fits])
         below /= contexts[level - 2][fits] if level > 1 else summary.n_tokens
         terms.append((keys[fits], freed * share, below * share))
-    return summed_by(*map(np.concatenate, zip(*terms, strict=True)))
+    return summed_by_key(*map(np.concatenate, zip(*terms, strict=True)))
 
 
 def _log_weights(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:

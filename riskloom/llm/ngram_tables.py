@@ -8,21 +8,23 @@ frequent words make no hot shard. Work runs in waves over ranges of keys, so onl
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.functions.sql import derive
 from riskloom.functions.vectors import from_cells, to_cells
-from riskloom.llm.arrays import extended, offsets_of, run_bounds, scattered, squeezed, summed_by, unsqueezed
-from riskloom.llm.rows import KEY_TYPE, keyed
-from riskloom.llm.staging import Stage, staging, stored
+from riskloom.llm.arrays import extended, offsets_of, run_bounds, scattered, squeezed, unsqueezed
+from riskloom.llm.rows import KEY_TYPE, row_key, whole_text
+from riskloom.llm.staging import Stage, staged_in_parts, staging, stored
 from riskloom.llm.words import chunks, split_words
 from riskloom.runtime import union_all
 
@@ -30,13 +32,17 @@ WORD_BITS, HASH_BITS = 3, 58
 MAX_ORDER = 7
 # The key of the token that ends a text and stands before the next one.
 BOUNDARY = np.uint64(0x4451F42D4C957F2D)
-# An answer that is a whole number below this takes one byte.
+# A count or an answer that is a whole number below this takes one byte.
 LARGE = 255
+# Chunks meet their answers in up to this many goes. A chunk's number starts with that of the task that made it.
+N_PARTS = 4
+PART = f"int(shiftright(chunk, 33) % {N_PARTS})"
+TASK_TOKENS = 5 << 20
 ROWS = f"rows array<{KEY_TYPE}>"
-TOKENS = "vocabulary binary, codes binary"
-CHUNKS = f"{ROWS}, n_tokens bigint, lengths binary, {TOKENS}"
-TABLE = "shard bigint, keys binary, values binary, picks binary"
+CHUNKS = f"{ROWS}, n_tokens bigint, lengths binary, vocabulary binary, codes binary, is_held_out boolean"
+TABLE = pa.schema({"shard": pa.int64(), "keys": pa.binary(), "values": pa.binary(), "picks": pa.binary()})
 ANSWERS = pa.schema({"chunk": pa.int64(), "shard": pa.int64(), "small": pa.binary(), "large": pa.binary()})
+TABLE_AND_ANSWERS = pa.unify_schemas([TABLE, ANSWERS])
 
 ChunkRow = pa.RecordBatch | pa.Table
 
@@ -75,7 +81,8 @@ class Tokens(NamedTuple):
     codes: np.ndarray
 
     def within(self, wave: Wave) -> np.ndarray:
-        return np.flatnonzero(wave.holds(self.vocabulary).take(self.codes))
+        first, end = np.searchsorted(self.vocabulary >> np.uint64(64 - WORD_BITS), np.array(wave, np.uint64)).tolist()
+        return np.flatnonzero((first <= self.codes) & (self.codes < end))
 
     def ngrams(self, places: np.ndarray, order: int) -> list[np.ndarray]:
         """For each order from 1 up, the keys of the n-grams that end at ``places``: 0 too near a text's start."""
@@ -89,19 +96,30 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored rows that each stand for some whole documents. Storing fixes them, so answers fit them after any retry."""
+    """Stored rows that each stand for some whole documents. Storing fixes them, so answers fit them after any retry.
+
+    A lookup makes new rows of them, and calls ``release`` with each part that it has finished.
+    """
 
     chunks: DataFrame
     n_tokens: int
     layout: Layout
+    release: Callable[[int], None] = lambda part: None
 
     @classmethod
-    def of(cls, docs: DataFrame, layout: Layout, stage: Stage) -> "Corpus":
+    @contextmanager
+    def of(cls, docs: DataFrame, layout: Layout, held_out: Column | None = None) -> Iterator["Corpus"]:
+        """The chunks of ``docs``, good for one lookup. Rows that are ``held_out`` get chunks of their own."""
+
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_encoded, chunks(batches, layout.chunk_bytes))
+            sides = (batch.filter(pc.equal(batch["is_held_out"], side)) for batch in batches for side in (False, True))
+            return map(_encoded, chunks(filter(len, sides), layout.chunk_bytes))
 
-        table = keyed(docs).mapInArrow(encoded, CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
-        return cls.measured(stage(table), layout)
+        is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
+        rows = docs.select(row_key(docs), whole_text(docs), is_held_out).toDF("key", "text", "is_held_out")
+        table = rows.mapInArrow(encoded, CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+        with staged_in_parts(table.withColumn("part", F.expr(PART))) as (parts, release):
+            yield replace(cls.measured(parts, layout), release=release)
 
     @classmethod
     def measured(cls, table: DataFrame, layout: Layout) -> "Corpus":
@@ -116,6 +134,11 @@ class Corpus:
         width = (2 << WORD_BITS) >> most.bit_length()
         return [Wave(first, first + width) for first in range(0, 1 << WORD_BITS, width)]
 
+    def in_full_tasks(self, rows: DataFrame) -> DataFrame:
+        """A table of this corpus that was written in several goes, in tasks large enough to be worth starting."""
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.coalesce(max(n_cores, self.n_tokens // TASK_TOKENS))
+
     def tabulated(
         self,
         terms: Callable[[ChunkRow, Wave], tuple[np.ndarray, ...]],
@@ -135,13 +158,47 @@ class Corpus:
 
         def folded(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, *sums = _sums(batches, names)
-            coded = pa.array(value(*sums)).dictionary_encode()
-            values, picks = squeezed(coded.dictionary.to_numpy()), squeezed(coded.indices.to_numpy())
-            yield pa.record_batch({"shard": [shard[0].as_py()], "keys": gaps(keys), "values": values, "picks": picks})
+            yield from _shard_row(shard[0].as_py(), keys, value(*sums)).to_batches()
 
         for wave in self.waves():
             pieces = self.chunks.mapInArrow(partial(sent, wave), _piece_schema(*names))
-            yield pieces.groupBy("shard").applyInArrow(folded, TABLE)
+            yield pieces.groupBy("shard").applyInArrow(folded, from_arrow_schema(TABLE))
+
+    def counted_and_looked_up(
+        self,
+        occurrences: Callable[[ChunkRow, Wave], tuple[np.ndarray, np.ndarray]],
+        folder: str,
+        bits: int,
+        wanted: Callable[[ChunkRow, Wave], np.ndarray],
+        use: Callable[[ChunkRow, np.ndarray], dict],
+        schema: str,
+        keep: Stage,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The table of all ``occurrences``, written to ``folder``, and what ``looked_up`` would give for that table.
+
+        A chunk must want just the keys that occur in it. Then they cross a shuffle once: the shard that adds them up
+        also answers. Chunks that are held out add nothing.
+        """
+
+        def sent(wave: Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _single_rows(batches):
+                keys, counts = occurrences(row, wave)
+                pieces = _pieces(bits, keys=keys)
+                cells = _packed(counts * (not row["is_held_out"][0].as_py()), pieces["keys"])
+                columns = [*pieces.columns, *cells, pa.repeat(row["chunk"][0], len(pieces))]
+                yield pa.record_batch(columns, ["shard", "keys", "small", "large", "chunk"])
+
+        spark, shards, answers = self.chunks.sparkSession, [], []
+        piece_schema = f"{_piece_schema('keys', 'small', 'large')}, chunk bigint"
+        with staging(spark) as stage:
+            for number, wave in enumerate(self.waves()):
+                pieces = self.chunks.mapInArrow(partial(sent, wave), piece_schema).groupBy("shard")
+                with staging(spark) as briefly:
+                    both = briefly(pieces.applyInArrow(_counted_and_answered, from_arrow_schema(TABLE_AND_ANSWERS)))
+                    shards.append(stored(both.where("chunk IS NULL").select(TABLE.names), f"{folder}/wave={number}"))
+                    answers.append(stage(both.where("chunk IS NOT NULL").select(ANSWERS.names)))
+            used = self._with_answers(self.in_full_tasks(union_all(answers)), wanted, use, schema, keep)
+        return union_all(shards), self.in_full_tasks(used)
 
     def looked_up(
         self,
@@ -172,16 +229,21 @@ class Corpus:
             met = copies.where(wave.shards(bits)).groupBy("shard", "lane").cogroup(requests)
             return met.applyInArrow(_answered, from_arrow_schema(ANSWERS))
 
-        def used(row: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table(use(row, _assembled(wanted(row, Wave()), answers)))
-
         with staging(table.sparkSession) as stage:
-            answers, parts = union_all([stage(answered(wave)) for wave in waves]), []
-            for part in range(n_parts := math.ceil(len(waves) / 2)):
-                is_due = f"(shiftright(chunk, 33) + chunk) % {n_parts} = {part}"
-                met = self.chunks.where(is_due).groupBy("chunk").cogroup(answers.where(is_due).groupBy("chunk"))
-                parts.append(keep(met.applyInArrow(used, schema)))
-        return union_all(parts)
+            return self._with_answers(union_all([stage(answered(wave)) for wave in waves]), wanted, use, schema, keep)
+
+    def _with_answers(self, answers: DataFrame, wanted: Callable, use: Callable, schema: str, keep: Stage) -> DataFrame:
+        def used(row: pa.Table, own: pa.Table) -> pa.Table:
+            return pa.table(use(row, _assembled(wanted(row, Wave()), own)))
+
+        sides = [rows if "part" in rows.columns else derive(rows, part=PART) for rows in (self.chunks, answers)]
+        n_goes, kept = math.ceil(len(self.waves()) / 2), []
+        for due in (range(go, N_PARTS, n_goes) for go in range(n_goes)):
+            asking, answering = (rows.where(F.col("part").isin(*due)).groupBy("chunk") for rows in sides)
+            kept.append(keep(asking.cogroup(answering).applyInArrow(used, schema)))
+            for part in due:
+                self.release(part)
+        return union_all(kept)
 
 
 def tokens_of(row: ChunkRow) -> Tokens:
@@ -195,6 +257,13 @@ def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[bounds[:-1]], np.diff(bounds).astype(np.float64)
 
 
+def summed_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, rising, and each column's sum for each of them."""
+    keys, by_key = _sorted(keys)
+    starts = run_bounds(keys)[:-1]
+    return keys.take(starts), *(np.add.reduceat(values.take(by_key), starts) for values in columns)
+
+
 def gaps(rising: np.ndarray) -> list[bytes]:
     return squeezed(np.diff(rising, prepend=np.uint64(0)))
 
@@ -207,6 +276,11 @@ def stored_by_wave(waves: Iterator[DataFrame], folder: str) -> DataFrame:
     return union_all([stored(shards, f"{folder}/wave={number}") for number, shards in enumerate(waves)])
 
 
+def chunk_by_chunk(table: DataFrame, use: Callable[[ChunkRow], dict], schema: str) -> DataFrame:
+    """The columns that ``use`` makes of each chunk."""
+    return table.mapInArrow(lambda batches: (pa.record_batch(use(row)) for row in _single_rows(batches)), schema)
+
+
 def shard_by_shard(table: DataFrame, summarise: Callable[[int, np.ndarray], dict], schema: str) -> DataFrame:
     """The columns that ``summarise`` makes of each shard's number and values."""
 
@@ -231,7 +305,7 @@ def _sums(batches: Iterator[pa.RecordBatch], names: list[str]) -> tuple[np.ndarr
     sums = (np.zeros(0, np.uint64), *(np.zeros(0) for _ in names[1:]))
     for batch in batches:
         columns = zip(sums, names, strict=True)
-        sums = summed_by(*(np.concatenate([held, from_cells(batch[name], held.dtype)]) for held, name in columns))
+        sums = summed_by_key(*(np.concatenate([held, from_cells(batch[name], held.dtype)]) for held, name in columns))
     return sums
 
 
@@ -244,9 +318,29 @@ def _keys(hashes: np.ndarray, last_words: np.ndarray, order: int) -> np.ndarray:
     return leading | np.uint64(order << HASH_BITS) | hashes & np.uint64(2**HASH_BITS - 1)
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in rising order, and where each came from.
+
+    NumPy sorts numbers three times as fast as it finds their order. So each key carries its place in its lowest bits,
+    and a merge sort, which is quick on such input, moves the few keys that differ only there.
+    """
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    tagged, place_bits = keys - keys.min(), np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged <<= np.uint64(64 - int(tagged.max() | 1).bit_length())
+    tagged &= ~place_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    places = np.bitwise_and(tagged, place_bits, out=tagged).view(np.int64)
+    keys = keys.take(places)
+    if (keys[1:] >= keys[:-1]).all():
+        return keys, places
+    moved = np.argsort(keys, kind="stable")
+    return keys.take(moved), places.take(moved)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    by_key = np.argsort(keys)
-    keys = keys[by_key]
+    keys, by_key = _sorted(keys)
     bounds = run_bounds(keys)
     places = np.empty(len(keys), np.int32)
     places[by_key] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
@@ -265,6 +359,7 @@ def _encoded(texts: pa.RecordBatch) -> pa.RecordBatch:
             "lengths": squeezed(np.diff(words.offsets).astype(np.int64) + 1),
             "vocabulary": gaps(vocabulary),
             "codes": squeezed(codes),
+            "is_held_out": texts["is_held_out"][:1],
         }
     )
 
@@ -273,24 +368,52 @@ def _values(shard: pa.RecordBatch | pa.Table) -> np.ndarray:
     return unsqueezed(shard["values"].drop_null(), np.float64).take(unsqueezed(shard["picks"].drop_null(), np.int32))
 
 
+def _shard_row(shard: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    if not len(keys):
+        return TABLE.empty_table()
+    coded = pa.array(values).dictionary_encode()
+    cells = gaps(keys), squeezed(coded.dictionary.to_numpy()), squeezed(coded.indices.to_numpy())
+    return pa.table([[shard], *cells], schema=TABLE)
+
+
+def _packed(values: np.ndarray, keys: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, pa.Array]:
+    """For each cell of ``keys``, their values as a ``small`` cell of bytes and a ``large`` one for the others."""
+    bounds = offsets_of(pc.binary_length(keys).to_numpy() // 8)
+    small = values.clip(0, LARGE - 1).astype(np.uint8)
+    large = np.flatnonzero(small != values)
+    small[large] = LARGE
+    return to_cells(small, bounds), to_cells(values[large], np.searchsorted(large, bounds))
+
+
+def _unpacked(cells: pa.Table) -> np.ndarray:
+    values = from_cells(cells["small"], np.uint8).astype(np.float64)
+    values[values == LARGE] = from_cells(cells["large"], np.float64)
+    return values
+
+
+def _answers(requests: pa.Table, values: np.ndarray) -> pa.Table:
+    return pa.table([requests["chunk"], requests["shard"], *_packed(values, requests["keys"])], schema=ANSWERS)
+
+
+def _counted_and_answered(pieces: pa.Table) -> pa.Table:
+    keys, places = _distinct(from_cells(pieces["keys"], np.uint64))
+    counts = np.bincount(places, _unpacked(pieces))
+    row = _shard_row(pieces["shard"][0].as_py(), keys[counts > 0], counts[counts > 0])
+    return pa.concat_tables([row, _answers(pieces, counts.take(places))], promote_options="default")
+
+
 def _answered(shard: pa.Table, requests: pa.Table) -> pa.Table:
     sought = from_cells(requests["keys"], np.uint64)
-    bounds, values = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // 8), np.zeros(len(sought))
+    values = np.zeros(len(sought))
     if len(shard) and len(sought):
         keys = from_gaps(shard["keys"].drop_null())
         places = np.searchsorted(keys, sought).clip(max=len(keys) - 1)
         values = np.where(keys[places] == sought, _values(shard)[places], 0.0)
-    small = values.clip(0, LARGE - 1).astype(np.uint8)
-    large = np.flatnonzero(small != values)
-    small[large] = LARGE
-    cells = to_cells(small, bounds), to_cells(values[large], np.searchsorted(large, bounds))
-    return pa.table([requests["chunk"], requests["shard"], *cells], schema=ANSWERS)
+    return _answers(requests, values)
 
 
 def _assembled(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    answers, (distinct, places) = answers.sort_by("shard"), _distinct(keys)
-    found = from_cells(answers["small"], np.uint8).astype(np.float64)
-    found[found == LARGE] = from_cells(answers["large"], np.float64)
+    distinct, places = _distinct(keys)
     values = np.zeros(len(distinct))
-    values[distinct > 0] = found
+    values[distinct > 0] = _unpacked(answers.sort_by("shard"))
     return values.take(places)

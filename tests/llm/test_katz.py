@@ -5,10 +5,12 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.katz import RELIABLE_COUNT, KatzModel, good_turing_discounts
-from riskloom.llm.ngram_tables import Layout
+from riskloom.llm.ngram_tables import Layout, summed_by_key
 from tests.llm.corpora import documents, in_any_order, odd_rows, words_of
 
 END = "<end of text>"
@@ -89,6 +91,31 @@ def test_waves_give_the_same_scores_from_a_model_that_stores_each_key_once(spark
         assert row[:4] == wanted[:4] and row[4] == pytest.approx(wanted[4], rel=1e-11)
 
 
+def test_fitting_and_scoring_at_once_reads_each_text_once_for_the_same_model(spark, tmp_path):
+    rows, reads = [*odd_rows(), *[(i, zipf_text(i)) for i in range(190)]], spark.sparkContext.accumulator(0)
+    docs, held_out = documents(spark, rows).select("doc_id", "text"), F.col("doc_id") % 5 == 0
+
+    def watched(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    folder, in_waves = str(tmp_path / "model"), Layout(4000, 500, 4)
+    _, at_once = KatzModel.fit_and_score(docs.mapInArrow(watched, docs.schema), held_out, 3, folder, in_waves)
+    assert reads.value == len(rows)
+    apart = KatzModel.fit(docs.where(~held_out.eqNullSafe(True)), 3).score(docs)
+    columns = ["key.*", "n_tokens", "n_known", "add_one_score", "score"]
+    for scores in (at_once, KatzModel.load(spark, folder).score(docs)):
+        for row, wanted in zip(*(in_any_order(side.select(columns)) for side in (scores, apart)), strict=True):
+            assert row[:4] == wanted[:4] and row[4:] == pytest.approx(wanted[4:], rel=1e-11)
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_are_summed_apart():
+    keys = np.array([2**63 + 1, 3, 2**63, 2**64 - 1, 2**63 + 1, 2], np.uint64)
+    distinct, sums = summed_by_key(keys, np.arange(6.0))
+    assert (distinct.tolist(), sums.tolist()) == ([2, 3, 2**63, 2**63 + 1, 2**64 - 1], [5, 1, 2, 4, 3])
+
+
 def test_good_turing_frees_the_share_of_singletons():
     spectrum = [0, 1000, 300, 140, 80, 50, 35, 400]
     discounts = good_turing_discounts(spectrum)
