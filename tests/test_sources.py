@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.operators.validation import UnusableDataError, validate
 from riskloom.plans.ingestion import check_file, ingest_transaction_files
-from riskloom.runtime import small_table
+from riskloom.runtime import materialize, small_table
 from riskloom.sources.requests import parse_requests, request_payments
 from riskloom.sources.tables import read_transactions
 from riskloom.sources.uploads import file_headers, parse_lines
@@ -133,3 +133,16 @@ def test_fractional_labels_are_refused_not_rounded(spark, tmp_path, form):
 def test_cards_that_numbers_would_change_stay_text(spark, tmp_path, cards):
     (tmp_path / "cards.csv").write_text("row_id,card_id\n" + "".join(f"{i},{card}\n" for i, card in enumerate(cards)))
     assert [row.card_id for row in sorted(read_transactions(spark, str(tmp_path / "cards.csv")).collect())] == cards
+
+
+def test_csv_records_are_numbered_across_files_and_splits_without_a_second_copy(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "export.csv").mkdir()
+    for name, times in (("b", range(8, 301)), ("a", range(1, 8)), ("c", [])):
+        (folder / name).write_text("time_s,amount\n" + "".join(f"{time},1.5\n" for time in times))
+    session, copies = spark.newSession(), []
+    monkeypatch.setattr("riskloom.sources.tables.materialize", lambda rows: copies.append(rows) or materialize(rows))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    rows = read_transactions(session, str(folder))
+    assert sorted(rows.select("row_id", "time_s").collect()) == [(number, number) for number in range(1, 301)]
+    assert len(copies) == 1
