@@ -130,3 +130,11 @@ def test_linear_scores_are_tallied_in_methods_short_enough_to_compile(spark, sma
     request.getfixturevalue("as_on_a_cluster")
     tally_scores(model.score(vectors.where("split != 'train'")), ["split"]).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_running_totals_find_their_slices_in_generated_code(skewed, as_on_a_cluster, capsys):
+    totals = ordering.numbered(skewed, ["time_s", "row_id"], "place")
+    totals.explain("codegen")
+    code = capsys.readouterr().out
+    assert "lambdafunction" not in code and max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+    assert [row.place for row in sorted(totals.select("time_s", "row_id", "place").collect())] == list(range(1, 3001))
