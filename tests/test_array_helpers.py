@@ -98,3 +98,14 @@ def test_deep_trees_are_explained_exactly_without_a_table_of_rows_by_leaves():
             model.margins(np.where(known, point, background)).mean() for known in np.ndindex(2, 2)
         )
         assert 2 * found == pytest.approx([first - neither + both - second, second - neither + both - first], abs=1e-12)
+
+
+def test_finding_boxes_holds_no_vector_for_every_pair():
+    points = np.random.default_rng(0).normal(size=(2048, 17))
+    boxes = Boxes.around(points, np.arange(2048), depth=8)
+    tracemalloc.start()
+    point, box = boxes.within(points, np.full(2048, np.inf))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(np.sort(point * 256 + box), np.arange(2048 * 256))
+    assert peak < 64 * len(point)
