@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from riskloom.operators.amount_fill import fill_amounts
 from riskloom.operators.ordering import MAX_SLICES, Cuts, running_totals, slice_count
 from riskloom.operators.quantiles import DECILES, QUARTILES, quantiles
 from riskloom.runtime import small_table
@@ -81,3 +82,12 @@ def test_quantiles_read_their_table_once(spark):
     frame = spark.range(20_001).selectExpr("1e9 + id AS crowded").mapInArrow(watched, "crowded double")
     assert quantiles(frame, ["crowded"], QUARTILES) == {"crowded": [1e9 + 5_000, 1e9 + 10_000, 1e9 + 15_000]}
     assert n_read.value == 20_001
+
+
+def test_exact_cuts_and_fills_interpret_no_search_over_all_rows(spark, sliced, monkeypatch):
+    rows = spark.range(0, 300, numPartitions=2).selectExpr("id", "id div 7 AS time_s", "nullif(id, 250) * 1D AS amount")
+    order, positions = ["time_s", "id"], [0, 140, 141, 299]
+    assert [point["id"] for point in Cuts.at(rows, order, 300, positions).points] == positions
+    monkeypatch.setattr(Cuts, "index", lambda cuts: pytest.fail("the search was interpreted"))
+    filled, _ = fill_amounts(rows, order)
+    assert filled.where("amount IS NULL").first().filled_amount == 124.5
