@@ -6,11 +6,11 @@ from riskloom.functions.clock import DAY
 from riskloom.functions.missing import nan_to_null
 from riskloom.functions.sql import number
 from riskloom.models.detector import Detector
-from riskloom.operators.features import timed
+from riskloom.operators.features import HISTORY_COLUMNS, timed
 from riskloom.operators.history import LONGEST_WINDOW
 from riskloom.operators.ordering import fits_one_task
 from riskloom.operators.scoring_features import digest
-from riskloom.runtime import concurrently, union_all
+from riskloom.runtime import concurrently, materialize_columns, union_all
 from riskloom.sources.store import Store
 from riskloom.streaming.runner import for_each_delivery
 
@@ -37,7 +37,7 @@ def score_on_arrival(deliveries: DataFrame, store: Store, detector: Detector, hi
         found = concurrently(store.spark, steps)
         earlier = union_all([history, store.read_parts("history", delivery.schema, before=batch_no)])
         if detector.feature_mode != "none" and found["earliest"] is not None:
-            earlier = shortened_history(earlier, found["earliest"] - LONGEST_WINDOW, store)
+            earlier = shortened_history(earlier, found["earliest"] - LONGEST_WINDOW, store, read_once=True)
         store.append_once("scored", batch_no, detector.score(found["history"], nan_to_null(earlier)))
 
     for_each_delivery(deliveries, store, handle, ["history", "quarantine"])
@@ -47,10 +47,11 @@ def streamed_scores(store: Store) -> DataFrame:
     return store.read_parts("scored", "row_id bigint, batch_no int, risk_score double, is_alert int, risk_band string")
 
 
-def shortened_history(history: DataFrame, needed_from: float, store: Store) -> DataFrame:
+def shortened_history(history: DataFrame, needed_from: float, store: Store, read_once: bool = False) -> DataFrame:
     """The history with its old part replaced by a stored digest, so that a delivery reads only recent rows.
 
-    A row so late that it reaches into the digest has it rebuilt with an earlier end.
+    A row so late that it reaches into the digest has it rebuilt with an earlier end. Files that are not in time order
+    cannot be skipped; with ``read_once`` the recent rows are copied out of them, for a result that is scanned often.
     """
     until = store.bundle("digest").read_record("span")["until"] if store.has("digest") else None
     if until is None and fits_one_task(store.spark, history.count()):
@@ -60,4 +61,8 @@ def shortened_history(history: DataFrame, needed_from: float, store: Store) -> D
         with store.new_bundle("digest") as bundle:
             bundle.write("rows", digest(nan_to_null(history), until))
             bundle.write_record("span", {"until": until})
-    return union_all([store.bundle("digest").read("rows"), history.where(f"time_s >= {number(until)}")])
+    recent = history.where(f"time_s >= {number(until)}")
+    if read_once:
+        needed = [name for name in (*HISTORY_COLUMNS, "batch_no") if name in recent.columns]
+        recent = materialize_columns(recent.select(needed))
+    return union_all([store.bundle("digest").read("rows"), recent])
