@@ -52,3 +52,10 @@ def test_a_large_fit_takes_all_cores_even_beside_others(spark, tasks_per_fit):
     steps = {n_rows: partial(boosting._task_count, spark, n_rows) for n_rows in (900_000, 9_000_000, 30_000_000)}
     assert list(sharing_cores(spark, steps).values()) == [2, 4, 8]
     assert boosting._task_count(spark, 900_000) == 4
+
+
+def test_folds_share_the_cores(spark, table, tasks_per_fit):
+    expected = experiments.cross_validate_stratified(table, "boosting")
+    with group_rows(spark, 150):
+        assert_same_rows(experiments.cross_validate_stratified(table, "boosting"), expected)
+    assert tasks_per_fit == [2] * 5
